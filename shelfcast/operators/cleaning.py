@@ -25,9 +25,9 @@ def has_keys(keys: Sequence[str]) -> Column:
     return reduce(and_, (F.col(key).isNotNull() for key in keys))
 
 
-def drop_descriptive(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Drop the name, group and shop columns, except those in ``keep``."""
-    return lines.drop(*(name for name in DESCRIPTIVE_COLUMNS if name not in keep))
+def drop_descriptive(lines: DataFrame) -> DataFrame:
+    """Drop the name, group and shop columns, which play no role in a material's series."""
+    return lines.drop(*DESCRIPTIVE_COLUMNS)
 
 
 def drop_returns(lines: DataFrame) -> DataFrame:

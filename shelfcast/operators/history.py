@@ -14,7 +14,7 @@ from shelfcast.functions.dates import shift_date
 from shelfcast.operators.cleaning import clean_lines
 from shelfcast.operators.features import build_features
 from shelfcast.operators.panel import add_totals, daily_totals, series_bounds, trim_lookback
-from shelfcast.operators.splits import horizon_targets, to_examples
+from shelfcast.operators.splits import horizon_targets, to_examples, training_examples
 from shelfcast.storage.staging import stage
 
 
@@ -93,6 +93,10 @@ class SalesHistory:
         """Stage the features once and return the examples of all horizons, for as many passes as training needs."""
         return to_examples(stage(self.features_with_targets(horizons, panel)))
 
+    def labelled_rows(self) -> DataFrame:
+        """Return the training examples of the forecast origin, unstaged, for jobs that pass over them once."""
+        return training_examples(to_examples(self.features_with_targets()), self.forecast_origin)
+
     @cached_property
     def _latest(self) -> Row:
         last_date = F.col("last_date")

@@ -16,13 +16,13 @@ from shelfcast.operators.history import SalesHistory
 from shelfcast.operators.late_lines import lags_as_known
 from shelfcast.operators.panel import date_slice
 from shelfcast.plans.common import shop_history, with_feed
-from shelfcast.plans.features import labelled_rows
 from shelfcast.sources.tables import read_table
 
 
 def feature_label_correlation(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULTS) -> DataFrame:
     """Measure how strongly each feature goes with each horizon's label, to see which ones are noise."""
-    return diagnostics.label_correlations(labelled_rows(spark, data_dir, config), config.model_features)
+    examples = shop_history(spark, data_dir, config).labelled_rows()
+    return diagnostics.label_correlations(examples, config.model_features)
 
 
 def feature_drift(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULTS) -> DataFrame:
@@ -37,10 +37,10 @@ def lag_autocorrelation(
     spark: SparkSession,
     data_dir: str,
     config: ForecastConfig = DEFAULTS,
-    lags: Sequence[int] = (1, 2, 3, 4, 5, 6, 7, 14, 30, 60),
+    lag_days: Sequence[int] = (1, 2, 3, 4, 5, 6, 7, 14, 30, 60),
 ) -> DataFrame:
     """Measure for every material how well earlier days predict its sales, to choose lags and spot weekly rhythm."""
-    return diagnostics.autocorrelations(shop_history(spark, data_dir, config).panel(), lags, config.keys)
+    return diagnostics.autocorrelations(shop_history(spark, data_dir, config).panel(), lag_days, config.keys)
 
 
 def cluster_weekday_shapes(

@@ -84,13 +84,13 @@ def horizon_training_sets(
 ) -> DataFrame:
     """Write one labelled training set per day ahead, with no target from the origin or later."""
     columns = ["horizon", *config.keys, "calendar_date", "target", "label", *config.feature_columns]
-    examples = labelled_rows(spark, data_dir, config).select(*columns)
+    examples = shop_history(spark, data_dir, config).labelled_rows().select(*columns)
     return Outputs(spark, out_dir).write("training_sets", examples, ["horizon"]).select(*columns)
 
 
 def random_validation_split(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULTS) -> DataFrame:
     """Hold out a seeded random share of each horizon's training rows, across all materials and dates."""
-    labels = labelled_rows(spark, data_dir, config).select("horizon", *config.keys, "calendar_date", "label")
+    labels = _labels(spark, data_dir, config)
     return splits.random_validation_split(labels, config.validation_share, config.seed, config.keys)
 
 
@@ -98,8 +98,7 @@ def time_validation_split(
     spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULTS, validation_days: int = 3
 ) -> DataFrame:
     """Hold out the last dates of each horizon's training rows, the time-ordered alternative to a random share."""
-    labels = labelled_rows(spark, data_dir, config).select("horizon", *config.keys, "calendar_date", "label")
-    return splits.time_validation_split(stage(labels), validation_days)
+    return splits.time_validation_split(stage(_labels(spark, data_dir, config)), validation_days)
 
 
 def feature_vectors(
@@ -123,7 +122,6 @@ def feature_vectors(
     )
 
 
-def labelled_rows(spark: SparkSession, data_dir: str, config: ForecastConfig) -> DataFrame:
-    """Return the training examples of the forecast origin, unstaged, for jobs that pass over them once."""
-    history = shop_history(spark, data_dir, config)
-    return splits.training_examples(splits.to_examples(history.features_with_targets()), history.forecast_origin)
+def _labels(spark: SparkSession, data_dir: str, config: ForecastConfig) -> DataFrame:
+    examples = shop_history(spark, data_dir, config).labelled_rows()
+    return examples.select("horizon", *config.keys, "calendar_date", "label")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import parse_date
-from shelfcast.operators.cleaning import line_outcomes
+from shelfcast.operators.cleaning import clean_lines, drop_descriptive, line_outcomes
 from shelfcast.session import run_concurrently
 from shelfcast.sources.calendar import calendar_days, read_calendar_csv, undated_records
 from shelfcast.sources.sales_exports import parse_exports, read_export_folder
@@ -15,11 +15,6 @@ from shelfcast.state.exports import LoadedExports
 from shelfcast.storage.outputs import Outputs
 
 
-def delivered_files(spark: SparkSession, data_dir: str, sales_folder: str | None) -> DataFrame:
-    """Return the exports lying in ``sales_folder``, or without one, those archived in the ``sales_files`` table."""
-    return read_export_folder(spark, sales_folder) if sales_folder else read_table(spark, data_dir, "sales_files")
-
-
 def load_sales_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, sales_folder: str | None = None
 ) -> DataFrame:
@@ -28,7 +23,7 @@ def load_sales_files(
     Rejected files and records are quarantined with their reason. A file that was loaded before adds nothing.
     """
     exports = LoadedExports(spark, Outputs(spark, out_dir).path("sales_exports"))
-    exports.load(delivered_files(spark, data_dir, sales_folder))
+    exports.load(_delivered_files(spark, data_dir, sales_folder))
     return exports.lines()
 
 
@@ -37,7 +32,7 @@ def sales_file_audit(
 ) -> DataFrame:
     """Report per export whether it can be read, how many records fail and why, and which days it covers."""
     is_line, reason, day = F.col("kind") == "line", F.col("reason"), F.col("day")
-    parsed = parse_exports(delivered_files(spark, data_dir, sales_folder))
+    parsed = parse_exports(_delivered_files(spark, data_dir, sales_folder))
     per_file = parsed.withColumn("day", F.when(is_line, parse_date(F.col("calendar_date")))).groupBy("file_id")
     audit = per_file.agg(
         F.bool_or((F.col("kind") == "file") & reason.isNull()).alias("accepted"),
@@ -69,3 +64,20 @@ def store_calendar(out: Outputs, records: DataFrame) -> DataFrame:
 def dropped_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per shop how many lines and units each cleaning rule removes or keeps, so that none vanish unseen."""
     return line_outcomes(read_table(spark, data_dir, "shop_sales"))
+
+
+def cleaned_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the lines that count as demand, as date, material and quantity, for analyses below the daily grain."""
+    return clean_lines(drop_descriptive(read_table(spark, data_dir, "shop_sales")))
+
+
+def date_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every distinct way a date was typed, with the day it is read as, to catch a till's new format early."""
+    typed = F.col("calendar_date").alias("typed_date")
+    spellings = read_table(spark, data_dir, "shop_sales").groupBy(typed).agg(F.count("*").alias("n_lines"))
+    return spellings.select("typed_date", parse_date(F.col("typed_date")).alias("calendar_date"), "n_lines")
+
+
+def _delivered_files(spark: SparkSession, data_dir: str, sales_folder: str | None) -> DataFrame:
+    """Return the exports lying in ``sales_folder``, or without one, those archived in the ``sales_files`` table."""
+    return read_export_folder(spark, sales_folder) if sales_folder else read_table(spark, data_dir, "sales_files")

@@ -1,6 +1,6 @@
 """Results of the jobs in ``ingest``, as DuckDB SQL."""
 
-from shelfcast.plans.common_sql import day_of
+from shelfcast.plans.common_sql import SHOP_SERIES, day_of
 
 DROPPED_LINES = f"""
 WITH outcomes AS (
@@ -18,3 +18,10 @@ SELECT shop_name, outcome, count(*) AS n_lines, coalesce(sum(quantity) FILTER (i
        count(*) / max(shop_lines) AS share
 FROM outcomes GROUP BY shop_name, outcome
 """
+
+CLEANED_LINES = f"WITH {SHOP_SERIES} SELECT calendar_date, material_id, quantity FROM kept"
+
+DATE_SPELLINGS = f"""
+SELECT lines.calendar_date AS typed_date, {day_of("lines.calendar_date")} AS calendar_date, count(*) AS n_lines
+FROM shop_sales lines GROUP BY lines.calendar_date
+"""

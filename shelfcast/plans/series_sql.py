@@ -60,6 +60,17 @@ SELECT *, CASE WHEN first_date IS NULL THEN 'no_kept_lines'
 FROM facts
 """
 
+RUN_TIMELINE = f"""
+WITH {SHOP_SERIES}
+SELECT calendar_date, count(*) AS n_series, count(lag_1) AS n_feature_rows, sum(panel.sales) AS sales,
+       CASE WHEN count(lag_1) = 0 THEN 'warm_up'
+            WHEN calendar_date >= {ORIGIN} THEN 'forecast'
+            WHEN calendar_date >= {ORIGIN} - 3 THEN 'holdout'
+            ELSE 'training' END AS period
+FROM panel LEFT JOIN features USING (material_id, calendar_date)
+GROUP BY calendar_date
+"""
+
 PANEL_BY_DATE = f"""
 WITH {SHOP_SERIES}
 SELECT *, strftime(calendar_date, '%Y-%m-%d 00:00:00') || material_id AS row_key,

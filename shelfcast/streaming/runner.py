@@ -14,6 +14,12 @@ _STATE_DEFAULTS = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A stream turns adaptive execution off. Its sink runs plain batch queries, which need it to size their partitions
+# by the batch; otherwise every batch would leave one tiny file per state partition.
+_SINK_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 def start_stream(
@@ -32,14 +38,15 @@ def start_stream(
     what has arrived and ends.
     """
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # Counting runs every partition, so all state is committed even if the tables skip this batch.
-            if batch.count():
-                apply_batch(batch_id + 1, batch)
-        finally:
-            batch.unpersist()
+    def on_batch(output: DataFrame, batch_id: int) -> None:
+        with temporary_settings(output.sparkSession, _SINK_SETTINGS):
+            batch = output.hint("rebalance").persist()
+            try:
+                # Counting runs every partition, so all state is committed even if the tables skip this batch.
+                if batch.count():
+                    apply_batch(batch_id + 1, batch)
+            finally:
+                batch.unpersist()
 
     spark = rows.sparkSession
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{state_dir}/checkpoint")
