@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from shelfcast import plans
@@ -76,7 +77,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(args.master)
     try:
         result = Outputs(spark, args.out_dir).write(f"results/{args.job.__name__}", args.job(spark, **options))
-    except ShelfcastError as error:
+    except (ShelfcastError, AnalysisException) as error:
         parser.exit(1, f"shelfcast: {error}\n")
     if args.show:
         result.show(args.show)

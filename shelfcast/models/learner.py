@@ -11,13 +11,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import ForecastConfig
 from shelfcast.errors import NoTrainingRowsError
+from shelfcast.functions.identity import fingerprint
 from shelfcast.functions.metrics import deviation, rmse
 from shelfcast.functions.numbers import clip_prediction
 from shelfcast.operators.splits import is_held_out
 
-# Values are fingerprinted to about six decimals, so that the order in which lines were summed does not show.
-_FINGERPRINT_STEPS = float(1 << 20)
-
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -82,13 +80,12 @@ class Learner(Protocol):
 def training_sets(split: DataFrame, horizons: Iterable[int], config: ForecastConfig) -> list[TrainingSet]:
     """Count and fingerprint the split examples of all horizons in one pass."""
     features, label = tuple(config.model_features), F.col("label")
-    values = (F.rint(F.col(name).cast("double") * _FINGERPRINT_STEPS) for name in (*features, "label"))
     profiles = split.groupBy("horizon").agg(
         F.count("*").alias("n_rows"),
         F.count_if(is_held_out()).alias("n_valid"),
         deviation(label).alias("label_std"),
         deviation(F.when(is_held_out(), label)).alias("valid_label_std"),
-        F.bit_xor(F.xxhash64(*config.keys, "calendar_date", "split_name", *values)).alias("fingerprint"),
+        fingerprint([*config.keys, "calendar_date", "split_name"], [*features, "label"]).alias("fingerprint"),
     )
     known = {profile.horizon: profile.asDict() for profile in profiles.collect()}
     return [

@@ -11,7 +11,6 @@ Nothing is ever overwritten, so a stop at any moment leaves all finished models,
 
 from __future__ import annotations
 
-import hashlib
 import json
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -20,6 +19,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from shelfcast.errors import MissingModelError
+from shelfcast.functions.identity import digest
 from shelfcast.models.learner import Learner, Model
 from shelfcast.storage.files import Folder, unique_name
 
@@ -46,7 +46,7 @@ class ModelSpec:
     @property
     def digest(self) -> str:
         """A short name that changes with any field."""
-        return hashlib.sha256(json.dumps(asdict(self), sort_keys=True, default=str).encode()).hexdigest()[:20]
+        return digest(asdict(self))
 
     @classmethod
     def from_json(cls, fields: dict[str, Any]) -> ModelSpec:

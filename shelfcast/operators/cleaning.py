@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 from operator import and_
 
@@ -47,6 +48,12 @@ def clean_lines(lines: DataFrame, keys: Sequence[str] = MATERIAL) -> DataFrame:
     return dated.where(F.col("calendar_date").isNotNull())
 
 
+def latest_sale_date(lines: DataFrame, keys: Sequence[str] = MATERIAL) -> date | None:
+    """Return the latest day of the lines that ``clean_lines`` keeps, parsing each distinct spelling only once."""
+    spellings = drop_returns(lines.where(has_keys(keys))).select("calendar_date").distinct()
+    return spellings.agg(F.max(parse_date(F.col("calendar_date")))).first()[0]
+
+
 def unusable_lines(lines: DataFrame, keys: Sequence[str] = MATERIAL) -> DataFrame:
     """Return the lines to quarantine, unchanged, with the ``reason``: ``undated`` or ``no_material``."""
     is_undated = parse_date(F.col("calendar_date")).isNull()

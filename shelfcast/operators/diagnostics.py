@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import MATERIAL
@@ -12,6 +12,7 @@ from shelfcast.functions.dates import shift_date
 from shelfcast.functions.metrics import correlation
 from shelfcast.operators.panel import in_date_order
 from shelfcast.operators.scaling import feature_moments, per_feature
+from shelfcast.session import summary_table
 
 # A quantile's rank is off by about one part in this many.
 QUANTILE_ACCURACY = 5_000
@@ -21,18 +22,17 @@ SKETCH_BITS = 14
 
 def label_correlations(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     """Return ``n_rows`` and the ``correlation`` with the label, per horizon and feature."""
-
-    def statistics(value: Column) -> list[Column]:
-        return [F.count("*").alias("n_rows"), correlation(value, F.col("label")).alias("correlation")]
-
+    statistics = [F.count("*").alias("n_rows"), correlation(F.col("value"), F.col("label")).alias("correlation")]
     return per_feature(examples, features, statistics, by=["horizon"])
 
 
 def drift(old_rows: DataFrame, new_rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Compare each feature between two tables. ``drift`` is the shift of its mean, in old deviations."""
-    old = feature_moments(old_rows, features).toDF("feature", "n_old", "old_mean", "old_std")
-    new = feature_moments(new_rows, features).toDF("feature", "n_new", "new_mean", "new_std")
-    return old.join(new, "feature").withColumn("drift", F.try_divide(F.col("new_mean") - F.col("old_mean"), "old_std"))
+    compared = summary_table(old_rows.sparkSession, [(name,) for name in features], "feature string")
+    for side, rows in (("old", old_rows), ("new", new_rows)):
+        moments = feature_moments(rows, features).toDF("feature", f"n_{side}", f"{side}_mean", f"{side}_std")
+        compared = compared.join(moments, "feature", "left").fillna({f"n_{side}": 0})
+    return compared.withColumn("drift", F.try_divide(F.col("new_mean") - F.col("old_mean"), "old_std"))
 
 
 def autocorrelations(panel: DataFrame, lags: Sequence[int], keys: Sequence[str] = MATERIAL) -> DataFrame:
@@ -48,13 +48,9 @@ def autocorrelations(panel: DataFrame, lags: Sequence[int], keys: Sequence[str]
 
 def feature_quantiles(rows: DataFrame, features: Sequence[str], percentile_ranks: Sequence[int]) -> DataFrame:
     """Return an ``estimate`` per feature and percentile rank, from mergeable sketches built in one pass."""
-    fractions = [rank / 100 for rank in percentile_ranks]
-
-    def statistics(value: Column) -> list[Column]:
-        estimates = F.percentile_approx(value, fractions, QUANTILE_ACCURACY)
-        return [F.count("*").alias("n_rows"), estimates.alias("estimates")]
-
-    estimates = per_feature(rows, features, statistics).select("*", F.posexplode("estimates").alias("at", "estimate"))
+    sketched = F.percentile_approx("value", [rank / 100 for rank in percentile_ranks], QUANTILE_ACCURACY)
+    summaries = per_feature(rows, features, [F.count("*").alias("n_rows"), sketched.alias("estimates")])
+    estimates = summaries.select("*", F.posexplode("estimates").alias("at", "estimate"))
     percentile_rank = F.lit(list(percentile_ranks))[F.col("at")].alias("percentile_rank")
     return estimates.select("feature", percentile_rank, "n_rows", "estimate")
 

@@ -6,7 +6,7 @@ panel. No feature reads the sales of its own day or a later one.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.ml.feature import VectorAssembler
@@ -17,25 +17,16 @@ from pyspark.sql.types import NumericType
 from shelfcast.config import DEFAULTS, ForecastConfig
 from shelfcast.functions.dates import calendar_features
 from shelfcast.operators.panel import in_date_order
+from shelfcast.operators.rolling import rolling_features
 from shelfcast.sources.tables import require_columns
 
 WEEK = 7
 
 
-def lag_features(config: ForecastConfig = DEFAULTS) -> dict[str, Column]:
-    """Return ``lag_k``, the sales ``k`` days earlier; null before the series starts."""
-    window = in_date_order(config.keys)
-    return {f"lag_{lag}": F.lag("sales", lag).over(window) for lag in config.lags}
-
-
-def rolling_mean(config: ForecastConfig = DEFAULTS) -> dict[str, Column]:
-    """Return ``rolling_mean_w``, over the ``w`` days that end ``w`` days earlier; null unless all exist."""
-    return {f"rolling_mean_{width}": _rolling(F.avg, width, config.keys) for width in config.widths}
-
-
-def rolling_std(config: ForecastConfig = DEFAULTS) -> dict[str, Column]:
-    """Return ``rolling_std_w``, the sample standard deviation over the same days as the mean."""
-    return {f"rolling_std_{width}": _rolling(F.stddev_samp, width, config.keys) for width in config.widths}
+def lag_features(panel: DataFrame, lags: Sequence[int], keys: Sequence[str]) -> DataFrame:
+    """Add ``lag_k``, the sales ``k`` days earlier; null before the series starts."""
+    window = in_date_order(keys)
+    return panel.withColumns({f"lag_{lag}": F.lag("sales", lag).over(window) for lag in lags})
 
 
 def trailing_mean(days: int, keys: Sequence[str]) -> Column:
@@ -45,9 +36,8 @@ def trailing_mean(days: int, keys: Sequence[str]) -> Column:
 
 def add_features(panel: DataFrame, config: ForecastConfig = DEFAULTS) -> DataFrame:
     """Add all feature columns to every row of the panel, warm-up days included."""
-    features = lag_features(config) | rolling_mean(config) | rolling_std(config)
-    features |= calendar_features(F.col("calendar_date"))
-    return panel.withColumns({name: features[name] for name in config.feature_columns})
+    history = rolling_features(lag_features(panel, config.lags, config.keys), config.widths, config.keys)
+    return history.withColumns(calendar_features(F.col("calendar_date")))
 
 
 def is_complete(config: ForecastConfig = DEFAULTS) -> Column:
@@ -96,9 +86,3 @@ def assemble_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pack numeric and boolean columns, in order, into the vector column ``features``."""
     require_columns(rows, features)
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-
-
-def _rolling(statistic: Callable[[str], Column], width: int, keys: Sequence[str]) -> Column:
-    window = in_date_order(keys)
-    span = window.rowsBetween(1 - 2 * width, -width)
-    return F.when(F.row_number().over(window) >= 2 * width, statistic("sales").over(span))

@@ -90,8 +90,15 @@ def trim_lookback(
     extend_to: Column | None = None,
     measures: Sequence[str] = ("sales",),
 ) -> DataFrame:
-    """Return the panel: the gap-free series from ``days`` before ``last_date`` on, both ends included."""
-    return resample_daily(totals, keys, shift_date(last_date, -days), extend_to, measures).drop("is_filled")
+    """Return the panel: the gap-free series from ``days`` before ``last_date`` on, both ends included.
+
+    All that matters about a series' older totals is that they exist, so they are reduced to one row before the
+    shuffle, however many years they span.
+    """
+    day, since = F.col("calendar_date"), shift_date(last_date, -days)
+    older = totals.where(day < since).groupBy(*keys).agg(F.max(day).alias("calendar_date"))
+    needed = totals.where(day >= since).unionByName(older, allowMissingColumns=True)
+    return resample_daily(needed, keys, since, extend_to, measures).drop("is_filled")
 
 
 def select_series(rows: DataFrame, ids: Sequence[int | str] | None, key: str = "material_id") -> DataFrame:

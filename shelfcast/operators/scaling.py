@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,30 +12,31 @@ from shelfcast.functions.numbers import snap_to_zero
 
 
 def per_feature(
-    rows: DataFrame, features: Sequence[str], statistics: Callable[[Column], Sequence[Column]], by: Sequence[str] = ()
+    rows: DataFrame, features: Sequence[str], statistics: Sequence[Column], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Aggregate many columns in one pass and return one row per ``feature`` and group.
+    """Compute aggregates of the column ``value`` for each of many features, in one pass.
 
-    The rows stay wide until they are aggregated, so nothing is multiplied by the number of features.
+    The features are unpivoted and aggregated within the same generated loop, so only one row per ``feature`` and
+    group leaves a task.
     """
-    summaries = (F.struct(F.lit(name).alias("feature"), *statistics(F.col(name).cast("double"))) for name in features)
-    return rows.groupBy(*by).agg(F.array(*summaries).alias("summaries")).select(*by, F.inline("summaries"))
+    values = F.posexplode(F.array(*(F.col(name).cast("double") for name in features))).alias("position", "value")
+    summaries = rows.select("*", values).groupBy(*by, "position").agg(*statistics)
+    named = summaries.withColumn("position", F.lit(list(features))[F.col("position")])
+    return named.withColumnRenamed("position", "feature")
 
 
 def feature_moments(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Return ``n_rows``, ``mean`` and population ``deviation`` of each ``feature``."""
-
-    def moments(value: Column) -> list[Column]:
-        return [F.count(value).alias("n_rows"), F.avg(value).alias("mean"), deviation(value).alias("deviation")]
-
+    """Return ``n_rows``, ``mean`` and population ``deviation`` of each ``feature``; nothing without rows."""
+    value = F.col("value")
+    moments = [F.count(value).alias("n_rows"), F.avg(value).alias("mean"), deviation(value).alias("deviation")]
     return per_feature(rows, features, moments)
 
 
-def standard_scale(rows: DataFrame, moments: DataFrame) -> DataFrame:
-    """Replace each column listed in ``moments`` by its z-score. A constant column becomes 0."""
-    return rows.withColumns(
-        {
-            name: snap_to_zero((F.col(name) - mean) / spread) if spread else F.lit(0.0)
-            for name, mean, spread in moments.select("feature", "mean", "deviation").collect()
-        }
-    )
+def standard_scale(rows: DataFrame, moments: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Replace each of ``features`` by its z-score under ``moments``. One without any spread there becomes 0."""
+    z_scores = {
+        name: snap_to_zero((F.col(name) - mean) / spread)
+        for name, mean, spread in moments.select("feature", "mean", "deviation").collect()
+        if spread
+    }
+    return rows.withColumns({name: z_scores.get(name, F.lit(0.0)) for name in features})

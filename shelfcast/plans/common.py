@@ -52,6 +52,11 @@ class Evaluation:
     comparison: DataFrame
     report: DataFrame
 
+    @classmethod
+    def finished(cls, out: Outputs, name: str) -> Evaluation | None:
+        """Return what an earlier ``evaluate`` wrote under ``name``, if it got as far as its report."""
+        return cls(out.read(f"{name}/comparison"), out.read(f"{name}/report")) if out.has(f"{name}/report") else None
+
     def with_scores(self, *names: str) -> DataFrame:
         """Return the comparison with some report columns. The report has one row per horizon, so it is broadcast."""
         return self.comparison.join(F.broadcast(self.report.select("horizon", *names)), "horizon")

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULTS, ForecastConfig
-from shelfcast.operators.cleaning import clean_lines
+from shelfcast.operators.cleaning import clean_lines, latest_sale_date
 from shelfcast.operators.encoding import category_vocabulary, indicator_vocabulary, label_encode, one_hot
 from shelfcast.operators.features import select_features
 from shelfcast.operators.history import first_of_last_days
 from shelfcast.operators.imputing import fit_fill_values, impute
-from shelfcast.operators.panel import latest_date
 from shelfcast.operators.scaling import feature_moments, standard_scale
 from shelfcast.operators.splits import temporal_split, up_to_origin
 from shelfcast.plans.common import shop_history
@@ -79,10 +78,11 @@ def standard_scale_features(
 
     numeric, _ = select_features(frames, config)
     scaled = ["material_z" if name == "material_id" else name for name in numeric]
-    return standard_scale(frames, Outputs(spark, out_dir).write("feature_moments", feature_moments(frames, scaled)))
+    moments = Outputs(spark, out_dir).write("feature_moments", feature_moments(frames, scaled))
+    return standard_scale(frames, moments, scaled)
 
 
 def _framed_lines(spark: SparkSession, data_dir: str, config: ForecastConfig) -> DataFrame:
     """Return the kept sales lines up to the origin that their own latest day implies, with their ``frame``."""
-    lines = clean_lines(read_table(spark, data_dir, "shop_sales"))
-    return up_to_origin(lines, first_of_last_days(latest_date(lines), config.forecast_days))
+    lines = read_table(spark, data_dir, "shop_sales")
+    return up_to_origin(clean_lines(lines), first_of_last_days(latest_sale_date(lines), config.forecast_days))

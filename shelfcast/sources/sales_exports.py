@@ -61,7 +61,7 @@ def identify_files(binary_files: DataFrame) -> DataFrame:
 
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Return ``file_id`` and ``content`` of every file in a folder."""
+    """Return ``file_id`` and ``content`` of every file in a folder. Spark skips files of 0 bytes."""
     return identify_files(spark.read.format("binaryFile").load(str(folder)))
 
 

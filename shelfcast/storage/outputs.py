@@ -31,6 +31,10 @@ class Outputs:
         version = table.commit(rows, snapshot=True, partition_by=partition_by)
         return table.scan([version.name], rows.schema)
 
+    def has(self, name: str) -> bool:
+        """Tell whether a write of the table ``name`` has finished."""
+        return bool(VersionedTable(self.spark, self.path(name)).live_versions())
+
     def read(self, name: str) -> DataFrame:
         """Return the table ``name`` as it was last written."""
         return VersionedTable(self.spark, self.path(name)).read()

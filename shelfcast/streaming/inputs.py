@@ -25,7 +25,7 @@ def watch_table(spark: SparkSession, folder: str, schema: str, files_per_batch:
 
 
 def watch_exports(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Stream ``file_id`` and ``content`` of the sales exports that arrive in a folder."""
+    """Stream ``file_id`` and ``content`` of the exports that arrive in a folder. Spark skips files of 0 bytes."""
     return identify_files(_reader(spark, BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile").load(str(folder)))
 
 

@@ -16,7 +16,7 @@ from shelfcast.operators.scoring import score_forecasts
 from shelfcast.state.totals import DAY_KEY, EXTRACT_BATCH
 from shelfcast.storage.keyed import KeyedTable
 from shelfcast.streaming.inputs import first_deliveries
-from shelfcast.streaming.runner import start_stream
+from shelfcast.streaming.runner import buffered, start_stream
 
 _DAY_SCHEMA = "material_id bigint, calendar_date date"
 _LATE_LINE_SCHEMA = (
@@ -56,7 +56,7 @@ class LateLineMonitor:
             F.sum(F.when(is_late, F.col("quantity")).otherwise(0.0)).alias("late_quantity"),
             F.max("delay").alias("max_delay_days"),
         )
-        return start_stream(counts, "update", self.state_dir, self.table.upsert, interval)
+        return start_stream(counts, "update", self.state_dir, buffered(self.table.upsert), interval)
 
 
 class AccuracyMonitor:
@@ -84,7 +84,7 @@ class AccuracyMonitor:
         both = usable_entries(entries, self.horizons).unionByName(first_deliveries(feed), allowMissingColumns=True)
         in_force = (F.max(F.when(F.col("horizon") == h, revision()))["pre_sales"] for h in range(self.horizons))
         days = both.groupBy(*DAY_KEY).agg(F.sum("quantity").alias("feed_sales"), F.array(*in_force).alias("forecasts"))
-        return start_stream(days, "update", self.state_dir, self._apply, interval)
+        return start_stream(days, "update", self.state_dir, buffered(self._apply), interval)
 
     def _apply(self, batch: int, changed: DataFrame) -> None:
         self.days.upsert(batch, changed)

@@ -19,7 +19,7 @@ from shelfcast.state.features import history_features_schema
 from shelfcast.state.totals import EXTRACT_BATCH
 from shelfcast.storage.keyed import KeyedTable
 from shelfcast.streaming.inputs import first_deliveries
-from shelfcast.streaming.runner import start_stream
+from shelfcast.streaming.runner import buffered, start_stream
 
 _FORECAST_SCHEMA = (
     "material_id bigint, horizon int, origin_date date, calendar_date date, week_mean double, pre_sales double"
@@ -48,7 +48,7 @@ class NextDayFeatures:
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume following a stream of feed lines."""
-        return start_stream(first_deliveries(feed), "append", self.state_dir, self.apply, interval)
+        return start_stream(first_deliveries(feed), "append", self.state_dir, buffered(self.apply), interval)
 
     def apply(self, batch: int, cleaned: DataFrame) -> None:
         """Add a batch of cleaned, never seen lines to the materials they belong to."""
@@ -84,7 +84,7 @@ class NextDayForecasts:
             self.features.apply(batch, cleaned)
             self.table.upsert(batch, self._score(models, self.features.updated_since(batch)))
 
-        return start_stream(first_deliveries(feed), "append", self.state_dir, apply, interval)
+        return start_stream(first_deliveries(feed), "append", self.state_dir, buffered(apply), interval)
 
     def _score(self, models: Sequence[SavedModel], materials: DataFrame) -> DataFrame:
         columns = calendar_features(F.col("calendar_date")) | {"week_mean": array_mean(F.slice("recent", 1, WEEK))}

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.session import temporary_settings
 
+Sink = Callable[[int, DataFrame], None]
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_DEFAULTS = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -23,13 +25,9 @@ _SINK_SETTINGS = {
 
 
 def start_stream(
-    rows: DataFrame,
-    output_mode: str,
-    state_dir: str,
-    apply_batch: Callable[[int, DataFrame], None],
-    interval: str | None = None,
+    rows: DataFrame, output_mode: str, state_dir: str, sink: Sink, interval: str | None = None
 ) -> StreamingQuery:
-    """Hand each non-empty micro-batch to ``apply_batch``, with its number counted from 1.
+    """Hand each micro-batch to ``sink``, with its number counted from 1.
 
     After a stop, Spark repeats an unfinished batch with the same number and rows, and a ``KeyedTable`` skips a
     number that it already holds. Batch 0 is left free for a table's initial content.
@@ -38,18 +36,37 @@ def start_stream(
     what has arrived and ends.
     """
 
-    def on_batch(output: DataFrame, batch_id: int) -> None:
-        with temporary_settings(output.sparkSession, _SINK_SETTINGS):
-            batch = output.hint("rebalance").persist()
-            try:
-                # Counting runs every partition, so all state is committed even if the tables skip this batch.
-                if batch.count():
-                    apply_batch(batch_id + 1, batch)
-            finally:
-                batch.unpersist()
-
-    spark = rows.sparkSession
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        with temporary_settings(batch.sparkSession, _SINK_SETTINGS):
+            sink(batch_id + 1, batch)
+
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{state_dir}/checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with temporary_settings(spark, {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}):
+    with temporary_settings(rows.sparkSession, _state_settings(rows.sparkSession)):
         return writer.foreachBatch(on_batch).start()
+
+
+def buffered(sink: Sink) -> Sink:
+    """Wrap the sink of a stateful stream, so that each batch runs through the state store exactly once.
+
+    The sink may then read the batch several times, or skip it as already applied. Empty batches do not reach it.
+    """
+
+    def buffer_and_apply(number: int, output: DataFrame) -> None:
+        batch = output.hint("rebalance").persist()
+        try:
+            if batch.count():
+                sink(number, batch)
+        finally:
+            batch.unpersist()
+
+    return buffer_and_apply
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Return the state store's settings; whatever the session has chosen itself wins."""
+    defaults, context = dict(_STATE_DEFAULTS), spark.sparkContext
+    if context.master.startswith("local"):
+        # Every partition has its own store, and Spark's default of 200 is far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    return {name: spark.conf.get(name, value) for name, value in defaults.items()}

@@ -14,7 +14,7 @@ from shelfcast.state.exports import LoadedExports
 from shelfcast.state.totals import DAY_KEY, TOTALS_SCHEMA, add_to_table
 from shelfcast.storage.keyed import KeyedTable
 from shelfcast.streaming.inputs import first_deliveries
-from shelfcast.streaming.runner import start_stream
+from shelfcast.streaming.runner import buffered, start_stream
 
 
 class FeedTotals:
@@ -27,7 +27,7 @@ class FeedTotals:
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume following a stream of feed lines."""
         totals = daily_totals(first_deliveries(feed), MATERIAL, F.max(posted_date()).alias("last_posted_date"))
-        return start_stream(totals, "update", self.state_dir, self.table.upsert, interval)
+        return start_stream(totals, "update", self.state_dir, buffered(self.table.upsert), interval)
 
 
 class ExportTotals:

@@ -74,7 +74,5 @@ def test_saved_fill_values_apply_to_another_table(spark, tmp_path):
 
 def test_scaling_uses_the_population_deviation_and_zeroes_constants(spark):
     rows = summary_table(spark, [(1, 0.1), (3, 0.1)], "x int, constant double")
-    assert rows_of(standard_scale(rows, feature_moments(rows, rows.columns))) == [
-        (pytest.approx(-1), 0),
-        (pytest.approx(1), 0),
-    ]
+    scaled = standard_scale(rows, feature_moments(rows, rows.columns), rows.columns)
+    assert rows_of(scaled) == [(pytest.approx(-1), 0), (pytest.approx(1), 0)]

@@ -1,6 +1,8 @@
 """Features, targets and splits."""
 
 import math
+import random
+import statistics
 from dataclasses import replace
 
 import pytest
@@ -41,6 +43,20 @@ def test_equal_values_have_no_deviation_even_after_a_bulk_order(spark):
     assert set(rows_of(latest, "rolling_std_14", "rolling_std_30", "rolling_std_60")) == {(0, 0, 0)}
 
 
+@pytest.mark.parametrize("level", [0, 1e9])
+def test_spans_of_any_width_match_a_direct_computation(spark, level):
+    widths, chance = (2, 13, 14, 25, 60), random.Random(1)
+    sales = [level + chance.randint(0, 40) / 4 for _ in range(125)]
+    lines = [line(step - 124, 1, quantity) for step, quantity in enumerate(sales)]
+    last = date_slice(SalesHistory.from_lines(frame(spark, lines), ForecastConfig(widths=widths)).features(), day(0))
+
+    row = last.first()
+    for width in widths:
+        span = sales[-2 * width : -width]
+        assert row[f"rolling_mean_{width}"] == pytest.approx(statistics.mean(span), rel=1e-12)
+        assert row[f"rolling_std_{width}"] == pytest.approx(statistics.stdev(span), rel=1e-12)
+
+
 def test_lags_and_widths_are_parameters(ramp_history):
     history = replace(ramp_history, config=ForecastConfig(lookback_days=9, lags=(2, 9), widths=(3,)))
     assert rows_of(history.features(), "sales", *history.config.history_features) == [(180, 178, 171, 176, 1)]
@@ -67,9 +83,12 @@ def test_features_from_recent_sales_equal_those_from_the_panel(spark, awkward_di
     assert_same_table(rebuilt.dropna(), expected)
 
 
-def test_panel_features_and_targets_share_one_shuffle(ramp_history):
+def test_features_and_targets_add_no_shuffle_to_the_panel(ramp_history):
     plan = physical_plan(ramp_history.features_with_targets())
-    assert plan.count("Exchange") == 1 and "Join" not in plan
+    after_gap_filling, before = plan.split("Generate explode")
+    assert "Join" not in plan and "Exchange" not in after_gap_filling
+    # One shuffle reduces the totals before the lookback to a row per series; the other groups the rest.
+    assert before.count("Exchange") == 2
 
 
 def test_excluding_features_keeps_the_order_of_the_others(spark, ramp_history, seasonal_dir, tmp_path):

@@ -232,17 +232,22 @@ def test_intervals_cover_about_four_in_five_actuals(spark, sample_dir):
     assert (np.log1p(rows.upper_sales) - np.log1p(rows.lower_sales)).mean() < 1.7 * np.log1p(rows.sales).std(ddof=0)
 
 
-def test_every_rolling_origin_has_its_own_models(spark, seasonal_dir, tmp_path):
-    result = backtests.rolling_origin_backtest(spark, seasonal_dir, tmp_path, learner=SMALL_TREES, n_origins=2)
+def test_every_rolling_origin_has_its_own_models_and_finished_ones_are_skipped(spark, seasonal_dir, tmp_path):
+    def run():
+        return backtests.rolling_origin_backtest(spark, seasonal_dir, tmp_path, learner=SMALL_TREES, n_origins=2)
+
+    with stop_before_commit(f"origin={day(-5)}/report"), pytest.raises(Stopped):
+        run()
+    with no_training():
+        result = run()
+
     for back in (2, 5):
         assert_forecast_rows(result.where(result.origin_date == day(-back)), seasonal_dir, back)
     assert set(rows_of(result, "origin_date", "horizon", "n_train")) == {
         (day(-back), h, 20 * (61 - back - h)) for back in (2, 5) for h in range(3)
     }
-    assert len(list(tmp_path.rglob("manifest.json"))) == 6
-    with no_training():
-        again = backtests.rolling_origin_backtest(spark, seasonal_dir, tmp_path, learner=SMALL_TREES, n_origins=2)
-    assert_same_table(again, result)
+    assert len(list(tmp_path.rglob("manifest.json"))) == Outputs(spark, tmp_path).read("rolling/report").count() == 6
+    assert len(list(tmp_path.glob(f"rolling/*/origin={day(-2)}/comparison/v*"))) == 1
 
 
 def test_a_longer_lookback_gives_more_training_rows(spark, seasonal_dir):

@@ -1,5 +1,7 @@
 """Streams survive stops, and take in what arrives while they are down."""
 
+from unittest.mock import patch
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,9 +15,10 @@ from shelfcast.sources.tables import PLANNER_FORECAST_SCHEMA, SALES_FEED_SCHEMA
 from shelfcast.storage.outputs import Outputs
 from shelfcast.streaming.inputs import watch_exports, watch_table
 from shelfcast.streaming.monitors import AccuracyMonitor
+from shelfcast.streaming.next_day import NextDayFeatures
 from shelfcast.streaming.totals import ExportTotals
 from tests.datasets import arrow_table, day, entry, export_file, feed_line, line
-from tests.support import SMALL_TREES, assert_same_table, no_training, rows_of, run_sql, stop_before_commit
+from tests.support import SMALL_TREES, Stopped, assert_same_table, no_training, rows_of, run_sql, stop_before_commit
 
 SECOND_BATCH = "v0000000002"
 
@@ -36,6 +39,19 @@ def test_a_stream_stopped_inside_a_batch_resumes_without_loss(spark, awkward_dir
     assert_same_table(job(spark, awkward_dir, tmp_path, batches=2), run_sql(sql, awkward_dir))
 
 
+def test_a_batch_that_was_stored_but_not_acknowledged_is_not_applied_twice(spark, awkward_dir, tmp_path):
+    apply = NextDayFeatures.apply
+
+    def apply_and_stop(job, batch, lines):
+        apply(job, batch, lines)
+        raise Stopped
+
+    with patch.object(NextDayFeatures, "apply", apply_and_stop), pytest.raises(StreamingQueryException):
+        replays.stream_next_day_features(spark, awkward_dir, tmp_path, batches=2)
+    resumed = replays.stream_next_day_features(spark, awkward_dir, tmp_path, batches=2)
+    assert_same_table(resumed, run_sql(replays_sql.NEXT_DAY_FEATURES, awkward_dir))
+
+
 def test_streamed_forecasts_equal_batch_scoring_even_after_a_stop_between_two_tables(spark, seasonal_dir, tmp_path):
     with stop_before_commit(f"forecasts/{SECOND_BATCH}"), pytest.raises(StreamingQueryException, match="Stopped"):
         replays.stream_forecast_scoring(spark, seasonal_dir, tmp_path, learner=SMALL_TREES, batches=2)
