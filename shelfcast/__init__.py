@@ -7,7 +7,6 @@ from pyspark import cloudpickle
 from shelfcast.config import ForecastConfig
 
 __all__ = ["ForecastConfig"]
-__version__ = "0.1.0"
 
 # The few Python functions that run inside tasks travel with the task, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -13,6 +13,10 @@ class MissingTableError(ShelfcastError):
     """A stored table was read before anything was committed to it."""
 
 
+class SettingsChangedError(ShelfcastError):
+    """Stored state was built with other settings than those it is now asked to continue with."""
+
+
 class NoSharedFolderError(ShelfcastError):
     """The session runs on a cluster but names no folder that all machines can reach."""
 

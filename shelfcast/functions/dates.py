@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 # yyyyMMdd, yyyy-MM-dd or yyyy/MM/dd in ASCII digits. There is no year 0.
 _DATE_SHAPES = r"\A(?!0000)[0-9]{4}([-/]?)[0-9]{2}\1[0-9]{2}\z"
-_SHORTEST_MONTH = 28
 
 # Days of the week, counted from Monday as 0.
 SATURDAY = 5
@@ -17,21 +16,11 @@ SUNDAY = 6
 
 
 def parse_date(typed: Column) -> Column:
-    """Read ``yyyyMMdd``, ``yyyy-MM-dd`` or ``yyyy/MM/dd``, ignoring surrounding spaces; anything else is null.
-
-    This runs on every sales line, so the usual case of eight digits that cannot be an impossible day is settled
-    with integer arithmetic. Only the rest pays for a pattern match.
-    """
+    """Read ``yyyyMMdd``, ``yyyy-MM-dd`` or ``yyyy/MM/dd``, ignoring surrounding spaces; anything else is null."""
     text = F.trim(typed.cast("string"))
-    is_compact = F.octet_length(text) == 8
-
-    number = F.when(is_compact, text.try_cast("int"))
-    year, month, day = (number / 10_000).cast("int"), (number / 100).cast("int") % 100, number % 100
-    is_usual = (number >= 10_000_000) & month.between(1, 12) & day.between(1, _SHORTEST_MONTH)
-
-    month_digits = F.when(is_compact, F.substring(text, 5, 2)).otherwise(F.substring(text, 6, 2))
-    dashed = F.concat_ws("-", F.substring(text, 1, 4), month_digits, F.substring(text, -2, 2))
-    return F.when(is_usual, F.make_date(year, month, day)).when(text.rlike(_DATE_SHAPES), dashed.try_cast("date"))
+    month = F.substring(text, F.when(F.octet_length(text) == 8, 5).otherwise(6), 2)
+    dashed = F.concat_ws("-", F.substring(text, 1, 4), month, F.substring(text, -2, 2))
+    return F.when(text.rlike(_DATE_SHAPES), dashed.try_cast("date"))
 
 
 def parse_compact_date(typed: Column) -> Column:

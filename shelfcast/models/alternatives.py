@@ -81,7 +81,7 @@ class Regressor:
     def settings(self) -> dict[str, Any]:
         """Return the estimator's class and the parameters that were set on it."""
         estimator = self.estimator
-        chosen = {param.name: repr(estimator.getOrDefault(param)) for param in estimator.params if estimator.isSet(param)}
+        chosen = {each.name: repr(estimator.getOrDefault(each)) for each in filter(estimator.isSet, estimator.params)}
         return {"learner": type(estimator).__name__, **chosen}
 
     def fit(self, training: TrainingSet) -> RegressorModel:

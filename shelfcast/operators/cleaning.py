@@ -15,6 +15,12 @@ from shelfcast.functions.dates import parse_date
 from shelfcast.functions.numbers import finite_or_null, finite_or_zero
 from shelfcast.sources.tables import DESCRIPTIVE_COLUMNS, require_columns
 
+# The day that an eight-digit number stands for, if it is one that every year has and so cannot be impossible.
+_USUAL_DAY = """
+    CASE WHEN _digits >= 10000000 AND _digits div 100 % 100 BETWEEN 1 AND 12
+          AND _digits % 100 BETWEEN 1 AND if(_digits div 100 % 100 = 2, 28, 30)
+         THEN make_date(_digits div 10000, _digits div 100 % 100, _digits % 100) END"""
+
 
 def is_return() -> Column:
     """True for a line with a negative quantity; never null."""
@@ -36,6 +42,18 @@ def drop_returns(lines: DataFrame) -> DataFrame:
     return lines.where(~is_return())
 
 
+def with_parsed_date(lines: DataFrame, name: str) -> DataFrame:
+    """Put ``parse_date`` of ``calendar_date`` into the column ``name``, cheaply enough for every raw line.
+
+    Most dates are settled by integer arithmetic; only the rest pay for a pattern match.
+    """
+    typed = F.col("calendar_date").cast("string")
+    numbered = lines.withColumn("_digits", F.when(F.octet_length(typed) == 8, typed.try_cast("int")))
+    day = F.coalesce(F.expr(_USUAL_DAY), parse_date(typed))
+    # A filter cannot be pushed through explode. Without it, a filter on the day would parse every date again.
+    return numbered.withColumn(name, F.explode(F.array(day))).drop("_digits")
+
+
 def clean_lines(lines: DataFrame, keys: Sequence[str] = MATERIAL) -> DataFrame:
     """Keep the dated lines that name their series and are no returns. Works on streams too.
 
@@ -43,9 +61,7 @@ def clean_lines(lines: DataFrame, keys: Sequence[str] = MATERIAL) -> DataFrame:
     """
     require_columns(lines, ["calendar_date", *keys, "quantity"])
     kept = drop_returns(lines.where(has_keys(keys))).withColumn("quantity", finite_or_zero(F.col("quantity")))
-    # Behind explode the filter cannot be pushed below the parse, which would parse every date twice.
-    dated = kept.withColumn("calendar_date", F.explode(F.array(parse_date(F.col("calendar_date")))))
-    return dated.where(F.col("calendar_date").isNotNull())
+    return with_parsed_date(kept, "calendar_date").where(F.col("calendar_date").isNotNull())
 
 
 def latest_sale_date(lines: DataFrame, keys: Sequence[str] = MATERIAL) -> date | None:
@@ -56,9 +72,9 @@ def latest_sale_date(lines: DataFrame, keys: Sequence[str] = MATERIAL) -> date |
 
 def unusable_lines(lines: DataFrame, keys: Sequence[str] = MATERIAL) -> DataFrame:
     """Return the lines to quarantine, unchanged, with the ``reason``: ``undated`` or ``no_material``."""
-    is_undated = parse_date(F.col("calendar_date")).isNull()
-    reason = F.when(is_undated, "undated").otherwise("no_material")
-    return lines.where(is_undated | ~has_keys(keys)).withColumn("reason", reason)
+    is_undated = F.col("_day").isNull()
+    unusable = with_parsed_date(lines, "_day").where(is_undated | ~has_keys(keys))
+    return unusable.withColumn("reason", F.when(is_undated, "undated").otherwise("no_material")).drop("_day")
 
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
@@ -71,16 +87,15 @@ def distinct_lines(feed: DataFrame) -> DataFrame:
 
 def line_outcomes(lines: DataFrame, by: str = "shop_name") -> DataFrame:
     """Count lines and units per value of ``by`` and first cleaning rule that applies to them."""
-    typed_date, quantity = F.col("calendar_date"), F.col("quantity")
+    quantity = F.col("quantity")
     outcome = (
         F.when(is_return(), "return")
-        .when(F.trim(typed_date) == "0", "zero_date")
-        .when(parse_date(typed_date).isNull(), "bad_date")
+        .when(F.trim("calendar_date") == "0", "zero_date")
+        .when(F.col("day").isNull(), "bad_date")
         .when(~has_keys(MATERIAL), "no_material")
         .when(finite_or_null(quantity).isNull(), "kept_as_zero")
         .otherwise("kept")
     )
-    counts = lines.groupBy(by, outcome.alias("outcome")).agg(
-        F.count("*").alias("n_lines"), F.sum(finite_or_zero(quantity)).alias("quantity")
-    )
+    groups = with_parsed_date(lines, "day").groupBy(by, outcome.alias("outcome"))
+    counts = groups.agg(F.count("*").alias("n_lines"), F.sum(finite_or_zero(quantity)).alias("quantity"))
     return counts.withColumn("share", F.col("n_lines") / F.sum("n_lines").over(Window.partitionBy(by)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import as_date, shift_date
 from shelfcast.operators.cleaning import clean_lines, distinct_lines
 from shelfcast.operators.features import WEEK
-from shelfcast.operators.panel import daily_totals
+from shelfcast.operators.panel import daily_totals, date_bounds, date_slice
 from shelfcast.storage.staging import stage
 
 
@@ -26,21 +26,22 @@ def lags_as_known(extract: DataFrame, feed: DataFrame) -> DataFrame:
     run_date, day = F.col("run_date"), F.col("calendar_date")
     run_dates = feed.select(shift_date(posted_date(), 1).alias("run_date")).distinct()
     week_before = F.explode(F.sequence(shift_date(run_date, -WEEK), shift_date(run_date, -1)))
-    # Seven rows per posting day, however many lines there are: small enough to broadcast.
-    run_weeks = F.broadcast(stage(run_dates.withColumn("calendar_date", week_before)))
+    run_weeks = stage(run_dates.withColumn("calendar_date", week_before))
+    needed_days = date_bounds(run_weeks)
 
     def postings(lines: DataFrame, posted: Column) -> DataFrame:
-        return clean_lines(lines).select("material_id", day, "quantity", posted.alias("posted_date"))
+        needed = date_slice(clean_lines(lines), *needed_days).withColumn("posted_date", posted)
+        return daily_totals(needed, ["material_id", "posted_date"])
 
-    lines = postings(extract, as_date(None)).union(postings(distinct_lines(feed), posted_date()))
-    totals = daily_totals(lines.join(run_weeks, "calendar_date", "left_semi"), ["material_id", "posted_date"])
+    totals = postings(extract, as_date(None)).union(postings(distinct_lines(feed), posted_date()))
 
     def sales_if(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("sales")).otherwise(0.0))
 
     is_known = F.col("posted_date").isNull() | (F.col("posted_date") < run_date)
     is_last_day = day == shift_date(run_date, -1)
-    per_run = totals.join(run_weeks, "calendar_date").groupBy("run_date", "material_id")
+    # The runs' weeks have seven rows per posting day, however many lines there are.
+    per_run = totals.join(F.broadcast(run_weeks), "calendar_date").groupBy("run_date", "material_id")
     return per_run.agg(
         sales_if(is_last_day & is_known).alias("known_lag_1"),
         sales_if(is_last_day).alias("final_lag_1"),

@@ -18,7 +18,8 @@ def join_actuals(
     forecasts: DataFrame, actuals: DataFrame, keys: Sequence[str] = MATERIAL, keep_unmatched: bool = False
 ) -> DataFrame:
     """Add the ``sales`` of each forecast's series and day. A forecast without an actual is dropped by default."""
-    return forecasts.join(actuals, [*keys, "calendar_date"], "left" if keep_unmatched else "inner")
+    # Spark sizes a gap-filled panel by its far smaller input, so left alone it might broadcast one that is too large.
+    return forecasts.join(actuals.hint("merge"), [*keys, "calendar_date"], "left" if keep_unmatched else "inner")
 
 
 def score_forecasts(comparison: DataFrame, by: Sequence[str], forecast: str = "pre_sales") -> DataFrame:

@@ -8,7 +8,6 @@ LAGS = range(1, 8)
 WIDTHS = (14, 30, 60)
 HISTORY_NAMES = [f"lag_{k}" for k in LAGS] + [f"rolling_{kind}_{w}" for w in WIDTHS for kind in ("mean", "std")]
 FEATURE_NAMES = [*HISTORY_NAMES, "year", "month", "dow", "dom", "weekend"]
-HISTORY_COLUMNS = ", ".join(HISTORY_NAMES)
 FEATURE_COLUMNS = ", ".join(FEATURE_NAMES)
 
 FEED_ONCE = "(SELECT DISTINCT ON (line_id) * FROM sales_feed)"
@@ -100,7 +99,9 @@ def every_day(totals: str, keys: str) -> str:
     """A query for all days from each series' first to its last date."""
     return f"""
     SELECT {keys}, unnest(generate_series(first_date, last_date, INTERVAL 1 DAY))::DATE AS calendar_date
-    FROM (SELECT {keys}, min(calendar_date) AS first_date, max(calendar_date) AS last_date FROM {totals} GROUP BY ALL)"""
+    FROM (
+        SELECT {keys}, min(calendar_date) AS first_date, max(calendar_date) AS last_date FROM {totals} GROUP BY ALL
+    )"""
 
 
 SHOP_SERIES = series_tables()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import parse_date
-from shelfcast.operators.cleaning import clean_lines, drop_descriptive, line_outcomes
+from shelfcast.operators.cleaning import clean_lines, drop_descriptive, line_outcomes, with_parsed_date
 from shelfcast.session import run_concurrently
 from shelfcast.sources.calendar import calendar_days, read_calendar_csv, undated_records
 from shelfcast.sources.sales_exports import parse_exports, read_export_folder
@@ -31,9 +31,10 @@ def sales_file_audit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, sales_folder: str | None = None
 ) -> DataFrame:
     """Report per export whether it can be read, how many records fail and why, and which days it covers."""
-    is_line, reason, day = F.col("kind") == "line", F.col("reason"), F.col("day")
+    is_line, reason = F.col("kind") == "line", F.col("reason")
+    day = F.when(is_line, F.col("day"))
     parsed = parse_exports(_delivered_files(spark, data_dir, sales_folder))
-    per_file = parsed.withColumn("day", F.when(is_line, parse_date(F.col("calendar_date")))).groupBy("file_id")
+    per_file = with_parsed_date(parsed, "day").groupBy("file_id")
     audit = per_file.agg(
         F.bool_or((F.col("kind") == "file") & reason.isNull()).alias("accepted"),
         F.count_if(is_line).alias("n_loaded"),

@@ -10,7 +10,9 @@ FROM kept GROUP BY material_id, calendar_date
 
 LATE_LINES = f"""
 WITH {series_tables(FEED_ONCE)},
-delivered AS (SELECT line_id, posted_at::DATE AS posted_date, shop_name, count(*) AS copies FROM sales_feed GROUP BY ALL),
+delivered AS (
+    SELECT line_id, posted_at::DATE AS posted_date, shop_name, count(*) AS copies FROM sales_feed GROUP BY ALL
+),
 delays AS (SELECT line_id, (posted_at::DATE - calendar_date)::INT AS delay, quantity FROM kept)
 SELECT posted_date, shop_name, sum(copies)::BIGINT AS n_deliveries, count(*) AS n_lines,
        count(*) FILTER (delay IS NULL) AS n_dropped, count(*) FILTER (delay > 0) AS n_late,

@@ -11,6 +11,7 @@ from shelfcast.operators.cleaning import clean_lines
 from shelfcast.operators.features import build_features
 from shelfcast.operators.panel import latest_date, trim_lookback
 from shelfcast.session import run_concurrently
+from shelfcast.state.settings import pin_settings
 from shelfcast.state.totals import DAY_KEY, EXTRACT_BATCH, StoredTotals
 from shelfcast.storage.keyed import KeyedTable
 from shelfcast.storage.staging import stage
@@ -32,6 +33,7 @@ class StoredFeatures:
     """
 
     def __init__(self, spark: SparkSession, path: str, config: ForecastConfig = DEFAULTS) -> None:
+        pin_settings(spark, path, lookback_days=config.lookback_days, lags=config.lags, widths=config.widths)
         feature_schema = f"{_PANEL_SCHEMA}, {history_features_schema(config)}, {_DATE_FEATURES_SCHEMA}"
         self.spark = spark
         self.config = config

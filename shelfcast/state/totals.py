@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.errors import MissingTableError
 from shelfcast.operators.cleaning import clean_lines, unusable_lines
 from shelfcast.operators.panel import add_totals, daily_totals
 from shelfcast.session import run_concurrently
@@ -47,6 +48,8 @@ class StoredTotals:
 
     def merge(self, feed: DataFrame) -> None:
         """Add the lines of ``feed`` whose ``line_id`` has not been merged before."""
+        if self.table.last_batch() < EXTRACT_BATCH:
+            raise MissingTableError("there are no stored totals to merge into; call start_from first")
         self._record(feed)
         run_concurrently(self.spark, self._catch_up_totals, self._catch_up_quarantine)
 
@@ -58,8 +61,8 @@ class StoredTotals:
         lowest, highest = feed.agg(F.min("line_id"), F.max("line_id")).first()
         # The range lets Parquet statistics skip most of a long ledger.
         seen = self.lines_after(EXTRACT_BATCH).where(F.col("line_id").between(lowest, highest))
-        unseen = feed.distinct().join(seen, "line_id", "left_anti")
-        if not unseen.isEmpty():
+        if not feed.select("line_id").distinct().join(seen, "line_id", "left_anti").isEmpty():
+            unseen = feed.distinct().join(seen, "line_id", "left_anti")
             self.ledger.commit(unseen, snapshot=False, number=max(self.ledger.last_number(), EXTRACT_BATCH) + 1)
 
     def _catch_up_totals(self) -> None:

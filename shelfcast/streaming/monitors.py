@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.config import DEFAULTS, MATERIAL, ForecastConfig
-from shelfcast.functions.dates import as_date, parse_date
+from shelfcast.functions.dates import as_date
 from shelfcast.functions.numbers import finite_or_zero
-from shelfcast.operators.cleaning import has_keys, is_return
+from shelfcast.operators.cleaning import has_keys, is_return, with_parsed_date
 from shelfcast.operators.late_lines import posted_date
 from shelfcast.operators.revisions import revision, usable_entries
 from shelfcast.operators.scoring import score_forecasts
@@ -35,8 +35,8 @@ class LateLineMonitor:
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume following a stream of feed lines."""
-        days_to_post = F.datediff(posted_date(), parse_date(F.col("calendar_date")))
-        deliveries = feed.select(
+        days_to_post = F.datediff(posted_date(), "day")
+        deliveries = with_parsed_date(feed, "day").select(
             "line_id",
             posted_date().alias("posted_date"),
             "shop_name",

@@ -16,6 +16,7 @@ from shelfcast.models.store import SavedModel
 from shelfcast.operators.features import WEEK, drop_incomplete
 from shelfcast.operators.panel import add_totals, recent_sales
 from shelfcast.state.features import history_features_schema
+from shelfcast.state.settings import pin_settings
 from shelfcast.state.totals import EXTRACT_BATCH
 from shelfcast.storage.keyed import KeyedTable
 from shelfcast.streaming.inputs import first_deliveries
@@ -34,6 +35,7 @@ class NextDayFeatures:
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, config: ForecastConfig = DEFAULTS) -> None:
+        pin_settings(spark, state_dir, lags=config.lags, widths=config.widths)
         schema = (
             f"material_id bigint, calendar_date date, {history_features_schema(config)}, "
             "recent array<double>, updated_in bigint"

@@ -54,13 +54,13 @@ def rows_of(frame, *columns):
     return sorted(map(tuple, selected.collect()), key=lambda row: [(value is None, value) for value in row])
 
 
-def assert_same_table(actual, expected):
+def assert_same_table(actual, expected, label=""):
     """Require equal names, types and rows, in any order. Doubles may differ by rounding."""
     actual, expected = (each if isinstance(each, pa.Table) else each.toArrow() for each in (actual, expected))
-    assert _columns(actual) == _columns(expected)
-    assert len(actual) == len(expected)
+    assert _columns(actual) == _columns(expected), label
+    assert len(actual) == len(expected), label
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert got == wanted or _close(got, wanted), f"{got} != {wanted}"
+        assert got == wanted or _close(got, wanted), f"{label} {got} != {wanted}"
 
 
 def error_against_constant(result, forecast="pre_sales"):

@@ -19,7 +19,8 @@ UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def test_codes_follow_the_sorted_values_of_both_frames(spark):
-    rows = summary_table(spark, [("train", "c"), ("train", "b"), ("score", "a"), ("score", None)], "frame string, x string")
+    values = [("train", "c"), ("train", "b"), ("score", "a"), ("score", None)]
+    rows = summary_table(spark, values, "frame string, x string")
     encoded = label_encode(rows, category_vocabulary(rows, ["x"]), {"x": "x_code"})
     assert rows_of(encoded, "x", "x_code") == [("a", 0), ("b", 1), ("c", 2), (None, None)]
 

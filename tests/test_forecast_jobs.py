@@ -15,7 +15,7 @@ from shelfcast.plans.common import forecaster_in, shop_history
 from shelfcast.plans.common_sql import EXTRACT_AND_FEED, HORIZONS, series_tables
 from shelfcast.session import summary_table
 from shelfcast.storage.outputs import Outputs
-from tests.datasets import daily, day, frame, line, ramp, seasonal_sales, seasonal_tables, write_tables
+from tests.datasets import daily, day, line, ramp, seasonal_sales, seasonal_tables, write_tables
 from tests.support import (
     SMALL_TREES,
     Stopped,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import ForecastConfig
 from shelfcast.functions import dates, metrics, numbers, recent
+from shelfcast.operators.cleaning import with_parsed_date
 from shelfcast.session import summary_table
 from tests.datasets import NOT_DATES
 
@@ -25,6 +26,14 @@ def aggregate(spark, expression, pairs):
     return summary_table(spark, pairs, "a double, b double").agg(expression(F.col("a"), F.col("b"))).first()[0]
 
 
+def read_dates(spark, values, kind="string"):
+    """Parse typed dates, and require that the shortcut for sales lines agrees."""
+    lines = summary_table(spark, [(value,) for value in values], f"calendar_date {kind}")
+    days = evaluate(spark, dates.parse_date, values, kind)
+    assert [row.day for row in with_parsed_date(lines, "day").collect()] == days
+    return days
+
+
 def read_date_slowly(text):
     parts = re.fullmatch(r" *([0-9]{4})([-/]?)([0-9]{2})\2([0-9]{2}) *", text)
     try:
@@ -36,11 +45,11 @@ def read_date_slowly(text):
 def test_every_spelling_of_every_day_is_read(spark):
     days = [date(2023, 12, 25) + timedelta(days=n) for n in range(440)]
     for spelling in ("%Y%m%d", "%Y-%m-%d", "%Y/%m/%d", "  %Y%m%d ", " %Y/%m/%d"):
-        assert evaluate(spark, dates.parse_date, [day.strftime(spelling) for day in days], "string") == days
+        assert read_dates(spark, [day.strftime(spelling) for day in days]) == days
 
 
 def test_anything_else_is_undated(spark):
-    assert evaluate(spark, dates.parse_date, NOT_DATES, "string") == [None] * len(NOT_DATES)
+    assert read_dates(spark, NOT_DATES) == [None] * len(NOT_DATES)
 
 
 near_dates = st.from_regex(r" ?[0-2+][09][0-9]{2}[-/ ]?[01][0-9][-/]?[0-3][0-9.]?[ \n]?", fullmatch=True)
@@ -49,11 +58,11 @@ near_dates = st.from_regex(r" ?[0-2+][09][0-9]{2}[-/ ]?[01][0-9][-/]?[0-3][0-9.]
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
 @given(st.lists(near_dates, min_size=40, max_size=40))
 def test_near_dates_are_read_like_a_plain_parser_does(spark, texts):
-    assert evaluate(spark, dates.parse_date, texts, "string") == [read_date_slowly(text) for text in texts]
+    assert read_dates(spark, texts) == [read_date_slowly(text) for text in texts]
 
 
 def test_dates_may_come_as_numbers(spark):
-    assert evaluate(spark, dates.parse_date, [20180831, 0], "int") == [date(2018, 8, 31), None]
+    assert read_dates(spark, [20180831, 0], "int") == [date(2018, 8, 31), None]
 
 
 def test_compact_dates_allow_no_other_spelling(spark):

@@ -3,6 +3,7 @@
 import pytest
 
 from shelfcast.config import ForecastConfig
+from shelfcast.errors import MissingTableError, SettingsChangedError
 from shelfcast.operators.history import SalesHistory
 from shelfcast.plans.incremental import refresh_feature_table
 from shelfcast.state.features import StoredFeatures
@@ -63,6 +64,13 @@ def test_a_second_refresh_needs_no_extract_and_changes_nothing(spark, tmp_path):
     assert rows_of(again) == first and sum(row[-1] for row in first) == 2
 
 
+def test_state_refuses_to_continue_from_nothing_or_with_other_settings(spark, tmp_path):
+    with pytest.raises(MissingTableError):
+        StoredFeatures(spark, tmp_path, SHORT).refresh(frame(spark, [], "sales_feed"))
+    with pytest.raises(SettingsChangedError):
+        StoredFeatures(spark, tmp_path, ForecastConfig())
+
+
 @pytest.mark.parametrize("order", [(0, 1, 0), (1, 0, 1)])
 def test_an_older_revision_never_replaces_a_newer_one(spark, tmp_path, order):
     batches = [

@@ -54,6 +54,8 @@ def test_upserts_insert_update_and_delete(spark, tmp_path, snapshot_every):
     assert rows_of(table.read()) == [("b", 4), ("c", 3), (None, 2)]
     assert rows_of(table.read(as_of=3)) == [("a", 2), (None, 2)]
     assert rows_of(table.lookup(rows((None, 0), ("a", 0)))) == [(None, 2)]
+    with pytest.raises(MissingTableError):
+        table.read(as_of=-1)
     assert len(table.versions.live_versions()) <= snapshot_every
     assert len(table.versions.superseded()) == 4 - len(table.versions.live_versions())
 

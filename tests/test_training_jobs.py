@@ -55,8 +55,8 @@ def test_importance_is_a_share_of_the_splits(spark, sample_dir, out_dir, summary
 
 
 def test_tuning_saves_the_settings_with_the_lowest_error_on_the_latest_days(spark, seasonal_dir, tmp_path):
-    grid = {"depths": (1, 4), "rates": (0.007, 0.5)}
-    trials = training.tune_tree_settings(spark, seasonal_dir, tmp_path, learner=SMALL_TREES, horizon=1, **grid).collect()
+    grid = {"depths": (1, 4), "rates": (0.007, 0.5), "horizon": 1}
+    trials = training.tune_tree_settings(spark, seasonal_dir, tmp_path, learner=SMALL_TREES, **grid).collect()
     best = min(trials, key=lambda trial: (trial.valid_rmsle, trial.depth, trial.rate))
     saved = ModelStore(spark, tmp_path / "tuning" / "models").current(1, SMALL_TREES)
 
