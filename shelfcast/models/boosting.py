@@ -146,7 +146,14 @@ PRESETS = {
     "quick": BoostedTrees(),
     "standard": BoostedTrees(depth=6, rate=0.2, max_rounds=200, patience=20, max_bins=64),
     "full": BoostedTrees(
-        depth=10, rate=0.007, max_rounds=8000, patience=100, min_leaf_rows=3, row_share=0.9, feature_share=0.7
+        depth=10,
+        rate=0.007,
+        max_rounds=8000,
+        patience=100,
+        min_leaf_rows=3,
+        row_share=0.9,
+        feature_share=0.7,
+        max_bins=256,
     ),
 }
 QUICK = PRESETS["quick"]

@@ -1,30 +1,37 @@
-"""Jobs for the outlet chain, whose materials have text codes that the learner needs as numbers."""
+"""Jobs for the outlet chain, whose materials have text codes that the learner needs as numbers.
+
+They read the ``outlet_sales`` table or, if ``sales_folder`` is given, the CSV exports in it.
+"""
 
 from __future__ import annotations
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULTS, ForecastConfig
 from shelfcast.models.boosting import QUICK
 from shelfcast.models.learner import Learner
 from shelfcast.operators.history import SalesHistory
-from shelfcast.operators.numbering import number_rows
-from shelfcast.operators.splits import temporal_split, to_examples, up_to_origin
+from shelfcast.operators.materials import index_material_codes
+from shelfcast.operators.splits import temporal_split, to_examples
 from shelfcast.plans.common import evaluate, forecaster_in
+from shelfcast.sources.sales_exports import read_sales_csv
 from shelfcast.sources.tables import read_table
 from shelfcast.storage.outputs import Outputs
 from shelfcast.storage.staging import stage
 
 
 def text_code_frames(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: ForecastConfig = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config: ForecastConfig = DEFAULTS,
+    sales_folder: str | None = None,
 ) -> DataFrame:
     """Write the outlets' training and scoring frames, and the mapping from each code to its ``material_index``."""
-    out, history = Outputs(spark, out_dir), _outlet_history(spark, data_dir, config)
-    mapping = out.write("outlet/material_index", _index_codes(history))
+    out, history = Outputs(spark, out_dir), _outlet_history(spark, data_dir, config, sales_folder)
+    mapping = out.write("outlet/material_index", index_material_codes(history))
     frames = temporal_split(history.features(), history.forecast_origin).join(mapping, "material_code")
     columns = ["material_code", "calendar_date", "frame", "material_index", "sales", *config.feature_columns]
     return out.write("outlet/frames", frames, ["frame"]).select(*columns)
@@ -36,27 +43,26 @@ def text_code_forecast(
     out_dir: str | None = None,
     config: ForecastConfig = DEFAULTS,
     learner: Learner = QUICK,
+    sales_folder: str | None = None,
 ) -> DataFrame:
     """Run the direct forecast for the outlets and return it under the original codes.
 
     The index reaches the trees as a plain number, not as a category, so any number of codes works. The models
     mean nothing without the mapping, which is therefore saved beside them.
     """
-    out, history = Outputs(spark, out_dir), _outlet_history(spark, data_dir, config)
+    out, history = Outputs(spark, out_dir), _outlet_history(spark, data_dir, config, sales_folder)
     origin = history.forecast_origin
-    mapping = out.write(f"outlet/models/origin={origin}/material_index", _index_codes(history))
+    mapping = out.write(f"outlet/models/origin={origin}/material_index", index_material_codes(history))
     examples = to_examples(stage(history.features_with_targets().join(mapping, "material_code")))
     forecaster = forecaster_in(out, history.config, learner, "outlet/models")
     return evaluate(out, "outlet/forecast", forecaster, examples, origin).comparison
 
 
-def _outlet_history(spark: SparkSession, data_dir: str, config: ForecastConfig) -> SalesHistory:
-    by_code = replace(config, keys=("material_code",), id_feature="material_index")
-    return SalesHistory.from_lines(read_table(spark, data_dir, "outlet_sales"), by_code)
-
-
-def _index_codes(history: SalesHistory) -> DataFrame:
-    """Number the codes that have a feature row up to the forecast origin, from 0 in code point order."""
-    first_rows = history.feature_spans().select("material_code", F.col("first_date").alias("calendar_date"))
-    codes = up_to_origin(first_rows, history.forecast_origin).select("material_code")
-    return number_rows(codes.orderBy("material_code"), "material_index")
+def _outlet_history(
+    spark: SparkSession, data_dir: str, config: ForecastConfig, sales_folder: str | None
+) -> SalesHistory:
+    if sales_folder:
+        lines = read_sales_csv(spark, sales_folder, text_codes=True)
+    else:
+        lines = read_table(spark, data_dir, "outlet_sales")
+    return SalesHistory.from_lines(lines, replace(config, keys=("material_code",), id_feature="material_index"))

@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import csv
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.sources.tables import DESCRIPTIVE_COLUMNS
@@ -34,11 +36,15 @@ HEADER_NAMES = {
 # Names that some senders use in place of the usual one.
 HEADER_FALLBACKS = {"calendar date": "calendar"}
 
+# How the numeric fields must be written, and their types: a plain integer and a plain decimal.
+_NUMBER_FORMATS = {
+    "material_id": (r"\A-?[0-9]+\z", "bigint"),
+    "quantity": (r"\A-?[0-9]+(\.[0-9]+)?\z", "double"),
+}
+
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 _TEXT_FIELDS = ("kind", "reason", "raw_record", *HEADER_NAMES)
-_INTEGER = r"\A-?[0-9]+\z"
-_PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _LONE_CARRIAGE_RETURN = re.compile(r"\r(?!\n)")
 _RECORDS_PER_BATCH = 50_000
 _MAX_BLOCK_BYTES = 1 << 30
@@ -65,18 +71,21 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     return identify_files(spark.read.format("binaryFile").load(str(folder)))
 
 
-def read_sales_csv(spark: SparkSession, path: str, encoding: str = ENCODING) -> DataFrame:
+def read_sales_csv(spark: SparkSession, path: str, encoding: str = ENCODING, text_codes: bool = False) -> DataFrame:
     """Return the valid sales lines of one export, or of a folder of them, without storing anything."""
-    return accepted_lines(parse_exports(read_export_folder(spark, path), encoding))
+    parsed = parse_exports(read_export_folder(spark, path), encoding, text_codes)
+    return parsed.where(F.col("kind") == "line").drop("kind", "reason", "raw_record")
 
 
-def parse_exports(files: DataFrame, encoding: str = ENCODING) -> DataFrame:
+def parse_exports(files: DataFrame, encoding: str = ENCODING, text_codes: bool = False) -> DataFrame:
     """Turn files (``file_id``, ``content``) into one row per file and one per record, told apart by ``kind``.
 
     * ``file``: the file itself. ``reason`` is null if it was accepted, else ``empty``, ``undecodable``,
       ``missing_column``, ``repeated_column`` or ``broken_quoting``.
     * ``line``: a valid record, with its typed columns. Empty fields are null.
     * ``rejected``: a record with its ``raw_record`` text and a ``reason``, ``bad_shape`` or ``bad_value``.
+
+    With ``text_codes`` the material is not an integer but any text, returned as ``material_code``.
     """
 
     def split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,36 +94,25 @@ def parse_exports(files: DataFrame, encoding: str = ENCODING) -> DataFrame:
                 yield from _split_file(file_id, content.as_py(), encoding)
 
     schema = ", ".join(["file_id bigint", *(f"`{name}` string" for name in _TEXT_FIELDS)])
-    return _type_fields(canonical_names(files.select("file_id", "content").mapInArrow(split_files, schema)))
-
-
-def accepted_lines(parsed: DataFrame) -> DataFrame:
-    """Return the valid records among the rows of ``parse_exports``."""
-    return parsed.where(F.col("kind") == "line").select("file_id", *HEADER_NAMES.values())
-
-
-def _type_fields(fields: DataFrame) -> DataFrame:
-    """Cast the id and the quantity, and reject the records in which one of them is malformed."""
-    id_text, quantity_text = F.col("material_id"), F.col("quantity")
-    typed = fields.withColumns(
-        {
-            "typed_id": F.when(id_text.rlike(_INTEGER), id_text.try_cast("bigint")),
-            "typed_quantity": F.when(quantity_text.rlike(_PLAIN_DECIMAL), quantity_text.try_cast("double")),
-        }
-    )
-    bad_id = id_text.isNotNull() & F.col("typed_id").isNull()
-    is_bad = bad_id | (quantity_text.isNotNull() & F.col("typed_quantity").isNull())
-    raw_record = F.to_json(F.struct(*HEADER_NAMES.values()))
-    return typed.select(
-        "file_id",
-        F.when(is_bad, "rejected").otherwise(F.col("kind")).alias("kind"),
-        F.when(is_bad, "bad_value").otherwise(F.col("reason")).alias("reason"),
-        F.when(is_bad, raw_record).otherwise(F.col("raw_record")).alias("raw_record"),
-        "calendar_date",
-        F.col("typed_id").alias("material_id"),
-        *DESCRIPTIVE_COLUMNS,
-        F.col("typed_quantity").alias("quantity"),
-    )
+    fields = canonical_names(files.select("file_id", "content").mapInArrow(split_files, schema))
+    if text_codes:
+        return _type_fields(fields, ["quantity"]).withColumnRenamed("material_id", "material_code")
+    return _type_fields(fields, ["material_id", "quantity"])
+
+
+def _type_fields(fields: DataFrame, numeric: Sequence[str]) -> DataFrame:
+    """Cast the ``numeric`` fields, and reject the records in which one of them is malformed."""
+
+    def cast(name: str) -> Column:
+        pattern, data_type = _NUMBER_FORMATS[name]
+        return F.when(F.col(name).rlike(pattern), F.col(name).try_cast(data_type))
+
+    typed = {name: F.col(f"typed_{name}") for name in numeric}
+    is_bad = reduce(or_, (F.col(name).isNotNull() & value.isNull() for name, value in typed.items()))
+    rejection = {"kind": "rejected", "reason": "bad_value", "raw_record": F.to_json(F.struct(*HEADER_NAMES.values()))}
+    outcome = {name: F.when(is_bad, value).otherwise(F.col(name)) for name, value in rejection.items()}
+    checked = fields.withColumns({f"typed_{name}": cast(name) for name in numeric})
+    return checked.withColumns(outcome | typed).select(*fields.columns)
 
 
 def _split_file(file_id: pa.Scalar, content: bytes, encoding: str) -> Iterator[pa.RecordBatch]:

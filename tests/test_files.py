@@ -9,7 +9,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from shelfcast.plans import ingest, replays
+from shelfcast.plans import ingest, replays, text_codes
 from shelfcast.plans.common_sql import series_tables
 from shelfcast.sources.sales_exports import read_sales_csv
 from shelfcast.state.exports import LoadedExports
@@ -126,6 +126,13 @@ def test_a_folder_is_read_file_by_file(spark, tmp_path):
     assert [quantity for quantity, _ in lines] == [1, 3] and lines[0][1] == 17 != lines[1][1]
 
 
+def test_exports_may_name_their_materials_by_text(spark, tmp_path):
+    lines = [line(offset, code, 1.0) for code in ("7", "0007", "KV-7") for offset in (-130, 0)]
+    (tmp_path / "outlet.csv").write_bytes(export_file(1, lines)["content"])
+    frames = text_codes.text_code_frames(spark, "", sales_folder=tmp_path)
+    assert set(rows_of(frames, "material_code", "material_index")) == {("0007", 0), ("7", 1), ("KV-7", 2)}
+
+
 def test_the_calendar_takes_its_columns_and_types_from_the_file(spark, tmp_path):
     file = tmp_path / "company calendar.csv"
     text = 'week,calendar_date,label,open\n31,20180801," 灯河节, ""一""\n二",true\n,20180802,,\n9,20180231,x,false\n'
