@@ -45,10 +45,13 @@ _NUMBER_FORMATS = {
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 _TEXT_FIELDS = ("kind", "reason", "raw_record", *HEADER_NAMES)
-_LONE_CARRIAGE_RETURN = re.compile(r"\r(?!\n)")
 _RECORDS_PER_BATCH = 50_000
 _MAX_BLOCK_BYTES = 1 << 30
 
+# Arrow ends a record at a carriage return on its own, and can overlook the quotes and commas after a NUL. Both
+# characters are data here, so they are swapped for stand-ins while it reads.
+_MISREAD_BY_ARROW = {"\r": re.compile(r"\r(?!\n)"), "\0": re.compile(r"\0")}
+
 
 class _RejectedFile(Exception):
     """A file that cannot be used at all. The message is the reason."""
@@ -131,11 +134,11 @@ def _split_file(file_id: pa.Scalar, content: bytes, encoding: str) -> Iterator[p
     yield rows(1, kind="file")
     for batch in records.to_batches(max_chunksize=_RECORDS_PER_BATCH):
         yield rows(len(batch), kind="line", **{name: batch[name] for name in HEADER_NAMES})
-    if misshapen:
-        yield rows(len(misshapen), kind="rejected", reason="bad_shape", raw_record=pa.array(misshapen))
+    if len(misshapen):
+        yield rows(len(misshapen), kind="rejected", reason="bad_shape", raw_record=misshapen)
 
 
-def _read_records(content: bytes, encoding: str) -> tuple[pa.Table, list[str]]:
+def _read_records(content: bytes, encoding: str) -> tuple[pa.Table, pa.Array]:
     """Return the eight columns of a file, and the text of the records that have the wrong number of fields."""
     try:
         text = content.decode(encoding)
@@ -144,14 +147,17 @@ def _read_records(content: bytes, encoding: str) -> tuple[pa.Table, list[str]]:
     if not text.strip("\r\n"):
         raise _RejectedFile("empty")
 
-    # A carriage return on its own is data, but Arrow would end the record there.
-    stand_in = uuid.uuid4().hex
-    text, n_hidden = _LONE_CARRIAGE_RETURN.subn(stand_in, text)
+    hidden = {}
+    for character, pattern in _MISREAD_BY_ARROW.items():
+        if pattern.search(text):
+            hidden[character] = uuid.uuid4().hex
+            text = pattern.sub(hidden[character], text)
+
     table, misshapen = _tokenize(f"{text}\n".encode())
-    columns = {name: table[_bind(name, table.column_names)] for name in HEADER_NAMES}
-    if n_hidden:
-        columns = {name: pc.replace_substring(column, stand_in, "\r") for name, column in columns.items()}
-    return pa.table(columns), [record.replace(stand_in, "\r") for record in misshapen]
+    texts = [*(table[_bind(name, table.column_names)] for name in HEADER_NAMES), pa.array(misshapen, pa.string())]
+    for character, stand_in in hidden.items():
+        texts = [pc.replace_substring(column, stand_in, character) for column in texts]
+    return pa.table(texts[:-1], names=list(HEADER_NAMES)), texts[-1]
 
 
 def _tokenize(data: bytes) -> tuple[pa.Table, list[str]]:

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 import re
 from collections import Counter
 from datetime import date
@@ -87,6 +88,16 @@ def test_columns_are_bound_by_name_and_text_is_kept_as_written(spark, files_dir,
     assert (2, "1,2") in rows_of(quarantine, "file_id", "raw_record")
 
 
+def test_any_text_survives_a_long_file(spark, tmp_path):
+    chance, characters = random.Random(1), [*"aaaaaaaaaaaa绿 ,\"\\\0\n\r", "\r\n"]
+    texts = [["".join(chance.choices(characters, k=chance.choice([1, 60]))) for _ in range(5)] for _ in range(8_000)]
+    with open(tmp_path / "long.csv", "w", encoding="gb18030", newline="") as file:
+        csv.writer(file).writerows([EXPORT_HEADER.split(","), *(["0", n, *row, 1] for n, row in enumerate(texts))])
+
+    lines = read_sales_csv(spark, tmp_path / "long.csv").drop("file_id")
+    assert rows_of(lines) == [("0", n, *row, 1) for n, row in enumerate(texts)]
+
+
 def test_the_audit_counts_each_record_once(spark, files_dir):
     assert rows_of(ingest.sales_file_audit(spark, files_dir)) == [
         (1, True, 2, 0, 0, 1, date(2018, 8, 1), date(2018, 8, 1)),
