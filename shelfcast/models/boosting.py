@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.models.learner import TrainingSet
 from shelfcast.operators.features import assemble_features
+from shelfcast.session import summary_table
 from shelfcast.storage.files import Folder
 from shelfcast.storage.staging import enable_checkpoints
 
@@ -175,11 +176,19 @@ def stopping_point(errors: Sequence[float], patience: int) -> tuple[int, int]:
     return best, len(errors)
 
 
-def split_counts(spark: SparkSession, path: str, features: Sequence[str]) -> DataFrame:
-    """Count ``n_splits`` per ``feature`` in the node table of a saved ensemble. Unused features have no row."""
-    nodes = spark.read.parquet(f"{path}/{_TREES_FOLDER}/data")
-    feature = F.lit(list(features))[F.col("nodeData.split.featureIndex")].alias("feature")
-    return nodes.where(F.col("nodeData.leftChild") >= 0).groupBy(feature).agg(F.count("*").alias("n_splits"))
+def feature_importance(spark: SparkSession, path: str, features: Sequence[str]) -> DataFrame:
+    """Count the splits per feature in the node table of a saved ensemble. Unused features have no row.
+
+    ``fscore`` is a feature's share of all splits. ``ascending_rank`` starts at the least used; ties share a rank.
+    """
+    splits = spark.read.parquet(f"{path}/{_TREES_FOLDER}/data").where(F.col("nodeData.leftChild") >= 0)
+    counts = dict(splits.groupBy("nodeData.split.featureIndex").count().collect())
+    ascending = sorted(counts.values())
+    return summary_table(
+        spark,
+        [(features[index], n, n / sum(ascending), ascending.index(n) + 1) for index, n in counts.items()],
+        "feature string, n_splits bigint, fscore double, ascending_rank int",
+    )
 
 
 def _first_trees(spark: SparkSession, ensemble: GBTRegressionModel, n_trees: int) -> GBTRegressionModel:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.config import DEFAULTS, ForecastConfig
 from shelfcast.errors import FeatureMismatchError, MissingModelError, NoTrainingRowsError
 from shelfcast.models.alternatives import Regressor, SeriesMean
-from shelfcast.models.boosting import PRESETS, BoostedTrees, split_counts, stopping_point
+from shelfcast.models.boosting import PRESETS, BoostedTrees, feature_importance, stopping_point
 from shelfcast.models.direct import DirectForecaster
 from shelfcast.models.learner import TrainingSet, label_error
 from shelfcast.models.store import ModelStore
@@ -107,13 +107,13 @@ def test_a_model_is_reused_only_for_what_it_was_made_from(forecaster, examples):
 def test_the_manifest_and_the_split_counts_describe_the_saved_model(spark, forecaster, examples):
     (saved,) = forecaster.train(examples, ORIGIN, [2])
     spec = json.loads(Path(forecaster.store.folder.path, saved.name, "manifest.json").read_text())["spec"]
-    counts = split_counts(spark, forecaster.store.model_path(saved.name), saved.spec.features)
+    counts = feature_importance(spark, forecaster.store.model_path(saved.name), saved.spec.features)
     description = saved.model.ensemble.toDebugString
     described = {name: description.count(f"If (feature {n} ") for n, name in enumerate(DEFAULTS.model_features)}
 
     assert (spec["horizon"], spec["origin"], spec["features"]) == (2, str(ORIGIN), DEFAULTS.model_features)
     assert spec["settings"]["depth"] == SMALL_TREES.depth
-    assert dict(counts.collect()) == {name: n_splits for name, n_splits in described.items() if n_splits}
+    assert dict(rows_of(counts, "feature", "n_splits")) == {name: n for name, n in described.items() if n}
 
 
 def test_a_stop_during_promotion_leaves_the_earlier_model_current(forecaster, examples):
