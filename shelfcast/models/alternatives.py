@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.config import MATERIAL
 from shelfcast.models.learner import TrainingSet
 from shelfcast.operators.features import assemble_features
+from shelfcast.storage.staging import stage
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ class SeriesMean:
         """Sum the labels per series. An empty training set is allowed."""
         per_series = training.fit_rows.groupBy(*self.keys)
         sums = per_series.agg(F.sum("label").alias("label_sum"), F.count("*").alias("n_labels"))
-        return SeriesMeanModel(sums, self.keys)
+        return SeriesMeanModel(stage(sums), self.keys)
 
     def load(self, spark: SparkSession, path: str, features: Sequence[str]) -> SeriesMeanModel:
         """Read back a saved table."""

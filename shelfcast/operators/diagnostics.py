@@ -68,7 +68,9 @@ def active_series(cleaned: DataFrame, days: int) -> DataFrame:
         F.theta_sketch_agg("material_id", SKETCH_BITS).alias("materials"),
         F.theta_sketch_agg(series, SKETCH_BITS).alias("series"),
     )
-    periods = per_day.withColumn("period_end", F.explode(F.sequence(day, shift_date(day, days - 1))))
+    # Neighbouring days share most of their periods, so side by side their copies merge before the next shuffle.
+    neighbours = per_day.repartition(F.floor(F.unix_date(day) / days))
+    periods = neighbours.withColumn("period_end", F.explode(F.sequence(day, shift_date(day, days - 1))))
     estimates = (
         F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)).alias(f"approx_{name}")
         for name in ("materials", "series")

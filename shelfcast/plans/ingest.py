@@ -9,7 +9,7 @@ from shelfcast.functions.dates import parse_date
 from shelfcast.operators.cleaning import clean_lines, drop_descriptive, line_outcomes, with_parsed_date
 from shelfcast.session import run_concurrently
 from shelfcast.sources.calendar import calendar_days, read_calendar_csv, undated_records
-from shelfcast.sources.sales_exports import parse_exports, read_export_folder
+from shelfcast.sources.sales_exports import delivered_exports, parse_exports
 from shelfcast.sources.tables import read_table
 from shelfcast.state.exports import LoadedExports
 from shelfcast.storage.outputs import Outputs
@@ -23,7 +23,7 @@ def load_sales_files(
     Rejected files and records are quarantined with their reason. A file that was loaded before adds nothing.
     """
     exports = LoadedExports(spark, Outputs(spark, out_dir).path("sales_exports"))
-    exports.load(_delivered_files(spark, data_dir, sales_folder))
+    exports.load(delivered_exports(spark, data_dir, sales_folder))
     return exports.lines()
 
 
@@ -33,7 +33,7 @@ def sales_file_audit(
     """Report per export whether it can be read, how many records fail and why, and which days it covers."""
     is_line, reason = F.col("kind") == "line", F.col("reason")
     day = F.when(is_line, F.col("day"))
-    parsed = parse_exports(_delivered_files(spark, data_dir, sales_folder))
+    parsed = parse_exports(delivered_exports(spark, data_dir, sales_folder))
     per_file = with_parsed_date(parsed, "day").groupBy("file_id")
     audit = per_file.agg(
         F.bool_or((F.col("kind") == "file") & reason.isNull()).alias("accepted"),
@@ -77,8 +77,3 @@ def date_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = F.col("calendar_date").alias("typed_date")
     spellings = read_table(spark, data_dir, "shop_sales").groupBy(typed).agg(F.count("*").alias("n_lines"))
     return spellings.select("typed_date", parse_date(F.col("typed_date")).alias("calendar_date"), "n_lines")
-
-
-def _delivered_files(spark: SparkSession, data_dir: str, sales_folder: str | None) -> DataFrame:
-    """Return the exports lying in ``sales_folder``, or without one, those archived in the ``sales_files`` table."""
-    return read_export_folder(spark, sales_folder) if sales_folder else read_table(spark, data_dir, "sales_files")

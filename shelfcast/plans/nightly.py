@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.config import DEFAULTS, ForecastConfig
 from shelfcast.models.boosting import QUICK
 from shelfcast.models.learner import Learner
-from shelfcast.operators.cleaning import unusable_lines
 from shelfcast.operators.history import SalesHistory
 from shelfcast.plans.common import forecast_and_holdout
-from shelfcast.plans.ingest import load_sales_files, store_calendar
+from shelfcast.plans.ingest import store_calendar
 from shelfcast.session import run_concurrently
 from shelfcast.sources.calendar import read_calendar_csv
+from shelfcast.sources.sales_exports import delivered_exports
 from shelfcast.sources.tables import read_table
+from shelfcast.state.exports import ExportTotals
 from shelfcast.storage.outputs import Outputs
 
 
@@ -29,8 +30,11 @@ def daily_forecast_run(
     """Load the sales exports and the calendar, build features, train per horizon, forecast and backtest.
 
     The exports come from ``sales_folder`` and the calendar from ``calendar_file``; either defaults to its
-    archive table in ``data_dir``. The calendar is stored for other jobs and changes no forecast. On the same
-    ``out_dir``, a restart loads no file twice and trains no finished model again.
+    archive table in ``data_dir``. The calendar is stored for other jobs and changes no forecast. Rejected
+    files, rejected records and undated lines are quarantined.
+
+    On the same ``out_dir``, each night adds only its new files to the stored daily totals, and a restart trains no
+    finished model again.
 
     Returns forecasts beside actuals for the runs ``forecast`` and ``holdout``, with the accuracy per horizon.
     """
@@ -40,14 +44,6 @@ def daily_forecast_run(
     else:
         calendar = read_table(spark, data_dir, "calendar_days")
 
-    lines, _ = run_concurrently(
-        spark,
-        lambda: load_sales_files(spark, data_dir, out.root, sales_folder),
-        lambda: store_calendar(out, calendar),
-    )
-    history, _ = run_concurrently(
-        spark,
-        lambda: SalesHistory.from_lines(lines, config),
-        lambda: out.write("nightly/quarantine", unusable_lines(lines)),
-    )
-    return forecast_and_holdout(out, "nightly", history, learner)
+    totals, files = ExportTotals(spark, out.root), delivered_exports(spark, data_dir, sales_folder)
+    run_concurrently(spark, lambda: totals.load(files), lambda: store_calendar(out, calendar))
+    return forecast_and_holdout(out, "nightly", SalesHistory(totals.table.read(), config), learner)

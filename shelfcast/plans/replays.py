@@ -21,15 +21,15 @@ from shelfcast.storage.outputs import Outputs
 from shelfcast.streaming.inputs import replay_exports, replay_table
 from shelfcast.streaming.monitors import AccuracyMonitor, LateLineMonitor
 from shelfcast.streaming.next_day import NextDayFeatures, NextDayForecasts
-from shelfcast.streaming.totals import ExportTotals, FeedTotals
+from shelfcast.streaming.totals import ExportWatcher, FeedTotals
 
 
 def stream_sales_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Keep daily totals current as GB18030 sales exports arrive in a landing folder."""
-    job = ExportTotals(spark, Outputs(spark, out_dir).path("streams/export_totals"))
+    job = ExportWatcher(spark, Outputs(spark, out_dir).path("streams/exports"))
     files = replay_exports(read_table(spark, data_dir, "sales_files"), f"{job.state_dir}/landing", batches)
     job.start(files).awaitTermination()
-    return job.table.read()
+    return job.totals.table.read()
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:

@@ -18,7 +18,7 @@ from pyarrow import csv
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.sources.tables import DESCRIPTIVE_COLUMNS
+from shelfcast.sources.tables import read_table
 
 ENCODING = "gb18030"
 
@@ -74,6 +74,11 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     return identify_files(spark.read.format("binaryFile").load(str(folder)))
 
 
+def delivered_exports(spark: SparkSession, data_dir: str, sales_folder: str | None) -> DataFrame:
+    """Return the exports lying in ``sales_folder``, or without one, those archived in the ``sales_files`` table."""
+    return read_export_folder(spark, sales_folder) if sales_folder else read_table(spark, data_dir, "sales_files")
+
+
 def read_sales_csv(spark: SparkSession, path: str, encoding: str = ENCODING, text_codes: bool = False) -> DataFrame:
     """Return the valid sales lines of one export, or of a folder of them, without storing anything."""
     parsed = parse_exports(read_export_folder(spark, path), encoding, text_codes)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.sources.sales_exports import parse_exports
 from shelfcast.sources.tables import SALES_LINE_SCHEMA
+from shelfcast.state.totals import RunningTotals
 from shelfcast.storage.versions import Version, VersionedTable
 
 _LINE_SCHEMA = f"file_id bigint, {SALES_LINE_SCHEMA}"
@@ -53,3 +54,17 @@ class LoadedExports:
     def _read(self, kind: str, schema: str, versions: Sequence[Version]) -> DataFrame:
         partitions = (f"{version.name}/kind={kind}" for version in versions)
         return self._table.scan(list(filter(self._table.folder.has, partitions)), schema)
+
+
+class ExportTotals(RunningTotals):
+    """The loaded exports together with their daily totals. A load reads no lines but those of its new files."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        # A file belongs to one load only, so even the distinct count adds up.
+        super().__init__(spark, f"{path}/export_totals", {"n_files": F.count_distinct("file_id")})
+        self.exports = LoadedExports(spark, f"{path}/sales_exports")
+
+    def load(self, files: DataFrame) -> None:
+        """Load the unseen ones of ``files``, and add their lines to the totals."""
+        self.exports.load(files)
+        self.catch_up(self.exports.loads_after)

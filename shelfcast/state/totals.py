@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterable, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.config import MATERIAL
 from shelfcast.errors import MissingTableError
 from shelfcast.operators.cleaning import clean_lines, unusable_lines
 from shelfcast.operators.panel import add_totals, daily_totals
@@ -18,40 +21,59 @@ TOTALS_SCHEMA = "material_id bigint, calendar_date date, sales double, n_lines b
 EXTRACT_BATCH = 0
 
 
-def add_to_table(table: KeyedTable, batch: int, totals: DataFrame) -> None:
-    """Add one batch's totals to a stored table: new days are inserted and existing ones increased."""
-    table.upsert(batch, add_totals([totals, table.lookup(totals)]))
+class RunningTotals:
+    """Daily totals and a quarantine that follow numbered batches of raw lines.
+
+    Either table takes in just the batches it lacks, so it does not matter where an earlier attempt stopped.
+    """
 
+    def __init__(self, spark: SparkSession, path: str, counts: Mapping[str, Column] | None = None) -> None:
+        """``counts`` names further aggregates of the cleaned lines, which must add up across batches."""
+        counts = counts or {}
+        schema = ", ".join([TOTALS_SCHEMA, *(f"{name} bigint" for name in counts)])
+        self.spark = spark
+        self.table = KeyedTable(spark, f"{path}/daily_totals", schema, DAY_KEY)
+        self.quarantine = VersionedTable(spark, f"{path}/quarantine")
+        self._counts = [count.alias(name) for name, count in counts.items()]
+
+    def catch_up(self, batches_after: Callable[[int], Iterable[tuple[int, DataFrame]]]) -> None:
+        """Insert new days, increase existing ones and set unusable lines aside, for the batches not yet taken in."""
+
+        def add_lines() -> None:
+            for batch, lines in batches_after(self.table.last_batch()):
+                totals = daily_totals(clean_lines(lines), MATERIAL, *self._counts)
+                if self.table.last_batch() >= 0:
+                    totals = add_totals([totals, self.table.lookup(totals)])
+                self.table.upsert(batch, totals)
+
+        def set_aside() -> None:
+            for batch, lines in batches_after(self.quarantine.last_number()):
+                self.quarantine.commit(unusable_lines(lines), snapshot=False, number=batch)
 
-class StoredTotals:
+        run_concurrently(self.spark, add_lines, set_aside)
+
+
+class StoredTotals(RunningTotals):
     """Daily totals of an extract, as batch 0, and of the feed lines merged after it.
 
-    A merge first records its unseen lines in a ledger. The totals and the quarantine then each take in the ledger
-    batches they lack. Wherever a merge stops, the next one finishes it, and no line counts twice.
+    A merge first records its unseen lines in a ledger, and only then adds them. Wherever a merge stops, the next
+    one finishes it, and no line counts twice.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.table = KeyedTable(spark, f"{path}/daily_totals", TOTALS_SCHEMA, DAY_KEY)
+        super().__init__(spark, path)
         self.ledger = VersionedTable(spark, f"{path}/merged_lines")
-        self.quarantine = VersionedTable(spark, f"{path}/quarantine")
 
     def start_from(self, extract: DataFrame) -> None:
         """Store the totals of the extract, unless that has been done."""
-
-        def set_aside() -> None:
-            if self.quarantine.last_number() < EXTRACT_BATCH:
-                self.quarantine.commit(unusable_lines(extract), snapshot=False, number=EXTRACT_BATCH)
-
-        totals = daily_totals(clean_lines(extract))
-        run_concurrently(self.spark, lambda: self.table.upsert(EXTRACT_BATCH, totals), set_aside)
+        self.catch_up(lambda done: [(EXTRACT_BATCH, extract)] if done < EXTRACT_BATCH else [])
 
     def merge(self, feed: DataFrame) -> None:
         """Add the lines of ``feed`` whose ``line_id`` has not been merged before."""
         if self.table.last_batch() < EXTRACT_BATCH:
             raise MissingTableError("there are no stored totals to merge into; call start_from first")
         self._record(feed)
-        run_concurrently(self.spark, self._catch_up_totals, self._catch_up_quarantine)
+        self.catch_up(self._batches_after)
 
     def lines_after(self, batch: int) -> DataFrame:
         """Return the feed lines that were merged after ``batch``."""
@@ -65,10 +87,5 @@ class StoredTotals:
             unseen = feed.distinct().join(seen, "line_id", "left_anti")
             self.ledger.commit(unseen, snapshot=False, number=max(self.ledger.last_number(), EXTRACT_BATCH) + 1)
 
-    def _catch_up_totals(self) -> None:
-        for version in self.ledger.versions_after(self.table.last_batch()):
-            add_to_table(self.table, version.number, daily_totals(clean_lines(self.ledger.read([version]))))
-
-    def _catch_up_quarantine(self) -> None:
-        for version in self.ledger.versions_after(self.quarantine.last_number()):
-            self.quarantine.commit(unusable_lines(self.ledger.read([version])), snapshot=False, number=version.number)
+    def _batches_after(self, batch: int) -> list[tuple[int, DataFrame]]:
+        return [(version.number, self.ledger.read([version])) for version in self.ledger.versions_after(batch)]

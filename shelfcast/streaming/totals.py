@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.config import MATERIAL
-from shelfcast.operators.cleaning import clean_lines
 from shelfcast.operators.late_lines import posted_date
 from shelfcast.operators.panel import daily_totals
-from shelfcast.state.exports import LoadedExports
-from shelfcast.state.totals import DAY_KEY, TOTALS_SCHEMA, add_to_table
+from shelfcast.state.exports import ExportTotals
+from shelfcast.state.totals import DAY_KEY, TOTALS_SCHEMA
 from shelfcast.storage.keyed import KeyedTable
 from shelfcast.streaming.inputs import first_deliveries
 from shelfcast.streaming.runner import buffered, start_stream
@@ -30,20 +29,13 @@ class FeedTotals:
         return start_stream(totals, "update", self.state_dir, buffered(self.table.upsert), interval)
 
 
-class ExportTotals:
-    """Running totals from export files. A file belongs to one load only, so even ``n_files`` simply adds up."""
+class ExportWatcher:
+    """Loads export files as they arrive, and keeps their daily ``totals`` current."""
 
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
         self.state_dir = state_dir
-        self.exports = LoadedExports(spark, f"{state_dir}/sales_exports")
-        self.table = KeyedTable(spark, f"{state_dir}/daily_totals", f"{TOTALS_SCHEMA}, n_files bigint", DAY_KEY)
+        self.totals = ExportTotals(spark, state_dir)
 
     def start(self, files: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume following a stream of files. Bad files and records go to ``exports.quarantine()``."""
-        return start_stream(files, "append", self.state_dir, lambda _, batch: self._load(batch), interval)
-
-    def _load(self, files: DataFrame) -> None:
-        self.exports.load(files)
-        n_files = F.count_distinct("file_id").alias("n_files")
-        for load, lines in self.exports.loads_after(self.table.last_batch()):
-            add_to_table(self.table, load, daily_totals(clean_lines(lines), MATERIAL, n_files))
+        """Start or resume following a stream of files. Bad files and records are quarantined and stop nothing."""
+        return start_stream(files, "append", self.state_dir, lambda _, batch: self.totals.load(batch), interval)

@@ -5,6 +5,7 @@ import pytest
 
 from shelfcast.config import DEFAULTS, ForecastConfig
 from shelfcast.errors import NoTrainingRowsError
+from shelfcast.models.alternatives import SeriesMean
 from shelfcast.models.direct import forecast_rows
 from shelfcast.models.recursive import forecast_recursively
 from shelfcast.operators.hierarchy import reconcile
@@ -14,8 +15,9 @@ from shelfcast.plans import backtests, forecasting, lifecycle, nightly, text_cod
 from shelfcast.plans.common import forecaster_in, shop_history
 from shelfcast.plans.common_sql import EXTRACT_AND_FEED, HORIZONS, series_tables
 from shelfcast.session import summary_table
+from shelfcast.state.exports import ExportTotals
 from shelfcast.storage.outputs import Outputs
-from tests.datasets import daily, day, line, ramp, seasonal_sales, seasonal_tables, write_tables
+from tests.datasets import daily, day, export_file, line, ramp, seasonal_sales, seasonal_tables, write_tables
 from tests.support import (
     SMALL_TREES,
     Stopped,
@@ -100,10 +102,21 @@ def test_the_nightly_run_reads_folders_and_restarts_where_it_stopped(spark, seas
     assert error_against_constant(rows, "prediction") < 0.5
     for _, group in rows.groupby(["run", "horizon"]):
         assert np.allclose(group.accuracy, mean_accuracy(group, "prediction"))
-    assert rows_of(out.read("nightly/quarantine"), "calendar_date") == [("soon",)] * 3
+    assert rows_of(out.read("export_totals/quarantine"), "calendar_date") == [("soon",)] * 3
     assert rows_of(out.read("calendar"), "holiday_name") == [("灯河节",)]
 
 
+def test_the_next_night_adds_only_its_new_file(spark, tmp_path):
+    config, files = ForecastConfig(forecast_days=1, holdout_days=1), [export_file(1, ramp())]
+    for night, new_files in enumerate([[], [export_file(2, [line(0, 1, 20.0), line(1, 1, 7.0)])]]):
+        data_dir = write_tables(tmp_path / f"night{night}", sales_files=files + new_files)
+        result = nightly.daily_forecast_run(spark, data_dir, tmp_path / "out", config, SeriesMean())
+
+    assert rows_of(result, "run", "calendar_date", "sales") == [("forecast", day(1), 7), ("holdout", day(0), 200)]
+    versions = ExportTotals(spark, tmp_path / "out").table.versions
+    assert versions.read(versions.versions_after(0)).count() == 2
+
+
 def test_the_nightly_run_needs_training_rows(spark, empty_dir):
     with pytest.raises(NoTrainingRowsError):
         nightly.daily_forecast_run(spark, empty_dir)

@@ -3,16 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.config import ForecastConfig
+from shelfcast.config import MATERIAL, ForecastConfig
 from shelfcast.errors import MissingColumnsError
 from shelfcast.functions.dates import as_date
 from shelfcast.operators.cleaning import clean_lines
-from shelfcast.operators.history import SalesHistory, prepare_panel
+from shelfcast.operators.history import SalesHistory, prepare_panel, sales_per_day
 from shelfcast.plans import series
 from shelfcast.sources.exports import read_date_range
+from shelfcast.sources.tables import read_table
 from shelfcast.storage.outputs import Outputs
 from tests.datasets import daily, day, frame, line, ramp, write_tables
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 MESSY_LINES = [
     line(-4, 1, 5.0),
@@ -48,6 +49,13 @@ def test_unusable_lines_are_quarantined(spark, tmp_path):
     assert rows_of(quarantine, "quantity", "reason") == [(6, "undated"), (9, "no_material")]
 
 
+def test_raw_lines_are_read_three_columns_wide_and_summed_before_the_shuffle(spark, awkward_dir):
+    plan = physical_plan(sales_per_day(read_table(spark, awkward_dir, "shop_sales"), MATERIAL))
+    _, before_shuffle = plan.split("Exchange")
+    assert "partial_sum" in before_shuffle and "PushedFilters: [IsNotNull(material_id)]" in before_shuffle
+    assert "ReadSchema: struct<calendar_date:string,material_id:bigint,quantity:double>" in before_shuffle
+
+
 def test_missing_columns_are_named(spark):
     with pytest.raises(MissingColumnsError, match="quantity"):
         clean_lines(frame(spark, MESSY_LINES).drop("quantity"))

@@ -16,7 +16,7 @@ from shelfcast.storage.outputs import Outputs
 from shelfcast.streaming.inputs import watch_exports, watch_table
 from shelfcast.streaming.monitors import AccuracyMonitor
 from shelfcast.streaming.next_day import NextDayFeatures
-from shelfcast.streaming.totals import ExportTotals
+from shelfcast.streaming.totals import ExportWatcher
 from tests.datasets import arrow_table, day, entry, export_file, feed_line, line
 from tests.support import SMALL_TREES, Stopped, assert_same_table, no_training, rows_of, run_sql, stop_before_commit
 
@@ -68,7 +68,7 @@ def test_streamed_forecasts_equal_batch_scoring_even_after_a_stop_between_two_ta
 
 
 def test_arriving_files_are_added_once_and_bad_ones_do_not_stop_the_stream(spark, tmp_path):
-    landing, job = tmp_path / "landing", ExportTotals(spark, tmp_path / "state")
+    landing, job = tmp_path / "landing", ExportWatcher(spark, tmp_path / "state")
     landing.mkdir()
     content = export_file(1, [line(0, 1, 2.0), line(0, 1, 3.0)])["content"]
     (landing / "1.csv").write_bytes(content)
@@ -80,8 +80,8 @@ def test_arriving_files_are_added_once_and_bad_ones_do_not_stop_the_stream(spark
     (landing / "3.csv").write_bytes(b"\xff\xfe")
     job.start(watch_exports(spark, landing)).awaitTermination()
 
-    assert rows_of(job.table.read()) == [(1, day(0), 10, 4, 2)]
-    assert rows_of(job.exports.quarantine(), "file_id", "reason") == [(3, "undecodable")]
+    assert rows_of(job.totals.table.read()) == [(1, day(0), 10, 4, 2)]
+    assert rows_of(job.totals.exports.quarantine(), "file_id", "reason") == [(3, "undecodable")]
 
 
 def test_a_running_monitor_corrects_its_scores_for_revisions_and_late_lines(spark, tmp_path):
