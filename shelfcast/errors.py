@@ -9,6 +9,10 @@ class MissingColumnsError(ShelfcastError):
     """An input lacks columns that the job needs."""
 
 
+class RejectedFileError(ShelfcastError):
+    """A sales export cannot be used at all. The message is the reason."""
+
+
 class MissingTableError(ShelfcastError):
     """A stored table was read before anything was committed to it."""
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from functools import reduce
 from operator import or_
 
@@ -18,9 +18,14 @@ from pyarrow import csv
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.errors import RejectedFileError
+from shelfcast.session import temporary_settings
 from shelfcast.sources.tables import read_table
+from shelfcast.storage.staging import stage
 
 ENCODING = "gb18030"
+# Spark's own CSV reader accepts only a handful of encodings unless this is set while it scans.
+ALLOW_ALL_ENCODINGS = {"spark.sql.legacy.javaCharsets": "true"}
 
 # Header names of an export, and the columns they become.
 HEADER_NAMES = {
@@ -53,10 +58,6 @@ _MAX_BLOCK_BYTES = 1 << 30
 _MISREAD_BY_ARROW = {"\r": re.compile(r"\r(?!\n)"), "\0": re.compile(r"\0")}
 
 
-class _RejectedFile(Exception):
-    """A file that cannot be used at all. The message is the reason."""
-
-
 def canonical_names(rows: DataFrame, names: Mapping[str, str] = HEADER_NAMES) -> DataFrame:
     """Rename an export's columns to the names that the rest of the library uses."""
     return rows.withColumnsRenamed(dict(names))
@@ -81,7 +82,11 @@ def delivered_exports(spark: SparkSession, data_dir: str, sales_folder: str | No
 
 def read_sales_csv(spark: SparkSession, path: str, encoding: str = ENCODING, text_codes: bool = False) -> DataFrame:
     """Return the valid sales lines of one export, or of a folder of them, without storing anything."""
-    parsed = parse_exports(read_export_folder(spark, path), encoding, text_codes)
+    return accepted_lines(parse_exports(read_export_folder(spark, path), encoding, text_codes))
+
+
+def accepted_lines(parsed: DataFrame) -> DataFrame:
+    """Keep the valid records among parsed rows."""
     return parsed.where(F.col("kind") == "line").drop("kind", "reason", "raw_record")
 
 
@@ -102,25 +107,46 @@ def parse_exports(files: DataFrame, encoding: str = ENCODING, text_codes: bool =
                 yield from _split_file(file_id, content.as_py(), encoding)
 
     schema = ", ".join(["file_id bigint", *(f"`{name}` string" for name in _TEXT_FIELDS)])
-    fields = canonical_names(files.select("file_id", "content").mapInArrow(split_files, schema))
-    if text_codes:
-        return _type_fields(fields, ["quantity"]).withColumnRenamed("material_id", "material_code")
-    return _type_fields(fields, ["material_id", "quantity"])
+    return _type_fields(files.select("file_id", "content").mapInArrow(split_files, schema), text_codes)
+
+
+def parse_large_export(spark: SparkSession, path: str, encoding: str = ENCODING, text_codes: bool = False) -> DataFrame:
+    """Turn a single export of any size into ``line`` and ``rejected`` rows, with many tasks sharing the file.
+
+    A file can only be shared out at line ends. So, unlike in ``parse_exports``, a field must not hold a line
+    break, and bytes that cannot be decoded become replacement characters.
+    """
+    # With column pruning, Spark would not notice a record that has too few or too many fields.
+    reader = spark.read.options(encoding=encoding, escape='"', columnPruning=False)
+    with temporary_settings(spark, ALLOW_ALL_ENCODINGS):
+        header = list(reader.csv(str(path)).first() or [])
+        bound = [F.col(f"c{header.index(_bind(name, header))}").alias(name) for name in HEADER_NAMES]
+        schema = ", ".join([*(f"c{place} string" for place in range(len(header))), "raw_record string"])
+        records = reader.csv(str(path), schema, header=True, columnNameOfCorruptRecord="raw_record")
+
+        is_misshapen = F.col("raw_record").isNotNull()
+        kind, reason = F.when(is_misshapen, "rejected").otherwise("line"), F.when(is_misshapen, "bad_shape")
+        fields = records.select(kind.alias("kind"), reason.alias("reason"), "raw_record", *bound)
+        return stage(_type_fields(fields, text_codes))
 
 
-def _type_fields(fields: DataFrame, numeric: Sequence[str]) -> DataFrame:
-    """Cast the ``numeric`` fields, and reject the records in which one of them is malformed."""
+def _type_fields(by_header_name: DataFrame, text_codes: bool) -> DataFrame:
+    """Rename the fields, cast the numeric ones, and reject the records in which one of those is malformed."""
+    fields = canonical_names(by_header_name)
+    numeric = ["quantity"] if text_codes else ["material_id", "quantity"]
 
     def cast(name: str) -> Column:
         pattern, data_type = _NUMBER_FORMATS[name]
         return F.when(F.col(name).rlike(pattern), F.col(name).try_cast(data_type))
 
     typed = {name: F.col(f"typed_{name}") for name in numeric}
-    is_bad = reduce(or_, (F.col(name).isNotNull() & value.isNull() for name, value in typed.items()))
+    is_malformed = reduce(or_, (F.col(name).isNotNull() & value.isNull() for name, value in typed.items()))
+    is_bad = (F.col("kind") == "line") & is_malformed
     rejection = {"kind": "rejected", "reason": "bad_value", "raw_record": F.to_json(F.struct(*HEADER_NAMES.values()))}
     outcome = {name: F.when(is_bad, value).otherwise(F.col(name)) for name, value in rejection.items()}
     checked = fields.withColumns({f"typed_{name}": cast(name) for name in numeric})
-    return checked.withColumns(outcome | typed).select(*fields.columns)
+    result = checked.withColumns(outcome | typed).select(*fields.columns)
+    return result.withColumnRenamed("material_id", "material_code") if text_codes else result
 
 
 def _split_file(file_id: pa.Scalar, content: bytes, encoding: str) -> Iterator[pa.RecordBatch]:
@@ -133,7 +159,7 @@ def _split_file(file_id: pa.Scalar, content: bytes, encoding: str) -> Iterator[p
 
     try:
         records, misshapen = _read_records(content, encoding)
-    except _RejectedFile as rejection:
+    except RejectedFileError as rejection:
         yield rows(1, kind="file", reason=str(rejection))
         return
     yield rows(1, kind="file")
@@ -148,9 +174,9 @@ def _read_records(content: bytes, encoding: str) -> tuple[pa.Table, pa.Array]:
     try:
         text = content.decode(encoding)
     except UnicodeDecodeError:
-        raise _RejectedFile("undecodable") from None
+        raise RejectedFileError("undecodable") from None
     if not text.strip("\r\n"):
-        raise _RejectedFile("empty")
+        raise RejectedFileError("empty")
 
     hidden = {}
     for character, pattern in _MISREAD_BY_ARROW.items():
@@ -181,7 +207,7 @@ def _tokenize(data: bytes) -> tuple[pa.Table, list[str]]:
             csv.ConvertOptions(column_types=as_text, strings_can_be_null=True, null_values=[""]),
         )
     except pa.ArrowInvalid:
-        raise _RejectedFile("broken_quoting") from None
+        raise RejectedFileError("broken_quoting") from None
     return table, misshapen
 
 
@@ -189,5 +215,5 @@ def _bind(name: str, header: list[str]) -> str:
     """Return the header name under which a file holds a required column."""
     used = name if name in header else HEADER_FALLBACKS.get(name, name)
     if header.count(used) != 1:
-        raise _RejectedFile("repeated_column" if used in header else "missing_column")
+        raise RejectedFileError("repeated_column" if used in header else "missing_column")
     return used

@@ -10,9 +10,11 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from shelfcast.errors import RejectedFileError
 from shelfcast.plans import ingest, replays, text_codes
 from shelfcast.plans.common_sql import series_tables
-from shelfcast.sources.sales_exports import read_sales_csv
+from shelfcast.session import temporary_settings
+from shelfcast.sources.sales_exports import accepted_lines, parse_large_export, read_sales_csv
 from shelfcast.state.exports import LoadedExports
 from shelfcast.storage.outputs import Outputs
 from tests.datasets import EXPORT_HEADER, export_file, frame, line, write_tables
@@ -137,6 +139,21 @@ def test_a_folder_is_read_file_by_file(spark, tmp_path):
     assert [quantity for quantity, _ in lines] == [1, 3] and lines[0][1] == 17 != lines[1][1]
 
 
+def test_many_tasks_share_a_large_export(spark, tmp_path):
+    records = [f'{n}.5,x,s,p,c,b,"绿茶, 8"" 𠀡",{n},20180803' for n in range(2_000)]
+    broken = ["1,2", "x,x,s,p,c,b,n,1,20180803,more", "1e3,x,s,p,c,b,n,1,20180803", ""]
+    (tmp_path / "large.csv").write_bytes("\r\n".join([REORDERED_HEADER, *records, *broken]).encode("gb18030"))
+    (tmp_path / "other.csv").write_bytes(FILES[8].encode("gb18030"))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        parsed = parse_large_export(spark, tmp_path / "large.csv")
+
+    assert len(parsed.inputFiles()) > 1
+    assert rows_of(parsed.where("kind = 'rejected'"), "reason") == [("bad_shape",), ("bad_shape",), ("bad_value",)]
+    assert_same_table(accepted_lines(parsed), read_sales_csv(spark, tmp_path / "large.csv").drop("file_id"))
+    with pytest.raises(RejectedFileError, match="missing_column"):
+        parse_large_export(spark, tmp_path / "other.csv")
+
+
 def test_exports_may_name_their_materials_by_text(spark, tmp_path):
     lines = [line(offset, code, 1.0) for code in ("7", "0007", "KV-7") for offset in (-130, 0)]
     (tmp_path / "outlet.csv").write_bytes(export_file(1, lines)["content"])
