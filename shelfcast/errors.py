@@ -30,7 +30,7 @@ class NoTrainingRowsError(ShelfcastError):
 
 
 class MissingModelError(ShelfcastError):
-    """The model store has no current model for a horizon."""
+    """The model store has no current model for a horizon that the given learner can load."""
 
 
 class FeatureMismatchError(ShelfcastError):

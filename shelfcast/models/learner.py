@@ -68,7 +68,10 @@ class Learner(Protocol):
     """A way of fitting models."""
 
     def settings(self) -> dict[str, Any]:
-        """Return everything that affects the fit, as JSON values. Models are reused only under equal settings."""
+        """Return the kind of ``learner`` and everything that affects the fit, as JSON values.
+
+        Models are reused only under equal settings.
+        """
 
     def fit(self, training: TrainingSet) -> Model:
         """Learn to estimate ``label``."""

@@ -127,6 +127,8 @@ class ModelStore:
     def _load(self, name: str, learner: Learner) -> SavedModel:
         manifest = json.loads(self.folder.read_text(f"{name}/{MANIFEST}"))
         spec = ModelSpec.from_json(manifest["spec"])
+        if spec.settings["learner"] != learner.settings()["learner"]:
+            raise MissingModelError(f"{name} can only be loaded by the learner {spec.settings['learner']}")
         model = learner.load(self.spark, self.model_path(name), spec.features)
         return SavedModel(spec, model, name, manifest["label_std"], manifest["valid_rmsle"], was_loaded=True)
 

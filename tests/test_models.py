@@ -128,6 +128,8 @@ def test_a_stop_during_promotion_leaves_the_earlier_model_current(forecaster, ex
     assert forecaster.current_models()[0].spec.origin == day(-5)
     forecaster.promote(later)
     assert forecaster.current_models()[0].spec.origin == ORIGIN
+    with pytest.raises(MissingModelError, match="series_mean"):
+        replace(forecaster, learner=SMALL_TREES).current_models()
 
 
 def test_a_model_with_other_features_is_refused(forecaster, examples):
