@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +15,14 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex[:12]}"
 
 
+class FileEntry(NamedTuple):
+    """A file in a folder's listing. ``modified`` counts milliseconds since 1970."""
+
+    name: str
+    size: int
+    modified: int
+
+
 class Folder:
     """A folder, reached through the Hadoop file system of its path. It need not exist yet."""
 
@@ -40,6 +51,21 @@ class Folder:
         self._files.deleteOnExit(self._entry(name))
         return self.child(name)
 
+    @contextmanager
+    def scratch(self, prefix: str) -> Iterator[str]:
+        """Create a new subfolder for the length of a ``with`` block, and yield its path."""
+        name = unique_name(prefix)
+        self._files.mkdirs(self._entry(name))
+        try:
+            yield self.child(name)
+        finally:
+            self._files.delete(self._entry(name), True)
+
+    def files(self) -> list[FileEntry]:
+        """Return the folder's files, without its subfolders, sorted by name."""
+        statuses = (status for status in self._files.listStatus(self._root) if status.isFile())
+        return sorted(FileEntry(each.getPath().getName(), each.getLen(), each.getModificationTime()) for each in statuses)
+
     def names(self) -> list[str]:
         """Return the sorted names of the folder's entries."""
         if not self._files.exists(self._root):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark import SparkContext
@@ -11,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.errors import NoSharedFolderError
 from shelfcast.storage.files import Folder, unique_name
 
+_SCOPE_PROPERTY = "shelfcast.staging.scope"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every machine of the cluster can reach: ``spark.checkpoint.dir``.
@@ -36,12 +40,33 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into Parquet in the shared folder, and return a scan of the result.
 
     Unlike a cache this outlives any executor, and later steps get column pruning, filter pushdown and true
-    sizes for planning joins. The files are removed when the application exits.
+    sizes for planning joins. The files last as long as the ``staging_scope``, or else the application.
     """
-    spark = rows.sparkSession
-    path = f"{_staging_folder(spark, shared_folder(spark))}/{unique_name('step')}"
+    path = staging_path(rows.sparkSession)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def staging_path(spark: SparkSession) -> str:
+    """Return a new path for an intermediate result."""
+    parent = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or _staging_folder(spark, shared_folder(spark))
+    return f"{parent}/{unique_name('step')}"
+
+
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a ``with`` block, what this thread and the jobs it starts have staged inside it.
+
+    A long-lived session should run each job in such a block, and write the job's result before leaving it.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    with Folder(spark, _staging_folder(spark, shared_folder(spark))).scratch("scope") as folder:
+        context.setLocalProperty(_SCOPE_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE_PROPERTY, outer)
 
 
 @cache
