@@ -33,13 +33,15 @@ def map_texts(
     return rows.mapInArrow(run, schema)
 
 
-def text_function(step: Callable[..., Sequence[Any]], returns: str) -> Callable[..., Column]:
+def text_function(
+    step: Callable[..., Sequence[Any]], returns: str, step_bytes: int = STEP_BYTES
+) -> Callable[..., Column]:
     """Turn ``step``, which maps an array of texts and further arrays to one value per text, into a column function."""
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
     def run(*columns: pa.Array) -> pa.Array:
-        portions = _portions(columns[0], STEP_BYTES)
+        portions = _portions(columns[0], step_bytes)
         results = [pa.array(step(*(column[portion] for column in columns)), arrow_type) for portion in portions]
         return pa.concat_arrays(results) if results else pa.array([], arrow_type)
 

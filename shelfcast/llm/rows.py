@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,16 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
+def valid_text_bytes(column: str = "text") -> Column:
+    """Like ``text_bytes``, with the replacement character for bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).cast("binary")
+
+
+def lower_ascii(text: Column) -> Column:
+    """Return a text with A-Z in lower case and every other character as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def doc_id() -> Column:
     """Return the document's id as a long."""
     return F.col("doc_id").cast("long").alias("doc_id")

@@ -49,6 +49,13 @@ class Words:
         values = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
         return cls(values, starts - np.repeat(text_starts[:-1], np.diff(bounds)), sizes, bounds)
 
+    def where(self, wanted: np.ndarray) -> Words:
+        """Return the words that a mask selects."""
+        if wanted.all():
+            return self
+        bounds = bounds_of(wanted)[self.bounds]
+        return Words(self.values.filter(wanted), self.starts[wanted], self.sizes[wanted], bounds)
+
     def counts(self) -> np.ndarray:
         """Return the number of words in each text."""
         return np.diff(self.bounds)
