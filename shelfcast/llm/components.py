@@ -34,6 +34,13 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         edges = settle(_small_star(settle(_large_star(stars))))
 
 
+def beside_component(nodes: DataFrame, links: DataFrame, *aggregates: Column) -> DataFrame:
+    """Add to each row of ``nodes`` some aggregates over the rows of its whole component. It may be one on its own."""
+    placed = nodes.join(connected_components(links), "node", "left")
+    placed = settle(placed.withColumn("component", F.coalesce("component", "node")))
+    return placed.join(settle(placed.groupBy("component").agg(*aggregates)), "component")
+
+
 def star_links(nodes: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return the fewest links that connect what the given ones do: from each node to the smallest that it reaches."""
     ids, places = np.unique(np.concatenate((nodes, others)), return_inverse=True)
@@ -75,7 +82,7 @@ def _contract(edges: DataFrame, links_at_once: int) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("other").alias("least"))
+    return settle(edges.groupBy("node").agg(F.min("other").alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

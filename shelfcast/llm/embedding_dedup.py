@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.components import LINKS, connected_components, join_roots
+from shelfcast.llm.components import LINKS, beside_component, join_roots
 from shelfcast.llm.rows import settle
 from shelfcast.llm.tiles import compare_tile_pairs, deal_tile_pairs
 from shelfcast.sources.tables import require_columns
@@ -61,10 +61,8 @@ def find_embedding_duplicates(
     dealt = deal_tile_pairs(distinct.drop("first_id"), F.size("embedding") / tile_values)
     found = settle(compare_tile_pairs(dealt, partial(_link, min_cosine), f"{LINKS}, n_links long"))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    placed = distinct.join(connected_components(found), "node", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "node"))
-    names = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labelled = placed.join(degrees, "node", "left").join(names, "component")
+    grouped = beside_component(distinct, found, F.min("first_id").alias("component_id"))
+    labelled = grouped.join(degrees, "node", "left")
 
     component_id = F.coalesce("component_id", "vec_id")
     return rows.join(labelled, ["bucket", "embedding"], "left").select(

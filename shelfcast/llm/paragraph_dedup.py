@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import Columns, bounds_of, map_texts, run_bounds, take_columns, text_function
-from shelfcast.llm.components import LINKS, connected_components, star_links
+from shelfcast.llm.components import LINKS, beside_component, star_links
 from shelfcast.llm.hashing import Banding, minimizers, range_hashes, shingle_hashes
 from shelfcast.llm.rows import ROW_KEY, doc_id, id_of_key, keyed_texts, settle, text_bytes, with_findings
 from shelfcast.llm.spans import cut_spans, read_spans, without_spans
@@ -117,11 +117,13 @@ def _removals(docs: DataFrame, settings: ParagraphSettings) -> DataFrame:
     relevant = folded.where((F.col("copies") > 1) | (F.size("bands") > 0))
     distinct = settle(relevant.withColumn("node", F.monotonically_increasing_id()))
 
-    components = connected_components(_similar_paragraphs(texts, distinct, settings))
-    placed = distinct.select("node", "digest", "copies", "first").join(components, "node", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "node"))
-    clusters = placed.groupBy("component").agg(F.min("first").alias("kept"), F.sum("copies").alias("members"))
-    repeated = placed.join(clusters.where(F.col("members") > 1), "component").select("digest", "kept")
+    clustered = beside_component(
+        distinct.select("node", "digest", "copies", "first"),
+        _similar_paragraphs(texts, distinct, settings),
+        F.min("first").alias("kept"),
+        F.sum("copies").alias("members"),
+    )
+    repeated = clustered.where(F.col("members") > 1).select("digest", "kept")
     return units.select("digest", *_PLACE).join(repeated, "digest").where(F.struct(*_PLACE) != F.col("kept"))
 
 

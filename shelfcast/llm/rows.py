@@ -66,6 +66,10 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and free the shuffle files behind them, which no retry needs any more."""
+    """Write ``rows`` to the shared folder and free the shuffle files behind them, which no retry needs any more.
+
+    An aggregate that is joined back to its own rows is settled first. Otherwise Spark would finish it in the stage of
+    the join, and could not split a hot key there.
+    """
     with temporary_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         return stage(rows)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import Columns, map_texts
-from shelfcast.llm.components import LINKS, connected_components, star_links
+from shelfcast.llm.components import LINKS, beside_component, star_links
 from shelfcast.llm.rows import ROW_KEY, id_of_key, keyed_texts, settle, with_findings
 from shelfcast.llm.tiles import compare_tile_pairs, deal_tile_pairs
 
@@ -143,11 +143,9 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows: in
         return {"id_key": batch["id_key"], "text_key": batch["text_key"], "node": values}
 
     prints = settle(map_texts(keyed_texts(docs), take_fingerprints, "id_key long, text_key long, node long"))
-    distinct = settle(prints.groupBy("node").agg(F.min(F.struct(*ROW_KEY)).alias("first")))
-    components = connected_components(link_fingerprints(distinct, max_distance, tile_rows))
-    placed = distinct.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    firsts = placed.groupBy("component").agg(F.min("first").alias("first"))
-    labels = placed.drop("first").join(firsts, "component").select("node", "first")
+    distinct = settle(prints.groupBy("node").agg(F.min(F.struct(*ROW_KEY)).alias("own_first")))
+    links = link_fingerprints(distinct, max_distance, tile_rows)
+    labels = beside_component(distinct, links, F.min("own_first").alias("first")).select("node", "first")
     return prints.join(labels, "node").withColumnRenamed("node", "fingerprint")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.llm.batches import Columns, map_groups
+from shelfcast.llm.rows import settle
 
 Comparison = Callable[[pa.RecordBatch, pa.RecordBatch], Sequence[np.ndarray]]
 
@@ -34,7 +35,7 @@ def deal_tile_pairs(members: DataFrame, load: Column, settled: Column | None = N
     tile = F.when(is_settled, open_tiles + F.pmod(draw, settled_tiles)).otherwise(F.pmod(draw, open_tiles))
     partners = F.when(is_settled, open_tiles).otherwise(open_tiles + settled_tiles)
     return (
-        members.join(tiles.where(open_tiles > 0), "bucket")
+        members.join(settle(tiles.where(open_tiles > 0)), "bucket")
         .withColumn("tile", tile)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low_tile": F.least("tile", "partner"), "high_tile": F.greatest("tile", "partner")})
