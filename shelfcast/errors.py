@@ -14,7 +14,7 @@ class RejectedFileError(ShelfcastError):
 
 
 class MissingTableError(ShelfcastError):
-    """A stored table was read before anything was committed to it."""
+    """A stored table or a delivery was read, but is not there."""
 
 
 class SettingsChangedError(ShelfcastError):
@@ -25,6 +25,18 @@ class NoSharedFolderError(ShelfcastError):
     """The session runs on a cluster but names no folder that all machines can reach."""
 
 
+class UnsupportedStorageError(ShelfcastError):
+    """A path lies on a kind of storage that this step cannot write to."""
+
+
+class NoCalibrationRowsError(ShelfcastError):
+    """There are no held-out rows from which to learn the size of the errors."""
+
+
+class NotConvergedError(ShelfcastError):
+    """An iteration reached its limit of steps without settling."""
+
+
 class NoTrainingRowsError(ShelfcastError):
     """No series has enough history before the origin to train on."""
 

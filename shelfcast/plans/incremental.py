@@ -33,13 +33,13 @@ def merge_late_lines(spark: SparkSession, data_dir: str, out_dir: str | None = N
     for feed in _in_batches(read_table(spark, data_dir, "sales_feed"), "line_id", batches):
         stored.merge(feed)
 
-    before = stored.table.read(as_of=EXTRACT_BATCH).toDF(*DAY_KEY, "previous_sales", "previous_lines")
     status = (
-        F.when(F.col("previous_lines").isNull(), "inserted")
-        .when(F.col("n_lines") > F.col("previous_lines"), "updated")
+        F.when(F.col("extract_lines") == 0, "inserted")
+        .when(F.col("n_lines") > F.col("extract_lines"), "updated")
         .otherwise("unchanged")
     )
-    return stored.table.read().join(before, list(DAY_KEY), "left").withColumn("status", status).drop("previous_lines")
+    previous_sales = F.col("extract_sales").alias("previous_sales")
+    return stored.table.read().select(*DAY_KEY, "sales", "n_lines", previous_sales, status.alias("status"))
 
 
 def refresh_feature_table(

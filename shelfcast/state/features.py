@@ -48,7 +48,7 @@ class StoredFeatures:
     def start_from(self, extract: DataFrame) -> None:
         """Build those of the three tables that do not exist yet."""
         self.totals.start_from(extract)
-        totals = self.totals.table.read(as_of=EXTRACT_BATCH)
+        totals = self.totals.of_extract()
         panel = trim_lookback(totals, latest_date(totals), self.config.lookback_days)
         run_concurrently(
             self.spark,

@@ -14,6 +14,7 @@ from shelfcast.operators.panel import add_totals, daily_totals
 from shelfcast.session import run_concurrently
 from shelfcast.sources.tables import SALES_FEED_SCHEMA
 from shelfcast.storage.keyed import KeyedTable
+from shelfcast.storage.staging import stage
 from shelfcast.storage.versions import VersionedTable
 
 DAY_KEY = ("material_id", "calendar_date")
@@ -27,22 +28,22 @@ class RunningTotals:
     Either table takes in just the batches it lacks, so it does not matter where an earlier attempt stopped.
     """
 
-    def __init__(self, spark: SparkSession, path: str, counts: Mapping[str, Column] | None = None) -> None:
-        """``counts`` names further aggregates of the cleaned lines, which must add up across batches."""
-        counts = counts or {}
-        schema = ", ".join([TOTALS_SCHEMA, *(f"{name} bigint" for name in counts)])
+    def __init__(self, spark: SparkSession, path: str, measures: Mapping[str, Column] | None = None) -> None:
+        """``measures`` maps "name type" to further aggregates of the cleaned lines, which add up across batches."""
+        measures = measures or {}
         self.spark = spark
-        self.table = KeyedTable(spark, f"{path}/daily_totals", schema, DAY_KEY)
+        self.table = KeyedTable(spark, f"{path}/daily_totals", ", ".join([TOTALS_SCHEMA, *measures]), DAY_KEY)
         self.quarantine = VersionedTable(spark, f"{path}/quarantine")
-        self._counts = [count.alias(name) for name, count in counts.items()]
+        self._measures = [measure.alias(field.split()[0]) for field, measure in measures.items()]
 
     def catch_up(self, batches_after: Callable[[int], Iterable[tuple[int, DataFrame]]]) -> None:
         """Insert new days, increase existing ones and set unusable lines aside, for the batches not yet taken in."""
 
         def add_lines() -> None:
             for batch, lines in batches_after(self.table.last_batch()):
-                totals = daily_totals(clean_lines(lines), MATERIAL, *self._counts)
+                totals = daily_totals(clean_lines(lines).withColumn("batch", F.lit(batch)), MATERIAL, *self._measures)
                 if self.table.last_batch() >= 0:
+                    totals = stage(totals)
                     totals = add_totals([totals, self.table.lookup(totals)])
                 self.table.upsert(batch, totals)
 
@@ -57,13 +58,24 @@ class StoredTotals(RunningTotals):
     """Daily totals of an extract, as batch 0, and of the feed lines merged after it.
 
     A merge first records its unseen lines in a ledger, and only then adds them. Wherever a merge stops, the next
-    one finishes it, and no line counts twice.
+    one finishes it, and no line counts twice. Each row keeps the extract's own part of it as ``extract_sales`` and
+    ``extract_lines``, so no older state of the table is ever needed.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
+        in_extract = F.when(F.col("batch") == EXTRACT_BATCH, F.col("quantity"))
+        own_part = {"extract_sales double": F.sum(in_extract), "extract_lines bigint": F.count(in_extract)}
+        super().__init__(spark, path, own_part)
         self.ledger = VersionedTable(spark, f"{path}/merged_lines")
 
+    def is_started(self) -> bool:
+        """Tell whether the extract has been taken in, so that it is no longer needed."""
+        return min(self.table.last_batch(), self.quarantine.last_number()) >= EXTRACT_BATCH
+
+    def of_extract(self) -> DataFrame:
+        """Return the daily ``sales`` of the extract alone."""
+        return self.table.read().select(*DAY_KEY, F.col("extract_sales").alias("sales")).dropna()
+
     def start_from(self, extract: DataFrame) -> None:
         """Store the totals of the extract, unless that has been done."""
         self.catch_up(lambda done: [(EXTRACT_BATCH, extract)] if done < EXTRACT_BATCH else [])

@@ -6,9 +6,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+from shelfcast.errors import MissingTableError
+
 
 def unique_name(prefix: str) -> str:
     """Return a file name that no other attempt or run uses."""
@@ -16,19 +19,31 @@ def unique_name(prefix: str) -> str:
 
 
 class FileEntry(NamedTuple):
-    """A file in a folder's listing. ``modified`` counts milliseconds since 1970."""
+    """A listed file. ``name`` is relative to the listed folder, and ``modified`` counts milliseconds since 1970."""
 
     name: str
+    uri: str
     size: int
     modified: int
 
+    @property
+    def path(self) -> str:
+        """The full path, without the escapes of a URI."""
+        return unquote(self.uri)
+
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers pass over a file of this name."""
+        return any(step.startswith(("_", ".")) for step in self.name.split("/"))
+
 
 class Folder:
     """A folder, reached through the Hadoop file system of its path. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm, self._hadoop = spark._jvm, spark._jvm.org.apache.hadoop
+        self._hadoop_path = self._hadoop.fs.Path
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -62,15 +77,39 @@ class Folder:
             self._files.delete(self._entry(name), True)
 
     def files(self) -> list[FileEntry]:
-        """Return the folder's files, without its subfolders, sorted by name."""
-        statuses = (status for status in self._files.listStatus(self._root) if status.isFile())
-        return sorted(FileEntry(each.getPath().getName(), each.getLen(), each.getModificationTime()) for each in statuses)
-
-    def names(self) -> list[str]:
-        """Return the sorted names of the folder's entries."""
+        """Return all files in the folder and below it, hidden and empty ones too, or the one file that it names."""
         if not self._files.exists(self._root):
+            raise MissingTableError(f"{self.path} does not exist")
+        return sorted(self._walk(self._root, ""))
+
+    def names(self, subfolder: str = "") -> list[str]:
+        """Return the sorted names of the entries in the folder, or in one of its subfolders."""
+        folder = self._entry(subfolder)
+        if not self._files.exists(folder):
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._root))
+        # Joined inside the JVM, the listing takes one call however long it is.
+        paths = self._hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(folder))
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+    def size(self, name: str) -> int:
+        """Return the number of bytes in an entry and below it."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another name within the folder. Nothing may have that name yet."""
+        target = self._entry(new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._entry(name), target):
+            raise OSError(f"could not create {self.child(new_name)}")
+
+    def copy_in(self, file: FileEntry, name: str) -> FileEntry:
+        """Stream a copy of a file, from any file system, into the folder."""
+        source, settings = self._hadoop_path(file.path), self._files.getConf()
+        self._hadoop.fs.FileUtil.copy(
+            source.getFileSystem(settings), source, self._files, self._entry(name), False, False, settings
+        )
+        return next(self._walk(self._entry(name), ""))
 
     def has(self, name: str) -> bool:
         """Tell whether an entry exists."""
@@ -97,3 +136,13 @@ class Folder:
 
     def _entry(self, name: str):
         return self._hadoop_path(self.child(name))
+
+    def _walk(self, folder, prefix: str) -> Iterator[FileEntry]:
+        for status in self._files.listStatus(folder):
+            path = status.getPath()
+            uri = path.toUri().toString()
+            name = prefix + unquote(uri.rpartition("/")[2])
+            if status.isDirectory():
+                yield from self._walk(path, f"{name}/")
+            else:
+                yield FileEntry(name, uri.replace(":///", ":/", 1), status.getLen(), status.getModificationTime())

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import cache
 
 from pyspark import SparkContext
@@ -42,9 +42,7 @@ def stage(rows: DataFrame) -> DataFrame:
     Unlike a cache this outlives any executor, and later steps get column pruning, filter pushdown and true
     sizes for planning joins. The files last as long as the ``staging_scope``, or else the application.
     """
-    path = staging_path(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_scan(rows, staging_path(rows.sparkSession))
 
 
 def staging_path(spark: SparkSession) -> str:
@@ -69,6 +67,24 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
             context.setLocalProperty(_SCOPE_PROPERTY, outer)
 
 
+@contextmanager
+def rolling_stage(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function like ``stage`` for the state of a loop: each call removes what the call before it wrote."""
+    parent = Folder(spark, _staging_folder(spark, shared_folder(spark)))
+    with ExitStack() as latest:
+
+        def replace(rows: DataFrame) -> DataFrame:
+            with latest.pop_all():
+                return _write_and_scan(rows, f"{latest.enter_context(parent.scratch('state'))}/rows")
+
+        yield replace
+
+
+def _write_and_scan(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @cache
 def _single_machine_folder(context: SparkContext) -> str:
     return tempfile.mkdtemp(prefix=f"shelfcast-{context.applicationId}-")

@@ -6,7 +6,8 @@ import json
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import takewhile
+from itertools import islice, takewhile
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,6 +27,11 @@ class Version:
     is_snapshot: bool
     name: str
 
+    @classmethod
+    def new(cls, number: int, snapshot: bool) -> Version:
+        """Name a version that is about to be written."""
+        return cls(number, snapshot, unique_name(f"v{number:010d}-{'snapshot' if snapshot else 'changes'}"))
+
 
 class VersionedTable:
     """A folder in which every write goes to a new subfolder and counts only once its marker exists.
@@ -34,26 +40,26 @@ class VersionedTable:
     a stopped write are ignored. A table takes one writer at a time.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, file_format: str = "parquet", options: Mapping[str, str] | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._format = file_format
         self._options = dict(options or {})
 
     def last_number(self) -> int:
         """Return the number of the newest finished version, or -1 without any."""
         return next((version.number for version in self._newest_first()), -1)
 
-    def live_versions(self, as_of: int | None = None) -> list[Version]:
-        """Return the newest snapshot and the versions after it, oldest first, up to version ``as_of``."""
+    def newest(self, count: int = 1, as_of: int | None = None) -> list[Version]:
+        """Return at most ``count`` finished versions, newest first, up to version ``as_of``."""
+        return list(islice((each for each in self._newest_first() if as_of is None or each.number <= as_of), count))
+
+    def live_versions(self) -> list[Version]:
+        """Return the newest snapshot and the versions after it, oldest first."""
         live = []
         for version in self._newest_first():
-            if as_of is None or version.number <= as_of:
-                live.append(version)
-                if version.is_snapshot:
-                    break
+            live.append(version)
+            if version.is_snapshot:
+                break
         return live[::-1]
 
     def versions_after(self, number: int) -> list[Version]:
@@ -70,25 +76,29 @@ class VersionedTable:
         self, rows: DataFrame, *, snapshot: bool, number: int | None = None, partition_by: Sequence[str] = ()
     ) -> Version:
         """Write ``rows`` as version ``number``, by default the next one."""
-        number = self.last_number() + 1 if number is None else number
-        name = unique_name(f"v{number:010d}-{'snapshot' if snapshot else 'changes'}")
-        writer = rows.write.format(self._format).options(**self._options)
-        writer.partitionBy(*partition_by).save(self.folder.child(name))
-        self.folder.write_text(f"{name}/{COMMIT_MARKER}", rows.schema.json())
-        return Version(number, snapshot, name)
+        version = Version.new(self.last_number() + 1 if number is None else number, snapshot)
+        rows.write.options(**self._options).partitionBy(*partition_by).parquet(self.folder.child(version.name))
+        self.mark(version, rows.schema.jsonValue())
+        return version
+
+    def mark(self, version: Version, content: Mapping[str, Any]) -> None:
+        """Declare a version finished, by a marker that says how to read it."""
+        self.folder.write_text(f"{version.name}/{COMMIT_MARKER}", json.dumps(content))
+
+    def marker(self, version: Version) -> dict[str, Any]:
+        """Return the content of a finished version's marker."""
+        return json.loads(self.folder.read_text(f"{version.name}/{COMMIT_MARKER}"))
 
     def read(self, versions: Sequence[Version] | None = None) -> DataFrame:
         """Return the rows of the given versions, by default the live ones, typed as they were written."""
         versions = self.live_versions() if versions is None else versions
         if not versions:
             raise MissingTableError(f"nothing has been written to {self.folder.path}")
-        marker = self.folder.read_text(f"{versions[-1].name}/{COMMIT_MARKER}")
-        return self.scan([version.name for version in versions], StructType.fromJson(json.loads(marker)))
+        return self.scan([version.name for version in versions], StructType.fromJson(self.marker(versions[-1])))
 
     def scan(self, names: Sequence[str], schema: StructType | str) -> DataFrame:
         """Return the rows of some subfolders, or an empty frame if there are none."""
-        reader = self.spark.read.format(self._format).options(**self._options).schema(schema)
-        return reader.load([self.folder.child(name) for name in names])
+        return self.spark.read.load([self.folder.child(name) for name in names], "parquet", schema)
 
     def _newest_first(self) -> Iterator[Version]:
         for name in reversed(self.folder.names()):

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.config import DEFAULTS, MATERIAL, ForecastConfig
-from shelfcast.functions.dates import as_date
 from shelfcast.functions.numbers import finite_or_zero
 from shelfcast.operators.cleaning import has_keys, is_return, with_parsed_date
 from shelfcast.operators.late_lines import posted_date
@@ -77,7 +76,7 @@ class AccuracyMonitor:
 
     def start_from(self, totals: DataFrame) -> None:
         """Store the daily totals that the feed comes on top of, unless that has been done."""
-        self.extract.upsert(EXTRACT_BATCH, totals.sortWithinPartitions("calendar_date"))
+        self.extract.upsert(EXTRACT_BATCH, totals)
 
     def start(self, entries: DataFrame, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume following a stream of planner entries and a stream of feed lines."""
@@ -89,9 +88,9 @@ class AccuracyMonitor:
     def _apply(self, batch: int, changed: DataFrame) -> None:
         self.days.upsert(batch, changed)
         forecast_days = changed.where(F.array_max("forecasts").isNotNull()).select("calendar_date").distinct()
-        is_touched = F.col("calendar_date").isin([as_date(day) for (day,) in forecast_days.collect()])
+        touched = {day for (day,) in forecast_days.collect()}
 
-        days = self.days.read().where(is_touched).join(self.extract.read().where(is_touched), list(DAY_KEY), "left")
+        days = self.days.read_days(touched).join(self.extract.read_days(touched), list(DAY_KEY), "left")
         actual = F.coalesce(F.col("sales") + F.col("feed_sales"), "sales", "feed_sales").alias("sales")
         comparison = days.select("calendar_date", actual, F.posexplode("forecasts").alias("horizon", "pre_sales"))
         self.table.upsert(batch, score_forecasts(comparison.dropna(), self.table.keys))

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from shelfcast.models.boosting import BoostedTrees
+from shelfcast.session import temporary_settings
 from shelfcast.storage.files import Folder
 from tests.datasets import SCHEMAS
 
@@ -40,6 +41,11 @@ def no_training():
         yield
 
 
+def temporary_file_splits(spark, n_bytes):
+    """Let each task of a file scan read no more than ``n_bytes``."""
+    return temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": str(n_bytes)})
+
+
 def run_sql(sql, data_dir):
     """Run DuckDB SQL over a data folder and return an Arrow table."""
     with duckdb.connect() as connection:
@@ -71,6 +77,12 @@ def error_against_constant(result, forecast="pre_sales"):
     return np.sqrt(((np.log1p(compared[forecast]) - actual) ** 2).mean()) / actual.std(ddof=0)
 
 
+def upserted_rows(spark, table_path):
+    """The rows that a keyed table's batches after its first have written."""
+    finished = (marker.parent for marker in table_path.glob("*-changes-*/_COMMITTED"))
+    return spark.read.parquet(*(str(layer) for version in finished for layer in version.glob("added/part=*")))
+
+
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -1,16 +1,21 @@
 """Stored tables give the result of a rebuild, however their batches are cut, repeated or stopped."""
 
+from functools import partial
+from pathlib import Path
+from unittest.mock import patch
+
 import pytest
 
 from shelfcast.config import ForecastConfig
 from shelfcast.errors import MissingTableError, SettingsChangedError
 from shelfcast.operators.history import SalesHistory
-from shelfcast.plans.incremental import refresh_feature_table
+from shelfcast.plans.incremental import merge_late_lines, refresh_feature_table
 from shelfcast.state.features import StoredFeatures
 from shelfcast.state.forecasts import ForecastsInForce
 from shelfcast.state.totals import StoredTotals
+from shelfcast.storage.keyed import KeyedTable
 from tests.datasets import daily, day, entry, feed_line, frame, line, write_tables
-from tests.support import Stopped, assert_same_table, rows_of, stop_before_commit
+from tests.support import Stopped, assert_same_table, rows_of, stop_before_commit, upserted_rows
 
 SHORT = ForecastConfig(lookback_days=12, lags=(1,), widths=(2,))
 
@@ -29,7 +34,7 @@ def test_a_stopped_merge_is_finished_by_the_next_one(spark, tmp_path, stopped_ta
     stored.merge(frame(spark, second, "sales_feed"))
 
     assert stored.table.last_batch() == last_batch
-    assert rows_of(stored.table.read()) == [(1, day(0), 4, 2), (1, day(1), 8, 2)]
+    assert rows_of(stored.table.read()) == [(1, day(0), 4, 2, 2, 1), (1, day(1), 8, 2, None, 0)]
     assert rows_of(stored.quarantine.read(), "line_id", "reason") == [(3, "no_material")]
 
 
@@ -51,8 +56,7 @@ def test_refreshed_tables_equal_a_rebuild_after_every_batch_and_stop(spark, tmp_
         assert_same_table(stored.panel.read(), rebuilt.panel())
         assert_same_table(stored.features.read(), rebuilt.features())
 
-    versions = stored.features.versions
-    rewritten = versions.read(versions.versions_after(0)).where("NOT is_deleted AND material_id IN (1, 3)")
+    rewritten = upserted_rows(spark, tmp_path / "feature_table").where("NOT is_deleted AND material_id IN (1, 3)")
     assert rows_of(rewritten, "material_id", "calendar_date") == [(1, day(offset)) for offset in range(-3, 1)]
 
 
@@ -64,6 +68,28 @@ def test_a_second_refresh_needs_no_extract_and_changes_nothing(spark, tmp_path):
     assert rows_of(again) == first and sum(row[-1] for row in first) == 2
 
 
+def test_jobs_need_nothing_that_is_offered_for_retention(spark, tmp_path):
+    feed, tight = [], partial(KeyedTable, max_layers=1)
+    with patch("shelfcast.state.totals.KeyedTable", tight), patch("shelfcast.state.features.KeyedTable", tight):
+        for night in (1, 2):
+            feed.append(feed_line(night, night, night - 1, 1, 5.0))
+            data_dir = write_tables(tmp_path / f"night{night}", shop_sales=daily(1, -20, 0), sales_feed=feed)
+            refreshed = rows_of(refresh_feature_table(spark, data_dir, tmp_path / "out", SHORT))
+
+    stored = StoredFeatures(spark, tmp_path / "out" / "stored", SHORT)
+    offered = stored.totals.table.superseded() + stored.features.superseded()
+    assert offered
+    # These files are corrupted on purpose, so that opening one would fail.
+    for file in (file for folder in offered for file in Path(folder).glob("*.parquet")):
+        file.write_bytes(b"not parquet")
+    assert rows_of(refresh_feature_table(spark, data_dir, tmp_path / "out", SHORT)) == refreshed
+    assert rows_of(merge_late_lines(spark, data_dir, tmp_path / "out"))[-3:] == [
+        (1, day(-1), 1, 1, 1, "unchanged"),
+        (1, day(0), 6, 2, 1, "updated"),
+        (1, day(1), 5, 1, None, "inserted"),
+    ]
+
+
 def test_state_refuses_to_continue_from_nothing_or_with_other_settings(spark, tmp_path):
     with pytest.raises(MissingTableError):
         StoredFeatures(spark, tmp_path, SHORT).refresh(frame(spark, [], "sales_feed"))

@@ -1,16 +1,20 @@
 """Versions, upserts and the shared folder."""
 
+from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelfcast.errors import MissingTableError, NoSharedFolderError
-from shelfcast.session import summary_table
-from shelfcast.storage.keyed import KeyedTable
+from shelfcast.session import run_concurrently, summary_table
+from shelfcast.storage.keyed import KeyedTable, read_stored
 from shelfcast.storage.outputs import Outputs
-from shelfcast.storage.staging import shared_folder, stage
+from shelfcast.storage.staging import rolling_stage, shared_folder, stage, staging_scope
+from tests.datasets import day
 from tests.support import rows_of
 
 SCHEMA = "name string, amount int"
@@ -37,12 +41,12 @@ def test_foreign_files_in_an_output_folder_survive(spark, tmp_path):
     assert notes.read_text() == "keep me"
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 20])
-def test_upserts_insert_update_and_delete(spark, tmp_path, snapshot_every):
+@pytest.mark.parametrize("max_layers", [1, 2, 20])
+def test_upserts_insert_update_and_delete(spark, tmp_path, max_layers):
     def rows(*pairs):
         return summary_table(spark, pairs, SCHEMA)
 
-    table = KeyedTable(spark, tmp_path, SCHEMA, ["name"], snapshot_every)
+    table = KeyedTable(spark, tmp_path, SCHEMA, ["name"], max_layers)
     assert rows_of(table.read()) == []
 
     table.upsert(0, rows(("a", 1), ("b", 1), (None, 1)))
@@ -56,8 +60,47 @@ def test_upserts_insert_update_and_delete(spark, tmp_path, snapshot_every):
     assert rows_of(table.lookup(rows((None, 0), ("a", 0)))) == [(None, 2)]
     with pytest.raises(MissingTableError):
         table.read(as_of=-1)
-    assert len(table.versions.live_versions()) <= snapshot_every
-    assert len(table.versions.superseded()) == 4 - len(table.versions.live_versions())
+    in_use = {Path(file).parent for file in table.read().inputFiles()}
+    assert max(Counter(folder.name for folder in in_use).values()) <= max_layers
+    assert bool(table.superseded()) == (max_layers < 20)
+    assert rows_of(read_stored(spark, tmp_path)) == rows_of(table.read())
+
+
+def test_a_batch_neither_reads_nor_rewrites_other_partitions_even_when_it_compacts(spark, tmp_path):
+    schema = "material_id bigint, calendar_date date, sales double"
+    table = KeyedTable(spark, tmp_path, schema, ["material_id", "calendar_date"], max_layers=2)
+    days = F.date_sub(F.lit(day(0)), (F.col("id") % 90).cast("int"))
+    table.upsert(0, spark.range(30_000).select("id", days, F.rand(1)).toDF(*table.columns))
+    # The other months' files are corrupted on purpose, so that opening one would fail.
+    for file in tmp_path.rglob("*.parquet"):
+        if file.parent.name != "part=201808":
+            file.write_bytes(b"not parquet")
+
+    for batch in range(1, 5):
+        change = summary_table(spark, [(0, day(0), float(batch))], schema)
+        table.upsert(batch, change, deleted=summary_table(spark, [(90 * batch, day(0), 0.0)], schema))
+        assert rows_of(table.lookup(change)) == [(0, day(0), batch)]
+    written = list(tmp_path.glob("*-changes-*/*/*/*.parquet"))
+    assert {(file.parent.parent.name, file.parent.name) for file in written} == {
+        ("added", "part=201808"),
+        ("folded", "part=201808"),
+    }
+    assert spark.read.parquet(*map(str, written)).count() < 30
+    assert table.read_days([day(0)]).count() == 334 - 4
+
+
+def test_a_scope_removes_what_was_staged_inside_it_and_nothing_else(spark):
+    def files_of(*frames):
+        return [Path(urlparse(file).path) for frame in frames for file in frame.inputFiles()]
+
+    outside = files_of(stage(spark.range(3)))
+    with staging_scope(spark):
+        inside = files_of(stage(spark.range(3)), *run_concurrently(spark, lambda: stage(spark.range(3))))
+    with rolling_stage(spark) as restage:
+        first = restage(spark.range(3))
+        second = restage(first)
+        assert second.count() == 3 and not any(file.exists() for file in files_of(first))
+    assert all(file.exists() for file in outside) and not any(file.exists() for file in inside + files_of(second))
 
 
 def test_staged_rows_lie_in_the_folder_that_the_session_names(spark):
