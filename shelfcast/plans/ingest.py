@@ -9,7 +9,8 @@ from shelfcast.functions.dates import parse_date
 from shelfcast.operators.cleaning import clean_lines, drop_descriptive, line_outcomes, with_parsed_date
 from shelfcast.session import run_concurrently
 from shelfcast.sources.calendar import calendar_days, read_calendar_csv, undated_records
-from shelfcast.sources.sales_exports import delivered_exports, parse_exports
+from shelfcast.sources.deliveries import delivered_exports
+from shelfcast.sources.sales_exports import ENCODING, parse_exports
 from shelfcast.sources.tables import read_table
 from shelfcast.state.exports import LoadedExports
 from shelfcast.storage.outputs import Outputs
@@ -20,7 +21,8 @@ def load_sales_files(
 ) -> DataFrame:
     """Load GB18030 sales exports into one typed table and return all its lines.
 
-    Rejected files and records are quarantined with their reason. A file that was loaded before adds nothing.
+    ``sales_folder`` is a folder or a single file, of any size. Rejected files and records are quarantined with their
+    reason. A file that was loaded before adds nothing.
     """
     exports = LoadedExports(spark, Outputs(spark, out_dir).path("sales_exports"))
     exports.load(delivered_exports(spark, data_dir, sales_folder))
@@ -33,7 +35,7 @@ def sales_file_audit(
     """Report per export whether it can be read, how many records fail and why, and which days it covers."""
     is_line, reason = F.col("kind") == "line", F.col("reason")
     day = F.when(is_line, F.col("day"))
-    parsed = parse_exports(delivered_exports(spark, data_dir, sales_folder))
+    parsed = parse_exports(delivered_exports(spark, data_dir, sales_folder).parts(ENCODING))
     per_file = with_parsed_date(parsed, "day").groupBy("file_id")
     audit = per_file.agg(
         F.bool_or((F.col("kind") == "file") & reason.isNull()).alias("accepted"),

@@ -18,7 +18,7 @@ from shelfcast.session import run_concurrently
 from shelfcast.sources.tables import PLANNER_FORECAST_SCHEMA, SALES_FEED_SCHEMA, read_table
 from shelfcast.state.totals import EXTRACT_BATCH
 from shelfcast.storage.outputs import Outputs
-from shelfcast.streaming.inputs import replay_exports, replay_table
+from shelfcast.streaming.inputs import land_exports, per_batch, replay_table
 from shelfcast.streaming.monitors import AccuracyMonitor, LateLineMonitor
 from shelfcast.streaming.next_day import NextDayFeatures, NextDayForecasts
 from shelfcast.streaming.totals import ExportWatcher, FeedTotals
@@ -27,8 +27,9 @@ from shelfcast.streaming.totals import ExportWatcher, FeedTotals
 def stream_sales_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Keep daily totals current as GB18030 sales exports arrive in a landing folder."""
     job = ExportWatcher(spark, Outputs(spark, out_dir).path("streams/exports"))
-    files = replay_exports(read_table(spark, data_dir, "sales_files"), f"{job.state_dir}/landing", batches)
-    job.start(files).awaitTermination()
+    landing = f"{job.state_dir}/landing"
+    n_files = land_exports(read_table(spark, data_dir, "sales_files"), landing)
+    job.start(landing, files_per_batch=per_batch(n_files, batches)).awaitTermination()
     return job.totals.table.read()
 
 

@@ -1,7 +1,7 @@
 """Sales exports: GB18030 CSV files, each with its own column order.
 
 Spark's CSV reader binds all files by one header and silently replaces bytes it cannot decode. Files are
-therefore read as binary rows and cut into fields by Arrow inside the tasks; Spark validates and types the fields.
+therefore read as binary parts and cut into fields by Arrow inside the tasks; Spark validates and types the fields.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from functools import reduce
 from operator import or_
+from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,9 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import RejectedFileError
-from shelfcast.session import temporary_settings
-from shelfcast.sources.tables import read_table
-from shelfcast.storage.staging import stage
+from shelfcast.sources.deliveries import DeliveredExports
 
 ENCODING = "gb18030"
 # Spark's own CSV reader accepts only a handful of encodings unless this is set while it scans.
@@ -47,9 +46,10 @@ _NUMBER_FORMATS = {
     "quantity": (r"\A-?[0-9]+(\.[0-9]+)?\z", "double"),
 }
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+FILE_DETAILS = ("source", "stamp", "checksum")
 
-_TEXT_FIELDS = ("kind", "reason", "raw_record", *HEADER_NAMES)
+_NUMBER_FIELDS = ("file_id", "stamp", "checksum")
+_TEXT_FIELDS = ("kind", "reason", "raw_record", "source", *HEADER_NAMES)
 _RECORDS_PER_BATCH = 50_000
 _MAX_BLOCK_BYTES = 1 << 30
 
@@ -63,71 +63,35 @@ def canonical_names(rows: DataFrame, names: Mapping[str, str] = HEADER_NAMES) ->
     return rows.withColumnsRenamed(dict(names))
 
 
-def identify_files(binary_files: DataFrame) -> DataFrame:
-    """Give each file of a folder a stable ``file_id``: the number in ``<number>.csv``, else a hash of its name."""
-    name = F.substring_index("path", "/", -1)
-    number = F.regexp_substr(name, F.lit(r"\A(0|-?[1-9][0-9]*)(?=\.csv\z)")).try_cast("bigint")
-    return binary_files.select(F.coalesce(number, F.xxhash64(name)).alias("file_id"), "content")
-
-
-def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Return ``file_id`` and ``content`` of every file in a folder. Spark skips files of 0 bytes."""
-    return identify_files(spark.read.format("binaryFile").load(str(folder)))
-
-
-def delivered_exports(spark: SparkSession, data_dir: str, sales_folder: str | None) -> DataFrame:
-    """Return the exports lying in ``sales_folder``, or without one, those archived in the ``sales_files`` table."""
-    return read_export_folder(spark, sales_folder) if sales_folder else read_table(spark, data_dir, "sales_files")
-
-
 def read_sales_csv(spark: SparkSession, path: str, encoding: str = ENCODING, text_codes: bool = False) -> DataFrame:
     """Return the valid sales lines of one export, or of a folder of them, without storing anything."""
-    return accepted_lines(parse_exports(read_export_folder(spark, path), encoding, text_codes))
+    return accepted_lines(parse_exports(DeliveredExports.at(spark, path).parts(encoding), encoding, text_codes))
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
     """Keep the valid records among parsed rows."""
-    return parsed.where(F.col("kind") == "line").drop("kind", "reason", "raw_record")
+    return parsed.where(F.col("kind") == "line").drop("kind", "reason", "raw_record", *FILE_DETAILS)
 
 
-def parse_exports(files: DataFrame, encoding: str = ENCODING, text_codes: bool = False) -> DataFrame:
-    """Turn files (``file_id``, ``content``) into one row per file and one per record, told apart by ``kind``.
+def parse_exports(parts: DataFrame, encoding: str = ENCODING, text_codes: bool = False) -> DataFrame:
+    """Turn the parts of delivered files into one row per file and one per record, told apart by ``kind``.
 
-    * ``file``: the file itself. ``reason`` is null if it was accepted, else ``empty``, ``undecodable``,
-      ``missing_column``, ``repeated_column`` or ``broken_quoting``.
+    * ``file``: the file itself, with its ``FILE_DETAILS``. ``reason`` is null if it was accepted, else ``empty``,
+      ``undecodable``, ``missing_column``, ``repeated_column`` or ``broken_quoting``.
     * ``line``: a valid record, with its typed columns. Empty fields are null.
     * ``rejected``: a record with its ``raw_record`` text and a ``reason``, ``bad_shape`` or ``bad_value``.
 
     With ``text_codes`` the material is not an integer but any text, returned as ``material_code``.
     """
 
-    def split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file_id, content in zip(batch["file_id"], batch["content"]):
-                yield from _split_file(file_id, content.as_py(), encoding)
+            for place in range(len(batch)):
+                yield from _split_part(batch.slice(place, 1).to_pylist()[0], encoding)
 
-    schema = ", ".join(["file_id bigint", *(f"`{name}` string" for name in _TEXT_FIELDS)])
-    return _type_fields(files.select("file_id", "content").mapInArrow(split_files, schema), text_codes)
-
-
-def parse_large_export(spark: SparkSession, path: str, encoding: str = ENCODING, text_codes: bool = False) -> DataFrame:
-    """Turn a single export of any size into ``line`` and ``rejected`` rows, with many tasks sharing the file.
-
-    A file can only be shared out at line ends. So, unlike in ``parse_exports``, a field must not hold a line
-    break, and bytes that cannot be decoded become replacement characters.
-    """
-    # With column pruning, Spark would not notice a record that has too few or too many fields.
-    reader = spark.read.options(encoding=encoding, escape='"', columnPruning=False)
-    with temporary_settings(spark, ALLOW_ALL_ENCODINGS):
-        header = list(reader.csv(str(path)).first() or [])
-        bound = [F.col(f"c{header.index(_bind(name, header))}").alias(name) for name in HEADER_NAMES]
-        schema = ", ".join([*(f"c{place} string" for place in range(len(header))), "raw_record string"])
-        records = reader.csv(str(path), schema, header=True, columnNameOfCorruptRecord="raw_record")
-
-        is_misshapen = F.col("raw_record").isNotNull()
-        kind, reason = F.when(is_misshapen, "rejected").otherwise("line"), F.when(is_misshapen, "bad_shape")
-        fields = records.select(kind.alias("kind"), reason.alias("reason"), "raw_record", *bound)
-        return stage(_type_fields(fields, text_codes))
+    numbers = (f"{name} bigint" for name in _NUMBER_FIELDS)
+    schema = ", ".join([*numbers, *(f"`{name}` string" for name in _TEXT_FIELDS)])
+    return _type_fields(parts.mapInArrow(split_parts, schema), text_codes)
 
 
 def _type_fields(by_header_name: DataFrame, text_codes: bool) -> DataFrame:
@@ -149,20 +113,27 @@ def _type_fields(by_header_name: DataFrame, text_codes: bool) -> DataFrame:
     return result.withColumnRenamed("material_id", "material_code") if text_codes else result
 
 
-def _split_file(file_id: pa.Scalar, content: bytes, encoding: str) -> Iterator[pa.RecordBatch]:
-    """Yield the rows of one file, every field still as text."""
+def _split_part(part: dict[str, Any], encoding: str) -> Iterator[pa.RecordBatch]:
+    """Yield the rows of one part of a file, every field still as text."""
+    types = dict.fromkeys(_NUMBER_FIELDS, pa.int64()) | dict.fromkeys(_TEXT_FIELDS, pa.string())
+
+    def rows(count: int, **fields: pa.Array | str | int | None) -> pa.RecordBatch:
+        values = (((fields | {"file_id": part["file_id"]}).get(name), kind) for name, kind in types.items())
+        arrays = [v if isinstance(v, pa.Array) else pa.repeat(pa.scalar(v, kind), count) for v, kind in values]
+        return pa.record_batch(arrays, names=list(types))
 
-    def rows(count: int, **fields: pa.Array | str) -> pa.RecordBatch:
-        values = (fields.get(name) for name in _TEXT_FIELDS)
-        arrays = [v if isinstance(v, pa.Array) else pa.repeat(pa.scalar(v, pa.string()), count) for v in values]
-        return pa.record_batch([pa.repeat(file_id, count), *arrays], names=["file_id", *_TEXT_FIELDS])
+    def file_row(reason: str | None) -> Iterator[pa.RecordBatch]:
+        if part["opens_file"]:
+            yield rows(1, kind="file", reason=reason, **{name: part[name] for name in FILE_DETAILS})
 
     try:
-        records, misshapen = _read_records(content, encoding)
+        if part["defect"]:
+            raise RejectedFileError(part["defect"])
+        records, misshapen = _read_records(part["content"], encoding)
     except RejectedFileError as rejection:
-        yield rows(1, kind="file", reason=str(rejection))
+        yield from file_row(str(rejection))
         return
-    yield rows(1, kind="file")
+    yield from file_row(None)
     for batch in records.to_batches(max_chunksize=_RECORDS_PER_BATCH):
         yield rows(len(batch), kind="line", **{name: batch[name] for name in HEADER_NAMES})
     if len(misshapen):

@@ -7,13 +7,15 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.sources.sales_exports import parse_exports
+from shelfcast.sources.deliveries import Exports
+from shelfcast.sources.sales_exports import ENCODING, parse_exports
 from shelfcast.sources.tables import SALES_LINE_SCHEMA
 from shelfcast.state.totals import RunningTotals
 from shelfcast.storage.versions import Version, VersionedTable
 
 _LINE_SCHEMA = f"file_id bigint, {SALES_LINE_SCHEMA}"
-_OUTCOME_SCHEMA = "file_id bigint, reason string, raw_record string"
+_OUTCOME_SCHEMA = "file_id bigint, reason string, raw_record string, source string"
+_FILE_SCHEMA = f"{_OUTCOME_SCHEMA}, stamp bigint, checksum bigint"
 
 
 class LoadedExports:
@@ -25,17 +27,23 @@ class LoadedExports:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = VersionedTable(spark, path)
 
-    def load(self, files: DataFrame) -> None:
-        """Load those of ``files`` (``file_id``, ``content``) whose id has not been seen."""
-        if self._table.live_versions():
-            files = files.join(self.files(), "file_id", "left_anti")
-            if files.isEmpty():
-                return
-        self._table.commit(parse_exports(files), snapshot=False, partition_by=["kind"])
+    def load(self, exports: Exports) -> None:
+        """Load the files that have not been seen.
+
+        A ``file_id`` that was accepted adds no line again. If it comes back with other content, the delivery is
+        quarantined as ``changed_content``. A file that was rejected gets another chance once it changes.
+        """
+        if self._table.last_number() < 0:
+            parts = exports.parts(ENCODING)
+        elif (exports := exports.unseen(self.files())).is_empty():
+            return
+        else:
+            parts = self._with_repeats_marked(exports.parts(ENCODING))
+        self._table.commit(parse_exports(parts), snapshot=False, partition_by=["kind"])
 
     def files(self) -> DataFrame:
-        """Return one row per seen file; ``reason`` is null if it was accepted."""
-        return self._read("file", _OUTCOME_SCHEMA, self._table.live_versions())
+        """Return one row per delivery. ``reason`` is null if it was accepted, and ``unchanged`` if it was a repeat."""
+        return self._read("file", _FILE_SCHEMA, self._table.live_versions())
 
     def lines(self) -> DataFrame:
         """Return all accepted sales lines, each with its ``file_id``."""
@@ -49,7 +57,16 @@ class LoadedExports:
     def quarantine(self) -> DataFrame:
         """Return the rejected files and records, with ``file_id`` and ``reason``."""
         records = self._read("rejected", _OUTCOME_SCHEMA, self._table.live_versions())
-        return self.files().where(F.col("reason").isNotNull()).union(records)
+        return self.files().where(F.col("reason") != "unchanged").select(*records.columns).union(records)
+
+    def _with_repeats_marked(self, parts: DataFrame) -> DataFrame:
+        earlier = self.files().groupBy("file_id").agg(
+            F.collect_set("checksum").alias("checksums"), F.bool_or(F.col("reason").isNull()).alias("was_accepted")
+        )
+        is_unchanged = F.array_contains("checksums", F.col("checksum"))
+        repeat = F.when(is_unchanged, "unchanged").when(F.col("was_accepted"), "changed_content")
+        marked = parts.join(earlier, "file_id", "left").withColumn("defect", F.coalesce(repeat, "defect"))
+        return marked.select(*parts.columns)
 
     def _read(self, kind: str, schema: str, versions: Sequence[Version]) -> DataFrame:
         partitions = (f"{version.name}/kind={kind}" for version in versions)
@@ -61,10 +78,10 @@ class ExportTotals(RunningTotals):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         # A file belongs to one load only, so even the distinct count adds up.
-        super().__init__(spark, f"{path}/export_totals", {"n_files": F.count_distinct("file_id")})
+        super().__init__(spark, f"{path}/export_totals", {"n_files bigint": F.count_distinct("file_id")})
         self.exports = LoadedExports(spark, f"{path}/sales_exports")
 
-    def load(self, files: DataFrame) -> None:
-        """Load the unseen ones of ``files``, and add their lines to the totals."""
-        self.exports.load(files)
+    def load(self, exports: Exports) -> None:
+        """Load the unseen files, and add their lines to the totals."""
+        self.exports.load(exports)
         self.catch_up(self.exports.loads_after)

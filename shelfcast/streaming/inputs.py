@@ -9,10 +9,12 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from shelfcast.errors import UnsupportedStorageError
 from shelfcast.operators.cleaning import clean_lines, drop_descriptive
-from shelfcast.sources.sales_exports import BINARY_FILE_SCHEMA, identify_files
+from shelfcast.sources.deliveries import BINARY_FILE_SCHEMA
 from shelfcast.storage.files import Folder
 from shelfcast.storage.versions import VersionedTable
 
@@ -24,9 +26,14 @@ def watch_table(spark: SparkSession, folder: str, schema: str, files_per_batch:
     return _reader(spark, schema, files_per_batch).parquet(str(folder))
 
 
-def watch_exports(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Stream ``file_id`` and ``content`` of the exports that arrive in a folder. Spark skips files of 0 bytes."""
-    return identify_files(_reader(spark, BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile").load(str(folder)))
+def watch_arrivals(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream the ``name`` of each file that Spark sees arrive in a folder, and a null in every batch.
+
+    Spark does not announce empty, hidden or changed files. The nulls keep batches coming in which to look for those.
+    """
+    files = _reader(spark, BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile").load(str(folder))
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return files.select(F.substring_index("path", "/", -1).alias("name")).union(ticks.select(F.lit(None)))
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
@@ -37,29 +44,29 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 def replay_table(archive: DataFrame, folder: str, schema: str, batches: int) -> DataFrame:
     """Stream an archived table in about ``batches`` batches. It is landed once; a restart finds it there."""
     spark = archive.sparkSession
-    landed = VersionedTable(spark, folder, options={"maxRecordsPerFile": str(_per_batch(archive.count(), batches))})
+    landed = VersionedTable(spark, folder, options={"maxRecordsPerFile": str(per_batch(archive.count(), batches))})
     (version,) = landed.live_versions() or [landed.commit(archive, snapshot=True)]
     files = Folder(spark, landed.folder.child(version.name))
     n_files = sum(name.endswith(".parquet") for name in files.names())
-    return watch_table(spark, files.path, schema, _per_batch(n_files, batches))
-
-
-def replay_exports(archive: DataFrame, folder: str, batches: int) -> DataFrame:
-    """Land archived exports as files, and stream the folder in about ``batches`` batches."""
-    return watch_exports(archive.sparkSession, folder, _per_batch(land_exports(archive, folder), batches))
+    return watch_table(spark, files.path, schema, per_batch(n_files, batches))
 
 
 def land_exports(archive: DataFrame, folder: str) -> int:
-    """Have the executors write each archived export as ``<file_id>.csv``, unless it is there; return their number."""
+    """Have the executors write each archived export as ``<file_id>.csv``, unless it is there; return their number.
+
+    Tasks write these files through Arrow, which shares the cluster's settings only for a mounted folder or HDFS.
+    """
     landing = Folder(archive.sparkSession, folder)
+    uri = landing.uri()
+    if not uri.startswith(("file:", "hdfs:", "viewfs:")):
+        raise UnsupportedStorageError(f"exports can be landed in a mounted folder or on HDFS, but not in {uri}")
     landing.create()
-    uri = landing.uri().replace("s3a://", "s3://", 1)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for file_id, content in zip(batch["file_id"], batch["content"]):
-                # Spark ignores names that start with a dot, so the draft of a lost task is never read.
+                # Loaders ignore such a name, so the draft of a lost task is never read.
                 target, draft = f"{root}/{file_id}.csv", f"{root}/.{uuid.uuid4().hex}"
                 if storage.get_file_info(target).type == fs.FileType.NotFound:
                     with storage.open_output_stream(draft) as stream:
@@ -70,10 +77,11 @@ def land_exports(archive: DataFrame, folder: str) -> int:
     return archive.select("file_id", "content").mapInArrow(write_files, "file_id bigint").count()
 
 
+def per_batch(count: int, batches: int) -> int:
+    """Return how many of ``count`` items a batch takes if there are to be about ``batches``."""
+    return max(math.ceil(count / batches), 1)
+
+
 def _reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
     # By default Spark would ignore a file that is a week older than the newest one.
     return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-
-
-def _per_batch(count: int, batches: int) -> int:
-    return max(math.ceil(count / batches), 1)

@@ -9,10 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.config import MATERIAL
 from shelfcast.operators.late_lines import posted_date
 from shelfcast.operators.panel import daily_totals
+from shelfcast.sources.deliveries import DeliveredExports
 from shelfcast.state.exports import ExportTotals
 from shelfcast.state.totals import DAY_KEY, TOTALS_SCHEMA
+from shelfcast.storage.files import FileEntry
 from shelfcast.storage.keyed import KeyedTable
-from shelfcast.streaming.inputs import first_deliveries
+from shelfcast.streaming.inputs import FILES_PER_BATCH, first_deliveries, watch_arrivals
 from shelfcast.streaming.runner import buffered, start_stream
 
 
@@ -36,6 +38,20 @@ class ExportWatcher:
         self.state_dir = state_dir
         self.totals = ExportTotals(spark, state_dir)
 
-    def start(self, files: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume following a stream of files. Bad files and records are quarantined and stop nothing."""
-        return start_stream(files, "append", self.state_dir, lambda _, batch: self.totals.load(batch), interval)
+    def start(self, folder: str, interval: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
+        """Start or resume following a landing folder. Bad files and records are quarantined and stop nothing."""
+        spark = self.totals.spark
+
+        def load(_: int, arrivals: DataFrame) -> None:
+            announced = {name for (name,) in arrivals.dropna().collect()}
+            exports = DeliveredExports.at(spark, folder)
+            # New files that Spark has yet to announce wait for their own batch.
+            unannounced = exports.where(lambda file: _can_be_announced(file) and file.name not in announced)
+            waiting = set(unannounced.unseen(self.totals.exports.files(), by="file_id").files)
+            self.totals.load(exports.where(lambda file: file not in waiting))
+
+        return start_stream(watch_arrivals(spark, folder, files_per_batch), "append", self.state_dir, load, interval)
+
+
+def _can_be_announced(file: FileEntry) -> bool:
+    return file.size > 0 and not file.is_hidden and "/" not in file.name

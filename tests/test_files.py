@@ -10,15 +10,14 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from shelfcast.errors import RejectedFileError
 from shelfcast.plans import ingest, replays, text_codes
 from shelfcast.plans.common_sql import series_tables
-from shelfcast.session import temporary_settings
-from shelfcast.sources.sales_exports import accepted_lines, parse_large_export, read_sales_csv
+from shelfcast.sources.deliveries import ArchivedExports, DeliveredExports
+from shelfcast.sources.sales_exports import read_sales_csv
 from shelfcast.state.exports import LoadedExports
 from shelfcast.storage.outputs import Outputs
 from tests.datasets import EXPORT_HEADER, export_file, frame, line, write_tables
-from tests.support import assert_same_table, rows_of, run_sql
+from tests.support import assert_same_table, rows_of, run_sql, temporary_file_splits
 
 REORDERED_HEADER = "number,remark,SFS name,shop name,category,business,material name,material ID,calendar"
 BAD_IDS = ["5.0E+09", " 5", "+5", "５", "9223372036854775808", '"5\n"']
@@ -113,7 +112,7 @@ def test_the_audit_counts_each_record_once(spark, files_dir):
 
 def test_supplied_files_load_and_stream_like_a_plain_reader_reads_them(spark, sample_dir, tmp_path):
     files = pq.read_table(f"{sample_dir}/sales_files.parquet", columns=["file_id", "content"]).to_pylist()
-    lines = ingest.load_sales_files(spark, sample_dir)
+    lines = ingest.load_sales_files(spark, sample_dir, tmp_path)
     assert Counter(rows_of(lines)) == Counter(record for file in files for record in read_slowly(**file))
 
     pq.write_table(lines.toArrow(), tmp_path / "lines.parquet")
@@ -122,13 +121,17 @@ def test_supplied_files_load_and_stream_like_a_plain_reader_reads_them(spark, sa
         SELECT material_id, calendar_date, sum(quantity) AS sales, count(*) AS n_lines,
                count(DISTINCT file_id) AS n_files
         FROM kept GROUP BY ALL"""
-    assert_same_table(replays.stream_sales_files(spark, sample_dir), run_sql(totals, sample_dir))
+    assert_same_table(replays.stream_sales_files(spark, sample_dir, tmp_path), run_sql(totals, sample_dir))
+
+    batch, stream = (LoadedExports(spark, tmp_path / folder / "sales_exports") for folder in ("", "streams/exports"))
+    assert stream.files().count() == len(files) and len(list(stream.loads_after(-1))) == 3
+    assert_same_table(stream.quarantine().drop("source"), batch.quarantine().drop("source"))
 
 
 def test_a_file_id_is_loaded_once_but_equal_bytes_under_another_id_count(spark, tmp_path):
     exports, lines = LoadedExports(spark, tmp_path), [line(0, 1, 2.0)]
     for file_ids in ([1], [1], [1, 2]):
-        exports.load(frame(spark, [export_file(file_id, lines) for file_id in file_ids], "sales_files"))
+        exports.load(ArchivedExports(frame(spark, [export_file(each, lines) for each in file_ids], "sales_files")))
     assert rows_of(exports.lines(), "file_id") == [(1,), (2,)]
 
 
@@ -142,16 +145,15 @@ def test_a_folder_is_read_file_by_file(spark, tmp_path):
 def test_many_tasks_share_a_large_export(spark, tmp_path):
     records = [f'{n}.5,x,s,p,c,b,"绿茶, 8"" 𠀡",{n},20180803' for n in range(2_000)]
     broken = ["1,2", "x,x,s,p,c,b,n,1,20180803,more", "1e3,x,s,p,c,b,n,1,20180803", ""]
-    (tmp_path / "large.csv").write_bytes("\r\n".join([REORDERED_HEADER, *records, *broken]).encode("gb18030"))
-    (tmp_path / "other.csv").write_bytes(FILES[8].encode("gb18030"))
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
-        parsed = parse_large_export(spark, tmp_path / "large.csv")
-
-    assert len(parsed.inputFiles()) > 1
-    assert rows_of(parsed.where("kind = 'rejected'"), "reason") == [("bad_shape",), ("bad_shape",), ("bad_value",)]
-    assert_same_table(accepted_lines(parsed), read_sales_csv(spark, tmp_path / "large.csv").drop("file_id"))
-    with pytest.raises(RejectedFileError, match="missing_column"):
-        parse_large_export(spark, tmp_path / "other.csv")
+    large = tmp_path / "large.csv"
+    large.write_bytes("\r\n".join([REORDERED_HEADER, *records, *broken]).encode("gb18030"))
+    exports = LoadedExports(spark, tmp_path / "state")
+    with temporary_file_splits(spark, 20_000):
+        exports.load(DeliveredExports.at(spark, large, block_bytes=10_000))
+
+    assert rows_of(exports.quarantine(), "reason") == [("bad_shape",), ("bad_shape",), ("bad_value",)]
+    assert exports.lines().count() == len(records)
+    assert_same_table(exports.lines(), read_sales_csv(spark, large))
 
 
 def test_exports_may_name_their_materials_by_text(spark, tmp_path):

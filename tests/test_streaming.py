@@ -13,7 +13,7 @@ from shelfcast.plans import replays, replays_sql
 from shelfcast.plans.common import forecaster_in
 from shelfcast.sources.tables import PLANNER_FORECAST_SCHEMA, SALES_FEED_SCHEMA
 from shelfcast.storage.outputs import Outputs
-from shelfcast.streaming.inputs import watch_exports, watch_table
+from shelfcast.streaming.inputs import watch_table
 from shelfcast.streaming.monitors import AccuracyMonitor
 from shelfcast.streaming.next_day import NextDayFeatures
 from shelfcast.streaming.totals import ExportWatcher
@@ -73,12 +73,12 @@ def test_arriving_files_are_added_once_and_bad_ones_do_not_stop_the_stream(spark
     content = export_file(1, [line(0, 1, 2.0), line(0, 1, 3.0)])["content"]
     (landing / "1.csv").write_bytes(content)
     with stop_before_commit("daily_totals"), pytest.raises(StreamingQueryException, match="Stopped"):
-        job.start(watch_exports(spark, landing)).awaitTermination()
+        job.start(landing).awaitTermination()
 
     (landing / "2.csv").write_bytes(content)
     # Made up for the test: bytes that are no GB18030 text.
     (landing / "3.csv").write_bytes(b"\xff\xfe")
-    job.start(watch_exports(spark, landing)).awaitTermination()
+    job.start(landing).awaitTermination()
 
     assert rows_of(job.totals.table.read()) == [(1, day(0), 10, 4, 2)]
     assert rows_of(job.totals.exports.quarantine(), "file_id", "reason") == [(3, "undecodable")]
