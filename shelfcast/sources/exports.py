@@ -1,13 +1,20 @@
-"""Deliveries to other systems: forecasts as CSV, and the panel divided by date."""
+"""Deliveries to other systems: forecasts as CSV, and the panel divided by date.
+
+An export lies directly in its folder, where any reader finds it, and is complete while ``_SUCCESS`` is there. A
+rerun keeps the earlier export under ``_replaced``, which readers pass over. Other files in the folder are not touched.
+"""
 
 from __future__ import annotations
 
+import json
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
+from shelfcast.errors import MissingTableError
 from shelfcast.operators.panel import date_slice
-from shelfcast.storage.versions import VersionedTable
+from shelfcast.storage.files import Folder, unique_name
 
 # Plain RFC 4180 text that keeps padded codes as they are. Doubles are written with all their digits.
 _CSV_OPTIONS = {
@@ -17,23 +24,46 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_COMPLETE = "_SUCCESS"
+_CONTENTS = "_contents.json"
 
 
 def write_forecast_csv(forecasts: DataFrame, folder: str) -> None:
     """Replace the export in ``folder`` by CSV files with a header, one per task. The folder is created if needed."""
-    VersionedTable(forecasts.sparkSession, folder, "csv", _CSV_OPTIONS).commit(forecasts, snapshot=True)
+    _publish(Folder(forecasts.sparkSession, folder), forecasts.write.format("csv").options(**_CSV_OPTIONS), forecasts)
 
 
 def read_forecast_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Return the newest finished export in ``folder``."""
-    return VersionedTable(spark, folder, "csv", _CSV_OPTIONS).read()
+    """Return the export in ``folder``, typed as it was written."""
+    return spark.read.options(**_CSV_OPTIONS).csv(str(folder), _schema(Folder(spark, folder)))
 
 
 def write_by_date(rows: DataFrame, folder: str) -> None:
     """Replace the table in ``folder`` by ``rows``, one subfolder per date. Rows in date order give few files."""
-    VersionedTable(rows.sparkSession, folder).commit(rows, snapshot=True, partition_by=["calendar_date"])
+    _publish(Folder(rows.sparkSession, folder), rows.write.format("parquet").partitionBy("calendar_date"), rows)
 
 
 def read_date_range(spark: SparkSession, folder: str, start: date | None, end: date | None = None) -> DataFrame:
     """Return one day, or the days from ``start`` to ``end`` inclusive, without opening the files of other days."""
-    return date_slice(VersionedTable(spark, folder).read(), start, end)
+    return date_slice(spark.read.schema(_schema(Folder(spark, folder))).parquet(str(folder)), start, end)
+
+
+def _publish(folder: Folder, writer: DataFrameWriter, rows: DataFrame) -> None:
+    """Write the new files out of sight, then swap them in. A rerun completes a swap that was stopped."""
+    draft, archive = unique_name("_drafts/export"), unique_name("_replaced/export")
+    writer.save(folder.child(draft))
+    entries = [name for name in folder.names(draft) if not name.startswith(("_", "."))]
+    if folder.has(_CONTENTS):
+        earlier = json.loads(folder.read_text(_CONTENTS))["entries"]
+        for name in filter(folder.has, [_COMPLETE, *earlier, _CONTENTS]):
+            folder.move(name, f"{archive}/{name}")
+    folder.write_text(_CONTENTS, json.dumps({"entries": entries, "schema": rows.schema.jsonValue()}))
+    for name in entries:
+        folder.move(f"{draft}/{name}", name)
+    folder.write_text(_COMPLETE, "")
+
+
+def _schema(folder: Folder) -> StructType:
+    if not folder.has(_COMPLETE):
+        raise MissingTableError(f"{folder.path} holds no complete export")
+    return StructType.fromJson(json.loads(folder.read_text(_CONTENTS))["schema"])

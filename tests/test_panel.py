@@ -108,6 +108,7 @@ def test_a_rerun_of_the_export_drops_expired_days_and_a_range_opens_only_its_own
         data_dir = write_tables(tmp_path / f"until{last}", shop_sales=daily(1, -10, last))
         published = series.export_panel_by_date(spark, data_dir, out_dir, config)
     assert rows_of(published, "calendar_date", "row_index") == [(day(n - 4), n) for n in range(5)]
+    assert rows_of(spark.read.parquet(f"{out_dir}/panel_by_date"), *published.columns) == rows_of(published)
 
     # The other days' files are corrupted on purpose, so that opening one would fail.
     for file in out_dir.rglob("*.parquet"):
