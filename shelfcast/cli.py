@@ -23,6 +23,7 @@ from shelfcast.errors import ShelfcastError
 from shelfcast.models.boosting import PRESETS, BoostedTrees
 from shelfcast.session import build_session
 from shelfcast.storage.outputs import Outputs
+from shelfcast.storage.staging import staging_scope
 
 Job = Callable[..., DataFrame]
 
@@ -60,7 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
             _add_options(command.add_argument_group("forecast"), ForecastConfig, _NOT_SETTABLE)
         if "learner" in parameters:
             trees = command.add_argument_group("trees", "Each option overrides the preset.")
-            trees.add_argument("--preset", choices=PRESETS, default="quick")
+            trees.add_argument("--preset", choices=PRESETS, default=_preset_name(parameters["learner"].default))
             _add_options(trees, BoostedTrees, ["seed"])
     return parser
 
@@ -76,13 +77,18 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     spark = build_session(args.master)
     try:
-        result = Outputs(spark, args.out_dir).write(f"results/{args.job.__name__}", args.job(spark, **options))
+        with staging_scope(spark):
+            result = Outputs(spark, args.out_dir).write(f"results/{args.job.__name__}", args.job(spark, **options))
     except (ShelfcastError, AnalysisException) as error:
         parser.exit(1, f"shelfcast: {error}\n")
     if args.show:
         result.show(args.show)
 
 
+def _preset_name(learner: BoostedTrees) -> str:
+    return next(name for name, preset in PRESETS.items() if preset == learner)
+
+
 def _job_options(args: argparse.Namespace) -> dict[str, Any]:
     options, parameters = _given(args, args.job), inspect.signature(args.job).parameters
     if "out_dir" in parameters:

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import MATERIAL
-from shelfcast.models.learner import TrainingSet
+from shelfcast.models.learner import Model, TrainingSet
 from shelfcast.operators.features import assemble_features
 from shelfcast.storage.staging import stage
 
 
 @dataclass(frozen=True)
-class SeriesMeanModel:
+class SeriesMeanModel(Model):
     """Each series' summed labels and their number, as a distributed table."""
 
     sums: DataFrame
@@ -57,7 +57,7 @@ class SeriesMean:
 
 
 @dataclass(frozen=True)
-class RegressorModel:
+class RegressorModel(Model):
     """A fitted ``pyspark.ml`` regressor."""
 
     fitted: PipelineModel

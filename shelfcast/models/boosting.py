@@ -4,35 +4,41 @@ from __future__ import annotations
 
 import json
 import math
+import threading
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import chain, islice
 from typing import Any, Literal
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models.learner import TrainingSet
 from shelfcast.operators.features import assemble_features
+from shelfcast.operators.splits import is_held_out
 from shelfcast.session import summary_table
-from shelfcast.storage.files import Folder
-from shelfcast.storage.staging import enable_checkpoints
+from shelfcast.storage.files import Folder, unique_name
+from shelfcast.storage.staging import enable_checkpoints, rolling_stage
 
 _TREES_FOLDER = "trees"
 _CURVE_FILE = "learning_curve.json"
 
-# The first attempt runs for this many times the patience, and each further one is this many times longer.
-_FIRST_BUDGET = 4
-_BUDGET_GROWTH = 3
+# Trees are grown side by side, on the same residuals, as long as together they correct no more than this share.
+_LARGEST_STEP = 0.1
+_STEPS_PER_STAGING = 8
+# Each fit caches its own rows, so the limit holds for the whole application, however its jobs are nested.
+_RUNNING_FITS = threading.BoundedSemaphore(6)
 
 
 @dataclass(frozen=True)
 class LearningCurve:
-    """The error after each boosting round until training stopped. Rounds count from 1."""
+    """The error after each boosting round until training stopped, and what stopped it. Rounds count from 1."""
 
     train_rmse: list[float]
     valid_rmse: list[float]
     best_round: int
+    stopped_by: Literal["patience", "round_limit"]
 
 
 @dataclass(frozen=True)
@@ -54,6 +60,11 @@ class TreeModel:
         writer.save(f"{path}/{_TREES_FOLDER}")
         Folder(writer.sparkSession, path).write_text(_CURVE_FILE, json.dumps(asdict(self.curve)))
 
+    def notes(self) -> dict[str, Any]:
+        """Return how far the training went, and whether patience or the round limit ended it."""
+        curve = self.curve
+        return {"rounds": len(curve.valid_rmse), "trees_kept": curve.best_round, "stopped_by": curve.stopped_by}
+
     def gains(self) -> dict[str, float]:
         """Return each feature's share of the error that the splits remove; 0 for an unused feature."""
         shares = self.ensemble.featureImportances.toArray().tolist()
@@ -66,25 +77,28 @@ class BoostedTrees:
 
     Attributes:
         depth: Most levels of a tree.
-        rate: Share of the remaining error that each tree after the first corrects.
-        max_rounds: Most trees to grow.
+        rate: Share of the remaining error that each tree corrects.
+        max_rounds: Most trees to grow. It is a safeguard; patience is meant to end the training.
         patience: Stop once this many trees in a row have not lowered the watched error.
         min_leaf_rows: Fewest rows in a leaf.
         row_share: Share of the rows that each tree sees.
         feature_share: Share of the features that each split chooses from.
         max_bins: Most thresholds per feature that a split considers.
         watch: The error that decides when to stop: ``valid`` or ``train``.
+        head_start: Trees that MLlib boosts in one go at the start. They cost less, and the first of them corrects the
+            whole error instead of ``rate`` of it. That suits shallow trees; deep ones overfit, and want 0.
     """
 
     depth: int = 5
     rate: float = 0.4
-    max_rounds: int = 10
+    max_rounds: int = 1000
     patience: int = 3
     min_leaf_rows: int = 3
     row_share: float = 0.9
     feature_share: float = 0.7
     max_bins: int = 32
     watch: Literal["valid", "train"] = "valid"
+    head_start: int = 10
     seed: int = 1
 
     def __post_init__(self) -> None:
@@ -92,6 +106,8 @@ class BoostedTrees:
             raise ValueError("watch must be 'valid' or 'train'")
         if self.max_rounds < 1 or self.patience < 1:
             raise ValueError("max_rounds and patience must be 1 or more")
+        if not 0 < self.rate <= 1 or self.head_start < 0:
+            raise ValueError("rate must be above 0 and at most 1, and head_start 0 or more")
 
     def settings(self) -> dict[str, Any]:
         """Return everything that affects the fit."""
@@ -100,27 +116,33 @@ class BoostedTrees:
     def fit(self, training: TrainingSet) -> TreeModel:
         """Grow trees until patience runs out, and keep those up to the best one.
 
-        MLlib's own validation gives up at the first tree that does not help, and it cannot continue an ensemble.
-        So ensembles of geometrically growing length are fitted until the stopping point lies inside one: the work
-        is proportional to the trees that are needed, not to ``max_rounds``.
+        MLlib's boosting has no patience and cannot continue an ensemble, so it supplies only the opening. Each
+        further step is an MLlib fit to the residuals so far, and no tree is ever fitted twice.
         """
         training.require_rows()
         spark = training.rows.sparkSession
         enable_checkpoints(spark)
-        fit_rows, valid_rows = (
-            assemble_features(rows, training.features) for rows in (training.fit_rows, training.valid_rows)
-        )
-
-        budget = min(_FIRST_BUDGET * self.patience, self.max_rounds)
-        while True:
-            ensemble = self._estimator(budget).fit(fit_rows)
-            train_rmse = learning_curve(ensemble, fit_rows)
-            valid_rmse = learning_curve(ensemble, valid_rows) if training.n_valid else train_rmse
-            best, last = stopping_point(valid_rmse if self.watch == "valid" else train_rmse, self.patience)
-            if last - best == self.patience or budget == self.max_rounds:
-                curve = LearningCurve(train_rmse[:last], valid_rmse[:last], best)
-                return TreeModel(_first_trees(spark, ensemble, best), training.features, curve)
-            budget = min(budget * _BUDGET_GROWTH, self.max_rounds)
+        rows = assemble_features(training.rows, training.features).select("features", "label", "split_name")
+        sides = {"train": ~is_held_out(), "valid": is_held_out() if training.n_valid else ~is_held_out()}
+
+        with _RUNNING_FITS, rolling_stage(spark) as restage:
+            residuals, steps, errors = rows, [self._open(rows.where(sides["train"]))], []
+            while True:
+                errors += learning_curve(steps[-1], residuals.where(sides[self.watch]))
+                best, last = stopping_point(errors, self.patience)
+                if last - best == self.patience or last == self.max_rounds:
+                    break
+                left_over = (F.col("label") - F.col("prediction")).alias("label")
+                residuals = steps[-1].transform(residuals).select("features", left_over, "split_name")
+                if len(steps) % _STEPS_PER_STAGING == 1:
+                    residuals = restage(residuals.hint("rebalance"))
+                steps.append(self._continue(residuals.where(sides["train"]), last))
+
+            grown, errors = _join_trees(spark, steps, last), errors[:last]
+            curves = {side: learning_curve(grown, rows.where(sides[side])) for side in sides if side != self.watch}
+        stopped_by = "patience" if last - best == self.patience else "round_limit"
+        curve = LearningCurve(curves.get("train", errors), curves.get("valid", errors), best, stopped_by)
+        return TreeModel(_join_trees(spark, [grown], best), training.features, curve)
 
     def load(self, spark: SparkSession, path: str, features: Sequence[str]) -> TreeModel:
         """Read back a saved ensemble."""
@@ -128,24 +150,35 @@ class BoostedTrees:
         ensemble = GBTRegressionModel.read().session(spark).load(f"{path}/{_TREES_FOLDER}")
         return TreeModel(ensemble, tuple(features), curve)
 
-    def _estimator(self, n_trees: int) -> GBTRegressor:
-        return GBTRegressor(
-            lossType="squared",
-            maxIter=n_trees,
-            maxDepth=self.depth,
-            # MLlib's trees learn the gradient of the squared error, which is twice the residual.
-            stepSize=self.rate / 2,
-            minInstancesPerNode=self.min_leaf_rows,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.feature_share)),
-            maxBins=self.max_bins,
-            seed=self.seed,
-        )
+    def _open(self, rows: DataFrame) -> GBTRegressionModel:
+        """Fit the first trees. Without a head start it is one, which moves ``rate`` of the way from the mean."""
+        if not self.head_start:
+            mean = rows.agg(F.avg("label")).first()[0]
+            rows = rows.withColumn("label", mean + self.rate * (F.col("label") - mean))
+        n_trees = min(self.head_start or 1, self.max_rounds)
+        # MLlib's later trees learn the gradient of the squared error, which is twice the residual.
+        return GBTRegressor(maxIter=n_trees, stepSize=self.rate / 2, seed=self.seed, **self._tree_shape()).fit(rows)
+
+    def _continue(self, residuals: DataFrame, n_grown: int) -> GBTRegressionModel:
+        """Fit the next trees. At a low rate the residuals barely move from one to the next, so several share them."""
+        n_trees = min(max(1, int(_LARGEST_STEP / self.rate)), self.max_rounds - n_grown)
+        grower = RandomForestRegressor(numTrees=n_trees, bootstrap=False, **self._tree_shape())
+        forest = grower.setSeed(self.seed + n_grown).fit(residuals)
+        return _ensemble(residuals.sparkSession, [(tree, self.rate) for tree in forest._java_obj.trees()])
+
+    def _tree_shape(self) -> dict[str, Any]:
+        return {
+            "maxDepth": self.depth,
+            "minInstancesPerNode": self.min_leaf_rows,
+            "subsamplingRate": self.row_share,
+            "featureSubsetStrategy": str(float(self.feature_share)),
+            "maxBins": self.max_bins,
+        }
 
 
 PRESETS = {
     "quick": BoostedTrees(),
-    "standard": BoostedTrees(depth=6, rate=0.2, max_rounds=200, patience=20, max_bins=64),
+    "standard": BoostedTrees(depth=6, rate=0.2, max_rounds=2000, patience=20, max_bins=64, head_start=30),
     "full": BoostedTrees(
         depth=10,
         rate=0.007,
@@ -155,6 +188,7 @@ PRESETS = {
         row_share=0.9,
         feature_share=0.7,
         max_bins=256,
+        head_start=0,
     ),
 }
 QUICK = PRESETS["quick"]
@@ -191,9 +225,17 @@ def feature_importance(spark: SparkSession, path: str, features: Sequence[str])
     )
 
 
-def _first_trees(spark: SparkSession, ensemble: GBTRegressionModel, n_trees: int) -> GBTRegressionModel:
-    """Shorten an ensemble without fitting it again. MLlib offers the constructor for this on the JVM only."""
-    if n_trees == ensemble.getNumTrees:
-        return ensemble
-    whole, model_class = ensemble._java_obj, spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel
-    return GBTRegressionModel(model_class(whole.uid(), whole.trees()[:n_trees], whole.treeWeights()[:n_trees]))
+def _join_trees(spark: SparkSession, steps: Sequence[GBTRegressionModel], n_trees: int) -> GBTRegressionModel:
+    """Return one ensemble of the first ``n_trees`` trees of several, without fitting again."""
+    weighted = (zip(step._java_obj.trees(), step.treeWeights) for step in steps)
+    return _ensemble(spark, list(islice(chain.from_iterable(weighted), n_trees)))
+
+
+def _ensemble(spark: SparkSession, weighted_trees: Sequence[tuple[Any, float]]) -> GBTRegressionModel:
+    """Put fitted trees together. MLlib offers the constructor for this on the JVM only."""
+    regression, gateway = spark._jvm.org.apache.spark.ml.regression, spark.sparkContext._gateway
+    trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(weighted_trees))
+    weights = gateway.new_array(spark._jvm.double, len(weighted_trees))
+    for place, (tree, weight) in enumerate(weighted_trees):
+        trees[place], weights[place] = tree, float(weight)
+    return GBTRegressionModel(regression.GBTRegressionModel(unique_name("trees"), trees, weights))

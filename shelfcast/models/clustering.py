@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import MATERIAL
+from shelfcast.errors import NotConvergedError
 from shelfcast.functions.recent import array_sum
 from shelfcast.operators.features import WEEK
 from shelfcast.storage.staging import stage
@@ -62,11 +63,11 @@ def _fill_and_settle(shapes: DataFrame, centres: Sequence[Centre], clusters: int
         groups = nearest.groupBy("cluster_id")
         members = groups.agg(mean.alias("mean"), moved.alias("moved"), furthest.alias("furthest")).collect()
         if len(members) == clusters and not any(cluster.moved for cluster in members):
-            break
+            return centres
         centres = [cluster.mean for cluster in members]
         if len(members) < clusters:
             centres.append(max(cluster.furthest for cluster in members).shape)
-    return centres
+    raise NotConvergedError(f"the {clusters} clusters were still moving after {_MAX_STEPS} steps")
 
 
 def _nearest(centres: Sequence[Centre]) -> Column:

@@ -19,7 +19,7 @@ from shelfcast.models.learner import Learner, TrainingSet, label_error, training
 from shelfcast.models.store import ModelSpec, ModelStore, SavedModel
 from shelfcast.operators.panel import date_slice
 from shelfcast.operators.scoring import score_forecasts
-from shelfcast.operators.splits import random_validation_split, training_examples
+from shelfcast.operators.splits import random_validation_split, reclaim_first, training_examples
 from shelfcast.session import map_concurrently, summary_table
 
 
@@ -40,9 +40,18 @@ class DirectForecaster:
     def train(
         self, examples: DataFrame, origin: date | None, horizons: Iterable[int] | None = None
     ) -> list[SavedModel]:
-        """Return a model per horizon that has seen nothing from ``origin`` on. Only missing ones are trained."""
+        """Return a model per horizon that has seen nothing from ``origin`` on. Only missing ones are trained.
+
+        The split always leaves a row to learn from: if the draw holds out all rows, the earliest is taken back, and
+        the model's manifest says so in ``n_reclaimed``.
+        """
         horizons = range(self.config.forecast_days) if horizons is None else horizons
-        sets = map(_with_rows_to_fit, training_sets(self.split(examples, origin), horizons, self.config))
+        drawn = training_sets(self.split(examples, origin), horizons, self.config)
+        sets = [_with_a_row_to_fit(training, self.config.keys) for training in drawn]
+        for training in sets:
+            if not training.n_rows:
+                # A learner that cannot do without rows says so here, before any other horizon's model is saved.
+                self.learner.fit(training)
         return map_concurrently(self.store.spark, lambda training: self.load_or_train(training, origin), sets)
 
     def load_or_train(self, training: TrainingSet, origin: date | None) -> SavedModel:
@@ -65,6 +74,7 @@ class DirectForecaster:
             n_rows=training.n_rows,
             n_valid=training.n_valid,
             fingerprint=training.fingerprint,
+            n_reclaimed=training.n_reclaimed,
         )
 
     def promote(self, models: Iterable[SavedModel]) -> None:
@@ -124,8 +134,7 @@ def horizon_report(models: Sequence[SavedModel], comparison: DataFrame, forecast
     return validation.join(scores, "horizon", "left").fillna(0, ["n_forecasts", "n_compared", "n_zero_pred"])
 
 
-def _with_rows_to_fit(training: TrainingSet) -> TrainingSet:
-    """Hold nothing out of a set so small that the draw took all of it."""
+def _with_a_row_to_fit(training: TrainingSet, keys: Sequence[str]) -> TrainingSet:
     if training.n_fit or not training.n_rows:
         return training
-    return replace(training, rows=training.rows.withColumn("split_name", F.lit("fit")), n_valid=0)
+    return replace(training, rows=reclaim_first(training.rows, keys), n_valid=training.n_rows - 1, n_reclaimed=1)

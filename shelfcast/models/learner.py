@@ -19,7 +19,10 @@ from shelfcast.operators.splits import is_held_out
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The labelled rows of one horizon, divided by ``split_name``, with what one pass over them tells."""
+    """The labelled rows of one horizon, divided by ``split_name``, with what one pass over them tells.
+
+    ``n_reclaimed`` counts the rows that were drawn for validation but are needed to have one to learn from.
+    """
 
     horizon: int
     rows: DataFrame
@@ -29,6 +32,7 @@ class TrainingSet:
     label_std: float | None = None
     valid_label_std: float | None = None
     fingerprint: int = 0
+    n_reclaimed: int = 0
 
     @property
     def n_fit(self) -> int:
@@ -63,6 +67,10 @@ class Model(Protocol):
     def save(self, path: str) -> None:
         """Write the model into a folder that does not exist yet."""
 
+    def notes(self) -> dict[str, Any]:
+        """Return what the manifest should record about the fit, as JSON values."""
+        return {}
+
 
 class Learner(Protocol):
     """A way of fitting models."""

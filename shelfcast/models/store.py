@@ -37,6 +37,7 @@ class ModelSpec:
     n_rows: int
     n_valid: int
     fingerprint: int
+    n_reclaimed: int = 0
 
     @property
     def shelf(self) -> str:
@@ -86,7 +87,8 @@ class ModelStore:
         """Write a model into a new folder, and then the manifest that makes it count."""
         name = f"{spec.shelf}/{unique_name(spec.digest)}"
         model.save(self.model_path(name))
-        self.write_manifest(name, {"spec": asdict(spec), "label_std": label_std, "valid_rmsle": valid_rmsle})
+        errors = {"label_std": label_std, "valid_rmsle": valid_rmsle}
+        self.write_manifest(name, {"spec": asdict(spec), **errors, "fit": model.notes()})
         return SavedModel(spec, model, name, label_std, valid_rmsle, was_loaded=False)
 
     def write_manifest(self, name: str, manifest: dict[str, Any]) -> None:

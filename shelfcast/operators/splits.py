@@ -78,6 +78,13 @@ def random_validation_split(examples: DataFrame, share: float, seed: int, keys:
     return examples.withColumn("split_name", F.when(draw < share * _HASH_RANGE, "valid").otherwise("fit"))
 
 
+def reclaim_first(examples: DataFrame, keys: Sequence[str] = MATERIAL) -> DataFrame:
+    """Put the earliest of one horizon's split examples on the ``fit`` side; the keys settle ties."""
+    identity = F.struct("calendar_date", *keys)
+    is_first = identity == examples.agg(F.min(identity)).scalar()
+    return examples.withColumn("split_name", F.when(is_first, "fit").otherwise(F.col("split_name")))
+
+
 def time_validation_split(examples: DataFrame, days: int = 3) -> DataFrame:
     """Add each horizon's latest date as ``end_date``, and ``split_name``: ``valid`` for its last ``days`` dates."""
     end_per_horizon = examples.groupBy("horizon").agg(F.max("calendar_date").alias("end_date"))

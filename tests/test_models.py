@@ -1,22 +1,28 @@
 """Early stopping, the model store and other learners."""
 
 import json
+import math
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULTS, ForecastConfig
-from shelfcast.errors import FeatureMismatchError, MissingModelError, NoTrainingRowsError
+from shelfcast.errors import FeatureMismatchError, MissingModelError, NoCalibrationRowsError, NoTrainingRowsError
 from shelfcast.models.alternatives import Regressor, SeriesMean
 from shelfcast.models.boosting import PRESETS, BoostedTrees, feature_importance, stopping_point
 from shelfcast.models.direct import DirectForecaster
+from shelfcast.models.intervals import add_intervals
 from shelfcast.models.learner import TrainingSet, label_error
+from shelfcast.models.selection import Trial, prune_features
 from shelfcast.models.store import ModelStore
 from shelfcast.operators.history import SalesHistory
 from shelfcast.plans.common import shop_history
+from shelfcast.session import summary_table
 from tests.datasets import daily, day, frame
 from tests.support import SMALL_TREES, Stopped, no_training, rows_of, stop_before_commit
 
@@ -57,12 +63,25 @@ def test_training_stops_long_before_the_limit_and_keeps_the_best_trees(misleadin
     model = BoostedTrees(depth=1, feature_share=1, max_rounds=8000, patience=2).fit(misleading)
 
     assert (model.curve.best_round, len(model.curve.valid_rmse), model.ensemble.getNumTrees) == (1, 3, 1)
+    assert model.curve.stopped_by == "patience"
     assert label_error(model, misleading.valid_rows) == pytest.approx(model.curve.valid_rmse[0])
 
 
-def test_watching_the_training_error_outgrows_the_first_budget(misleading):
-    model = BoostedTrees(depth=1, feature_share=1, max_rounds=6, patience=1, watch="train").fit(misleading)
-    assert model.ensemble.getNumTrees == 6 and model.curve.valid_rmse[-1] > model.curve.valid_rmse[0]
+def test_watching_the_training_error_goes_on_as_if_all_trees_were_boosted_in_one_go(misleading):
+    learner = BoostedTrees(depth=1, row_share=1, feature_share=1, max_rounds=12, patience=1, watch="train")
+    model, in_one_go = (replace(learner, head_start=trees).fit(misleading) for trees in (2, 12))
+
+    assert model.ensemble.getNumTrees == 12 and model.curve.valid_rmse[-1] > model.curve.valid_rmse[0]
+    assert model.curve.train_rmse == pytest.approx(in_one_go.curve.train_rmse)
+    assert label_error(model, misleading.fit_rows) == pytest.approx(model.curve.train_rmse[-1])
+    assert model.notes() == {"rounds": 12, "trees_kept": 12, "stopped_by": "round_limit"}
+
+
+def test_without_a_head_start_every_tree_corrects_only_its_share(misleading):
+    learner = BoostedTrees(depth=1, rate=0.01, row_share=1, feature_share=1, max_rounds=25, patience=5, head_start=0)
+    errors = learner.fit(misleading).curve.train_rmse
+    # The coarse pattern has a deviation of 2.5, and the fine one, which stumps never get to, a variance of 0.52.
+    assert errors == pytest.approx([((2.5 * 0.99**n) ** 2 + 0.52) ** 0.5 for n in range(1, 26)], rel=0.02)
 
 
 def test_the_full_preset():
@@ -152,3 +171,36 @@ def test_a_single_training_row_is_enough_even_if_the_draw_would_hold_it_out(spar
 
     assert (models[0].spec.n_rows, models[0].spec.n_valid, models[0].valid_rmsle) == (1, 0, None)
     assert rows_of(forecaster.forecast(models, examples, day(0)), "pre_sales") == [(pytest.approx(4),)]
+
+
+def test_only_one_row_is_taken_back_from_validation_and_the_manifest_says_so(spark, forecaster):
+    config = ForecastConfig(forecast_days=1, validation_share=0.999)
+    examples = SalesHistory.from_lines(frame(spark, daily(1, -124, 0, quantity=4.0)), config).examples()
+    (saved,) = replace(forecaster, config=config).train(examples, day(0))
+    manifest = json.loads(Path(forecaster.store.folder.path, saved.name, "manifest.json").read_text())
+
+    assert [manifest["spec"][name] for name in ("n_rows", "n_valid", "n_reclaimed")] == [5, 4, 1]
+    assert manifest["valid_rmsle"] == pytest.approx(0) and manifest["fit"]["stopped_by"] == "patience"
+
+
+def test_ranges_blend_a_band_with_the_pool_and_need_held_out_rows(spark):
+    def rows(*pairs):
+        return summary_table(spark, ((math.expm1(at), at + off) for at, off in pairs), "pre_sales double, label double")
+
+    calibration = rows(*[(1.2, -1), (1.2, 1)] * 100, *[(9.2, -0.2), (9.2, 0.2)] * 50)
+    ranges = rows_of(add_intervals(rows((1.2, 0), (5, 0), (9.2, 0), (20, 0)), calibration), "pre_sales", "upper_sales")
+    assert [math.log1p(upper) - math.log1p(level) for level, upper in ranges] == pytest.approx([1, 1, 0.36, 1])
+    with pytest.raises(NoCalibrationRowsError):
+        add_intervals(calibration, calibration.limit(0))
+
+
+@pytest.mark.parametrize("lookahead", [1, 4])
+def test_pruning_ranks_again_once_a_twin_feature_is_gone(misleading, lookahead):
+    def run_trial(learner, training):
+        gains = {"twin": 0.1, "other_twin": 0.2 if "twin" in training.features else 0.9, "weak": 0.3, "strong": 0.5}
+        return Trial(learner, SimpleNamespace(features=training.features, gains=lambda: gains), 1.0, 1.0)
+
+    training = replace(misleading, features=("strong", "weak", "other_twin", "twin"))
+    with patch("shelfcast.models.selection.run_trial", run_trial):
+        steps = prune_features(training, SMALL_TREES, 0.0, lookahead)
+    assert [step.dropped for step in steps] == [None, "twin", "weak", "strong"]

@@ -37,7 +37,7 @@ def test_the_curve_ends_where_patience_runs_out(spark, sample_dir, out_dir, summ
     for horizon in range(3):
         curve = curves[curves.horizon == horizon].set_index("round_number").sort_index()
         best = curve.valid_rmse.idxmin()
-        assert curve.index.tolist() == list(range(1, min(best + QUICK.patience, QUICK.max_rounds) + 1))
+        assert curve.index.tolist() == list(range(1, best + QUICK.patience + 1))
         assert curve.index[curve.is_best].tolist() == [best]
         assert curve.train_rmse.iloc[-1] < curve.train_rmse.iloc[0]
         assert store.current(horizon, QUICK).model.ensemble.getNumTrees == summary.rounds[horizon] == best
