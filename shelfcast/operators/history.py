@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from shelfcast.config import DEFAULTS, ForecastConfig
 from shelfcast.functions.dates import shift_date
 from shelfcast.operators.cleaning import clean_lines
-from shelfcast.operators.features import build_features
-from shelfcast.operators.panel import add_totals, daily_totals, series_bounds, trim_lookback
+from shelfcast.operators.features import WEEK, build_features, trailing_mean
+from shelfcast.operators.panel import add_totals, daily_totals, date_bounds, date_slice, series_bounds, trim_lookback
 from shelfcast.operators.splits import horizon_targets, to_examples, training_examples
 from shelfcast.storage.staging import stage
 
@@ -44,6 +44,11 @@ class SalesHistory:
         """The latest date of any series, or ``None`` without sales."""
         return self._latest["any_series"]
 
+    @property
+    def next_day(self) -> date | None:
+        """The day after the latest sale."""
+        return self.last_date and self.last_date + timedelta(days=1)
+
     @property
     def last_feature_date(self) -> date | None:
         """The latest date of the feature table, known without building it; ``None`` if it is empty.
@@ -72,6 +77,16 @@ class SalesHistory:
         """Return the gap-free daily rows of the lookback period."""
         return trim_lookback(self.totals, self.last_date, self.config.lookback_days, self.config.keys, extend_to)
 
+    def panel_on(self, wanted: DataFrame) -> DataFrame:
+        """Return the panel's rows for the series and days in ``wanted``, a stored table, without making any other."""
+        keys, day = list(self.config.keys), F.col("calendar_date")
+        days = date_slice(wanted, shift_date(self.last_date, -self.config.lookback_days), self.last_date)
+        days = days.select(*keys, day).distinct()
+        spans = days.join(series_bounds(self.totals, keys), keys)
+        in_series = spans.where(day.between(F.col("first_date"), F.col("last_date")))
+        beside_totals = in_series.join(date_slice(self.totals, *date_bounds(wanted)), [*keys, "calendar_date"], "left")
+        return beside_totals.select(*keys, day, F.coalesce("sales", F.lit(0.0)).alias("sales"))
+
     def features(self) -> DataFrame:
         """Return the feature table."""
         return build_features(self.panel(), self.config)
@@ -93,6 +108,14 @@ class SalesHistory:
         """Stage the features once and return the examples of all horizons, for as many passes as training needs."""
         return to_examples(stage(self.features_with_targets(horizons, panel)))
 
+    def examples_on(self, origin: date | None) -> DataFrame:
+        """Stage one day's examples, with its ``week_mean``, from no more than that day's warm-up and its actuals."""
+        needed_days = (self.last_date - origin).days + max(self.config.warm_up_days, WEEK) if origin else 0
+        keys, days = self.config.keys, min(needed_days, self.config.lookback_days)
+        panel = trim_lookback(self.totals, self.last_date, days, keys)
+        features = self.features_with_targets(panel=panel.withColumn("week_mean", trailing_mean(WEEK, keys)))
+        return to_examples(stage(date_slice(features, origin)))
+
     def labelled_rows(self) -> DataFrame:
         """Return the training examples of the forecast origin, unstaged, for jobs that pass over them once."""
         return training_examples(to_examples(self.features_with_targets()), self.forecast_origin)

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULTS, MATERIAL, SHOP_AND_MATERIAL, ForecastConfig
+from shelfcast.functions.dates import shift_date
 from shelfcast.functions.metrics import row_accuracy
 from shelfcast.operators.cleaning import clean_lines
 from shelfcast.operators.diagnostics import QUANTILE_ACCURACY
 from shelfcast.operators.features import WEEK
 from shelfcast.operators.hierarchy import allocate_to_shops
+from shelfcast.operators.history import SalesHistory
 from shelfcast.operators.materials import material_categories
-from shelfcast.operators.panel import in_date_order
 from shelfcast.operators.revisions import FORECAST_KEY, latest_revisions, usable_entries
 from shelfcast.operators.scoring import SCORE_COLUMNS, join_actuals, largest_errors, score_forecasts, value_added
 from shelfcast.plans.common import shop_history
+from shelfcast.session import run_concurrently
 from shelfcast.sources.tables import read_table
 from shelfcast.storage.outputs import Outputs
 from shelfcast.storage.staging import stage
@@ -66,9 +68,12 @@ def worst_materials_by_category(
 
 def forecast_value_added(spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULTS) -> DataFrame:
     """Show per material whether the planners beat simply repeating the same weekday of the week before."""
-    panel = shop_history(spark, data_dir, config).panel()
-    actuals = panel.withColumn("naive_sales", F.lag("sales", WEEK).over(in_date_order(MATERIAL)))
-    return value_added(join_actuals(_forecasts_in_force(spark, data_dir, config), actuals))
+    history, forecasts = _inputs(spark, data_dir, config)
+    day = F.col("calendar_date")
+    both_days = forecasts.withColumn("calendar_date", F.explode(F.array(day, shift_date(day, -WEEK))))
+    a_week_before = Window.partitionBy(*MATERIAL).orderBy(F.unix_date(day)).rangeBetween(-WEEK, -WEEK)
+    actuals = history.panel_on(both_days).withColumn("naive_sales", F.max("sales").over(a_week_before))
+    return value_added(join_actuals(forecasts, actuals))
 
 
 def allocate_forecasts_to_shops(
@@ -85,6 +90,12 @@ def _forecasts_in_force(spark: SparkSession, data_dir: str, config: ForecastConf
     return latest_revisions(usable).drop("issued_at", "forecast_id")
 
 
+def _inputs(spark: SparkSession, data_dir: str, config: ForecastConfig) -> tuple[SalesHistory, DataFrame]:
+    in_force = _forecasts_in_force(spark, data_dir, config)
+    history, forecasts = run_concurrently(spark, lambda: shop_history(spark, data_dir, config), lambda: stage(in_force))
+    return history, forecasts
+
+
 def _comparison(spark: SparkSession, data_dir: str, config: ForecastConfig, keep_unmatched: bool = False) -> DataFrame:
-    panel = shop_history(spark, data_dir, config).panel()
-    return join_actuals(_forecasts_in_force(spark, data_dir, config), panel, keep_unmatched=keep_unmatched)
+    history, forecasts = _inputs(spark, data_dir, config)
+    return join_actuals(forecasts, history.panel_on(forecasts), keep_unmatched=keep_unmatched)
