@@ -10,17 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import ForecastConfig
-from shelfcast.functions.dates import shift_date
+from shelfcast.functions.dates import as_date, shift_date
 from shelfcast.models.direct import DirectForecaster, horizon_report, with_actual
 from shelfcast.models.learner import Learner
-from shelfcast.models.store import ModelStore
+from shelfcast.models.store import ModelStore, SavedModel
 from shelfcast.operators.cleaning import distinct_lines
-from shelfcast.operators.history import SalesHistory
+from shelfcast.operators.features import WEEK, trailing_mean
+from shelfcast.operators.history import SalesHistory, first_of_last_days
 from shelfcast.operators.holidays import calendar_period
+from shelfcast.operators.panel import latest_date
+from shelfcast.operators.splits import horizon_targets, to_examples
 from shelfcast.session import map_concurrently
 from shelfcast.sources.calendar import calendar_days
 from shelfcast.sources.tables import read_table
 from shelfcast.storage.outputs import Outputs
+from shelfcast.storage.staging import stage
 
 
 def shop_history(spark: SparkSession, data_dir: str, config: ForecastConfig) -> SalesHistory:
@@ -45,12 +49,24 @@ def forecaster_in(out: Outputs, config: ForecastConfig, learner: Learner, store:
     return DirectForecaster(ModelStore(out.spark, out.path(store)), config, learner)
 
 
+def forecast_after_history(forecaster: DirectForecaster, history: SalesHistory) -> DataFrame:
+    """Forecast from the day after the last recorded sale, beside the ``week_mean`` of the seven days before it.
+
+    The panel is padded with zero days up to the origin. The origin's own zero is a placeholder: no feature reads
+    it, and no example with a target from the origin on is trained on.
+    """
+    origin, week_mean = history.next_day, trailing_mean(WEEK, history.config.keys)
+    examples = history.examples(panel=history.panel(extend_to=as_date(origin)).withColumn("week_mean", week_mean))
+    return forecaster.forecast(forecaster.train(examples, origin), examples, origin)
+
+
 @dataclass(frozen=True)
 class Evaluation:
     """The written result of forecasting from one origin: forecasts beside actuals, and a report per horizon."""
 
     comparison: DataFrame
     report: DataFrame
+    models: Sequence[SavedModel] = ()
 
     @classmethod
     def finished(cls, out: Outputs, name: str) -> Evaluation | None:
@@ -80,28 +96,30 @@ def evaluate(
     forecasts = with_actual(forecaster.forecast(models, examples, origin))
     columns = ["horizon", *config.keys, "calendar_date", "pre_sales", "sales", *keep]
     comparison = out.write(f"{name}/comparison", forecasts.select(*columns))
-    return Evaluation(comparison, out.write(f"{name}/report", horizon_report(models, comparison)))
+    return Evaluation(comparison, out.write(f"{name}/report", horizon_report(models, comparison)), models)
 
 
 def forecast_and_holdout(
-    out: Outputs, name: str, history: SalesHistory, learner: Learner, keep: Sequence[str] = ()
+    out: Outputs, name: str, features: DataFrame, config: ForecastConfig, learner: Learner, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Evaluate the forecast and the holdout period on one feature table, each with models of its own.
 
-    Returns the comparisons of both, told apart by ``run``, with the forecast as ``prediction`` and the
-    ``accuracy`` of its run and horizon.
+    Those of the forecast period become the current ones of their store. Returns the comparisons of both, told apart
+    by ``run``, with the forecast as ``prediction`` and the ``n_train`` and ``accuracy`` of its run and horizon.
     """
-    config = history.config
-    examples = history.examples(max(config.forecast_days, config.holdout_days))
+    with_targets = stage(horizon_targets(features, max(config.forecast_days, config.holdout_days), config.keys))
+    examples, last_date = to_examples(with_targets), latest_date(with_targets)
     periods = {
-        "forecast": (history.forecast_origin, config.forecast_days),
-        "holdout": (history.holdout_origin, config.holdout_days),
+        "forecast": (first_of_last_days(last_date, config.forecast_days), config.forecast_days),
+        "holdout": (first_of_last_days(last_date, config.forecast_days + config.holdout_days), config.holdout_days),
     }
 
     def run(period: str) -> DataFrame:
         forecaster = forecaster_in(out, config, learner, f"{name}/{period}/models")
         evaluation = evaluate(out, f"{name}/{period}", forecaster, examples, *periods[period], keep)
-        return evaluation.with_scores("accuracy").select(F.lit(period).alias("run"), "*")
+        if period == "forecast":
+            forecaster.promote(evaluation.models)
+        return evaluation.with_scores("n_train", "accuracy").select(F.lit(period).alias("run"), "*")
 
     forecast, holdout = map_concurrently(out.spark, run, periods)
     return forecast.union(holdout).withColumnRenamed("pre_sales", "prediction")

@@ -1,4 +1,4 @@
-"""The whole nightly run, from delivered files to scored forecasts."""
+"""The nightly runs, from delivered files to scored forecasts."""
 
 from __future__ import annotations
 
@@ -8,11 +8,13 @@ from shelfcast.config import DEFAULTS, ForecastConfig
 from shelfcast.models.boosting import QUICK
 from shelfcast.models.learner import Learner
 from shelfcast.operators.history import SalesHistory
-from shelfcast.plans.common import forecast_and_holdout
+from shelfcast.operators.scoring import score_forecasts
+from shelfcast.plans.common import forecast_and_holdout, forecaster_in
 from shelfcast.plans.ingest import store_calendar
+from shelfcast.plans.lifecycle import ensure_current_models, score_history
 from shelfcast.session import run_concurrently
 from shelfcast.sources.calendar import read_calendar_csv
-from shelfcast.sources.sales_exports import delivered_exports
+from shelfcast.sources.deliveries import delivered_exports
 from shelfcast.sources.tables import read_table
 from shelfcast.state.exports import ExportTotals
 from shelfcast.storage.outputs import Outputs
@@ -29,12 +31,12 @@ def daily_forecast_run(
 ) -> DataFrame:
     """Load the sales exports and the calendar, build features, train per horizon, forecast and backtest.
 
-    The exports come from ``sales_folder`` and the calendar from ``calendar_file``; either defaults to its
-    archive table in ``data_dir``. The calendar is stored for other jobs and changes no forecast. Rejected
-    files, rejected records and undated lines are quarantined.
+    The exports come from ``sales_folder``, a folder or one file of any size, and the calendar from
+    ``calendar_file``; either defaults to its archive table in ``data_dir``. The calendar is stored for other jobs
+    and changes no forecast. Rejected files, rejected records and undated lines are quarantined.
 
     On the same ``out_dir``, each night adds only its new files to the stored daily totals, and a restart trains no
-    finished model again.
+    finished model again. The forecast models become the current ones, which ``warm_nightly_run`` then uses.
 
     Returns forecasts beside actuals for the runs ``forecast`` and ``holdout``, with the accuracy per horizon.
     """
@@ -46,4 +48,29 @@ def daily_forecast_run(
 
     totals, files = ExportTotals(spark, out.root), delivered_exports(spark, data_dir, sales_folder)
     run_concurrently(spark, lambda: totals.load(files), lambda: store_calendar(out, calendar))
-    return forecast_and_holdout(out, "nightly", SalesHistory(totals.table.read(), config), learner)
+    features = SalesHistory(totals.table.read(), config).features()
+    return forecast_and_holdout(out, "nightly", features, config, learner).drop("n_train")
+
+
+def warm_nightly_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config: ForecastConfig = DEFAULTS,
+    learner: Learner = QUICK,
+    sales_folder: str | None = None,
+) -> DataFrame:
+    """The everyday run: add tonight's sales exports to the stored totals, and forecast with the current models.
+
+    It shares its totals and models with ``daily_forecast_run`` on the same ``out_dir``, and trains only if there are
+    no current models yet. The forecasts and their accuracy per horizon are written; a second run changes neither.
+    """
+    out = Outputs(spark, out_dir)
+    totals, forecaster = ExportTotals(spark, out.root), forecaster_in(out, config, learner, "nightly/forecast/models")
+    totals.load(delivered_exports(spark, data_dir, sales_folder))
+    history = SalesHistory(totals.table.read(), config)
+    ensure_current_models(forecaster, history)
+
+    forecasts = out.write("nightly/warm/forecasts", score_history(forecaster, history))
+    out.write("nightly/warm/report", score_forecasts(forecasts, ["horizon"]))
+    return forecasts

@@ -6,6 +6,7 @@ They read the ``outlet_sales`` table or, if ``sales_folder`` is given, the CSV e
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import filterfalse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from shelfcast.operators.history import SalesHistory
 from shelfcast.operators.materials import index_material_codes
 from shelfcast.operators.splits import temporal_split, to_examples
 from shelfcast.plans.common import evaluate, forecaster_in
+from shelfcast.session import map_concurrently
 from shelfcast.sources.sales_exports import read_sales_csv
 from shelfcast.sources.tables import read_table
 from shelfcast.storage.outputs import Outputs
@@ -47,15 +49,17 @@ def text_code_forecast(
 ) -> DataFrame:
     """Run the direct forecast for the outlets and return it under the original codes.
 
-    The index reaches the trees as a plain number, not as a category, so any number of codes works. The models
-    mean nothing without the mapping, which is therefore saved beside them.
+    The index reaches the trees as a plain number, not as a category, so any number of codes works. A model
+    means nothing without the mapping that it was trained with, which is therefore saved in the model's own folder.
     """
     out, history = Outputs(spark, out_dir), _outlet_history(spark, data_dir, config, sales_folder)
-    origin = history.forecast_origin
-    mapping = out.write(f"outlet/models/origin={origin}/material_index", index_material_codes(history))
+    mapping = stage(index_material_codes(history))
     examples = to_examples(stage(history.features_with_targets().join(mapping, "material_code")))
     forecaster = forecaster_in(out, history.config, learner, "outlet/models")
-    return evaluate(out, "outlet/forecast", forecaster, examples, origin).comparison
+    evaluation = evaluate(out, "outlet/forecast", forecaster, examples, history.forecast_origin)
+    tables = (f"outlet/models/{saved.name}/material_index" for saved in evaluation.models)
+    map_concurrently(spark, lambda table: out.write(table, mapping), filterfalse(out.has, tables))
+    return evaluation.comparison
 
 
 def _outlet_history(

@@ -39,6 +39,12 @@ SCHEMAS = {
         ("issued_at", pa.timestamp("us")),
         ("note", pa.string()),
     ],
+    "shop_stock": [
+        ("stock_date", pa.date32()),
+        ("material_id", pa.int64()),
+        ("shop_name", pa.string()),
+        ("on_hand", pa.float64()),
+    ],
 }
 
 NOT_DATES = [
@@ -75,6 +81,11 @@ def entry(forecast_id, material, origin, horizon, quantity, issued_hour=8):
     }
 
 
+def count(offset, material, shop, on_hand):
+    stock_date = None if offset is None else day(offset)
+    return {"stock_date": stock_date, "material_id": material, "shop_name": shop, "on_hand": on_hand}
+
+
 def export_file(file_id, lines):
     records = [f"{each['calendar_date']},{each['material_id']},绿茶,,,,,{each['quantity']}" for each in lines]
     return {"file_id": file_id, "content": "\n".join([EXPORT_HEADER, *records]).encode("gb18030")}
@@ -200,4 +211,8 @@ def awkward_tables():
         "sales_feed": feed + feed[:30] + [feed[0]] * 100,
         "calendar_days": days + calendar(110, 110),
         "planner_forecasts": entries,
+        "shop_stock": [
+            count(*map(chance.choice, ([None, *range(-185, 4)], [*materials, 20], ODD_TEXTS[:5], ODD_QUANTITIES)))
+            for _ in range(4000)
+        ],
     }

@@ -1,23 +1,39 @@
 """Jobs that forecast with trees: the right rows, the right actuals, and forecasts that beat a constant."""
 
+import shutil
+
 import numpy as np
 import pytest
 
 from shelfcast.config import DEFAULTS, ForecastConfig
-from shelfcast.errors import NoTrainingRowsError
+from shelfcast.errors import MissingColumnsError, MissingTableError, NoTrainingRowsError
 from shelfcast.models.alternatives import SeriesMean
 from shelfcast.models.direct import forecast_rows
 from shelfcast.models.recursive import forecast_recursively
 from shelfcast.operators.hierarchy import reconcile
 from shelfcast.operators.history import SalesHistory
 from shelfcast.operators.panel import date_slice
-from shelfcast.plans import backtests, forecasting, lifecycle, nightly, text_codes
+from shelfcast.plans import backtests, features, forecasting, lifecycle, nightly, stock, text_codes
 from shelfcast.plans.common import forecaster_in, shop_history
 from shelfcast.plans.common_sql import EXTRACT_AND_FEED, HORIZONS, series_tables
-from shelfcast.session import summary_table
-from shelfcast.state.exports import ExportTotals
+from shelfcast.session import map_concurrently, summary_table
+from shelfcast.sources.exports import read_forecast_csv, write_forecast_csv
+from shelfcast.sources.tables import read_table
+from shelfcast.state.features import StoredFeatures
+from shelfcast.storage.keyed import read_stored
 from shelfcast.storage.outputs import Outputs
-from tests.datasets import daily, day, export_file, line, ramp, seasonal_sales, seasonal_tables, write_tables
+from tests.datasets import (
+    WEEKLY_RHYTHM,
+    count,
+    daily,
+    day,
+    export_file,
+    line,
+    ramp,
+    seasonal_sales,
+    seasonal_tables,
+    write_tables,
+)
 from tests.support import (
     SMALL_TREES,
     Stopped,
@@ -27,6 +43,7 @@ from tests.support import (
     rows_of,
     run_sql,
     stop_before_commit,
+    upserted_rows,
 )
 
 
@@ -113,8 +130,82 @@ def test_the_next_night_adds_only_its_new_file(spark, tmp_path):
         result = nightly.daily_forecast_run(spark, data_dir, tmp_path / "out", config, SeriesMean())
 
     assert rows_of(result, "run", "calendar_date", "sales") == [("forecast", day(1), 7), ("holdout", day(0), 200)]
-    versions = ExportTotals(spark, tmp_path / "out").table.versions
-    assert versions.read(versions.versions_after(0)).count() == 2
+    assert upserted_rows(spark, tmp_path / "out" / "export_totals" / "daily_totals").count() == 2
+
+
+def test_the_warm_run_scores_tonights_files_with_last_nights_models(spark, seasonal_dir, tmp_path):
+    nightly.daily_forecast_run(spark, seasonal_dir, tmp_path / "out", learner=SMALL_TREES)
+    tonight = {each["line_id"]: each for each in seasonal_tables()["sales_feed"]}.values()
+    (tmp_path / "tonight.csv").write_bytes(export_file(0, tonight)["content"])
+    with no_training():
+        first, again = (
+            nightly.warm_nightly_run(spark, "", tmp_path / "out", DEFAULTS, SMALL_TREES, tmp_path / "tonight.csv")
+            for _ in range(2)
+        )
+
+    assert_same_table(again, first)
+    assert_forecast_rows(first, seasonal_dir, source=EXTRACT_AND_FEED, needs_actual=False)
+    rows = first.toPandas()
+    assert set(rows.model_origin) == {day(-2)} and error_against_constant(rows) < 0.5
+    assert np.allclose(rows.week_mean, rows.material_id * np.mean(WEEKLY_RHYTHM))
+    assert Outputs(spark, tmp_path / "out").read("nightly/warm/report").dropna().count() == 3
+
+
+def test_stored_panels_and_features_give_the_same_forecasts_without_the_lines(spark, seasonal_dir, tmp_path):
+    def forecast(data_dir="", table=None):
+        return forecasting.forecast_from_stored_panel(spark, data_dir, tmp_path, DEFAULTS, SMALL_TREES, table)
+
+    result = forecast(seasonal_dir)
+    for name, back in (("forecast", 2), ("holdout", 5)):
+        assert_forecast_rows(result.where(result.run == name), seasonal_dir, back)
+    assert {n for (n,) in rows_of(result, "n_train")} == {20 * days for days in range(54, 60)}
+
+    features.feature_table(spark, seasonal_dir, tmp_path)
+    StoredFeatures(spark, tmp_path / "stored").start_from(read_table(spark, seasonal_dir, "shop_sales"))
+    with no_training():
+        for table in (None, tmp_path / "feature_table", tmp_path / "stored" / "feature_table"):
+            assert_same_table(forecast(table=table), result)
+    with pytest.raises(MissingTableError):
+        forecast(table=tmp_path / "nowhere")
+    with pytest.raises(MissingColumnsError, match="sales"):
+        forecast(table=tmp_path / "stored_panel" / "forecast" / "report")
+
+
+def test_a_refill_is_the_shops_share_less_its_latest_count(spark, tmp_path):
+    lines = daily(1, -130, 0, 3.0, shop_name="North") + daily(1, -130, 0, 1.0, shop_name="South")
+    lines += daily(2, -130, 0, 2.0)
+    counts = [count(offset, 1, "North", on_hand) for offset, on_hand in ((0, 50.0), (1, 2.0), (1, -1.0), (2, 70.0))]
+    data_dir = write_tables(tmp_path, shop_sales=lines, shop_stock=[*counts, count(-90, 1, "South", 8.0)])
+    plan = stock.shop_refill_plan(spark, data_dir, tmp_path / "out", learner=SeriesMean())
+    assert rows_of(plan) == [
+        (1, "North", 4, pytest.approx(12), 0.75, day(1), 2, pytest.approx(7)),
+        (1, "South", 4, pytest.approx(12), 0.25, day(-90), 8, 0),
+        (2, None, 2, pytest.approx(6), 1, None, None, None),
+    ]
+    assert Outputs(spark, tmp_path / "out").read(f"refill_plan/origin={day(1)}").count() == 3
+
+
+def test_a_model_that_ignores_weekdays_is_biased_against_their_rhythm(spark, seasonal_dir):
+    rows = backtests.forecast_bias_by_weekday(spark, seasonal_dir, learner=SeriesMean()).toPandas()
+    assert rows.groupby("horizon").n_compared.sum().tolist() == [19 * 28 + 26 + 2, 19 * 27 + 25 + 1, 19 * 26 + 24]
+    assert (rows[rows.dow < 2].bias > 0.3).all() and (rows[rows.dow > 4].bias < -0.3).all()
+    assert np.allclose(rows.bias, rows.mean_log_forecast - rows.mean_log_sales)
+    assert (rows.rmsle >= rows.bias.abs()).all()
+
+
+def test_default_forecasts_beat_a_constant_on_the_supplied_tables(spark, sample_dir):
+    forecast_columns = {
+        nightly.daily_forecast_run: "prediction",
+        backtests.holdout_backtest: "holdout_sales",
+        forecasting.shop_level_forecast: "pre_sales",
+        forecasting.recursive_forecast: "pre_sales",
+        text_codes.text_code_forecast: "pre_sales",
+    }
+
+    def check(job):
+        assert error_against_constant(job(spark, sample_dir).toPandas(), forecast_columns[job]) < 0.8, job.__name__
+
+    map_concurrently(spark, check, forecast_columns)
 
 
 def test_the_nightly_run_needs_training_rows(spark, empty_dir):
@@ -131,8 +222,23 @@ def test_exports_are_replaced_per_settings_and_keep_every_digit(spark, seasonal_
     assert rows_of(exported.dropna(), *direct.columns) == rows_of(direct)
     assert {row.folder for row in exported.collect()} == {"forecast_d4_eta0.4_ntree2_mcw3_tsize0.05"}
     assert all(row.row_key == f"{row.calendar_date} 00:00:00{row.material_id}" for row in exported.collect())
-    headers = {file.read_text().splitlines()[0] for file in tmp_path.glob("result/*_tsize0.05/*/*.csv")}
-    assert headers == {"horizon,material_id,calendar_date,row_key,pre_sales,sales"}
+    (folder,) = tmp_path.glob("result/*_tsize0.05")
+    delivered = spark.read.csv(str(folder), header=True, recursiveFileLookup=True)
+    assert delivered.columns == ["horizon", "material_id", "calendar_date", "row_key", "pre_sales", "sales"]
+    assert rows_of(delivered, "row_key") == rows_of(exported, "row_key")
+
+
+def test_any_reader_sees_only_the_latest_export_even_after_a_stopped_one(spark, tmp_path):
+    write_forecast_csv(spark.range(50), tmp_path)
+    with stop_before_commit("_SUCCESS"), pytest.raises(Stopped):
+        write_forecast_csv(spark.range(60, 70), tmp_path)
+    with pytest.raises(MissingTableError):
+        read_forecast_csv(spark, tmp_path)
+    (tmp_path / "_notes.txt").write_text("keep me")
+    write_forecast_csv(spark.range(100, 103), tmp_path)
+
+    assert rows_of(spark.read.csv(str(tmp_path), header=True)) == [("100",), ("101",), ("102",)]
+    assert (tmp_path / "_notes.txt").read_text() == "keep me"
 
 
 def test_next_days_include_materials_that_have_gone_quiet(spark, seasonal_dir, tmp_path):
@@ -151,8 +257,18 @@ def test_more_text_codes_than_a_tree_has_bins(spark, seasonal_dir, tmp_path):
     result = text_codes.text_code_forecast(spark, seasonal_dir, tmp_path, learner=SMALL_TREES)
     assert_forecast_rows(result, seasonal_dir, source="outlet_sales", keys="material_code")
     assert error_against_constant(result.toPandas()) < 0.5
-    mapping = Outputs(spark, tmp_path).read(f"outlet/models/origin={day(-2)}/material_index")
-    assert mapping.count() > SMALL_TREES.max_bins
+    mappings = [read_stored(spark, path) for path in tmp_path.rglob("material_index")]
+    assert len(mappings) == 3 and all(mapping.count() > SMALL_TREES.max_bins for mapping in mappings)
+
+
+def test_each_model_keeps_the_code_mapping_that_it_was_trained_with(spark, tmp_path):
+    config, learner = ForecastConfig(forecast_days=1), SeriesMean(("material_code",))
+    for codes in ("b", "ab"):
+        lines = [each | {"material_code": code} for code in codes for each in ramp()]
+        data_dir = write_tables(tmp_path / codes, outlet_sales=lines)
+        text_codes.text_code_forecast(spark, data_dir, tmp_path, config, learner)
+    mappings = [read_stored(spark, each.with_name("material_index")) for each in tmp_path.rglob("manifest.json")]
+    assert sorted(map(rows_of, mappings)) == [[("a", 0), ("b", 1)], [("b", 0)]]
 
 
 def test_shop_forecasts_are_reconciled_with_the_chain(spark, seasonal_dir, tmp_path):
@@ -188,6 +304,12 @@ def test_newcomers_get_forecasts_from_their_first_day(spark, seasonal_dir, empty
     assert forecasting.short_history_forecast(spark, empty_dir).isEmpty()
 
 
+def test_newcomer_models_are_saved_even_without_newcomers(spark, tmp_path):
+    data_dir = write_tables(tmp_path, shop_sales=ramp())
+    assert forecasting.short_history_forecast(spark, data_dir, tmp_path / "out", learner=SeriesMean()).isEmpty()
+    assert len(list(tmp_path.rglob("manifest.json"))) == 3
+
+
 def test_newcomer_forecasts_beat_a_constant_on_the_supplied_tables(spark, sample_dir):
     assert error_against_constant(forecasting.short_history_forecast(spark, sample_dir).toPandas()) < 0.8
 
@@ -302,8 +424,11 @@ def test_saved_models_score_newer_sales_until_better_ones_replace_them(spark, se
     decisions = lifecycle.retrain_or_keep_models(spark, seasonal_dir, tmp_path, learner=SMALL_TREES).collect()
     assert all((row.decision == "replace") == (row.fresh_rmsle < row.saved_rmsle) for row in decisions)
     assert {(row.origin_date, row.n_compared) for row in decisions} == {(day(8), 18)}
+    (feed_only := tmp_path / "feed").mkdir()
+    shutil.copy(f"{seasonal_dir}/sales_feed.parquet", feed_only)
     with no_training():
-        warm = lifecycle.score_with_saved_models(spark, seasonal_dir, tmp_path, learner=SMALL_TREES)
+        warm = lifecycle.score_with_saved_models(spark, feed_only, tmp_path, learner=SMALL_TREES)
+    assert_forecast_rows(warm, seasonal_dir, source=EXTRACT_AND_FEED, needs_actual=False)
     assert set(rows_of(warm, "horizon", "model_origin")) == {
         (row.horizon, day(8) if row.decision == "replace" else day(-2)) for row in decisions
     }
