@@ -48,9 +48,8 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     """Return per ``sequence_id`` the joined ``ids`` of its pieces, with their ``doc_ids`` and ``lengths`` in order."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
-    return placed.groupBy("sequence_id").agg(pieces).select(
-        "sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.length").alias("lengths")
-    )
+    contents = F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.length").alias("lengths")
+    return placed.groupBy("sequence_id").agg(pieces).select("sequence_id", ids.alias("ids"), *contents)
 
 
 def _slots(patterns: Iterable[Pattern]) -> Iterator[tuple[int, ...]]:

@@ -44,7 +44,9 @@ def find_simhash_groups(
     all of its ids are. ``tile_rows`` bounds a task's memory, not the result.
     """
     return _group(docs, shingle_words, max_distance, tile_rows).select(
-        id_of_key(F.col("id_key")).alias("doc_id"), "fingerprint", id_of_key(F.col("first.id_key")).alias("component_id")
+        id_of_key(F.col("id_key")).alias("doc_id"),
+        "fingerprint",
+        id_of_key(F.col("first.id_key")).alias("component_id"),
     )
 
 
@@ -130,8 +132,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, tile_rows: int
         "node", F.posexplode(F.array(*(F.col("node").bitwiseAND(mask) for mask in masks))).alias("mask", "key")
     )
     # Small buckets share a cell of about half a tile, so that the lanes of a comparison are filled.
-    cells = 2 * total // tile_rows + 1
-    members = keyed.select("node", (F.pmod(F.xxhash64("key"), F.lit(cells)) * len(masks) + F.col("mask")).alias("bucket"))
+    cell = F.pmod(F.xxhash64("key"), F.lit(2 * total // tile_rows + 1))
+    members = keyed.select("node", (cell * len(masks) + F.col("mask")).alias("bucket"))
     return compare_tile_pairs(deal_tile_pairs(members, F.lit(1 / tile_rows)), partial(_link, max_distance), LINKS)
 
 

@@ -64,8 +64,8 @@ class Lexicon:
             return ranked.limit(settings.max_terms).select(name, "share", log_odds).collect()
 
         vote = F.least(F.lit(1.0), settings.stem_votes / seen)
-        stem_counts = counts.groupBy("stem").agg(*(F.sum(F.col(kind) * vote).alias(kind) for kind in ("toxic", "clean")))
-        stems = strongest(stem_counts, "stem", F.lit(base_share), telling)
+        votes = (F.sum(F.col(kind) * vote).alias(kind) for kind in ("toxic", "clean"))
+        stems = strongest(counts.groupBy("stem").agg(*votes), "stem", F.lit(base_share), telling)
         priors = summary_table(counts.sparkSession, (stem[:2] for stem in stems), "stem string, prior double")
         words = strongest(
             counts.join(F.broadcast(priors), "stem", "left"),
