@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import os
 import string
-from collections.abc import Sequence
+import struct
 from functools import cached_property, partial
-from itertools import chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,16 +15,19 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from shelfcast.llm.batches import Columns, bounds_of, map_texts
+from shelfcast.llm.batches import Columns, map_texts
 from shelfcast.llm.rows import doc_id, valid_text_bytes
 from shelfcast.llm.words import VERBATIM, Words
 from shelfcast.sources.tables import require_columns
 
-ID_TYPE = np.dtype("<u4")
+ID_BYTES = 4
 
-_CACHED_WORDS = 1_000_000
-_LONGEST_CACHED_WORD = 64
-_WORDS_PER_CALL = 256
+_CACHE_BYTES = 64 << 20
+
+# The letters of Latin-1, and the punctuation that follows a word. Normalizing and splitting take most of a tokenizer's
+# time, and for such words their outcome is known letter by letter, so they go straight to its model.
+_PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_CLOSING_MARKS = ".,;:!?"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -40,13 +42,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     full pieces and a rest. A null or empty text is one piece that holds ``end_id``. Rows are handled one by one, so
     repeated rows and null ids change nothing.
 
-    ``by_word`` is for tokenizers that drop white space and never join tokens across it. Each different word is then
-    tokenized once per worker, which gives the same ids several times faster.
+    ``by_word`` is for tokenizers that drop white space and end their tokens there and at punctuation. Each different
+    word is then tokenized once per worker, which gives the same ids several times faster.
     """
     require_columns(docs, ["doc_id", "text"])
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     if by_word:
-        _require_word_tokenizer(Tokenizer.from_str(definition))
+        _require_word_tokenizer(definition)
     encoder = docs.sparkSession.sparkContext.broadcast((WordEncoder if by_word else TextEncoder)(definition))
     return map_texts(
         docs.select(doc_id(), valid_text_bytes().alias("data")),
@@ -72,7 +74,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Return the packed ids of each UTF-8 text."""
         encodings = (self.tokenizer.encode(text.decode(), add_special_tokens=False) for text in texts.to_pylist())
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        return [_packed(encoding.ids) for encoding in encodings]
 
 
 class WordEncoder(TextEncoder):
@@ -80,46 +82,72 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
-        self._known: dict[bytes, bytes] = {}
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Return the packed ids of each UTF-8 text."""
-        words = Words.split(texts, VERBATIM)
+        words, nothing = Words.split(texts, VERBATIM), pa.scalar(b"", pa.large_binary())
         vocabulary, places = words.distinct()
-        packed = pa.array(self._ids_of(vocabulary.to_pylist()), pa.large_binary()).take(places)
-        by_text = pa.LargeListArray.from_arrays(words.bounds, packed)
-        return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
-
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > _CACHED_WORDS:
+        halves = pa.concat_arrays(self._divide(vocabulary.cast(pa.large_string()))).dictionary_encode()
+        ids = self._ids_of(halves.dictionary).take(halves.indices)
+        by_word = pc.binary_join_element_wise(ids[: len(vocabulary)], ids[len(vocabulary) :], nothing)
+        return pc.binary_join(pa.LargeListArray.from_arrays(words.bounds, by_word.take(places)), nothing).to_pylist()
+
+    def _divide(self, words: pa.Array) -> list[pa.Array]:
+        """Return the letters and the closing marks of each plain word; any other word comes whole, without marks."""
+        plain = pc.match_substring_regex(words, f"^[{_PLAIN_LETTERS}]+[{_CLOSING_MARKS}]*$")
+        letters = pc.ascii_rtrim(words, _CLOSING_MARKS)
+        if self._spellings[ord("A")] == self._spellings[ord("a")]:
+            letters = pc.ascii_lower(letters)
+        return [pc.if_else(plain, letters, words), pc.if_else(plain, pc.utf8_ltrim(words, _PLAIN_LETTERS), "")]
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """Return the packed ids of different words, and remember the new ones."""
+        while self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
             # Common words are met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _CACHED_WORDS // 2))
-        packed = list(map(self._known.get, words))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[first : first + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._tokenize([words[place].decode() for place in places]), strict=True):
-                packed[place] = ids
-                if len(words[place]) <= _LONGEST_CACHED_WORD:
-                    self._known[words[place]] = ids
-        return packed
-
-    def _tokenize(self, words: Sequence[str]) -> list[bytes]:
-        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, ID_TYPE).tobytes()
-        sizes = np.bincount(np.array(encoding.word_ids, int), minlength=len(words)) * ID_TYPE.itemsize
-        return [packed[start:end] for start, end in pairwise(bounds_of(sizes).tolist())]
-
-
-def _require_word_tokenizer(tokenizer: Tokenizer) -> None:
-    probe = " Two  words, " + "".join(f"it's 42{space}" for space in string.whitespace)
-    by_word = chain.from_iterable(tokenizer.encode(word, add_special_tokens=False).ids for word in probe.split())
-    if list(by_word) != tokenizer.encode(probe, add_special_tokens=False).ids:
-        raise ValueError("this tokenizer gives white space a meaning, so it cannot be applied by word")
+            self._words, self._ids = self._words[: len(self._ids) // 2], self._ids[: len(self._ids) // 2]
+        wanted_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        rows = np.full(len(words), -1)
+        rows[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+        new = words.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, self._tokenize(new)])
+        return self._ids.take(rows)
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        model, spellings = self.tokenizer.model, self._spellings
+        plain = pc.match_substring_regex(words, f"^[{_PLAIN_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        ids = (
+            [token.id for token in model.tokenize(word.translate(spellings))]
+            if is_plain
+            else self.tokenizer.encode(word, add_special_tokens=False).ids
+            for word, is_plain in zip(words.to_numpy(zero_copy_only=False), plain.tolist(), strict=True)
+        )
+        return pa.array(map(_packed, ids), pa.large_binary())
+
+    @cached_property
+    def _spellings(self) -> dict[int, str]:
+        """What the tokenizer's normalizer and pre-tokenizer make of each plain letter."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        normal = map(normalizer.normalize_str, _PLAIN_LETTERS) if normalizer else _PLAIN_LETTERS
+        spelled = (splitter.pre_tokenize_str(letter)[0][0] for letter in normal) if splitter else normal
+        return dict(zip(map(ord, _PLAIN_LETTERS), spelled, strict=True))
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _require_word_tokenizer(definition: str) -> None:
+    endings = (f"Word{mark} word{mark}{mark} it's 42{space}" for mark in _CLOSING_MARKS for space in string.whitespace)
+    probe = pa.array([f" {_PLAIN_LETTERS}  {' '.join(_PLAIN_LETTERS)} {''.join(endings)}".encode()])
+    if WordEncoder(definition).encode(probe) != TextEncoder(definition).encode(probe):
+        raise ValueError("by_word needs a tokenizer that ends its tokens at white space and punctuation")
 
 
 def _cut_pieces(encoder: Broadcast[TextEncoder], capacity: int, end_id: int, batch: pa.RecordBatch) -> Columns:
-    ending, width = np.array([end_id], ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
+    ending, width = _packed([end_id]), capacity * ID_BYTES
     owners, numbers, pieces = [], [], []
     for owner, tokens in enumerate(encoder.value.encode(batch["data"])):
         ids = tokens + ending
@@ -131,6 +159,6 @@ def _cut_pieces(encoder: Broadcast[TextEncoder], capacity: int, end_id: int, bat
         "doc_id": batch["doc_id"].take(owners),
         "piece": numbers,
         "start": [number * capacity for number in numbers],
-        "length": [len(piece) // ID_TYPE.itemsize for piece in pieces],
+        "length": [len(piece) // ID_BYTES for piece in pieces],
         "ids": pieces,
     }
