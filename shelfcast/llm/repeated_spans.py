@@ -53,9 +53,10 @@ def find_repeated_spans(
     """
     spans = _spans_by_document(docs, min_length, passages_per_anchor)
     data = text_bytes("row.text")
+    n_bytes = F.length(data).cast("long")
     return (
         with_findings(docs.select(doc_id(), "text"), spans)
-        .select("row.doc_id", F.length(data).cast("long").alias("n_bytes"), cut_spans(data, F.col("spans")).alias("cut"))
+        .select("row.doc_id", n_bytes.alias("n_bytes"), cut_spans(data, F.col("spans")).alias("cut"))
         .select("doc_id", "n_bytes", "cut.spans", "cut.kept")
     )
 
@@ -98,7 +99,7 @@ def _with_repeated_anchor(texts: DataFrame, min_length: int, anchor_length: int)
     """Return the positions and hashes of the passages whose anchor stands in more than one place."""
     passages = settle(map_texts(texts, partial(_cut_passages, min_length, anchor_length), _PASSAGES))
     repeated = passages.groupBy("anchor").agg(F.sum("places").alias("places")).where(F.col("places") > 1)
-    return settle(passages.drop("places").join(repeated, "anchor", "left_semi"))
+    return settle(passages.drop("places").join(settle(repeated), "anchor", "left_semi"))
 
 
 def _fold_copies(passages: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def _fold_copies(passages: DataFrame) -> DataFrame:
 def _undecided(distinct: DataFrame) -> DataFrame:
     """Return all passages of the anchors under which some passage has no copy, with their number as ``variants``."""
     anchors = distinct.groupBy("anchor").agg(F.count("*").alias("variants"), F.min("copies").alias("fewest"))
-    undecided = distinct.join(anchors.where(F.col("fewest") == 1), "anchor")
+    undecided = distinct.join(settle(anchors.where(F.col("fewest") == 1)), "anchor")
     return undecided.select("anchor", "variants", *_TEXT_KEY, "start", "end")
 
 
