@@ -182,12 +182,16 @@ def _calibrate(unseen: Sequence[Row], floor: float) -> tuple[ExtremeValueLaw, fl
 
 
 def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray, ridge: float = 0.1) -> tuple[float, float]:
-    """Return the intercept and slope of a logistic regression, found by damped Newton steps."""
-    inputs, weights = np.stack((np.ones(len(evidence)), evidence), axis=1), np.zeros(2)
+    """Return the intercept and slope of a logistic regression, found by damped Newton steps.
+
+    The ridge pulls towards a slope of 1, so that evidence still ranks documents where labels are too few to weigh it.
+    """
+    prior = np.array([0.0, 1.0])
+    inputs, weights = np.stack((np.ones(len(evidence)), evidence), axis=1), prior.copy()
     for _ in range(200):
         predicted = _sigmoid(inputs @ weights)
         curvature = inputs.T * (predicted * (1 - predicted)) @ inputs + ridge * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (toxic - predicted) - ridge * weights)
+        step = np.linalg.solve(curvature, inputs.T @ (toxic - predicted) - ridge * (weights - prior))
         weights += step / max(1.0, np.abs(step).max())
         if np.abs(step).max() < 1e-9:
             break
