@@ -98,7 +98,10 @@ def expand_ranges(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np
 
 def _portions(texts: pa.Array, step_bytes: int) -> Iterator[slice]:
     offsets = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
-    return (slice(first, last) for first, last in pairwise(run_bounds(offsets // step_bytes)))
+    for first, last in pairwise(run_bounds(offsets // step_bytes)):
+        yield slice(first, last)
+        # Workers outlive their tasks, and Arrow's allocator would keep each one at its peak size.
+        pa.default_memory_pool().release_unused()
 
 
 def _group_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:

@@ -14,6 +14,10 @@ from shelfcast.storage.staging import stage
 ROW_KEY = ["id_key", "text_key"]
 
 _MISSING_ID = 2**63 - 1
+_SETTLING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def text_bytes(column: str = "text") -> Column:
@@ -71,5 +75,5 @@ def settle(rows: DataFrame) -> DataFrame:
     An aggregate that is joined back to its own rows is settled first. Otherwise Spark would finish it in the stage of
     the join, and could not split a hot key there.
     """
-    with temporary_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with temporary_settings(rows.sparkSession, _SETTLING):
         return stage(rows)
