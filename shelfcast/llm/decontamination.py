@@ -31,8 +31,8 @@ WINDOW_WORDS = 10
 BLOCK_BYTES = 8 << 20
 
 _BYTES_PER_ITEM = 16
-_MATCHES = "id_key long, text_key long, n_words long, matches array<struct<start: long, end: long, item_id: long>>"
-_LONGEST = "item_id long, item_word long, length long, id_key long, doc_word long"
+_MATCHES = "id_key long, text_key long, n_words long, matches array<struct<start: long, end: long, item_id: {}>>"
+_LONGEST = "item_id {}, item_word long, length long, id_key long, doc_word long"
 
 
 def find_contamination(
@@ -161,9 +161,13 @@ def _search(
     report: Callable[[Broadcast[_TestSuffixes], pa.RecordBatch], Columns],
     schema: str,
 ) -> DataFrame:
-    """Return what ``report`` finds in all shards for each ``block`` of the benchmark."""
+    """Return what ``report`` finds in all shards for each ``block`` of the benchmark.
+
+    ``schema`` has a placeholder for the type of ``item_id``.
+    """
     require_columns(benchmark, ["item_id", "text"])
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), text_bytes().alias("data")).distinct()
+    items = benchmark.select("item_id", text_bytes().alias("data")).distinct()
+    schema = schema.format(items.schema["item_id"].dataType.simpleString())
     total_bytes = items.agg(F.sum(F.length("data") + _BYTES_PER_ITEM)).first()[0] or 0
     n_blocks, found = total_bytes // block_bytes + 1, []
     for block in range(n_blocks):

@@ -40,8 +40,9 @@ def test_hits_equal_brute_force_in_any_number_of_blocks(spark, block_bytes):
 def test_matches_are_located_and_never_cross_documents(spark):
     words = prose("item", 16).split()
     texts = ["Intro: " + "-".join(words[2:14]), " ".join(words[:9]), " ".join(words[9:])]
-    found = by_id(find_contamination(documents(spark, texts).coalesce(1), benchmark_of(spark, [(7, " ".join(words))])))
-    assert [found[doc_id].matches for doc_id in range(3)] == [[(1, 13, 7)], [], []]
+    benchmark = summary_table(spark, [("math/7", " ".join(words))], "item_id string, text string")
+    found = by_id(find_contamination(documents(spark, texts).coalesce(1), benchmark))
+    assert [found[doc_id].matches for doc_id in range(3)] == [[(1, 13, "math/7")], [], []]
 
 
 def test_every_suffix_gets_its_longest_match_and_a_place_of_it(spark):
