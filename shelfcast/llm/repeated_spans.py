@@ -159,7 +159,7 @@ def _anchor_changes(data: bytes, bounds: np.ndarray, min_length: int, anchor_len
 
 
 def _hash_ranges(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    pieces = map(data.__getitem__, map(slice, starts.tolist(), ends.tolist()))
+    pieces = map(data.__getitem__, map(slice, starts.data, ends.data))
     return np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(starts)).view(np.int64)
 
 
