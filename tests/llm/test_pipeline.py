@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
+from shelfcast.llm.__main__ import main
 from shelfcast.session import summary_table
 from shelfcast.sources.tables import read_table
 from shelfcast.storage.outputs import Outputs
@@ -60,3 +61,9 @@ def test_a_stage_passes_other_columns_through_and_takes_an_empty_table(spark, co
     assert {value for row in rows for value in row[2:]} == {"mine"}
     assert {(1, None), (5, "one"), (6, prose("long", 60_000))} <= {row[:2] for row in rows}
     assert apply(spark, no_docs, corpus_dir).count() == 0
+
+
+def test_the_command_line_stores_a_jobs_result(spark, corpus_dir, tmp_path):
+    main(["benchmark_overlaps", "--data-dir", corpus_dir, "--out-dir", str(tmp_path)])
+    result = Outputs(spark, tmp_path).read("results/benchmark_overlaps")
+    assert rows_of(result.where("contaminated"), "doc_id", "n_hit") == [(235, 15)]
