@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +39,20 @@ def watch_arrivals(spark: SparkSession, folder: str, files_per_batch: int = FILE
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """Clean a stream of feed lines and pass each ``line_id`` on once, however far apart its copies arrive."""
-    return clean_lines(drop_descriptive(feed)).dropDuplicates(["line_id"])
+    return once_per_line(clean_lines(drop_descriptive(feed)))
+
+
+def once_per_line(lines: DataFrame) -> DataFrame:
+    """Pass each ``line_id`` of a stream on once.
+
+    Spark would send all copies of an id to one task, so they are first thinned where they are read.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["line_id"].unique(), batch["line_id"]))
+
+    return lines.mapInArrow(thin, lines.schema).dropDuplicates(["line_id"])
 
 
 def replay_table(archive: DataFrame, folder: str, schema: str, batches: int) -> DataFrame:

@@ -14,7 +14,7 @@ from shelfcast.operators.revisions import revision, usable_entries
 from shelfcast.operators.scoring import score_forecasts
 from shelfcast.state.totals import DAY_KEY, EXTRACT_BATCH
 from shelfcast.storage.keyed import KeyedTable
-from shelfcast.streaming.inputs import first_deliveries
+from shelfcast.streaming.inputs import first_deliveries, once_per_line
 from shelfcast.streaming.runner import buffered, start_stream
 
 _DAY_SCHEMA = "material_id bigint, calendar_date date"
@@ -44,7 +44,7 @@ class LateLineMonitor:
         )
         # Every delivery enters the aggregate without its line's details, and every line once with them.
         both = deliveries.select(*self.table.keys).unionByName(
-            deliveries.dropDuplicates(["line_id"]), allowMissingColumns=True
+            once_per_line(deliveries), allowMissingColumns=True
         )
         is_late = F.col("delay") > 0
         counts = both.groupBy(*self.table.keys).agg(
