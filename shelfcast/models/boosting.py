@@ -27,6 +27,8 @@ _CURVE_FILE = "learning_curve.json"
 # Trees are grown side by side, on the same residuals, as long as together they correct no more than this share.
 _LARGEST_STEP = 0.1
 _STEPS_PER_STAGING = 8
+_ROWS_PER_OPENING_TREE = 2000
+_LONGEST_OPENING = 4
 # Each fit caches its own rows, so the limit holds for the whole application, however its jobs are nested.
 _RUNNING_FITS = threading.BoundedSemaphore(6)
 
@@ -85,8 +87,8 @@ class BoostedTrees:
         feature_share: Share of the features that each split chooses from.
         max_bins: Most thresholds per feature that a split considers.
         watch: The error that decides when to stop: ``valid`` or ``train``.
-        head_start: Trees that MLlib boosts in one go at the start. They cost less, and the first of them corrects the
-            whole error instead of ``rate`` of it. That suits shallow trees; deep ones overfit, and want 0.
+        head_start: Fewest trees that MLlib boosts in one go at the start. They cost less, and the first of them
+            corrects the whole error instead of ``rate`` of it. That suits shallow trees; deep ones overfit, and want 0.
     """
 
     depth: int = 5
@@ -126,7 +128,7 @@ class BoostedTrees:
         sides = {"train": ~is_held_out(), "valid": is_held_out() if training.n_valid else ~is_held_out()}
 
         with _RUNNING_FITS, rolling_stage(spark) as restage:
-            residuals, steps, errors = rows, [self._open(rows.where(sides["train"]))], []
+            residuals, steps, errors = rows, [self._open(rows.where(sides["train"]), training.n_fit)], []
             while True:
                 errors += learning_curve(steps[-1], residuals.where(sides[self.watch]))
                 best, last = stopping_point(errors, self.patience)
@@ -150,12 +152,14 @@ class BoostedTrees:
         ensemble = GBTRegressionModel.read().session(spark).load(f"{path}/{_TREES_FOLDER}")
         return TreeModel(ensemble, tuple(features), curve)
 
-    def _open(self, rows: DataFrame) -> GBTRegressionModel:
+    def _open(self, rows: DataFrame, n_rows: int) -> GBTRegressionModel:
         """Fit the first trees. Without a head start it is one, which moves ``rate`` of the way from the mean."""
         if not self.head_start:
             mean = rows.agg(F.avg("label")).first()[0]
             rows = rows.withColumn("label", mean + self.rate * (F.col("label") - mean))
-        n_trees = min(self.head_start or 1, self.max_rounds)
+        # Larger sets go on improving for longer. How the trees are divided among the fits changes only their cost.
+        likely_needed = min(n_rows // _ROWS_PER_OPENING_TREE, _LONGEST_OPENING * self.head_start)
+        n_trees = min(max(1, self.head_start, likely_needed), self.max_rounds)
         # MLlib's later trees learn the gradient of the squared error, which is twice the residual.
         return GBTRegressor(maxIter=n_trees, stepSize=self.rate / 2, seed=self.seed, **self._tree_shape()).fit(rows)
 
@@ -187,7 +191,7 @@ PRESETS = {
         min_leaf_rows=3,
         row_share=0.9,
         feature_share=0.7,
-        max_bins=256,
+        max_bins=64,
         head_start=0,
     ),
 }
