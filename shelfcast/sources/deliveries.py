@@ -106,7 +106,7 @@ class DeliveredExports:
         patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in readable.values()]
         rows = self.spark.read.load(patterns, file_format, schema, **options)
         rows = rows.select("*", "_metadata.file_path", F.col("_metadata.file_block_start").alias("split"))
-        # The listing is on the driver already, as it is for any file scan. A broadcast keeps the rows in file order.
+        # This is no larger than the listing that any file scan holds. A broadcast keeps the rows in file order.
         ids = summary_table(self.spark, ((file.uri, n) for n, file in readable.items()), "file_path string, id bigint")
         unlisted = F.raise_error(F.concat(F.lit("read a file that was not listed: "), "file_path"))
         return rows.join(F.broadcast(ids), "file_path", "left").withColumn("file_id", F.coalesce("id", unlisted))

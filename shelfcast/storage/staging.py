@@ -45,10 +45,10 @@ def stage(rows: DataFrame) -> DataFrame:
     return _write_and_scan(rows, staging_path(rows.sparkSession))
 
 
-def staging_path(spark: SparkSession) -> str:
-    """Return a new path for an intermediate result."""
-    parent = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or _staging_folder(spark, shared_folder(spark))
-    return f"{parent}/{unique_name('step')}"
+def staging_path(spark: SparkSession, beyond_scope: bool = False) -> str:
+    """Return a new path for an intermediate result. With ``beyond_scope`` it lasts as long as the application."""
+    scope = None if beyond_scope else spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    return f"{scope or _staging_folder(spark, shared_folder(spark))}/{unique_name('step')}"
 
 
 @contextmanager
