@@ -54,7 +54,9 @@ class DigestMap:
     @classmethod
     def publish(cls, entries: DataFrame, n_entries: int, shard_entries: int = SHARD_ENTRIES) -> DigestMap:
         """Have tasks sort and write the entries (``key``, ``value``), and have every executor fetch the files."""
-        spark, n_shards, path = entries.sparkSession, n_entries // shard_entries + 1, staging_path(entries.sparkSession)
+        spark, n_shards = entries.sparkSession, n_entries // shard_entries + 1
+        # An executor that replaces a lost one fetches every added file, however late in the application it starts.
+        path = staging_path(spark, beyond_scope=True)
         digested = entries.select(F.xxhash64("key").alias("digest"), F.col("key").cast("binary"), "value")
         shards = digested.groupBy(F.pmod("digest", F.lit(n_shards))).applyInArrow(_sorted_shard, "content binary")
         # The text writer stores a value's bytes as they are; Arrow ignores the line break that it adds.
