@@ -19,16 +19,16 @@ LINKS_PER_TASK = 500_000
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Return ``node`` and ``component``, the smallest node it reaches, for every node that reaches a smaller one.
 
-    ``links`` has the longs ``node`` and ``other``, in any direction and with any repeats. In each round, tasks
+    ``links`` has the longs ``node`` and ``other``, in any direction and with any repeats. In each pass, tasks
     replace their own share of the links by stars; a large-star and a small-star step (Kiveris et al., 2014) then
     join the stars of different tasks. Both are a minimum with partial aggregation and a join that Spark can split,
-    so no task needs all links of a node. Every round is written to the shared folder.
+    so no task needs all links of a node. Every pass is written to the shared folder.
     """
     downward = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
     edges = settle(downward.where(F.col("node") != F.col("other")))
     while True:
         tasks = max(1, math.ceil(edges.count() / links_per_task))
-        stars = settle(_contract(edges.coalesce(tasks), links_per_task))
+        stars = settle(_local_stars(edges.coalesce(tasks), links_per_task))
         if tasks == 1 or _are_separate(stars):
             return stars.withColumnRenamed("other", "component")
         edges = settle(_small_star(settle(_large_star(stars))))
@@ -63,7 +63,7 @@ def join_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nda
             roots = shortened
 
 
-def _contract(edges: DataFrame, links_at_once: int) -> DataFrame:
+def _local_stars(edges: DataFrame, links_at_once: int) -> DataFrame:
     def stars_of(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(batches)
         return pa.record_batch(list(star_links(table["node"].to_numpy(), table["other"].to_numpy())), ["node", "other"])

@@ -65,11 +65,10 @@ def without_spans(docs: DataFrame, findings: DataFrame) -> DataFrame:
     cut = cut_spans(text_bytes("row.text"), F.col("spans"), whole_characters=True)
     untouched = F.col("spans").isNull()
     text = F.when(untouched, F.col("row.text")).otherwise(cut["kept"].cast("string"))
-    rows = with_findings(docs, findings).select("row", "spans", F.explode_outer(F.array(text)).alias("text"))
     # Spark moves no filter below an explode, so the texts are cut once and not again for the filter.
-    return rows.where(untouched | F.col("text").rlike(r"\S")).select(
-        F.col("row").withField("text", F.col("text")).alias("row")
-    ).select("row.*")
+    rows = with_findings(docs, findings).select("row", "spans", F.explode_outer(F.array(text)).alias("text"))
+    kept = rows.where(untouched | F.col("text").rlike(r"\S"))
+    return kept.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
 
 
 def _span_lists(lists: pa.ListArray) -> Iterator[list[Span]]:

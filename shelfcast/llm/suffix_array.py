@@ -15,7 +15,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
 
     ``symbols`` ends in 0. Every 0 is a terminator that equals nothing, not even another 0; terminators sort by
     position. Suffixes are first sorted by as many symbols as fit one machine word. The compared length then doubles
-    in every round, in which only the suffixes that are still tied take part.
+    in every pass, in which only the suffixes that are still tied take part.
     """
     size = len(symbols)
     symbol_bits = max(1, int(symbols.max()).bit_length())
