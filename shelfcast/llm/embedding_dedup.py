@@ -1,71 +1,88 @@
 """Near-duplicate embeddings by int8 tile products with rigorous error bounds.
 
-Identical vectors are folded first, and the rest are dealt into tiles. A task multiplies the int8 codes of two tiles.
-For unit vectors u and v whose codes miss them by e(u) and e(v), the coded product is off by at most
-e(u) + e(v) + e(u) e(v). Only pairs that could reach the threshold within that bound are computed again in double
-precision, so the result is exact. Tasks return counts and a spanning forest, never the pairs themselves.
-
-Every pair of tiles is visited: memory per task is bounded, but the work grows with the square of the number of
-different vectors. Where that is too much, ``within`` restricts it to rows that share a value, such as a cluster.
+Identical vectors are folded first. The different ones are dealt into cells by their side of random hyperplanes, in as
+many independent tables as it takes for close vectors to share a cell, and a crowded cell is divided into tiles. A task
+multiplies the int8 codes of two tiles, and computes again in double precision only the pairs that the error bound
+leaves possible. A pair counts in the first table in which it meets. Tasks return counts and a spanning forest, never
+the pairs themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import LINKS, beside_component, join_roots
+from shelfcast.llm.quantised_tiles import QuantisedTile
 from shelfcast.llm.rows import settle
 from shelfcast.llm.tiles import compare_tile_pairs, deal_tile_pairs
 from shelfcast.sources.tables import require_columns
 
 MIN_COSINE = 0.9
-TILE_VALUES = 1 << 19
+RECALL = 0.99999
+TILE_ROWS = 2048
+
+
+@dataclass(frozen=True)
+class Cells:
+    """``tables`` independent divisions of the directions, each by ``bits`` random hyperplanes."""
 
-_CODE_LIMIT = 127
-_ROWS_AT_ONCE = 128
-_EXACT_VALUES_AT_ONCE = 1 << 18
-_ROUNDING = 1e-5
+    bits: int
+    tables: int
+
+    @classmethod
+    def tuned(cls, n_vectors: int, min_cosine: float, recall: float, tile_rows: int) -> Cells:
+        """Return cells of at most a tile on average, of which a pair at the threshold shares one with ``recall``."""
+        if recall == 1 or n_vectors <= tile_rows:
+            return cls(0, 1)
+        bits = math.ceil(math.log2(n_vectors / tile_rows))
+        apart = 1 - (1 - math.acos(min_cosine) / math.pi) ** bits
+        return cls(bits, math.ceil(math.log(1 - recall, apart)) if apart else 1)
+
+    def keys(self, codes: np.ndarray) -> np.ndarray:
+        """Return each vector's cell in each table. All sums are of integers, so every task finds the same cells."""
+        planes = np.rint(64 * np.random.RandomState(0).standard_normal((codes.shape[1], self.tables * self.bits)))
+        return (codes @ planes > 0).reshape(len(codes), self.tables, self.bits) @ (1 << np.arange(self.bits))
 
 
 def find_embedding_duplicates(
-    vectors: DataFrame, min_cosine: float = MIN_COSINE, within: Sequence[str] = (), tile_values: int = TILE_VALUES
+    vectors: DataFrame, min_cosine: float = MIN_COSINE, recall: float = RECALL, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """Link rows (``vec_id``, ``embedding``) whose cosine is ``min_cosine`` or more, and return one row for each.
 
     The columns are ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest id reached,
-    its own included) and ``kept`` (it has that id). Vectors that are null, empty or zero, or hold a null or a value
-    that is not finite, link with nothing; nor do vectors of different lengths. Repeated rows link with each other.
-    A null id names no component and is not kept. ``tile_values`` bounds a task's memory, not the result.
+    its own included) and ``kept`` (it has that id). No pair below the threshold is linked. At any number of rows, a
+    pair exactly at it is found with a chance of ``recall`` and a closer one more surely; a ``recall`` of 1 compares
+    all tiles with each other, at a cost that grows with the square of their number.
+
+    Vectors that are null, empty or zero, or hold a null or a value that is not finite, link with nothing; nor do
+    vectors of different lengths. Repeated rows link with each other. A null id names no component and is not kept.
     """
-    require_columns(vectors, ["vec_id", "embedding", *within])
-    if not 0 < min_cosine <= 1:
-        raise ValueError("min_cosine must be above 0 and at most 1")
-    finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    usable = finite & F.exists("embedding", lambda value: value != 0)
-    rows = vectors.select(
-        F.col("vec_id").cast("long").alias("vec_id"),
-        "embedding",
-        F.xxhash64(F.size("embedding"), *within).alias("bucket"),
-    )
-    identical = rows.where(usable).groupBy("bucket", "embedding")
+    require_columns(vectors, ["vec_id", "embedding"])
+    if not (0 < min_cosine <= 1 and 0 < recall <= 1):
+        raise ValueError("min_cosine and recall must be above 0 and at most 1")
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
+    finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
+    identical = rows.where(finite & F.exists("embedding", lambda value: value != 0)).groupBy("embedding")
     folded = identical.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     distinct = settle(folded.withColumn("node", F.monotonically_increasing_id()))
 
-    dealt = deal_tile_pairs(distinct.drop("first_id"), F.size("embedding") / tile_values)
-    found = settle(compare_tile_pairs(dealt, partial(_link, min_cosine), f"{LINKS}, n_links long"))
+    cells = Cells.tuned(distinct.count(), min_cosine, recall, tile_rows)
+    dealt = deal_tile_pairs(_cell_members(distinct, cells), F.lit(1 / tile_rows)).join(distinct, "node")
+    found = settle(compare_tile_pairs(dealt, partial(_link, cells, min_cosine), f"{LINKS}, n_links long"))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     grouped = beside_component(distinct, found, F.min("first_id").alias("component_id"))
     labelled = grouped.join(degrees, "node", "left")
 
     component_id = F.coalesce("component_id", "vec_id")
-    return rows.join(labelled, ["bucket", "embedding"], "left").select(
+    return rows.join(labelled, "embedding", "left").select(
         "vec_id",
         (F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
         component_id.alias("component_id"),
@@ -73,73 +90,44 @@ def find_embedding_duplicates(
     )
 
 
-@dataclass(frozen=True)
-class QuantisedTile:
-    """Vectors with their int8 ``codes``. ``codes * scales`` is within ``errors`` of the unit vector, in length."""
+def _cell_members(distinct: DataFrame, cells: Cells) -> DataFrame:
+    """Return each ``node`` once per ``table``, with a ``bucket`` for its cell there and its length."""
 
-    vectors: np.ndarray
-    norms: np.ndarray
-    codes: np.ndarray
-    scales: np.ndarray
-    errors: np.ndarray
+    def keys_of(vectors: pa.Array) -> pa.Array:
+        lengths, keys = pc.list_value_length(vectors).to_numpy(), np.empty((len(vectors), cells.tables), np.int64)
+        for alike in (lengths == length for length in np.unique(lengths)):
+            keys[alike] = cells.keys(_quantised(vectors.filter(alike)).codes)
+        return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * cells.tables, keys.ravel())
 
-    @classmethod
-    def of(cls, vectors: np.ndarray) -> QuantisedTile:
-        """Quantise finite vectors that are not zero, each with its own scale."""
-        # A power of two changes no digit, and keeps the squares of huge and tiny values in range.
-        vectors = np.ldexp(vectors.astype(np.float64), -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-        norms = np.linalg.norm(vectors, axis=1)
-        units = vectors / norms[:, None]
-        scales = np.abs(units).max(axis=1) / _CODE_LIMIT
-        codes = np.rint(units / scales[:, None]).astype(np.int8)
-        return cls(vectors, norms, codes, scales, np.linalg.norm(units - codes * scales[:, None], axis=1))
-
-    def possible_pairs(self, other: QuantisedTile, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yield the places of pairs whose bound reaches ``min_cosine``. A tile's pairs with itself come once each."""
-        # Floating-point matrix routines multiply integers exactly while the sums fit their mantissa.
-        exact = np.float32 if self.codes.shape[1] * _CODE_LIMIT**2 < 2**24 else np.float64
-        other_codes, other_scales = other.codes.astype(exact), other.scales.astype(exact)
-        needed = (min_cosine - _product_error(self.errors, other.errors.max())) / self.scales
-        for first in range(0, len(self.codes), _ROWS_AT_ONCE):
-            rows, skipped = slice(first, first + _ROWS_AT_ONCE), first if other is self else 0
-            products = self.codes[rows].astype(exact) @ other_codes[skipped:].T
-            products *= other_scales[skipped:]
-            places = np.flatnonzero(products >= needed[rows, None].astype(exact))
-            left, right = np.divmod(places, products.shape[1])
-            left, right = left + first, right + skipped
-            upper = products.flat[places] * self.scales[left] + _product_error(self.errors[left], other.errors[right])
-            possible = (upper >= min_cosine) & ((left < right) | (other is not self))
-            yield left[possible], right[possible]
-
-    def cosines(self, other: QuantisedTile, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Return the cosines of the given pairs in double precision."""
-        products, step = np.empty(len(left)), _EXACT_VALUES_AT_ONCE // self.vectors.shape[1] + 1
-        for first in range(0, len(left), step):
-            pairs = slice(first, first + step)
-            products[pairs] = np.einsum("ij,ij->i", self.vectors[left[pairs]], other.vectors[right[pairs]])
-        return products / (self.norms[left] * other.norms[right])
-
-
-def _product_error(left: np.ndarray, right: np.ndarray | float) -> np.ndarray:
-    return left + right + left * right + _ROUNDING
-
-
-def _quantised(rows: pa.RecordBatch) -> QuantisedTile:
-    return QuantisedTile.of(rows["embedding"].flatten().to_numpy().reshape(rows.num_rows, -1))
-
-
-def _link(min_cosine: float, left_rows: pa.RecordBatch, right_rows: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    keys = F.arrow_udf(keys_of, "array<bigint>")("embedding").alias("keys")
+    keyed = settle(distinct.select("node", F.size("embedding").alias("length"), keys))
+    members = keyed.select("node", "length", F.posexplode("keys").alias("table", "key"))
+    return members.select("node", "table", F.xxhash64("length", "table", "key").alias("bucket"))
+
+
+def _quantised(vectors: pa.Array) -> QuantisedTile:
+    return QuantisedTile.of(vectors.flatten().to_numpy().reshape(len(vectors), -1))
+
+
+def _link(
+    cells: Cells, min_cosine: float, left_rows: pa.RecordBatch, right_rows: pa.RecordBatch
+) -> tuple[np.ndarray, ...]:
     """Return the linked nodes, for each one node of those it reaches, and the number of rows it is linked with."""
     same = left_rows is right_rows
-    left_tile = _quantised(left_rows)
-    right_tile = left_tile if same else _quantised(right_rows)
+    left_tile = _quantised(left_rows["embedding"])
+    right_tile = left_tile if same else _quantised(right_rows["embedding"])
     members = pa.Table.from_batches([left_rows] if same else [left_rows, right_rows])
     nodes, copies = members["node"].to_numpy(), members["copies"].to_numpy()
+    shift, table = len(nodes) - right_rows.num_rows, left_rows["table"][0].as_py()
+    earlier_cells = cells.keys(np.concatenate((left_tile.codes[:shift], right_tile.codes))).T[:table]
 
     roots, n_links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
     for left, right in left_tile.possible_pairs(right_tile, min_cosine):
+        for keys in earlier_cells:
+            not_met = keys[left] != keys[right + shift]
+            left, right = left[not_met], right[not_met]
         linked = left_tile.cosines(right_tile, left, right) >= min_cosine
-        left, right = left[linked], right[linked] + len(nodes) - right_rows.num_rows
+        left, right = left[linked], right[linked] + shift
         np.add.at(n_links, left, copies[right])
         np.add.at(n_links, right, copies[left])
         roots = join_roots(roots, left, right)

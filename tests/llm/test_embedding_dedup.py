@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm.embedding_dedup import QuantisedTile, find_embedding_duplicates
+from shelfcast.llm.embedding_dedup import Cells, find_embedding_duplicates
 from shelfcast.llm.jobs import embedding_groups
 from shelfcast.llm.jobs_sql import EMBEDDING_GROUPS
+from shelfcast.llm.quantised_tiles import QuantisedTile
 from shelfcast.session import summary_table
 from tests.llm import brute_force
 from tests.support import assert_same_table, rows_of
@@ -39,18 +40,29 @@ def test_the_bound_loses_no_pair_and_spares_the_distant_ones(dimensions):
     assert min(exact[pair] for pair in possible) > 0.7
 
 
-@pytest.mark.parametrize("tile_values", [32 * 40, 1 << 19])
-def test_links_and_components_equal_brute_force_with_any_tile_size(spark, tile_values):
+@pytest.mark.parametrize("options", [{}, {"tile_rows": 40}, {"tile_rows": 40, "recall": 1}])
+def test_links_and_components_equal_brute_force_with_any_tile_size(spark, options):
     vectors = around_the_threshold(300, 32, n_centres=40)
     vectors = np.concatenate((vectors, vectors[[5] * 150], vectors[[9]] + np.linspace(0, 0.01, 100)[:, None]))
     linked = (cosines(vectors) >= 0.9) & ~np.eye(len(vectors), dtype=bool)
     components = brute_force.components(range(len(vectors)), zip(*np.nonzero(linked)))
     rows = summary_table(spark, enumerate(vectors.tolist()), VECTORS)
-    found = find_embedding_duplicates(rows, tile_values=tile_values)
+    found = find_embedding_duplicates(rows, **options)
     assert rows_of(found) == [(n, linked[n].sum(), components[n], n == components[n]) for n in range(len(vectors))]
 
 
-def test_odd_vectors_link_with_nothing_and_the_threshold_is_inclusive(spark):
+@pytest.mark.parametrize("n_vectors", [10**5, 10**9])
+def test_pairs_exactly_at_the_threshold_share_a_cell_at_every_size(n_vectors):
+    draw, cells = np.random.default_rng(1), Cells.tuned(n_vectors, 0.9, 0.99, 2048)
+    first, across = np.linalg.qr(draw.normal(size=(2000, 64, 2))).Q.transpose(2, 0, 1)
+    second = 0.9 * first + math.sqrt(1 - 0.9**2) * across
+    own, close, unrelated = (cells.keys(QuantisedTile.of(each).codes) for each in (first, second, across))
+    assert (own == close).any(axis=1).mean() > 0.98
+    assert (own == unrelated).mean() < 3 * 2048 / n_vectors + 1e-4
+
+
+@pytest.mark.parametrize("tile_rows", [2, 2048])
+def test_odd_vectors_link_with_nothing_and_the_threshold_is_inclusive(spark, tile_rows):
     unusable = [None, None, [], [0.0] * 4, [0.0] * 4, *([1.0, 0.0, 0.0, bad] for bad in [None, math.nan, math.inf] * 2)]
     usable = [
         (20, [1.0, 0.0, 0.0, 0.0]),
@@ -61,12 +73,11 @@ def test_odd_vectors_link_with_nothing_and_the_threshold_is_inclusive(spark):
         (None, [-0.0, 1e-300]),
     ]
     vectors = summary_table(spark, [*enumerate(unusable), *usable], VECTORS).withColumn("bucket", F.col("vec_id"))
-    assert rows_of(find_embedding_duplicates(vectors)) == [
+    assert rows_of(find_embedding_duplicates(vectors, tile_rows=tile_rows)) == [
         *((n, 0, n, True) for n in range(len(unusable))),
         *((20, 1, 20, True), (21, 1, 20, False), (22, 0, 22, True)),
         *((23, 2, 23, True), (23, 2, 23, True), (None, 2, 23, False)),
     ]
-    assert rows_of(find_embedding_duplicates(vectors, within=["bucket"]).where("n_links > 0"), "vec_id") == [(23,)] * 2
     assert find_embedding_duplicates(vectors.limit(0)).count() == 0
 
 
