@@ -1,13 +1,16 @@
 """Jobs that train trees and report on them."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from shelfcast.config import DEFAULTS, ForecastConfig
-from shelfcast.models.boosting import QUICK
+from shelfcast.models.boosting import PRESETS, QUICK
 from shelfcast.models.store import ModelStore
 from shelfcast.plans import features_sql, training
-from tests.support import SMALL_TREES, no_training, run_sql
+from shelfcast.storage.outputs import Outputs
+from tests.support import SMALL_TREES, error_against_constant, no_training, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -76,3 +79,16 @@ def test_pruning_drops_useless_features_and_stops_when_the_error_suffers(spark,
     for number, step in enumerate(steps[1:], start=1):
         assert step.is_accepted == (step.valid_rmsle <= 1.5 * min(each.valid_rmsle for each in steps[:number]))
     assert all(step.is_accepted for step in steps[:-1])
+
+
+def test_a_preset_run_reports_the_curve_and_the_errors_of_its_written_forecasts(spark, seasonal_dir, tmp_path):
+    shortened = replace(PRESETS["full"], depth=3, max_rounds=15)
+    summaries = training.full_preset_run(spark, seasonal_dir, tmp_path, learner=shortened).collect()
+    written = Outputs(spark, tmp_path).read("full_preset/comparison").toPandas()
+
+    assert [each.horizon for each in summaries] == [0, 1, 2]
+    for each in summaries:
+        rows = written[written.horizon == each.horizon]
+        assert len(each.valid_curve) == 15 and each.rounds == np.argmin(each.valid_curve) + 1
+        assert each.n_compared == len(rows)
+        assert each.rmsle / each.constant_rmsle == pytest.approx(error_against_constant(rows))
