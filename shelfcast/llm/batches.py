@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
-from typing import Any
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 Columns = Mapping[str, Any]
+Value = TypeVar("Value")
 
 STEP_BYTES = 4 << 20
 
@@ -73,6 +76,11 @@ def map_groups(
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
+def share(spark: SparkSession, value: Value) -> Broadcast[Value]:
+    """Broadcast a model of bounded size together with its code, so that executors need no copy of this package."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
 def take_columns(batch: pa.RecordBatch, names: Iterable[str], rows: np.ndarray) -> dict[str, pa.Array]:
     """Return the values of some columns at the given rows."""
     return {name: batch[name].take(rows) for name in names}
@@ -96,6 +104,16 @@ def expand_ranges(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np
     return owners, np.arange(len(owners)) + np.repeat(starts - bounds_of(sizes)[:-1], sizes)
 
 
+class _WithItsCode:
+    """Unpickles as the value itself. A broadcast's own pickler would merely name the value's class."""
+
+    def __init__(self, value: Any) -> None:
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple[Callable[[bytes], Any], tuple[bytes]]:
+        return pickle.loads, (self._pickled,)
+
+
 def _portions(texts: pa.Array, step_bytes: int) -> Iterator[slice]:
     offsets = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
     for first, last in pairwise(run_bounds(offsets // step_bytes)):

@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import Columns, expand_ranges, map_texts
+from shelfcast.llm.batches import Columns, expand_ranges, map_texts, share
 from shelfcast.llm.rows import ROW_KEY, id_of_key, keyed_texts, settle, text_bytes, with_findings
 from shelfcast.llm.suffix_array import suffix_array, terminated
 from shelfcast.llm.words import ALPHANUMERIC, Words
@@ -172,7 +172,7 @@ def _search(
     n_blocks, found = total_bytes // block_bytes + 1, []
     for block in range(n_blocks):
         in_block = items.where(F.pmod(F.xxhash64("item_id", "data"), F.lit(n_blocks)) == block)
-        tests = docs.sparkSession.sparkContext.broadcast(_TestSuffixes.of(in_block.toArrow(), window))
+        tests = share(docs.sparkSession, _TestSuffixes.of(in_block.toArrow(), window))
         in_shards = settle(map_texts(keyed_texts(docs), partial(report, tests), schema))
         found.append(in_shards.withColumn("block", F.lit(block)))
         tests.unpersist()

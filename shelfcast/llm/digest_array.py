@@ -51,22 +51,6 @@ class DigestMap:
     n_shards: int
     file_names: list[str]
 
-    @classmethod
-    def publish(cls, entries: DataFrame, n_entries: int, shard_entries: int = SHARD_ENTRIES) -> DigestMap:
-        """Have tasks sort and write the entries (``key``, ``value``), and have every executor fetch the files."""
-        spark, n_shards = entries.sparkSession, n_entries // shard_entries + 1
-        # An executor that replaces a lost one fetches every added file, however late in the application it starts.
-        path = staging_path(spark, beyond_scope=True)
-        digested = entries.select(F.xxhash64("key").alias("digest"), F.col("key").cast("binary"), "value")
-        shards = digested.groupBy(F.pmod("digest", F.lit(n_shards))).applyInArrow(_sorted_shard, "content binary")
-        # The text writer stores a value's bytes as they are; Arrow ignores the line break that it adds.
-        shards.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(path, "none")
-        folder = Folder(spark, path)
-        names = [file.name for file in folder.files() if file.name.startswith("part-") and file.size]
-        for name in names:
-            spark.sparkContext.addFile(f"{folder.uri()}/{name}")
-        return cls(n_shards, names)
-
     def look_up(self, keys: Sequence[bytes]) -> dict[bytes, dict]:
         """Return the value of each of the keys that is stored."""
         digests = np.fromiter(map(xxhash.xxh64_intdigest, keys, repeat(_SEED)), np.uint64, len(keys)).view(np.int64)
@@ -79,6 +63,22 @@ class DigestMap:
         return found
 
 
+def publish_map(entries: DataFrame, n_entries: int, shard_entries: int = SHARD_ENTRIES) -> DigestMap:
+    """Have tasks sort and write the entries (``key``, ``value``), and have every executor fetch the files."""
+    spark, n_shards = entries.sparkSession, n_entries // shard_entries + 1
+    # An executor that replaces a lost one fetches every added file, however late in the application it starts.
+    path = staging_path(spark, beyond_scope=True)
+    digested = entries.select(F.xxhash64("key").alias("digest"), F.col("key").cast("binary"), "value")
+    shards = digested.groupBy(F.pmod("digest", F.lit(n_shards))).applyInArrow(_sorted_shard, "content binary")
+    # The text writer stores a value's bytes as they are; Arrow ignores the line break that it adds.
+    shards.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(path, "none")
+    folder = Folder(spark, path)
+    names = [file.name for file in folder.files() if file.name.startswith("part-") and file.size]
+    for name in names:
+        spark.sparkContext.addFile(f"{folder.uri()}/{name}")
+    return DigestMap(n_shards, names)
+
+
 def _sorted_shard(entries: pa.Table) -> pa.Table:
     content = pa.BufferOutputStream()
     with pa.ipc.new_stream(content, entries.schema) as writer:

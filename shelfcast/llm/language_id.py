@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import bounds_of, run_bounds, text_function
+from shelfcast.llm.batches import bounds_of, run_bounds, share, text_function
 from shelfcast.llm.crf import Chains
 from shelfcast.llm.hashing import GOLDEN
 from shelfcast.llm.rows import doc_id, valid_text_bytes
@@ -115,7 +115,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     no training rows. Rows are handled one by one, so repeated rows and null ids change nothing.
     """
     require_columns(docs, ["doc_id", "text"])
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
     step_bytes = _STEP_BYTES_TIMES_LANGUAGES // max(len(model.languages), 2)
     predict = text_function(lambda texts: shared.value.predict(texts), _PREDICTION, step_bytes)
     return docs.select(doc_id(), predict(valid_text_bytes()).alias("found")).select("doc_id", "found.*")

@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from shelfcast.llm.batches import Columns, map_texts
+from shelfcast.llm.batches import Columns, map_texts, share
 from shelfcast.llm.rows import doc_id, valid_text_bytes
 from shelfcast.llm.words import VERBATIM, Words
 from shelfcast.sources.tables import require_columns
@@ -49,7 +49,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     if by_word:
         _require_word_tokenizer(definition)
-    encoder = docs.sparkSession.sparkContext.broadcast((WordEncoder if by_word else TextEncoder)(definition))
+    encoder = share(docs.sparkSession, (WordEncoder if by_word else TextEncoder)(definition))
     return map_texts(
         docs.select(doc_id(), valid_text_bytes().alias("data")),
         partial(_cut_pieces, encoder, capacity, end_id),

@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import Columns, map_texts, run_bounds, text_function
+from shelfcast.llm.batches import Columns, map_texts, run_bounds, share, text_function
 from shelfcast.llm.hashing import Banding, shingle_hashes
 from shelfcast.llm.rows import doc_id, settle, valid_text_bytes
 from shelfcast.llm.segments import ExtremeValueLaw, Segment, maximal_segments
@@ -65,7 +65,7 @@ class ToxicityModel:
 
     def assessment(self, spark: SparkSession, column: str = "text") -> Column:
         """Return a struct of ``score`` and ``passages`` for a text column."""
-        model = spark.sparkContext.broadcast(self)
+        model = share(spark, self)
         return text_function(lambda texts: model.value.assess(texts), _ASSESSMENT)(valid_text_bytes(column))
 
 
@@ -91,7 +91,7 @@ def fit_toxicity(
         return Lexicon.fit(counts.select("word", *totals), settings)
 
     *fold_lexicons, lexicon = map_concurrently(spark, fit_without, range(_FOLDS + 1))
-    score_unseen = partial(_score_unseen, spark.sparkContext.broadcast(fold_lexicons))
+    score_unseen = partial(_score_unseen, share(spark, fold_lexicons))
     unseen = map_texts(sample, score_unseen, "toxic boolean, n_tokens long, scores array<double>").collect()
     return ToxicityModel(lexicon, *_calibrate(sorted(unseen), settings.min_log_odds))
 

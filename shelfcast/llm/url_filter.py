@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import text_function
-from shelfcast.llm.digest_array import SHARD_ENTRIES, DigestMap
+from shelfcast.llm.digest_array import SHARD_ENTRIES, DigestMap, publish_map
 from shelfcast.llm.rows import lower_ascii, settle
 from shelfcast.sources.tables import require_columns
 
@@ -61,7 +61,7 @@ def judge_urls(
         F.count("*"), F.sum(F.octet_length("rule") + _BYTES_PER_ENTRY), F.max(F.octet_length("host"))
     ).first()
     if 2 * (n_bytes or 0) <= max_index_bytes:
-        index = DigestMap.publish(_entries(rules), 2 * n_rules, shard_entries)
+        index = publish_map(_entries(rules), 2 * n_rules, shard_entries)
         decide = text_function(partial(_decide, index, longest_host or 0), "struct<rule: string, verdict: string>")
         decided = urls.withColumn("decision", decide(F.col("host").cast("binary"), F.col("path").cast("binary")))
     else:
