@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # As on a cluster, workers must not find the package in their working folder.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )
