@@ -87,7 +87,8 @@ def _spans_by_document(docs: DataFrame, min_length: int, passages_per_anchor: in
         sharded = sharded.withColumn("offset", F.col("offset") + F.col("start"))
         crowded = (F.col("variants") > passages_per_anchor) & F.lit(anchor_length < min_length)
         shards = sharded.where(~crowded).select("anchor", *_TEXT_KEY, "data")
-        marks.append(map_groups(shards, ["anchor"], partial(_mark_long_matches, min_length), _MARKS, _SHARD_BYTES))
+        matches = map_groups(shards, ["anchor"], partial(_mark_long_matches, min_length), _MARKS, _SHARD_BYTES)
+        marks.append(settle(matches))
         texts = sharded.where(crowded).select(*_TEXT_KEY, "data")
         if texts.isEmpty():
             break
