@@ -14,6 +14,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numbers import TOLERANCE
 from shelfcast.models.learner import TrainingSet
 from shelfcast.operators.features import assemble_features
 from shelfcast.operators.splits import is_held_out
@@ -199,8 +200,12 @@ QUICK = PRESETS["quick"]
 
 
 def learning_curve(ensemble: GBTRegressionModel, rows: DataFrame) -> list[float]:
-    """Return the RMSE of the first 1, 2, 3, ... trees on assembled rows, from one pass."""
-    return [math.sqrt(squared) for squared in ensemble.evaluateEachIteration(rows, "squared")]
+    """Return the RMSE of the first 1, 2, 3, ... trees on assembled rows, from one pass.
+
+    Floating-point noise counts as 0; otherwise a set that is fitted perfectly would seem to improve for ever.
+    """
+    errors = map(math.sqrt, ensemble.evaluateEachIteration(rows, "squared"))
+    return [error if error > TOLERANCE else 0.0 for error in errors]
 
 
 def stopping_point(errors: Sequence[float], patience: int) -> tuple[int, int]:

@@ -84,6 +84,13 @@ def test_without_a_head_start_every_tree_corrects_only_its_share(misleading):
     assert errors == pytest.approx([((2.5 * 0.99**n) ** 2 + 0.52) ** 0.5 for n in range(1, 26)], rel=0.02)
 
 
+def test_patience_also_ends_a_perfect_fit_without_held_out_rows(misleading):
+    learnable = misleading.fit_rows.withColumn("label", F.col("coarse") / 3)
+    learner = BoostedTrees(depth=1, rate=0.99, feature_share=1, patience=1, head_start=0)
+    notes = learner.fit(replace(misleading, rows=learnable, n_rows=400, n_valid=0)).notes()
+    assert notes == {"rounds": 6, "trees_kept": 5, "stopped_by": "patience"}
+
+
 def test_the_full_preset():
     full = PRESETS["full"]
     assert (full.depth, full.rate, full.max_rounds, full.patience) == (10, 0.007, 8000, 100)
