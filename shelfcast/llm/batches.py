@@ -86,6 +86,12 @@ def take_columns(batch: pa.RecordBatch, names: Iterable[str], rows: np.ndarray)
     return {name: batch[name].take(rows) for name in names}
 
 
+def lists_by_owner(fields: Columns, owners: np.ndarray, n_owners: int) -> pa.ListArray:
+    """Return one list of structs per owner, from the structs' fields and the ascending numbers of their owners."""
+    structs = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(n_owners + 1)), structs)
+
+
 def bounds_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     """Return the offsets of pieces with these sizes when laid end to end, followed by the total."""
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))

@@ -8,9 +8,7 @@
 4. Each connected component keeps its first paragraph, and the others are cut out.
 
 A passage that was pasted into the middle of a paragraph, or that runs over short lines, has no paragraph of its own.
-So documents are also divided by content, into *excerpts* of ``min_words`` words that start where the hash is smallest
-among ``min_words`` + 1 consecutive starts. A verbatim passage of twice ``min_words`` words holds the same excerpt
-wherever it stands. Excerpts are folded and removed like paragraphs, but not banded.
+``pasted_passages`` finds these from the same scan, and their later copies are cut out too.
 
 Words are runs of letters, digits and non-ASCII characters, with A-Z in lower case.
 """
@@ -27,16 +25,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import Columns, bounds_of, map_texts, run_bounds, take_columns, text_function
+from shelfcast.llm.batches import Columns, bounds_of, lists_by_owner, map_texts, text_function
 from shelfcast.llm.components import LINKS, beside_component, star_links
-from shelfcast.llm.hashing import Banding, minimizers, range_hashes, shingle_hashes
+from shelfcast.llm.hashing import Banding, shingle_hashes
+from shelfcast.llm.pasted_passages import EXCERPTS, PLACE, cut_excerpts, pasted_passages
 from shelfcast.llm.rows import ROW_KEY, doc_id, id_of_key, keyed_texts, settle, text_bytes, with_findings
 from shelfcast.llm.spans import cut_spans, read_spans, without_spans
 from shelfcast.llm.tiles import compare_tile_pairs, deal_tile_pairs
 from shelfcast.llm.words import ALPHANUMERIC, Words
 
-_PLACE = [*ROW_KEY, "start", "end"]
-_UNITS = "id_key long, text_key long, start long, end long, digest binary, n_words long, bands array<long>"
+_PARAGRAPHS = "array<struct<start: bigint, end: bigint, digest: binary, n_words: bigint, bands: array<bigint>>>"
+_UNITS = f"id_key long, text_key long, paragraphs {_PARAGRAPHS}, excerpts {EXCERPTS}"
 _SCAN_BYTES = 1 << 20
 _TYPICAL_WORDS = 256
 _SHINGLES_AT_ONCE = 2048
@@ -48,7 +47,8 @@ class ParagraphSettings:
 
     Similarity is the Jaccard index of the sets of ``shingle_words``-word shingles. Bands are tuned, within
     ``max_hashes`` hashes, so that a pair exactly at ``min_similarity`` collides with a chance of ``recall``; more
-    similar pairs do so more surely. ``tile_rows`` bounds a task's memory, not the result.
+    similar pairs do so more surely. Apart from paragraphs, every run of ``passage_words`` words that also starts at
+    an earlier place is a duplicate. ``tile_rows`` bounds a task's memory, not the result.
     """
 
     min_words: int = 25
@@ -57,6 +57,11 @@ class ParagraphSettings:
     recall: float = 0.99
     max_hashes: int = 64
     tile_rows: int = 1024
+    passage_words: int = 50
+
+    def __post_init__(self) -> None:
+        if min(self.min_words, self.shingle_words, self.tile_rows, self.passage_words) < 1:
+            raise ValueError("min_words, shingle_words, tile_rows and passage_words must be positive")
 
     @property
     def banding(self) -> Banding:
@@ -91,7 +96,7 @@ def remove_duplicate_paragraphs(docs: DataFrame, settings: ParagraphSettings = P
 
 
 def paragraph_removals(docs: DataFrame, settings: ParagraphSettings = ParagraphSettings()) -> DataFrame:
-    """Return each removed paragraph or excerpt (``doc_id``, ``start``, ``end``) beside the one kept in its stead."""
+    """Return each removed paragraph or passage (``doc_id``, ``start``, ``end``) beside the one kept in its stead."""
     return _removals(docs, settings).select(
         id_of_key(F.col("id_key")).alias("doc_id"),
         "start",
@@ -108,14 +113,20 @@ def _spans_by_document(docs: DataFrame, settings: ParagraphSettings) -> DataFram
 
 
 def _removals(docs: DataFrame, settings: ParagraphSettings) -> DataFrame:
-    """Return the place of every unit that is not the first of its cluster, and that first one's as ``kept``."""
+    """Return the ``PLACE`` of every duplicate paragraph and passage, and that of its original as ``kept``."""
     texts = keyed_texts(docs)
     units = settle(map_texts(texts, partial(_cut_units, settings, settings.banding), _UNITS, _SCAN_BYTES))
-    folded = units.groupBy("digest", "n_words", "bands").agg(
-        F.count("*").alias("copies"), F.min(F.struct(*_PLACE)).alias("first")
+    paragraphs, excerpts = (units.select(*ROW_KEY, F.inline(kind)) for kind in ("paragraphs", "excerpts"))
+    passages = pasted_passages(texts, excerpts, settings.passage_words)
+    return _later_paragraphs(texts, paragraphs, settings).unionByName(passages)
+
+
+def _later_paragraphs(texts: DataFrame, paragraphs: DataFrame, settings: ParagraphSettings) -> DataFrame:
+    """Return the place of every paragraph that is not the first of its cluster, and that first one's as ``kept``."""
+    folded = paragraphs.groupBy("digest", "n_words", "bands").agg(
+        F.count("*").alias("copies"), F.min(F.struct(*PLACE)).alias("first")
     )
-    relevant = folded.where((F.col("copies") > 1) | (F.size("bands") > 0))
-    distinct = settle(relevant.withColumn("node", F.monotonically_increasing_id()))
+    distinct = settle(folded.withColumn("node", F.monotonically_increasing_id()))
 
     clustered = beside_component(
         distinct.select("node", "digest", "copies", "first"),
@@ -124,7 +135,7 @@ def _removals(docs: DataFrame, settings: ParagraphSettings) -> DataFrame:
         F.sum("copies").alias("members"),
     )
     repeated = clustered.where(F.col("members") > 1).select("digest", "kept")
-    return units.select("digest", *_PLACE).join(repeated, "digest").where(F.struct(*_PLACE) != F.col("kept"))
+    return paragraphs.join(repeated, "digest").where(F.struct(*PLACE) != F.col("kept")).select(*PLACE, "kept")
 
 
 def _similar_paragraphs(texts: DataFrame, distinct: DataFrame, settings: ParagraphSettings) -> DataFrame:
@@ -153,23 +164,24 @@ def _similar_paragraphs(texts: DataFrame, distinct: DataFrame, settings: Paragra
 
 
 def _cut_units(settings: ParagraphSettings, banding: Banding, batch: pa.RecordBatch) -> Columns:
-    """Return the paragraphs of some documents with their band keys, followed by the excerpts without any."""
+    """Return each document's paragraphs with their band keys, and its excerpts."""
     words = Words.split(batch["data"], ALPHANUMERIC)
     hashes, owners = words.hashes(), words.owners()
-    paragraphs = _paragraphs(batch["data"], words, owners, settings.min_words)
-    excerpts = _excerpts(words, hashes, owners, settings.min_words)
-    firsts, lasts, starts, ends = np.concatenate((paragraphs, excerpts), axis=1)
+    firsts, lasts, starts, ends = _paragraphs(batch["data"], words, owners, settings.min_words)
 
-    keys = banding.keys(*shingle_hashes(hashes, paragraphs[0], paragraphs[1], settings.shingle_words))
-    key_bounds = np.minimum(np.arange(len(firsts) + 1), len(keys)) * banding.bands
+    keys = banding.keys(*shingle_hashes(hashes, firsts, lasts, settings.shingle_words))
     contents = map(hashes.data.__getitem__, map(slice, firsts.tolist(), lasts.tolist()))
-    return {
-        **take_columns(batch, ROW_KEY, owners[firsts]),
+    fields = {
         "start": starts,
         "end": ends,
-        "digest": list(map(xxhash.xxh3_128_digest, contents)),
+        "digest": pa.array(map(xxhash.xxh3_128_digest, contents), pa.binary()),
         "n_words": lasts - firsts,
-        "bands": pa.ListArray.from_arrays(key_bounds, keys.ravel()),
+        "bands": pa.ListArray.from_arrays(np.arange(len(keys) + 1) * banding.bands, keys.ravel()),
+    }
+    return {
+        **{name: batch[name] for name in ROW_KEY},
+        "paragraphs": lists_by_owner(fields, owners[firsts], batch.num_rows),
+        "excerpts": cut_excerpts(batch["data"], words, hashes, settings.passage_words),
     }
 
 
@@ -186,18 +198,6 @@ def _paragraphs(texts: pa.Array, words: Words, owners: np.ndarray, min_words: in
     return np.stack((word_bounds[long], word_bounds[long + 1], starts, np.minimum(ends, sizes[owner])))
 
 
-def _excerpts(words: Words, hashes: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
-    """Return the range of words and of bytes of the excerpt that each passage of twice ``size`` words chooses."""
-    if len(hashes) < 2 * size:
-        return np.empty((4, 0), np.int64)
-    candidates = np.arange(len(hashes) - size + 1)
-    chosen = minimizers(range_hashes(hashes, candidates, candidates + size), size + 1)
-    chosen = chosen[owners[: len(chosen)] == owners[2 * size - 1 :]]
-    firsts = chosen[run_bounds(chosen)[:-1]]
-    lasts = firsts + size - 1
-    return np.stack((firsts, lasts + 1, words.starts[firsts], words.starts[lasts] + words.sizes[lasts]))
-
-
 def _shingle_sets(width: int, paragraphs: pa.Array) -> list[np.ndarray]:
     words = Words.split(paragraphs, ALPHANUMERIC)
     shingles, bounds = shingle_hashes(words.hashes(), words.bounds[:-1], words.bounds[1:], width)

@@ -57,6 +57,21 @@ def repeated_spans(texts, min_length):
     return results
 
 
+def pasted_spans(texts, size):
+    """Return each text's byte ranges that lie in a run of ``size`` words that also starts at an earlier place."""
+    seen, results = set(), []
+    for text in map(encoded, texts):
+        words = list(re.finditer(rb"([^\x00-\x2F\x3A-\x60\x7B-\x7F]+)[!-/:-@\[-`{-~]*", text.lower()))
+        covered = bytearray(len(text))
+        for first, window in enumerate(windows([word[1] for word in words], size)):
+            if (key := b" ".join(window)) in seen:
+                start, end = words[first].start(), words[first + size - 1].end()
+                covered[start:end] = b"\1" * (end - start)
+            seen.add(key)
+        results.append([run.span() for run in re.finditer(b"\1+", covered)])
+    return results
+
+
 def contamination(texts, items, size):
     """Return each text's number of words, number of hit words and matching items."""
     owners = defaultdict(set)
