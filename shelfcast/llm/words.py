@@ -82,4 +82,5 @@ class Words:
     def hashes(self) -> np.ndarray:
         """Return a 64-bit hash of each word."""
         spellings, places = self.distinct()
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings.to_pylist()), np.uint64, len(spellings))[places]
+        hashes = map(xxhash.xxh3_64_intdigest, spellings.to_numpy(zero_copy_only=False))
+        return np.fromiter(hashes, np.uint64, len(spellings))[places]
