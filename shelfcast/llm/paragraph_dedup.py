@@ -127,10 +127,14 @@ def _later_paragraphs(texts: DataFrame, paragraphs: DataFrame, settings: Paragra
         F.count("*").alias("copies"), F.min(F.struct(*PLACE)).alias("first")
     )
     distinct = settle(folded.withColumn("node", F.monotonically_increasing_id()))
+    members = _bucket_members(distinct)
+    collisions = members.groupBy("node").agg(F.count("*").alias("collisions"))
+    suspects = distinct.drop("bands").join(collisions, "node", "left")
+    suspects = settle(suspects.where((F.col("copies") > 1) | (F.col("collisions") > 0)))
 
     clustered = beside_component(
-        distinct.select("node", "digest", "copies", "first"),
-        _similar_paragraphs(texts, distinct, settings),
+        suspects.select("node", "digest", "copies", "first"),
+        _similar_paragraphs(texts, suspects.where(F.col("collisions") > 0), members, settings),
         F.min("first").alias("kept"),
         F.sum("copies").alias("members"),
     )
@@ -138,15 +142,20 @@ def _later_paragraphs(texts: DataFrame, paragraphs: DataFrame, settings: Paragra
     return paragraphs.join(repeated, "digest").where(F.struct(*PLACE) != F.col("kept")).select(*PLACE, "kept")
 
 
-def _similar_paragraphs(texts: DataFrame, distinct: DataFrame, settings: ParagraphSettings) -> DataFrame:
-    """Return links that connect every two paragraphs that collide and are similar enough."""
+def _bucket_members(distinct: DataFrame) -> DataFrame:
+    """Return each ``node`` of each ``bucket`` that has several, with the bucket's ``size`` and its pivot ``other``."""
     postings = distinct.select("node", F.explode("bands").alias("bucket"))
     buckets = postings.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("size"))
-    members = settle(postings.join(settle(buckets.where(F.col("size") > 1)), "bucket"))
+    return settle(postings.join(settle(buckets.where(F.col("size") > 1)), "bucket"))
+
 
-    colliding = distinct.select("node", "first.*").join(members, "node", "left_semi")
+def _similar_paragraphs(
+    texts: DataFrame, colliding: DataFrame, members: DataFrame, settings: ParagraphSettings
+) -> DataFrame:
+    """Return links that connect every two paragraphs that collide and are similar enough."""
     shingle_sets = text_function(partial(_shingle_sets, settings.shingle_words), "array<bigint>")
-    shingles = settle(read_spans(texts, colliding, ROW_KEY).select("node", shingle_sets("data").alias("shingles")))
+    read = read_spans(texts, colliding.select("node", "first.*"), ROW_KEY)
+    shingles = settle(read.select("node", shingle_sets("data").alias("shingles")))
 
     followers = members.where(F.col("node") != F.col("other"))
     pairs = followers.select("node", "other").distinct()
@@ -157,7 +166,7 @@ def _similar_paragraphs(texts: DataFrame, distinct: DataFrame, settings: Paragra
 
     crowded = followers.where(F.col("size") > 2)
     crowded = crowded.join(to_pivots.withColumn("linked", F.lit(True)), ["node", "other"], "left")
-    crowded = settle(crowded.join(distinct.select("node", "n_words"), "node").drop("other", "size"))
+    crowded = settle(crowded.join(colliding.select("node", "n_words"), "node").drop("other", "size"))
     load = F.greatest(F.lit(1), F.col("n_words") / _TYPICAL_WORDS) / settings.tile_rows
     dealt = deal_tile_pairs(crowded, load, settled=F.col("linked").isNotNull()).join(shingles, "node")
     return to_pivots.union(compare_tile_pairs(dealt, partial(_link, settings.min_similarity), LINKS))
