@@ -29,7 +29,7 @@ from shelfcast.llm.batches import Columns, bounds_of, lists_by_owner, map_texts,
 from shelfcast.llm.components import LINKS, beside_component, star_links
 from shelfcast.llm.hashing import Banding, shingle_hashes
 from shelfcast.llm.pasted_passages import EXCERPTS, PLACE, cut_excerpts, pasted_passages
-from shelfcast.llm.rows import ROW_KEY, doc_id, id_of_key, keyed_texts, settle, text_bytes, with_findings
+from shelfcast.llm.rows import ROW_KEY, doc_id, id_of_key, keyed_texts, settle, settle_result, text_bytes, with_findings
 from shelfcast.llm.spans import cut_spans, read_spans, without_spans
 from shelfcast.llm.tiles import compare_tile_pairs, deal_tile_pairs
 from shelfcast.llm.words import ALPHANUMERIC, Words
@@ -109,7 +109,7 @@ def paragraph_removals(docs: DataFrame, settings: ParagraphSettings = ParagraphS
 
 def _spans_by_document(docs: DataFrame, settings: ParagraphSettings) -> DataFrame:
     spans = F.collect_set(F.struct("start", "end")).alias("spans")
-    return settle(_removals(docs, settings).groupBy(*ROW_KEY).agg(spans))
+    return settle_result(docs.sparkSession, lambda: _removals(docs, settings).groupBy(*ROW_KEY).agg(spans))
 
 
 def _removals(docs: DataFrame, settings: ParagraphSettings) -> DataFrame:
@@ -117,7 +117,7 @@ def _removals(docs: DataFrame, settings: ParagraphSettings) -> DataFrame:
     texts = keyed_texts(docs)
     units = settle(map_texts(texts, partial(_cut_units, settings, settings.banding), _UNITS, _SCAN_BYTES))
     paragraphs, excerpts = (units.select(*ROW_KEY, F.inline(kind)) for kind in ("paragraphs", "excerpts"))
-    passages = pasted_passages(texts, excerpts, settings.passage_words)
+    passages = settle_result(docs.sparkSession, lambda: pasted_passages(texts, excerpts, settings.passage_words))
     return _later_paragraphs(texts, paragraphs, settings).unionByName(passages)
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.session import temporary_settings
 from shelfcast.sources.tables import require_columns
-from shelfcast.storage.staging import stage
+from shelfcast.storage.staging import stage, staging_path, staging_scope
 
 ROW_KEY = ["id_key", "text_key"]
 
@@ -77,3 +78,12 @@ def settle(rows: DataFrame) -> DataFrame:
     """
     with temporary_settings(rows.sparkSession, _SETTLING):
         return stage(rows)
+
+
+def settle_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Like ``settle`` for the rows that ``compute`` returns, and remove what it has settled on the way to them."""
+    path = staging_path(spark)
+    with staging_scope(spark), temporary_settings(spark, _SETTLING):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
