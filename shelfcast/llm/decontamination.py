@@ -48,12 +48,11 @@ def find_contamination(
     listed once, and a null one marks words but is not listed.
     """
     found = _search(docs, benchmark, window, block_bytes, _window_matches, _MATCHES)
-    merged = found.groupBy(*ROW_KEY, "n_words").agg(
-        F.count_if(F.col("block") == 0).cast("int").alias("copies"),
-        F.sort_array(F.flatten(F.collect_set("matches"))).alias("matches"),
-    )
-    return merged.select(
-        F.explode(F.array_repeat(id_of_key(F.col("id_key")), "copies")).alias("doc_id"),
+    in_all_blocks = F.sort_array(F.flatten(F.collect_set("matches"))).alias("matches")
+    matched = settle(found.where(F.size("matches") > 0).groupBy(*ROW_KEY).agg(in_all_blocks))
+    rows = found.where(F.col("block") == 0).drop("matches").join(matched, ROW_KEY, "left")
+    return rows.withColumn("matches", F.coalesce("matches", F.array())).select(
+        id_of_key(F.col("id_key")).alias("doc_id"),
         "n_words",
         "matches",
         _covered_words(F.col("matches")).alias("n_hit"),
