@@ -56,8 +56,18 @@ def scan_licenses(
 
     worded = docs.select(*row_key(), _words(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("words"))
     postings = settle(_index(_template_words(docs.sparkSession, templates), worded, settings, join_hint))
-    notices = _align(_look_up(worded, postings.hint(join_hint)), settings)
-    return _summarise(notices, settings)
+    looked_up = settle(_look_up(worded, postings.hint(join_hint)))
+    is_hit = F.col("template").isNotNull()
+    summaries = settle(_summarise(_align(looked_up.where(is_hit), settings)))
+    return looked_up.where(~is_hit).join(summaries, ROW_KEY, "left").select(
+        id_of_key(F.col("id_key")).alias("doc_id"),
+        "n_words",
+        F.coalesce("n_base", F.lit(0)).alias("n_base"),
+        "first_word",
+        "last_word",
+        *(F.coalesce(name, F.array()).alias(name) for name in ("base_labels", "labels")),
+        F.coalesce("score", F.lit(0.0)).alias("score"),
+    )
 
 
 def _words(text: Column) -> Column:
@@ -118,34 +128,30 @@ def _look_up(worded: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def _align(hits: DataFrame, settings: LicenseSettings) -> DataFrame:
-    """Gather the hits that agree on a template's start. Each hit votes in its own band of starts and in the next."""
+    """Return the notices that count. Each hit votes for a template's start in its own band of starts and the next."""
     votes = hits.withColumn("ahead", F.explode(F.array(F.lit(0), F.lit(1))))
     own_band, verified = F.col("ahead") == 0, F.col("phrase_start").isNotNull()
     band = F.floor(F.col("notice_start") / settings.slack) + F.col("ahead")
     weights = F.collect_set(F.struct("offset", "weight"))
     return (
-        votes.where(own_band | F.col("template").isNotNull())
-        .groupBy(*ROW_KEY, "n_words", "template", "label", "base", "n_phrases", band.alias("band"))
+        votes.groupBy(*ROW_KEY, "template", "label", "base", "n_phrases", band.alias("band"))
         .agg(
             F.round(F.aggregate(weights, F.lit(0.0), lambda total, hit: total + hit["weight"]), 9).alias("coverage"),
             F.size(F.collect_set(F.when(verified, F.col("offset")))).alias("n_verified"),
             F.collect_set(F.when(own_band, F.col("phrase_start"))).alias("starts"),
-            F.count_if(F.col("template").isNull()).alias("copies"),
         )
+        .where((F.col("n_verified") == F.col("n_phrases")) & (F.col("coverage") >= settings.min_coverage))
     )
 
 
-def _summarise(notices: DataFrame, settings: LicenseSettings) -> DataFrame:
-    found = (F.col("n_verified") == F.col("n_phrases")) & (F.col("coverage") >= settings.min_coverage)
-    base = found & F.col("base")
-    summary = notices.groupBy(*ROW_KEY, "n_words").agg(
-        F.sum("copies").cast("int").alias("copies"),
-        F.sum(F.when(base, F.size("starts")).otherwise(0)).alias("n_base"),
+def _summarise(notices: DataFrame) -> DataFrame:
+    """Return one row for each different document that has a notice."""
+    base = F.col("base")
+    return notices.groupBy(*ROW_KEY).agg(
+        F.sum(F.when(base, F.size("starts"))).alias("n_base"),
         F.min(F.when(base, F.array_min("starts"))).alias("first_word"),
         F.max(F.when(base, F.array_max("starts"))).alias("last_word"),
         F.sort_array(F.collect_set(F.when(base, F.col("label")))).alias("base_labels"),
-        F.sort_array(F.collect_set(F.when(found, F.col("label")))).alias("labels"),
-        F.max(F.when(found, F.col("coverage")).otherwise(0.0)).alias("score"),
+        F.sort_array(F.collect_set("label")).alias("labels"),
+        F.max("coverage").alias("score"),
     )
-    each_copy = F.explode(F.array_repeat(id_of_key(F.col("id_key")), "copies")).alias("doc_id")
-    return summary.select(each_copy, "*").drop(*ROW_KEY, "copies")
