@@ -6,14 +6,15 @@ of lengths, which has at most one row per possible length. The plan says where t
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.bin_packing import Pattern, plan_bins
 from shelfcast.llm.rows import settle
+from shelfcast.operators.numbering import number_rows
 from shelfcast.session import summary_table
 from shelfcast.sources.tables import require_columns
 
@@ -33,10 +34,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     pieces = settle(pieces.drop("sequence_id", "offset"))
     lengths = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     histogram = dict(pieces.groupBy(lengths).count().collect())
-    slots = summary_table(pieces.sparkSession, _slots(plan_bins(histogram, capacity)), _SLOTS)
+    slots = summary_table(pieces.sparkSession, _slots(plan_bins(histogram, capacity), histogram), _SLOTS)
 
-    ranked = _rank_within_length(pieces, histogram)
-    placed = ranked.join(F.broadcast(slots), "length").where("first_rank <= rank AND rank < end_rank")
+    placed = _rank_by_length(pieces).join(F.broadcast(slots), "length").where("first_rank <= rank AND rank < end_rank")
     return placed.selectExpr(
         "row.*",
         "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
@@ -52,35 +52,28 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     return placed.groupBy("sequence_id").agg(pieces).select("sequence_id", ids.alias("ids"), *contents)
 
 
-def _slots(patterns: Iterable[Pattern]) -> Iterator[tuple[int, ...]]:
-    """Give each entry of each pattern a range of ranks among the pieces of its length."""
-    used: Counter[int] = Counter()
+def _slots(patterns: Iterable[Pattern], histogram: Mapping[int, int]) -> Iterator[tuple[int, ...]]:
+    """Give each entry of each pattern a range of the ranks that the pieces of its length have."""
+    lengths = sorted(histogram)
+    next_rank = dict(zip(lengths, accumulate(map(histogram.get, lengths), initial=0), strict=False))
     sequence = 0
     for content, bins in patterns:
         offset = 0
         for length, copies in content:
-            yield length, used[length], used[length] + bins * copies, sequence, copies, offset
-            used[length] += bins * copies
+            yield length, next_rank[length], next_rank[length] + bins * copies, sequence, copies, offset
+            next_rank[length] += bins * copies
             offset += length * copies
         sequence += bins
 
 
-def _rank_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
-    """Return each piece as the struct ``row``, with its ``length`` and a ``rank`` from 0 among those of that length.
+def _rank_by_length(pieces: DataFrame) -> DataFrame:
+    """Return each stored piece as the struct ``row``, with its ``length`` and a ``rank`` from 0, shortest first.
 
-    A common length is divided into lanes that are numbered apart. There are at most as many lanes as lengths plus
-    four per shuffle partition, which bounds the two tables that are broadcast.
+    The sort key ends in the row's place in the files, so a common length, a common id and even copies of one row are
+    shared evenly among the tasks. A task that is run again reads the same places.
     """
-    spark = pieces.sparkSession
-    lane_rows = sum(histogram.values()) // (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))) + 1
-    lanes = [(length, count // lane_rows + 1) for length, count in histogram.items()]
-    dealt = (
-        pieces.select(F.struct("*").alias("row"), F.col("length").cast("long"))
-        .join(F.broadcast(summary_table(spark, lanes, "length long, lanes long")), "length")
-        .withColumn("lane", F.pmod(F.xxhash64("row.doc_id", "row.piece"), "lanes"))
-    )
-    in_earlier_lanes = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
-    lane_starts = dealt.groupBy("length", "lane").count().select("length", "lane", in_earlier_lanes.alias("before"))
-    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("row")) - 1
-    numbered = dealt.join(F.broadcast(lane_starts), ["length", "lane"])
-    return numbered.select("row", "length", (F.col("before") + in_lane).alias("rank"))
+    rows = pieces.select(
+        F.struct("*").alias("row"), F.col("length").cast("long"), F.monotonically_increasing_id().alias("place")
+    ).withColumn("content", F.xxhash64(F.col("row").cast("string")))
+    ordered = rows.orderBy("length", "row.doc_id", "row.piece", "content", "place")
+    return number_rows(ordered.select("row", "length"), "rank")
