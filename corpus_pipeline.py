@@ -10,6 +10,9 @@ them reaches packing, as a lone end-of-document token. An empty table gives an e
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +21,11 @@ from shelfcast.llm.jobs import lay_out_sequences, train_toxicity
 from shelfcast.llm.repeated_spans import remove_repeated_spans
 from shelfcast.llm.simhash import drop_simhash_duplicates
 from shelfcast.llm.toxicity import drop_toxic
+from shelfcast.session import build_session
 from shelfcast.sources.tables import read_table
 from shelfcast.storage.outputs import Outputs
 from shelfcast.storage.staging import staging_scope
+from shelfcast.storage.versions import VersionedTable
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,10 +63,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, storing each one's result under its name in ``out_dir``."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply all stages to the folder's ``documents``, storing each one's result under its name in ``out_dir``.
+
+    With ``resume``, a run that was stopped goes on after its last finished stage, so its inputs must not have changed.
+    If there is no such run, a new one starts. Results carry the number of their run, and two runs never mix.
+    """
     outputs, docs = Outputs(spark, out_dir), read_table(spark, sf_dir, "documents")
-    for name, apply in STAGES:
-        with staging_scope(spark):
-            docs = outputs.write(name, apply(spark, docs, sf_dir))
+    tables = [VersionedTable(spark, outputs.path(name)) for name, _ in STAGES]
+    last_started, last_finished = tables[0].last_number(), tables[-1].last_number()
+    this_run = last_started if resume and last_started > last_finished else last_started + 1
+    for table, (_, apply) in zip(tables, STAGES, strict=True):
+        if table.last_number() < this_run:
+            with staging_scope(spark):
+                table.commit(apply(spark, docs, sf_dir), snapshot=True, number=this_run)
+        docs = table.read()
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how many rows each stage has left."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("--data-dir", required=True, help="folder with documents, labels and benchmark")
+    parser.add_argument("--out-dir", required=True, help="folder for the result of each stage")
+    parser.add_argument("--resume", action="store_true", help="go on after the last finished stage of a stopped run")
+    parser.add_argument("--master", help="Spark master; by default spark-submit decides")
+    args = parser.parse_args(argv)
+
+    spark = build_session(args.master)
+    run(spark, args.data_dir, args.out_dir, args.resume)
+    for name, _ in STAGES:
+        print(f"{name}: {Outputs(spark, args.out_dir).read(name).count():,} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -3,13 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corpus_pipeline import STAGES, run
 from shelfcast.llm.__main__ import main
 from shelfcast.session import summary_table
 from shelfcast.sources.tables import read_table
 from shelfcast.storage.outputs import Outputs
 from tests.llm.corpora import by_id, documents, prose, with_word_changed
-from tests.support import rows_of
+from tests.support import Stopped, rows_of, stop_before_commit
 
 SHARED, ITEM = prose("shared passage", 60), prose("benchmark item", 15)
 CLEAN = [prose(n, 100) for n in range(200)]
@@ -38,6 +39,22 @@ def corpus_dir(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture
+def stages_run(monkeypatch):
+    """Put three quick stages in place of the real ones, and list the calls. The n-th call drops document n."""
+    calls = []
+
+    def stage_named(name):
+        def apply(spark, docs, sf_dir):
+            calls.append(name)
+            return docs.where(F.col("doc_id") != len(calls))
+
+        return name, apply
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage_named(name) for name in ("first", "second", "third")])
+    return calls
+
+
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus_dir, tmp_path):
     packed, outputs = run(spark, corpus_dir, str(tmp_path)), Outputs(spark, tmp_path)
     docs = read_table(spark, corpus_dir, "documents")
@@ -67,3 +84,21 @@ def test_the_command_line_stores_a_jobs_result(spark, corpus_dir, tmp_path):
     main(["benchmark_overlaps", "--data-dir", corpus_dir, "--out-dir", str(tmp_path)])
     result = Outputs(spark, tmp_path).read("results/benchmark_overlaps")
     assert rows_of(result.where("contaminated"), "doc_id", "n_hit") == [(235, 15)]
+
+
+def test_a_stopped_run_goes_on_and_takes_nothing_from_the_run_before(spark, corpus_dir, tmp_path, stages_run):
+    run(spark, corpus_dir, str(tmp_path))
+    with pytest.raises(Stopped), stop_before_commit("second"):
+        run(spark, corpus_dir, str(tmp_path))
+    resumed = run(spark, corpus_dir, str(tmp_path), resume=True)
+    assert stages_run[3:] == ["first", "second", "second", "third"]
+    assert set(range(10)) - by_id(resumed).keys() == {4, 6, 7}
+
+
+def test_only_a_stopped_run_is_resumed_and_only_on_request(spark, corpus_dir, tmp_path, stages_run, capsys):
+    with pytest.raises(Stopped), stop_before_commit("third"):
+        run(spark, corpus_dir, str(tmp_path), resume=True)
+    run(spark, corpus_dir, str(tmp_path))
+    corpus_pipeline.main(["--data-dir", corpus_dir, "--out-dir", str(tmp_path), "--resume"])
+    assert stages_run == ["first", "second", "third"] * 3
+    assert capsys.readouterr().out.splitlines() == ["first: 235 rows", "second: 234 rows", "third: 233 rows"]
