@@ -37,6 +37,7 @@ _LONGEST_TRAINING_WORD = 64
 _PASSAGES_PER_CHAIN = 3
 _STEP_BYTES_TIMES_LANGUAGES = 8 << 20
 _PREDICTION = "struct<lang_pred: string, score: double, segments: array<struct<lang: string, start: long, end: long>>>"
+_STORED_MODEL = "lang string, lexicon array<string>, weights array<float>, transitions array<double>"
 
 
 @dataclass(frozen=True)
@@ -66,6 +67,18 @@ class LanguageModel:
     weights: np.ndarray
     transitions: np.ndarray
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> LanguageModel:
+        """Return the model that ``to_table`` described. Its rows may come in any order."""
+        rows = table.toArrow().sort_by("lang")
+        weights, transitions = (np.array(list(rows[name].to_numpy())) for name in ("weights", "transitions"))
+        return cls(rows["lang"].to_pylist(), rows["lexicon"].to_pylist(), weights, transitions)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """Return the model as one row per language, to be stored and later applied to corpora that have no labels."""
+        rows = zip(self.languages, self.lexicons, self.weights, self.transitions, strict=True)
+        return summary_table(spark, rows, _STORED_MODEL)
+
     def predict(self, texts: pa.Array) -> list[tuple[str, float, list[tuple[str, int, int]]]]:
         """Return each text's main language, that language's expected share of the words, and its segments."""
         results = [(UNDETERMINED, 0.0, [])] * len(texts)

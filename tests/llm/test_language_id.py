@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.crf import Chains
 from shelfcast.llm.jobs import document_languages
-from shelfcast.llm.language_id import LanguageSettings, fit_languages, identify_languages
+from shelfcast.llm.language_id import LanguageModel, LanguageSettings, fit_languages, identify_languages
 from shelfcast.session import summary_table
 from tests.llm.corpora import SYLLABLES, by_id, documents, prose, stored_rows
 from tests.support import rows_of
@@ -65,6 +65,14 @@ def test_the_whole_text_decides(spark, model):
     assert identify_languages(documents(spark, [text]), model).first().lang_pred == "aa"
 
 
+def test_a_stored_model_predicts_the_same(spark, odd_docs, no_docs, model, tmp_path):
+    untrained = fit_languages(no_docs.withColumn("lang", F.lit("aa")))
+    for name, original in (("trained", model), ("untrained", untrained)):
+        original.to_table(spark).write.parquet(f"{tmp_path}/{name}")
+        loaded = LanguageModel.from_table(spark.read.parquet(f"{tmp_path}/{name}").orderBy(F.desc("lang")))
+        assert rows_of(identify_languages(odd_docs, loaded)) == rows_of(identify_languages(odd_docs, original))
+
+
 def test_odd_rows_and_empty_tables(odd_docs, no_docs, model):
     found = rows_of(identify_languages(odd_docs, model), "doc_id", "lang_pred", "score")
     assert [doc_id for doc_id, lang, _ in found if lang == "und"] == [1, 2, 3, 4, None]
