@@ -9,7 +9,7 @@ curve maps the result to the probability that the document is toxic.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import pairwise
 
@@ -25,7 +25,7 @@ from shelfcast.llm.rows import doc_id, settle, valid_text_bytes
 from shelfcast.llm.segments import ExtremeValueLaw, Segment, maximal_segments
 from shelfcast.llm.toxicity_lexicon import Lexicon, LexiconSettings
 from shelfcast.llm.words import ALPHANUMERIC, Words
-from shelfcast.session import map_concurrently
+from shelfcast.session import map_concurrently, summary_table
 from shelfcast.sources.tables import require_columns
 
 MAX_TRAINING_DOCS = 30_000
@@ -38,6 +38,13 @@ _COPY_SHINGLE_WORDS = 5
 _ASSESSMENT = (
     "struct<score: double, passages: array<struct<start: bigint, end: bigint, log_odds: double, p_value: double>>>"
 )
+_STORED_SETTINGS = (
+    "stem_letters: int, prior_count: double, stem_votes: int, min_log_odds: double, gap_cost: double, max_terms: int"
+)
+_STORED_MODEL = (
+    f"lexicon struct<settings: struct<{_STORED_SETTINGS}>, words: map<string, double>, stems: map<string, double>>, "
+    "law struct<rate: double, decay: double>, intercept double, slope double"
+)
 
 
 @dataclass(frozen=True)
@@ -49,6 +56,17 @@ class ToxicityModel:
     intercept: float
     slope: float
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> ToxicityModel:
+        """Return the model that ``to_table`` described."""
+        (settings, words, stems), law, intercept, slope = table.select("lexicon", "law", "intercept", "slope").first()
+        lexicon = Lexicon(LexiconSettings(**settings.asDict()), words, stems)
+        return cls(lexicon, ExtremeValueLaw(**law.asDict()), intercept, slope)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """Return the model as one row, to be stored and later applied to corpora that have no labels."""
+        return summary_table(spark, [asdict(self).values()], _STORED_MODEL)
+
     def assess(self, texts: pa.Array) -> list[tuple[float, list[tuple[int, int, float, float]]]]:
         """Return each text's probability of being toxic, and its significant passages."""
         words = Words.split(texts, ALPHANUMERIC)
@@ -82,7 +100,7 @@ def fit_toxicity(
     lexicons that have not seen the scored document. Without toxic labels the model finds nothing toxic.
     """
     spark = docs.sparkSession
-    sample = _without_copies(_labelled_sample(docs, labels, max_training_docs))
+    sample = _without_copies(_labelled_sample(docs, labels, max_training_docs), max_training_docs)
     counts = settle(_count_words(sample))
 
     def fit_without(fold: int) -> Lexicon:
@@ -122,8 +140,11 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_docs: int) -> DataF
     return settle(sample.withColumn("fold", F.pmod("text_key", F.lit(_FOLDS))))
 
 
-def _without_copies(sample: DataFrame) -> DataFrame:
-    """Keep the texts that come first in each of their MinHash buckets, once each."""
+def _without_copies(sample: DataFrame, max_docs: int) -> DataFrame:
+    """Keep the texts that come first in each of their MinHash buckets, once each.
+
+    One id may stand for any number of texts, so ``max_docs`` is applied again, to the texts that hash lowest.
+    """
 
     def band_keys(texts: pa.Array) -> list[np.ndarray]:
         words = Words.split(texts, ALPHANUMERIC)
@@ -133,7 +154,7 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     bands = settle(sample.select("text_key", F.explode_outer(text_function(band_keys, "array<bigint>")("data"))))
     firsts = bands.groupBy("col").agg(F.min("text_key").alias("text_key"))
     originals = firsts.groupBy("text_key").count().where(F.col("count") == _COPY_BANDING.bands)
-    kept = sample.join(F.broadcast(originals), "text_key", "left_semi")
+    kept = sample.join(F.broadcast(originals.orderBy("text_key").limit(max_docs)), "text_key", "left_semi")
     return settle(kept.groupBy("text_key", "fold", "data").agg(F.max("toxic").alias("toxic")))
 
 

@@ -1,6 +1,7 @@
 """Toxic passages and their scores. The insults are made up for the tests."""
 
 import zlib
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.jobs import toxicity_scores, train_toxicity
 from shelfcast.llm.segments import ExtremeValueLaw, maximal_segments
-from shelfcast.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from shelfcast.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 from shelfcast.session import summary_table
-from tests.llm.corpora import by_id, documents, prose, stored_rows, with_word_changed
+from tests.llm.corpora import DOCUMENTS, by_id, documents, prose, stored_rows, with_word_changed
 from tests.support import rows_of
 
 LABELS = "doc_id long, toxic int"
@@ -78,6 +79,11 @@ def test_a_stem_speaks_for_unseen_words_only_and_copies_frame_no_bystander(spark
     assert rows_of(drop_toxic(documents(spark, texts), model), "doc_id") == [(1,), (2,)]
 
 
+def test_a_stored_model_comes_back_unchanged(spark, model, tmp_path):
+    model.to_table(spark).write.parquet(f"{tmp_path}/model")
+    assert ToxicityModel.from_table(spark.read.parquet(f"{tmp_path}/model")) == model
+
+
 def test_held_out_labels_do_not_reach_the_model(spark, training, model):
     docs, labels = training
     flipped = [(doc_id, 1 - toxic if is_held_out(doc_id) else toxic) for doc_id, toxic in labels]
@@ -86,6 +92,14 @@ def test_held_out_labels_do_not_reach_the_model(spark, training, model):
     assert (other.intercept, other.slope) == pytest.approx((model.intercept, model.slope))
 
 
+def test_training_stays_within_its_bound_when_many_texts_share_an_id(spark):
+    docs = summary_table(spark, [(n % 2, prose(n, 30)) for n in range(200)], DOCUMENTS)
+    with patch.object(ExtremeValueLaw, "fit", wraps=ExtremeValueLaw.fit) as fit_law:
+        fit_toxicity(docs, summary_table(spark, [(0, 0), (1, 0)], LABELS), max_training_docs=20)
+    _, clean_tokens, _ = fit_law.call_args.args
+    assert clean_tokens == 20 * 30
+
+
 def test_odd_rows_are_scored_and_kept(spark, odd_docs, no_docs, model):
     scores = [row.score for row in score_toxicity(odd_docs, model).collect()]
     assert len(scores) == odd_docs.count() and all(0 <= score < 0.5 for score in scores)
@@ -100,6 +114,7 @@ def test_odd_rows_are_scored_and_kept(spark, odd_docs, no_docs, model):
 def test_without_toxic_labels_nothing_is_toxic(spark, odd_docs, labels):
     model = fit_toxicity(odd_docs, summary_table(spark, labels, LABELS))
     assert drop_toxic(odd_docs, model).count() == odd_docs.count()
+    assert ToxicityModel.from_table(model.to_table(spark)) == model
 
 
 def test_held_out_accuracy_on_the_supplied_documents(spark, sample_dir):
