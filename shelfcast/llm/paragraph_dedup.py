@@ -1,13 +1,13 @@
 """Removing repeated and nearly repeated paragraphs by MinHash banding.
 
-1. Each line of at least ``min_words`` words is a paragraph. Paragraphs with the same words are folded into one.
+1. Lines, runs of short lines and whole short texts are paragraphs. Those with the same words are folded into one.
 2. The different ones collide if they agree in a band of their MinHash signatures.
 3. Colliding paragraphs are linked if the exact Jaccard similarity of their shingles reaches the threshold. Each is
    first compared with one pivot of its bucket, which settles a family of near copies in linear time. Those that the
    pivot does not settle are compared with the whole bucket, in tiles.
-4. Each connected component keeps its first paragraph, and the others are cut out.
+4. Each connected component keeps the paragraph that ends first, and those that start after it are cut out.
 
-A passage that was pasted into the middle of a paragraph, or that runs over short lines, has no paragraph of its own.
+A passage that was pasted into the middle of a line, or of a run of short lines, has no paragraph of its own.
 ``pasted_passages`` finds these from the same scan, and their later copies are cut out too.
 
 Words are runs of letters, digits and non-ASCII characters, with A-Z in lower case.
@@ -36,6 +36,7 @@ from shelfcast.llm.words import ALPHANUMERIC, Words
 
 _PARAGRAPHS = "array<struct<start: bigint, end: bigint, digest: binary, n_words: bigint, bands: array<bigint>>>"
 _UNITS = f"id_key long, text_key long, paragraphs {_PARAGRAPHS}, excerpts {EXCERPTS}"
+_BY_END = [*ROW_KEY, "end", "start"]
 _SCAN_BYTES = 1 << 20
 _TYPICAL_WORDS = 256
 _SHINGLES_AT_ONCE = 2048
@@ -45,23 +46,28 @@ _SHINGLES_AT_ONCE = 2048
 class ParagraphSettings:
     """What counts as a duplicate paragraph.
 
+    A paragraph is a line, a run of consecutive lines under ``short_line_words`` words each, or a run of lines under
+    ``min_words`` each. It needs ``min_words`` words in all, by default one shingle, since fewer recur by chance. A
+    text too short for a passage is also a paragraph as a whole, even if it has just one word.
+
     Similarity is the Jaccard index of the sets of ``shingle_words``-word shingles. Bands are tuned, within
     ``max_hashes`` hashes, so that a pair exactly at ``min_similarity`` collides with a chance of ``recall``; more
     similar pairs do so more surely. Apart from paragraphs, every run of ``passage_words`` words that also starts at
     an earlier place is a duplicate. ``tile_rows`` bounds a task's memory, not the result.
     """
 
-    min_words: int = 25
+    min_words: int = 5
     shingle_words: int = 5
     min_similarity: float = 0.8
     recall: float = 0.99
     max_hashes: int = 64
     tile_rows: int = 1024
     passage_words: int = 50
+    short_line_words: int = 25
 
     def __post_init__(self) -> None:
-        if min(self.min_words, self.shingle_words, self.tile_rows, self.passage_words) < 1:
-            raise ValueError("min_words, shingle_words, tile_rows and passage_words must be positive")
+        if min(self.min_words, self.shingle_words, self.tile_rows, self.passage_words, self.short_line_words) < 1:
+            raise ValueError("min_words, shingle_words, tile_rows, passage_words and short_line_words must be positive")
 
     @property
     def banding(self) -> Banding:
@@ -73,8 +79,8 @@ def find_duplicate_paragraphs(docs: DataFrame, settings: ParagraphSettings = Par
     """Return per document ``doc_id``, the ``text`` that is left, ``n_removed`` bytes and the removed byte ``spans``.
 
     Of each cluster the first member stays: the one with the smallest id, null last, and then the earliest place.
-    Repeats within a document go too. Null, empty and short texts come back unchanged. Rows that are equal in id and
-    text are one document, and each gets its result.
+    Repeats within a document go too. Null texts and those without a word come back unchanged. Rows that are equal in
+    id and text are one document, and each gets its result.
     """
     cut = cut_spans(text_bytes("row.text"), F.col("spans"))
     n_removed = F.aggregate("cut.spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
@@ -122,9 +128,12 @@ def _removals(docs: DataFrame, settings: ParagraphSettings) -> DataFrame:
 
 
 def _later_paragraphs(texts: DataFrame, paragraphs: DataFrame, settings: ParagraphSettings) -> DataFrame:
-    """Return the place of every paragraph that is not the first of its cluster, and that first one's as ``kept``."""
+    """Return the place of every paragraph that follows the first of its cluster, and that first one's as ``kept``.
+
+    A run or a text may resemble one of its own lines. It is no copy of that line, so what overlaps ``kept`` stays.
+    """
     folded = paragraphs.groupBy("digest", "n_words", "bands").agg(
-        F.count("*").alias("copies"), F.min(F.struct(*PLACE)).alias("first")
+        F.count("*").alias("copies"), F.min(F.struct(*_BY_END)).alias("first")
     )
     distinct = settle(folded.withColumn("node", F.monotonically_increasing_id()))
     members = _bucket_members(distinct)
@@ -139,7 +148,9 @@ def _later_paragraphs(texts: DataFrame, paragraphs: DataFrame, settings: Paragra
         F.sum("copies").alias("members"),
     )
     repeated = clustered.where(F.col("members") > 1).select("digest", "kept")
-    return paragraphs.join(repeated, "digest").where(F.struct(*PLACE) != F.col("kept")).select(*PLACE, "kept")
+    follows = F.struct(*ROW_KEY, F.col("start").alias("end")) >= F.col("kept").dropFields("start")
+    kept = F.struct(*(F.col("kept")[name].alias(name) for name in PLACE))
+    return paragraphs.join(repeated, "digest").where(follows).select(*PLACE, kept.alias("kept"))
 
 
 def _bucket_members(distinct: DataFrame) -> DataFrame:
@@ -176,7 +187,7 @@ def _cut_units(settings: ParagraphSettings, banding: Banding, batch: pa.RecordBa
     """Return each document's paragraphs with their band keys, and its excerpts."""
     words = Words.split(batch["data"], ALPHANUMERIC)
     hashes, owners = words.hashes(), words.owners()
-    firsts, lasts, starts, ends = _paragraphs(batch["data"], words, owners, settings.min_words)
+    firsts, lasts, starts, ends = _paragraphs(batch["data"], words, owners, settings)
 
     keys = banding.keys(*shingle_hashes(hashes, firsts, lasts, settings.shingle_words))
     contents = map(hashes.data.__getitem__, map(slice, firsts.tolist(), lasts.tolist()))
@@ -194,17 +205,38 @@ def _cut_units(settings: ParagraphSettings, banding: Banding, batch: pa.RecordBa
     }
 
 
-def _paragraphs(texts: pa.Array, words: Words, owners: np.ndarray, min_words: int) -> np.ndarray:
-    """Return the range of words and the range of bytes, line break included, of each line with enough words."""
+def _paragraphs(texts: pa.Array, words: Words, owners: np.ndarray, settings: ParagraphSettings) -> np.ndarray:
+    """Return the range of words and the range of bytes of each paragraph, in the order of their first words."""
+    sizes, counts = pc.binary_length(texts).to_numpy(), words.counts()
+    whole = np.stack((words.bounds[:-1], words.bounds[1:], np.zeros_like(sizes), sizes))
+    lines = _lines(texts, words, owners)
+    runs = (_runs(lines, owners, limit) for limit in (settings.min_words, settings.short_line_words))
+    parts = np.hstack((lines, *runs))
+    is_short_text = (counts > 0) & (counts < settings.passage_words)
+    found = np.hstack((whole[:, is_short_text], parts[:, parts[1] - parts[0] >= settings.min_words]))
+    return found[:, np.unique(found[0] * (len(owners) + 1) + found[1], return_index=True)[1]]
+
+
+def _lines(texts: pa.Array, words: Words, owners: np.ndarray) -> np.ndarray:
+    """Return the range of words and the range of bytes, line break included, of each line that has a word."""
     sizes = pc.binary_length(texts).to_numpy()
     text_starts = bounds_of(sizes + 1)
     lines = np.frombuffer(b"\n".join([*texts.to_pylist(), b""]), np.uint8)
     line_bounds = np.append(0, np.flatnonzero(lines == ord("\n")) + 1)
     word_bounds = np.searchsorted(words.starts + text_starts[owners], line_bounds)
-    long = np.flatnonzero(np.diff(word_bounds) >= min_words)
-    owner = owners[word_bounds[long]]
-    starts, ends = line_bounds[long] - text_starts[owner], line_bounds[long + 1] - text_starts[owner]
-    return np.stack((word_bounds[long], word_bounds[long + 1], starts, np.minimum(ends, sizes[owner])))
+    filled = np.flatnonzero(np.diff(word_bounds))
+    owner = owners[word_bounds[filled]]
+    starts, ends = line_bounds[filled] - text_starts[owner], line_bounds[filled + 1] - text_starts[owner]
+    return np.stack((word_bounds[filled], word_bounds[filled + 1], starts, np.minimum(ends, sizes[owner])))
+
+
+def _runs(lines: np.ndarray, owners: np.ndarray, limit: int) -> np.ndarray:
+    """Return the same ranges for each run of a text's consecutive lines that have fewer than ``limit`` words."""
+    firsts, lasts, starts, ends = lines[:, lines[1] - lines[0] < limit]
+    opens = np.ones(len(firsts), bool)
+    opens[1:] = (firsts[1:] != lasts[:-1]) | (owners[firsts[1:]] != owners[firsts[:-1]])
+    closes = np.roll(opens, -1)
+    return np.stack((firsts[opens], lasts[closes], starts[opens], ends[closes]))
 
 
 def _shingle_sets(width: int, paragraphs: pa.Array) -> list[np.ndarray]:

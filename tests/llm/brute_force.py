@@ -3,7 +3,7 @@
 import hashlib
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
 import xxhash
@@ -72,6 +72,38 @@ def pasted_spans(texts, size):
     return results
 
 
+def paragraph_places(text, min_words, passage_words):
+    """Return the byte ranges of a text's lines and runs of short lines, and of the text itself if it is short."""
+    lines = [(*line.span(), len(words_of(line[0].decode()))) for line in re.finditer(rb"[^\n]+\n?", encoded(text))]
+    lines = tuple(line for line in lines if line[2])
+    groups = [(line,) for line in lines]
+    for limit in (min_words, 25):
+        groups += [tuple(run) for short, run in groupby(lines, lambda line, limit=limit: line[2] < limit) if short]
+    places = {group: (group[0][0], group[-1][1]) for group in groups if sum(line[2] for line in group) >= min_words}
+    if 0 < len(words_of(text)) < passage_words:
+        places[lines] = (0, len(encoded(text)))
+    return places.values()
+
+
+def duplicate_spans(texts, min_words=5, passage_words=50):
+    """Return each text's byte ranges that lie in a pasted passage or in a later member of a cluster of paragraphs."""
+    shingles, holders, links = {}, defaultdict(list), []
+    for n, text in enumerate(texts):
+        for start, end in paragraph_places(text, min_words, passage_words):
+            words, place = tuple(words_of(encoded(text)[start:end].decode())), (n, end, start)
+            own = shingles[place] = set(windows(words, min(5, len(words))))
+            shared = Counter(other for shingle in own for other in holders[shingle])
+            links += [(place, other) for other, k in shared.items() if k / (len(own) + len(shingles[other]) - k) >= 0.8]
+            for shingle in own:
+                holders[shingle].append(place)
+    cuts = [(n, end, start) for n, spans in enumerate(pasted_spans(texts, passage_words)) for start, end in spans]
+    cuts += [(n, end, start) for (n, end, start), kept in components(shingles, links).items() if (n, start) >= kept[:2]]
+    covered = [bytearray(len(encoded(text))) for text in texts]
+    for n, end, start in cuts:
+        covered[n][start:end] = b"\1" * (end - start)
+    return [[run.span() for run in re.finditer(b"\1+", marks)] for marks in covered]
+
+
 def contamination(texts, items, size):
     """Return each text's number of words, number of hit words and matching items."""
     owners = defaultdict(set)
