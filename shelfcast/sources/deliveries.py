@@ -102,7 +102,7 @@ class DeliveredExports:
 
     def _scan(self, file_format: str, schema: str, **options: str) -> DataFrame:
         """Read the files with one of Spark's readers, adding ``file_id`` and the ``split`` that a row comes from."""
-        readable = {_file_id(file): self._readable(file) for file in self.files}
+        readable = self._readable()
         patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in readable.values()]
         rows = self.spark.read.load(patterns, file_format, schema, **options)
         rows = rows.select("*", "_metadata.file_path", F.col("_metadata.file_block_start").alias("split"))
@@ -111,8 +111,12 @@ class DeliveredExports:
         unlisted = F.raise_error(F.concat(F.lit("read a file that was not listed: "), "file_path"))
         return rows.join(F.broadcast(ids), "file_path", "left").withColumn("file_id", F.coalesce("id", unlisted))
 
-    def _readable(self, file: FileEntry) -> FileEntry:
-        return Folder(self.spark, staging_path(self.spark)).copy_in(file, "export") if file.is_hidden else file
+    def _readable(self) -> dict[int, FileEntry]:
+        """Return the files by their ids, with a copy in place of each one that Spark's readers would pass over."""
+        files = {_file_id(file): file for file in self.files}
+        hidden = {str(n): [file] for n, file in files.items() if file.is_hidden}
+        copies = Folder(self.spark, staging_path(self.spark)).copy_in(hidden) if hidden else {}
+        return {n: copies.get(str(n), file) for n, file in files.items()}
 
 
 Exports = ArchivedExports | DeliveredExports

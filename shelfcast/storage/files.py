@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from typing import NamedTuple
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
 from shelfcast.errors import MissingTableError
 
+COPY_BLOCK_BYTES = 32 << 20
+
 
 def unique_name(prefix: str) -> str:
     """Return a file name that no other attempt or run uses."""
@@ -42,6 +44,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        self._context = spark.sparkContext
         self._jvm, self._hadoop = spark._jvm, spark._jvm.org.apache.hadoop
         self._hadoop_path = self._hadoop.fs.Path
         self._root = self._hadoop_path(self.path)
@@ -103,13 +106,20 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(self._entry(name), target):
             raise OSError(f"could not create {self.child(new_name)}")
 
-    def copy_in(self, file: FileEntry, name: str) -> FileEntry:
-        """Stream a copy of a file, from any file system, into the folder."""
-        source, settings = self._hadoop_path(file.path), self._files.getConf()
-        self._hadoop.fs.FileUtil.copy(
-            source.getFileSystem(settings), source, self._files, self._entry(name), False, False, settings
-        )
-        return next(self._walk(self._entry(name), ""))
+    def copy_in(self, sources: Mapping[str, Sequence[FileEntry]]) -> dict[str, FileEntry]:
+        """Create each named file from its sources, laid end to end. Readers see it either whole or not at all.
+
+        Between mounted folders, tasks copy blocks side by side. Other file systems cannot be written at an offset,
+        or are not open to Python workers, so there this process streams the bytes.
+        """
+        drafts = {name: f"{unique_name('copy')}.tmp" for name in sources}
+        uris = [self.uri(), *(file.uri for files in sources.values() for file in files)]
+        copy = self._copy_in_tasks if all(uri.startswith("file:") for uri in uris) else self._copy_as_streams
+        self.create()
+        copy({drafts[name]: files for name, files in sources.items()})
+        for name, draft in drafts.items():
+            self.move(draft, name)
+        return {name: next(self._walk(self._entry(name), "")) for name in sources}
 
     def has(self, name: str) -> bool:
         """Tell whether an entry exists."""
@@ -137,6 +147,28 @@ class Folder:
     def _entry(self, name: str):
         return self._hadoop_path(self.child(name))
 
+    def _copy_in_tasks(self, sources: Mapping[str, Sequence[FileEntry]]) -> None:
+        blocks = []
+        for name, files in sources.items():
+            target, offset = f"{_mounted_path(self.uri())}/{name}", 0
+            for file in files:
+                for start in range(0, file.size, COPY_BLOCK_BYTES):
+                    size = min(COPY_BLOCK_BYTES, file.size - start)
+                    blocks.append((_mounted_path(file.uri), start, target, offset + start, size))
+                offset += file.size
+            with open(target, "xb") as draft:
+                draft.truncate(offset)
+        if blocks:
+            tasks = max(self._context.defaultParallelism, sum(size for *_, size in blocks) // COPY_BLOCK_BYTES)
+            self._context.parallelize(blocks, min(tasks, len(blocks))).foreach(lambda block: _copy_block(*block))
+
+    def _copy_as_streams(self, sources: Mapping[str, Sequence[FileEntry]]) -> None:
+        for name, files in sources.items():
+            with closing(self._files.create(self._entry(name), False)) as target:
+                for path in (self._hadoop_path(file.path) for file in files):
+                    with closing(path.getFileSystem(self._files.getConf()).open(path)) as source:
+                        source.transferTo(target)
+
     def _walk(self, folder, prefix: str) -> Iterator[FileEntry]:
         for status in self._files.listStatus(folder):
             path = status.getPath()
@@ -146,3 +178,16 @@ class Folder:
                 yield from self._walk(path, f"{name}/")
             else:
                 yield FileEntry(name, uri.replace(":///", ":/", 1), status.getLen(), status.getModificationTime())
+
+
+def _mounted_path(uri: str) -> str:
+    return unquote(urlsplit(uri).path)
+
+
+def _copy_block(source: str, start: int, target: str, offset: int, size: int) -> None:
+    """Copy bytes to their final place, so that a repeated task merely writes the same ones again."""
+    with open(source, "rb") as reader, open(target, "r+b") as writer:
+        reader.seek(start)
+        writer.seek(offset)
+        if writer.write(reader.read(size)) != size:
+            raise OSError(f"{source} has become shorter since it was listed")

@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from shelfcast.models.boosting import BoostedTrees
 from shelfcast.session import temporary_settings
-from shelfcast.storage.files import Folder
+from shelfcast.storage.files import Folder, unique_name
 from tests.datasets import SCHEMAS
 
 SMALL_TREES = BoostedTrees(depth=4, max_rounds=2, patience=1)
@@ -106,3 +106,17 @@ def _close(got, wanted):
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return got == wanted
+
+
+def stages_of(spark, action):
+    """Run an action and return the Spark stages that it has started, in order."""
+    context, group = spark.sparkContext, unique_name("group")
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = (n for job in tracker.getJobIdsForGroup(group) for n in tracker.getJobInfo(job).stageIds)
+    return [tracker.getStageInfo(n) for n in sorted(stages)]
