@@ -162,3 +162,41 @@ def fewest_bins(sizes, capacity):
         before = ((best[subset ^ 1 << item], size) for item, size in enumerate(sizes) if subset >> item & 1)
         best[subset] = min((n, fill + size) if fill + size <= capacity else (n + 1, size) for (n, fill), size in before)
     return best[(1 << len(sizes)) - 1][0]
+
+
+def collocations(rows, min_count=30, max_words=4, percent=80, top=2000):
+    """Return lang, rank, phrase, its count, those of its weakest cut's parts, all words and the score."""
+    counts, sizes, found = defaultdict(Counter), Counter(), []
+    for lang, text in rows:
+        lang = "und" if lang is None else lang
+        for piece in re.split(rb"[.,;:!?\x0A-\x0D]", encoded(text).lower()):
+            words = tuple(re.findall(rb"[^\x20\x09]+", piece))
+            sizes[lang] += len(words)
+            for size in range(1, max_words + 1):
+                counts[lang].update(windows(words, size))
+    for lang, f in counts.items():
+        candidates = [phrase for phrase, count in f.items() if len(phrase) > 1 and count >= min_count]
+        inside = ((part, each) for each in candidates for size in range(2, len(each)) for part in windows(each, size))
+        absorbed = {part for part, longer in inside if 100 * f[longer] >= percent * f[part]}
+        scored = []
+        for phrase in set(candidates) - absorbed:
+            cuts = ((k, f[phrase[:k]], f[phrase[k:]]) for k in range(1, len(phrase)))
+            score, _, left, right = min((2_000_000 * f[phrase] // (a + b), k, a, b) for k, a, b in cuts)
+            scored.append((-score, -f[phrase], b" ".join(phrase), left, right))
+        for rank, (score, count, phrase, left, right) in enumerate(sorted(scored)[:top], start=1):
+            found.append((lang, rank, phrase.decode(), -count, left, right, sizes[lang], -score))
+    return sorted(found)
+
+
+def periodic_runs(words, min_length=12):
+    """Return start, length and period of every run, and the words that no run repeats."""
+    ids, smallest = np.unique(np.array(words, object), return_inverse=True)[1], {}
+    for period in range(1, len(words) // 2 + 1):
+        edges = np.flatnonzero(np.diff(ids[period:] == ids[:-period], prepend=False, append=False))
+        starts, lengths = edges[::2], edges[1::2] - edges[::2] + period
+        long_enough = lengths >= max(min_length, 2 * period)
+        for stretch in zip(starts[long_enough].tolist(), lengths[long_enough].tolist()):
+            smallest.setdefault(stretch, period)
+    runs = sorted(((*stretch, period) for stretch, period in smallest.items()), key=lambda run: run[::2])
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return runs, [word for place, word in enumerate(words) if place not in dropped]
