@@ -21,6 +21,9 @@ JOBS = (
     jobs.embedding_groups,
     jobs.simhash_groups,
     jobs.deduplicated_paragraphs,
+    jobs.phrase_collocations,
+    jobs.periodic_run_report,
+    jobs.document_token_counts,
 )
 
 

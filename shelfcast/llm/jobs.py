@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.collocations import find_collocations
 from shelfcast.llm.decontamination import find_contamination
 from shelfcast.llm.embedding_dedup import find_embedding_duplicates
 from shelfcast.llm.language_id import fit_languages, identify_languages
 from shelfcast.llm.licenses import scan_licenses
 from shelfcast.llm.packing import SEQUENCE_TOKENS, pack_pieces
 from shelfcast.llm.paragraph_dedup import find_duplicate_paragraphs
+from shelfcast.llm.periodic_runs import find_periodic_runs
 from shelfcast.llm.repeated_spans import find_repeated_spans
 from shelfcast.llm.rows import in_fold
 from shelfcast.llm.simhash import find_simhash_groups
+from shelfcast.llm.token_counts import count_tokens
 from shelfcast.llm.tokenizing import token_pieces, tokenizer_file
 from shelfcast.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from shelfcast.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, judge_urls
@@ -34,6 +37,7 @@ URL_RULES = (
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
+TOKEN_LIMIT = 2048
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +117,23 @@ def deduplicated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_duplicate_paragraphs(read_table(spark, data_dir, "documents"))
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's strongest phrases, with counts of the phrase (a), its parts (l, r) and all words (n)."""
+    found = find_collocations(read_table(spark, data_dir, "documents")).withColumn("rank", F.col("rank").cast("long"))
+    return found.withColumnsRenamed({"count": "a", "left_count": "l", "right_count": "r", "n_words": "n"})
+
+
+def periodic_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate in every document the stretches that repeat back to back, and return its words without the repeats."""
+    return find_periodic_runs(read_table(spark, data_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every document's bytes and tokens, and flag those that are too long for one context."""
+    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(TOKENIZER))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit the toxicity model on the labels outside the holdout."""
     return fit_toxicity(docs, labels.where(~in_fold(*TOXICITY_HOLDOUT)))
