@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from shelfcast.functions.date_formats import DATE_FORMATS, DateFormat
+
 MATERIAL = ("material_id",)
 SHOP_AND_MATERIAL = ("shop_name", "material_id")
 DATE_FEATURES = ("year", "month", "dow", "dom", "weekend")
@@ -25,6 +27,7 @@ class ForecastConfig:
         excluded_features: Features to withhold from the learner.
         validation_share: Share of the training rows held out to watch the error.
         seed: Decides which rows are held out.
+        date_formats: How the day of a sales line may be written. The first format that reads a real date counts.
     """
 
     keys: tuple[str, ...] = MATERIAL
@@ -38,6 +41,7 @@ class ForecastConfig:
     excluded_features: tuple[str, ...] = ()
     validation_share: float = 0.05
     seed: int = 1
+    date_formats: tuple[str, ...] = DATE_FORMATS
 
     def __post_init__(self) -> None:
         if not self.keys:
@@ -50,6 +54,8 @@ class ForecastConfig:
             raise ValueError("a rolling span needs at least 2 days to have a deviation")
         if not 0 <= self.validation_share < 1:
             raise ValueError("validation_share must be at least 0 and below 1")
+        if not [DateFormat.of(each) for each in self.date_formats]:
+            raise ValueError("give at least one date format")
         unknown = set(self.excluded_features) - set(self.candidate_features)
         if unknown:
             raise ValueError(f"cannot exclude unknown features: {sorted(unknown)}")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# yyyyMMdd, yyyy-MM-dd or yyyy/MM/dd in ASCII digits. There is no year 0.
+from shelfcast.functions.date_formats import DATE_FORMATS, DateFormat
+
+# All of the default formats in one pattern. There is no year 0.
 _DATE_SHAPES = r"\A(?!0000)[0-9]{4}([-/]?)[0-9]{2}\1[0-9]{2}\z"
 
 # Days of the week, counted from Monday as 0.
@@ -15,12 +18,22 @@ SATURDAY = 5
 SUNDAY = 6
 
 
-def parse_date(typed: Column) -> Column:
-    """Read ``yyyyMMdd``, ``yyyy-MM-dd`` or ``yyyy/MM/dd``, ignoring surrounding spaces; anything else is null."""
-    text = F.trim(typed.cast("string"))
-    month = F.substring(text, F.when(F.octet_length(text) == 8, 5).otherwise(6), 2)
-    dashed = F.concat_ws("-", F.substring(text, 1, 4), month, F.substring(text, -2, 2))
-    return F.when(text.rlike(_DATE_SHAPES), dashed.try_cast("date"))
+def parse_date(typed: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
+    """Return the day by the first of ``formats`` that reads a real one, ignoring surrounding spaces; else null.
+
+    The default formats are ``yyyyMMdd``, ``yyyy-MM-dd`` and ``yyyy/MM/dd``. Digits have to be ASCII.
+    """
+    text, readings = F.trim(typed.cast("string")), []
+    if starts_with_defaults(formats):
+        month = F.substring(text, F.when(F.octet_length(text) == 8, 5).otherwise(6), 2)
+        dashed = F.concat_ws("-", F.substring(text, 1, 4), month, F.substring(text, -2, 2))
+        readings, formats = [F.when(text.rlike(_DATE_SHAPES), dashed.try_cast("date"))], formats[len(DATE_FORMATS) :]
+    return F.coalesce(*readings, *(DateFormat.of(each).read(text) for each in formats))
+
+
+def starts_with_defaults(formats: Sequence[str]) -> bool:
+    """Tell whether the default formats come first, so that the shortcuts for them give the right day."""
+    return tuple(formats[: len(DATE_FORMATS)]) == DATE_FORMATS
 
 
 def parse_compact_date(typed: Column) -> Column:

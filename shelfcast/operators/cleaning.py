@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.config import MATERIAL
-from shelfcast.functions.dates import parse_date
+from shelfcast.functions.date_formats import DATE_FORMATS
+from shelfcast.functions.dates import parse_date, starts_with_defaults
 from shelfcast.functions.numbers import finite_or_null, finite_or_zero
 from shelfcast.sources.tables import DESCRIPTIVE_COLUMNS, require_columns
 
@@ -42,38 +43,44 @@ def drop_returns(lines: DataFrame) -> DataFrame:
     return lines.where(~is_return())
 
 
-def with_parsed_date(lines: DataFrame, name: str) -> DataFrame:
+def with_parsed_date(lines: DataFrame, name: str, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Put ``parse_date`` of ``calendar_date`` into the column ``name``, cheaply enough for every raw line.
 
     Most dates are settled by integer arithmetic; only the rest pay for a pattern match.
     """
     typed = F.col("calendar_date").cast("string")
     numbered = lines.withColumn("_digits", F.when(F.octet_length(typed) == 8, typed.try_cast("int")))
-    day = F.coalesce(F.expr(_USUAL_DAY), parse_date(typed))
+    day = parse_date(typed, formats)
+    if starts_with_defaults(formats):
+        day = F.coalesce(F.expr(_USUAL_DAY), day)
     # A filter cannot be pushed through explode. Without it, a filter on the day would parse every date again.
     return numbered.withColumn(name, F.explode(F.array(day))).drop("_digits")
 
 
-def clean_lines(lines: DataFrame, keys: Sequence[str] = MATERIAL) -> DataFrame:
+def clean_lines(lines: DataFrame, keys: Sequence[str] = MATERIAL, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Keep the dated lines that name their series and are no returns. Works on streams too.
 
-    ``calendar_date`` becomes a date, and a missing or non-finite ``quantity`` becomes 0.
+    ``calendar_date`` is read by ``formats`` and becomes a date, and a missing or non-finite ``quantity`` becomes 0.
     """
     require_columns(lines, ["calendar_date", *keys, "quantity"])
     kept = drop_returns(lines.where(has_keys(keys))).withColumn("quantity", finite_or_zero(F.col("quantity")))
-    return with_parsed_date(kept, "calendar_date").where(F.col("calendar_date").isNotNull())
+    return with_parsed_date(kept, "calendar_date", formats).where(F.col("calendar_date").isNotNull())
 
 
-def latest_sale_date(lines: DataFrame, keys: Sequence[str] = MATERIAL) -> date | None:
+def latest_sale_date(
+    lines: DataFrame, keys: Sequence[str] = MATERIAL, formats: Sequence[str] = DATE_FORMATS
+) -> date | None:
     """Return the latest day of the lines that ``clean_lines`` keeps, parsing each distinct spelling only once."""
     spellings = drop_returns(lines.where(has_keys(keys))).select("calendar_date").distinct()
-    return spellings.agg(F.max(parse_date(F.col("calendar_date")))).first()[0]
+    return spellings.agg(F.max(parse_date(F.col("calendar_date"), formats))).first()[0]
 
 
-def unusable_lines(lines: DataFrame, keys: Sequence[str] = MATERIAL) -> DataFrame:
+def unusable_lines(
+    lines: DataFrame, keys: Sequence[str] = MATERIAL, formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
     """Return the lines to quarantine, unchanged, with the ``reason``: ``undated`` or ``no_material``."""
     is_undated = F.col("_day").isNull()
-    unusable = with_parsed_date(lines, "_day").where(is_undated | ~has_keys(keys))
+    unusable = with_parsed_date(lines, "_day", formats).where(is_undated | ~has_keys(keys))
     return unusable.withColumn("reason", F.when(is_undated, "undated").otherwise("no_material")).drop("_day")
 
 
@@ -85,7 +92,7 @@ def distinct_lines(feed: DataFrame) -> DataFrame:
     return drop_descriptive(feed).distinct()
 
 
-def line_outcomes(lines: DataFrame, by: str = "shop_name") -> DataFrame:
+def line_outcomes(lines: DataFrame, by: str = "shop_name", formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Count lines and units per value of ``by`` and first cleaning rule that applies to them."""
     quantity = F.col("quantity")
     outcome = (
@@ -96,6 +103,6 @@ def line_outcomes(lines: DataFrame, by: str = "shop_name") -> DataFrame:
         .when(finite_or_null(quantity).isNull(), "kept_as_zero")
         .otherwise("kept")
     )
-    groups = with_parsed_date(lines, "day").groupBy(by, outcome.alias("outcome"))
+    groups = with_parsed_date(lines, "day", formats).groupBy(by, outcome.alias("outcome"))
     counts = groups.agg(F.count("*").alias("n_lines"), F.sum(finite_or_zero(quantity)).alias("quantity"))
     return counts.withColumn("share", F.col("n_lines") / F.sum("n_lines").over(Window.partitionBy(by)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import cached_property
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULTS, ForecastConfig
+from shelfcast.functions.date_formats import DATE_FORMATS
 from shelfcast.functions.dates import shift_date
 from shelfcast.operators.cleaning import clean_lines
 from shelfcast.operators.features import WEEK, build_features, trailing_mean
@@ -32,12 +34,12 @@ class SalesHistory:
     @classmethod
     def from_lines(cls, lines: DataFrame, config: ForecastConfig = DEFAULTS) -> SalesHistory:
         """Clean raw sales lines and stage their daily totals."""
-        return cls(stage(sales_per_day(lines, config.keys)), config)
+        return cls(stage(sales_per_day(lines, config.keys, config.date_formats)), config)
 
     def with_lines(self, lines: DataFrame) -> SalesHistory:
         """Return the history with further raw lines on top, without reading its own lines again."""
-        keys = self.config.keys
-        return SalesHistory(stage(add_totals([sales_per_day(lines, keys), self.totals], keys)), self.config)
+        added = sales_per_day(lines, self.config.keys, self.config.date_formats)
+        return SalesHistory(stage(add_totals([added, self.totals], self.config.keys)), self.config)
 
     @property
     def last_date(self) -> date | None:
@@ -130,9 +132,9 @@ class SalesHistory:
         ).first()
 
 
-def sales_per_day(lines: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def sales_per_day(lines: DataFrame, keys: tuple[str, ...], formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Clean raw sales lines and return their ``sales`` per series and day."""
-    return daily_totals(clean_lines(lines, keys), keys).drop("n_lines")
+    return daily_totals(clean_lines(lines, keys, formats), keys).drop("n_lines")
 
 
 def prepare_panel(lines: DataFrame, config: ForecastConfig = DEFAULTS) -> DataFrame:

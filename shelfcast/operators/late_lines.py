@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.date_formats import DATE_FORMATS
 from shelfcast.functions.dates import as_date, shift_date
 from shelfcast.operators.cleaning import clean_lines, distinct_lines
 from shelfcast.operators.features import WEEK
@@ -17,7 +20,7 @@ def posted_date() -> Column:
     return F.col("posted_at").cast("date")
 
 
-def lags_as_known(extract: DataFrame, feed: DataFrame) -> DataFrame:
+def lags_as_known(extract: DataFrame, feed: DataFrame, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Return last day's and last week's sales per material and ``run_date``, as known then and as they ended up.
 
     A run takes place on every morning after a day with postings. It knows the whole extract, and the feed lines
@@ -30,7 +33,7 @@ def lags_as_known(extract: DataFrame, feed: DataFrame) -> DataFrame:
     needed_days = date_bounds(run_weeks)
 
     def postings(lines: DataFrame, posted: Column) -> DataFrame:
-        needed = date_slice(clean_lines(lines), *needed_days).withColumn("posted_date", posted)
+        needed = date_slice(clean_lines(lines, formats=formats), *needed_days).withColumn("posted_date", posted)
         return daily_totals(needed, ["material_id", "posted_date"])
 
     totals = postings(extract, as_date(None)).union(postings(distinct_lines(feed), posted_date()))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULTS, ForecastConfig
+from shelfcast.functions.date_formats import DATE_FORMATS
 from shelfcast.functions.dates import as_date
 from shelfcast.models.clustering import cluster_shapes, weekday_shapes
 from shelfcast.operators import diagnostics
@@ -62,14 +63,18 @@ def approx_feature_quantiles(
     return diagnostics.feature_quantiles(rows, config.history_features, percentile_ranks)
 
 
-def approx_active_series(spark: SparkSession, data_dir: str, period_days: int = 30) -> DataFrame:
+def approx_active_series(
+    spark: SparkSession, data_dir: str, period_days: int = 30, date_formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
     """Estimate the materials and shop series active in the period up to each day, to notice missing data."""
-    return diagnostics.active_series(clean_lines(read_table(spark, data_dir, "shop_sales")), period_days)
+    lines = clean_lines(read_table(spark, data_dir, "shop_sales"), formats=date_formats)
+    return diagnostics.active_series(lines, period_days)
 
 
-def point_in_time_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_in_time_lags(spark: SparkSession, data_dir: str, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Set the lags as they were known each morning beside their final values: late lines flatter a backtest."""
-    return lags_as_known(read_table(spark, data_dir, "shop_sales"), read_table(spark, data_dir, "sales_feed"))
+    extract, feed = (read_table(spark, data_dir, name) for name in ("shop_sales", "sales_feed"))
+    return lags_as_known(extract, feed, date_formats)
 
 
 def _training_rows(history: SalesHistory) -> DataFrame:

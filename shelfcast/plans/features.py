@@ -46,7 +46,7 @@ def backfill_feature_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: ForecastConfig = DEFAULTS
 ) -> DataFrame:
     """Write the features over all history. Warm-up days are kept, with ``is_complete`` false."""
-    totals = sales_per_day(read_table(spark, data_dir, "shop_sales"), config.keys)
+    totals = sales_per_day(read_table(spark, data_dir, "shop_sales"), config.keys, config.date_formats)
     features = add_features(resample_daily(totals, config.keys).drop("is_filled"), config)
     return Outputs(spark, out_dir).write("feature_history", features.withColumn("is_complete", is_complete(config)))
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.date_formats import DATE_FORMATS
 from shelfcast.functions.dates import parse_date
 from shelfcast.operators.cleaning import clean_lines, drop_descriptive, line_outcomes, with_parsed_date
 from shelfcast.session import run_concurrently
@@ -30,13 +33,17 @@ def load_sales_files(
 
 
 def sales_file_audit(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, sales_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    sales_folder: str | None = None,
+    date_formats: Sequence[str] = DATE_FORMATS,
 ) -> DataFrame:
     """Report per export whether it can be read, how many records fail and why, and which days it covers."""
     is_line, reason = F.col("kind") == "line", F.col("reason")
     day = F.when(is_line, F.col("day"))
     parsed = parse_exports(delivered_exports(spark, data_dir, sales_folder).parts(ENCODING))
-    per_file = with_parsed_date(parsed, "day").groupBy("file_id")
+    per_file = with_parsed_date(parsed, "day", date_formats).groupBy("file_id")
     audit = per_file.agg(
         F.bool_or((F.col("kind") == "file") & reason.isNull()).alias("accepted"),
         F.count_if(is_line).alias("n_loaded"),
@@ -64,18 +71,19 @@ def store_calendar(out: Outputs, records: DataFrame) -> DataFrame:
     return calendar
 
 
-def dropped_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def dropped_lines_report(spark: SparkSession, data_dir: str, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Show per shop how many lines and units each cleaning rule removes or keeps, so that none vanish unseen."""
-    return line_outcomes(read_table(spark, data_dir, "shop_sales"))
+    return line_outcomes(read_table(spark, data_dir, "shop_sales"), formats=date_formats)
 
 
-def cleaned_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaned_sales_lines(spark: SparkSession, data_dir: str, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Return the lines that count as demand, as date, material and quantity, for analyses below the daily grain."""
-    return clean_lines(drop_descriptive(read_table(spark, data_dir, "shop_sales")))
+    return clean_lines(drop_descriptive(read_table(spark, data_dir, "shop_sales")), formats=date_formats)
 
 
-def date_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_spellings(spark: SparkSession, data_dir: str, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """List every distinct way a date was typed, with the day it is read as, to catch a till's new format early."""
     typed = F.col("calendar_date").alias("typed_date")
     spellings = read_table(spark, data_dir, "shop_sales").groupBy(typed).agg(F.count("*").alias("n_lines"))
-    return spellings.select("typed_date", parse_date(F.col("typed_date")).alias("calendar_date"), "n_lines")
+    day = parse_date(F.col("typed_date"), date_formats)
+    return spellings.select("typed_date", day.alias("calendar_date"), "n_lines")

@@ -80,7 +80,7 @@ def allocate_forecasts_to_shops(
     spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULTS, recent_days: int = 30
 ) -> DataFrame:
     """Divide each chain-wide planner forecast among the shops by their recent share of the material's sales."""
-    lines = clean_lines(read_table(spark, data_dir, "shop_sales"), SHOP_AND_MATERIAL)
+    lines = clean_lines(read_table(spark, data_dir, "shop_sales"), SHOP_AND_MATERIAL, config.date_formats)
     allocated = allocate_to_shops(stage(_forecasts_in_force(spark, data_dir, config)), lines, recent_days)
     return allocated.select(*FORECAST_KEY, "shop_name", "recent_sales", "share", "shop_forecast")
 
