@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import pairwise
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULTS, ForecastConfig
+from shelfcast.functions.date_formats import DATE_FORMATS
 from shelfcast.operators.revisions import FORECAST_KEY
 from shelfcast.sources.tables import read_table
+from shelfcast.state.exports import ExportTotals
 from shelfcast.state.features import StoredFeatures
 from shelfcast.state.forecasts import ForecastsInForce
-from shelfcast.state.totals import DAY_KEY, EXTRACT_BATCH, StoredTotals
+from shelfcast.state.totals import DAY_KEY, StoredTotals
 from shelfcast.storage.outputs import Outputs
 
 
@@ -26,9 +30,15 @@ def upsert_current_forecasts(
     return stored.table.read().select(*FORECAST_KEY, "calendar_date", "pre_sales", "forecast_id")
 
 
-def merge_late_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2) -> DataFrame:
+def merge_late_lines(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = 2,
+    date_formats: Sequence[str] = DATE_FORMATS,
+) -> DataFrame:
     """Merge the feed into the extract's stored daily totals, and return them with what the feed did to each."""
-    stored = StoredTotals(spark, Outputs(spark, out_dir).path("stored"))
+    stored = StoredTotals(spark, Outputs(spark, out_dir).path("stored"), date_formats)
     stored.start_from(read_table(spark, data_dir, "shop_sales"))
     for feed in _in_batches(read_table(spark, data_dir, "sales_feed"), "line_id", batches):
         stored.merge(feed)
@@ -53,11 +63,31 @@ def refresh_feature_table(
     if not stored.is_started():
         stored.start_from(read_table(spark, data_dir, "shop_sales"))
     stored.refresh(read_table(spark, data_dir, "sales_feed"))
+    return stored.with_novelty()
+
+
+def replay_quarantined_lines(
+    spark: SparkSession,
+    out_dir: str,
+    date_formats: Sequence[str],
+    totals_of: Literal["exports", "streamed_exports", "extract"] = "exports",
+) -> DataFrame:
+    """Recover the sales that were set aside as undated, now that ``date_formats`` lists the tills' new formats too.
+
+    It mends the totals that the nightly runs, ``stream_sales_files`` or ``merge_late_lines`` keep in ``out_dir``, from
+    their quarantine. Lines that are still undated stay there, and running it again changes nothing.
 
-    features = stored.features
-    before = features.read(as_of=max(features.last_batch() - 1, EXTRACT_BATCH))
-    known = before.select(*DAY_KEY, F.lit(False).alias("is_new"))
-    return features.read().join(known, list(DAY_KEY), "left").fillna({"is_new": True})
+    Returns the stored totals, each with its ``n_recovered`` lines and its ``previous_sales``, null for a new day.
+    """
+    out = Outputs(spark, out_dir)
+    kind, path = {
+        "exports": (ExportTotals, out.root),
+        "streamed_exports": (ExportTotals, out.path("streams/exports")),
+        "extract": (StoredTotals, out.path("stored")),
+    }[totals_of]
+    stored = kind(spark, path, date_formats)
+    stored.replay_quarantine()
+    return stored.beside_last_replay()
 
 
 def _in_batches(rows: DataFrame, id_column: str, batches: int) -> list[DataFrame]:

@@ -33,7 +33,8 @@ def daily_forecast_run(
 
     The exports come from ``sales_folder``, a folder or one file of any size, and the calendar from
     ``calendar_file``; either defaults to its archive table in ``data_dir``. The calendar is stored for other jobs
-    and changes no forecast. Rejected files, rejected records and undated lines are quarantined.
+    and changes no forecast. Rejected files, rejected records and undated lines are quarantined. A format that is added
+    to the config's ``date_formats`` applies to new files; ``replay_quarantined_lines`` applies it to earlier ones.
 
     On the same ``out_dir``, each night adds only its new files to the stored daily totals, and a restart trains no
     finished model again. The forecast models become the current ones, which ``warm_nightly_run`` then uses.
@@ -46,7 +47,7 @@ def daily_forecast_run(
     else:
         calendar = read_table(spark, data_dir, "calendar_days")
 
-    totals, files = ExportTotals(spark, out.root), delivered_exports(spark, data_dir, sales_folder)
+    totals, files = ExportTotals(spark, out.root, config.date_formats), delivered_exports(spark, data_dir, sales_folder)
     run_concurrently(spark, lambda: totals.load(files), lambda: store_calendar(out, calendar))
     features = SalesHistory(totals.table.read(), config).features()
     return forecast_and_holdout(out, "nightly", features, config, learner).drop("n_train")
@@ -66,7 +67,8 @@ def warm_nightly_run(
     no current models yet. The forecasts and their accuracy per horizon are written; a second run changes neither.
     """
     out = Outputs(spark, out_dir)
-    totals, forecaster = ExportTotals(spark, out.root), forecaster_in(out, config, learner, "nightly/forecast/models")
+    totals = ExportTotals(spark, out.root, config.date_formats)
+    forecaster = forecaster_in(out, config, learner, "nightly/forecast/models")
     totals.load(delivered_exports(spark, data_dir, sales_folder))
     history = SalesHistory(totals.table.read(), config)
     ensure_current_models(forecaster, history)

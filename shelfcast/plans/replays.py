@@ -6,9 +6,12 @@ Run again on the same ``out_dir``, it resumes where it stopped.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import DEFAULTS, MATERIAL, ForecastConfig
+from shelfcast.functions.date_formats import DATE_FORMATS
 from shelfcast.models.boosting import QUICK
 from shelfcast.models.learner import Learner
 from shelfcast.operators.history import sales_per_day
@@ -24,27 +27,43 @@ from shelfcast.streaming.next_day import NextDayFeatures, NextDayForecasts
 from shelfcast.streaming.totals import ExportWatcher, FeedTotals
 
 
-def stream_sales_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_sales_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = 3,
+    date_formats: Sequence[str] = DATE_FORMATS,
+) -> DataFrame:
     """Keep daily totals current as GB18030 sales exports arrive in a landing folder."""
-    job = ExportWatcher(spark, Outputs(spark, out_dir).path("streams/exports"))
+    job = ExportWatcher(spark, Outputs(spark, out_dir).path("streams/exports"), date_formats)
     landing = f"{job.state_dir}/landing"
     n_files = land_exports(read_table(spark, data_dir, "sales_files"), landing)
     job.start(landing, files_per_batch=per_batch(n_files, batches)).awaitTermination()
     return job.totals.table.read()
 
 
-def stream_daily_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_daily_totals(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = 3,
+    date_formats: Sequence[str] = DATE_FORMATS,
+) -> DataFrame:
     """Keep running daily totals per material from the feed, despite redelivered and late lines."""
-    job = FeedTotals(spark, Outputs(spark, out_dir).path("streams/feed_totals"))
+    job = FeedTotals(spark, Outputs(spark, out_dir).path("streams/feed_totals"), date_formats)
     job.start(_feed(spark, data_dir, job.state_dir, batches)).awaitTermination()
     return job.table.read()
 
 
 def stream_late_line_monitor(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = 3,
+    date_formats: Sequence[str] = DATE_FORMATS,
 ) -> DataFrame:
     """Count per shop and posting day the redeliveries, dropped lines and lines that missed the next morning."""
-    job = LateLineMonitor(spark, Outputs(spark, out_dir).path("streams/late_lines"))
+    job = LateLineMonitor(spark, Outputs(spark, out_dir).path("streams/late_lines"), date_formats)
     job.start(_feed(spark, data_dir, job.state_dir, batches)).awaitTermination()
     return job.table.read()
 
@@ -57,7 +76,7 @@ def stream_next_day_features(
     feed, _ = run_concurrently(
         spark,
         lambda: _feed(spark, data_dir, job.state_dir, batches),
-        lambda: job.start_from(_extract_totals(spark, data_dir)),
+        lambda: job.start_from(_extract_totals(spark, data_dir, config)),
     )
     job.start(feed).awaitTermination()
     return job.updated_since(EXTRACT_BATCH + 1).select("material_id", "calendar_date", *config.history_features)
@@ -94,7 +113,7 @@ def stream_accuracy_monitor(
         spark,
         lambda: replay_table(archive, landing, PLANNER_FORECAST_SCHEMA, batches),
         lambda: _feed(spark, data_dir, job.state_dir, batches),
-        lambda: job.start_from(_extract_totals(spark, data_dir)),
+        lambda: job.start_from(_extract_totals(spark, data_dir, config)),
     )
     job.start(entries, feed).awaitTermination()
     return job.table.read()
@@ -105,5 +124,5 @@ def _feed(spark: SparkSession, data_dir: str, state_dir: str, batches: int) -> D
     return replay_table(archive, f"{state_dir}/landing/sales_feed", SALES_FEED_SCHEMA, batches)
 
 
-def _extract_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales_per_day(read_table(spark, data_dir, "shop_sales"), MATERIAL)
+def _extract_totals(spark: SparkSession, data_dir: str, config: ForecastConfig) -> DataFrame:
+    return sales_per_day(read_table(spark, data_dir, "shop_sales"), MATERIAL, config.date_formats)

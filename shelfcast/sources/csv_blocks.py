@@ -1,6 +1,6 @@
 """Cutting CSV files of any size into small ones, with many tasks sharing each file.
 
-Spark divides a file at line ends, but a line end may lie inside quotes, and only the text before it can tell. So each
+A file is divided at line ends, but a line end may lie inside quotes, and only the text before it can tell. So each
 block of lines records how it would end under either assumption. Following those flags through a file settles where
 records really start; the rest of a record that began in an earlier block is handed back to that block.
 
@@ -11,47 +11,39 @@ such as GB18030 and UTF-8.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+import zlib
 from functools import partial
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from shelfcast.sources.raw_files import BLOCKS, Record, map_records
 from shelfcast.storage.staging import stage
 
-# A quote that stays open for this long is taken to be broken.
-MAX_RECORD_BYTES = 256 << 20
+UNREADABLE = "unreadable"
 
 # A quote opens a field only at the field's start, and inside it a doubled quote is data.
 _REST_OF_QUOTED = rb'(?:[^"]++|"")*+"'
-_STRAY_QUOTE = rb'(?<=[^,\n])"'
-_CLOSING_QUOTE = re.compile(_REST_OF_QUOTED)
-_BALANCED = re.compile(rb'(?:[^"]++|' + _STRAY_QUOTE + rb'|"' + _REST_OF_QUOTED + rb")*+")
-_REST_OF_RECORD = re.compile(rb'(?:[^"\n]++|' + _STRAY_QUOTE + rb'|"' + _REST_OF_QUOTED + rb")*+\n")
+_RECORD = re.compile(rb'(?:[^"\n]++|(?<=[^,\n])"|"' + _REST_OF_QUOTED + rb")*+\n")
+_RECORDS = re.compile(rb"(?:" + _RECORD.pattern + rb")*+")
+_REST_OF_QUOTED_RECORD = re.compile(_REST_OF_QUOTED + _RECORD.pattern)
 _BLANK_LINES = re.compile(rb"(?:\r?\n)*+")
 
-_BLOCKS = (
-    "file_id bigint, split bigint, number bigint, content binary, size bigint, line_sum bigint, is_blank boolean, "
-    "is_decodable boolean, opens_quote boolean, stays_quoted boolean, quoted_head bigint"
-)
+# The bytes that end an earlier record, those of a record that goes on, and whether one that starts here is too long.
+_READING = "struct<head: int, tail: int, has_long_record: boolean>"
+_DESCRIBED = f"{BLOCKS}, size int, line_sum bigint, is_blank boolean, is_decodable boolean"
 
 
-def cut_into_parts(lines: DataFrame, encoding: str, block_bytes: int) -> DataFrame:
-    """Turn lines (``file_id``, ``split``, ``line``), in the order of a file scan, into parts that hold whole records.
+def cut_into_parts(blocks: DataFrame, encoding: str, max_record_bytes: int) -> DataFrame:
+    """Turn blocks of whole lines into parts that hold whole records.
 
     Each part's ``content`` starts with its file's header. One part of each file ``opens_file``. All carry the file's
-    ``checksum`` and its ``defect``: ``undecodable``, ``broken_quoting`` or null.
+    ``checksum`` and its ``defect``: ``broken_quoting`` if ``has_long_record``, ``unreadable``, ``undecodable`` or null.
     """
-    summed = lines.select("file_id", "split", "line", F.crc32("line").alias("line_sum"))
-    schema = to_arrow_schema(StructType.fromDDL(_BLOCKS))
-    blocks = stage(summed.mapInArrow(partial(_gather_blocks, encoding, block_bytes, schema), _BLOCKS))
-    places = stage(_place_blocks(blocks.drop("content")))
+    schema = f"{_DESCRIBED}, if_plain {_READING}, if_quoted {_READING}"
+    blocks = stage(map_records(blocks, partial(_describe, encoding, max_record_bytes), schema))
+    places = stage(_place_blocks(blocks.drop("content"), max_record_bytes))
     parts = _join_records(blocks, places)
 
     read_headers = F.arrow_udf(_first_records, "binary")
@@ -64,63 +56,66 @@ def cut_into_parts(lines: DataFrame, encoding: str, block_bytes: int) -> DataFra
     )
 
 
-def _gather_blocks(
-    encoding: str, block_bytes: int, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    number = 0
-    for batch in filter(len, batches):
-        offsets = np.cumsum(pc.binary_length(batch["line"]).to_numpy() + 1, dtype=np.int64) // block_bytes
-        keys = np.stack((batch["file_id"].to_numpy(), batch["split"].to_numpy(), offsets))
-        changes = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
-        for first, last in pairwise([0, *changes, len(batch)]):
-            lines, number = batch[first:last], number + 1
-            place = {"file_id": keys[0, first], "split": keys[1, first], "number": number}
-            block = _describe(b"\n".join([*lines["line"].to_pylist(), b""]), encoding)
-            block["line_sum"] = pc.sum(lines["line_sum"]).as_py()
-            yield pa.RecordBatch.from_pylist([place | block], schema)
-
-
-def _describe(content: bytes, encoding: str) -> dict:
-    """Tell how a block ends if it starts outside quotes, and if it starts inside, where its first record ends too."""
+def has_long_record(lines: bytes, max_bytes: int, start: int = 0) -> bool:
+    """Tell whether a record, or a last one that never ends, has more than ``max_bytes`` before its line end."""
+    while len(lines) - lines.endswith(b"\n") - start > max_bytes:
+        if not (record := _RECORD.match(lines, start)) or record.end() - 1 - start > max_bytes:
+            return True
+        start = record.end()
+    return False
+
+
+def _describe(encoding: str, max_record_bytes: int, block: Record) -> list[Record]:
+    """Add how a block reads if it starts outside quotes, and if it starts inside."""
+    content = block["content"]
+
+    def reading(head: int) -> Record:
+        tail = len(content) - _RECORDS.match(content, head).end()
+        return {"head": head, "tail": tail, "has_long_record": has_long_record(content, max_record_bytes, head)}
+
     try:
-        is_decodable = bool(content.decode(encoding))
+        is_decodable = content.decode(encoding) is not None
     except UnicodeDecodeError:
         is_decodable = False
-    closed = _CLOSING_QUOTE.match(content)
-    record = closed and _REST_OF_RECORD.match(content, closed.end())
-    return {
-        "content": content,
+    earlier_record = _REST_OF_QUOTED_RECORD.match(content)
+    described = {
         "size": len(content),
+        "line_sum": sum(map(zlib.crc32, content.split(b"\n"))),
         "is_blank": _BLANK_LINES.fullmatch(content) is not None,
         "is_decodable": is_decodable,
-        "opens_quote": _BALANCED.fullmatch(content) is None,
-        "stays_quoted": not closed or _BALANCED.fullmatch(content, closed.end()) is None,
-        "quoted_head": record.end() if record else len(content),
+        "if_plain": reading(0),
+        "if_quoted": earlier_record and reading(earlier_record.end()),
     }
+    return [block | described]
 
 
-def _place_blocks(blocks: DataFrame) -> DataFrame:
+def _place_blocks(blocks: DataFrame, max_record_bytes: int) -> DataFrame:
     """Number each file's parts from 1. A block's first ``head`` bytes go to ``head_part``, the others to ``part``."""
     file = Window.partitionBy("file_id")
     in_order = file.orderBy("split", "number")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    opens, stays = F.col("opens_quote"), F.col("stays_quoted")
+    opens, stays = F.col("if_plain.tail") > 0, ~F.col("if_quoted.tail").eqNullSafe(0)
     # A block either passes the state on, turns it over, or ends the same way however it starts.
     turns = F.count_if(opens & ~stays).over(so_far)
     last_fixed = F.last(F.when(opens == stays, opens.cast("int") + F.col("turns")), True).over(so_far)
     starts_quoted = F.lag("ends_quoted", default=False).over(in_order)
     starts_part = (F.col("head") < F.col("size")) & ~F.col("is_blank")
-    head_bytes = F.sum("head").over(Window.partitionBy("file_id", "head_part"))
-    defect = F.when(~F.bool_and("is_decodable").over(file), "undecodable").when(
-        F.max("head_bytes").over(file) > MAX_RECORD_BYTES, "broken_quoting"
+
+    crossing = F.col("head") + F.coalesce(F.lag("reading.tail").over(in_order), F.lit(0))
+    crossing_bytes = F.sum("crossing").over(Window.partitionBy("file_id", "head_part")) - 1
+    defect = (
+        F.when(F.bool_or("has_long_record").over(file), "broken_quoting")
+        .when(F.sum("size").over(file) < F.col("file_size"), UNREADABLE)
+        .when(~F.bool_and("is_decodable").over(file), "undecodable")
     )
     return (
         blocks.withColumn("turns", turns)
         .withColumn("ends_quoted", (F.coalesce(last_fixed, F.lit(0)) + F.col("turns")) % 2 == 1)
-        .withColumn("head", F.when(starts_quoted, F.col("quoted_head")).otherwise(0).cast("int"))
+        .withColumn("reading", F.when(starts_quoted, F.col("if_quoted")).otherwise(F.col("if_plain")))
+        .withColumn("head", F.coalesce("reading.head", "size"))
         .withColumn("part", F.greatest(F.count_if(starts_part).over(so_far), F.lit(1)))
-        .withColumn("head_part", F.lag("part", default=1).over(in_order))
-        .withColumn("head_bytes", head_bytes)
+        .withColumns({"head_part": F.lag("part", default=1).over(in_order), "crossing": crossing})
+        .withColumn("has_long_record", F.col("reading.has_long_record") | (crossing_bytes > max_record_bytes))
         .select(
             *("file_id", "split", "number", "head", "head_part", "part"),
             defect.alias("defect"),
@@ -145,5 +140,5 @@ def _join_records(blocks: DataFrame, places: DataFrame, first_only: bool = False
 
 
 def _first_records(contents: pa.Array) -> pa.Array:
-    records = (_REST_OF_RECORD.match(each, _BLANK_LINES.match(each).end()) for each in contents.to_pylist())
+    records = (_RECORD.match(each, _BLANK_LINES.match(each).end()) for each in contents.to_pylist())
     return pa.array([record.group() if record else b"" for record in records], pa.binary())

@@ -1,34 +1,28 @@
 """Where sales exports come from: an archive table, or a folder to which they are delivered.
 
 Both hand out their files as *parts*, each a small CSV file of its own. A part has the ``file_id``, its ``content``,
-whether it ``opens_file``, any ``defect`` that is already known, and the file's ``source``, ``stamp`` and ``checksum``.
-The stamp tells without reading a file that it has not changed; the checksum tells whether its content has.
+whether it ``opens_file``, any ``defect`` that is already known, the ``max_record_bytes`` that it is held to, and the
+file's ``source``, ``stamp`` and ``checksum``. The stamp tells without reading a file that it has not changed; the
+checksum tells whether its content has.
 """
 
 from __future__ import annotations
 
-import hashlib
-import re
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.session import summary_table
-from shelfcast.sources.csv_blocks import cut_into_parts
+from shelfcast.sources.csv_blocks import UNREADABLE, cut_into_parts
+from shelfcast.sources.raw_files import Storage, storage_of
 from shelfcast.sources.tables import read_table
-from shelfcast.storage.files import FileEntry, Folder
-from shelfcast.storage.staging import staging_path
+from shelfcast.storage.staging import stage
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 BLOCK_BYTES = 8 << 20
+MAX_RECORD_BYTES = 256 << 20
 
 # What writers leave beside their output, and the names under which they hold files that are not finished.
-_MARKER_OR_DRAFT = re.compile(
-    r"(^|/)(_SUCCESS$|_COMMITTED$|_temporary/|\.(?![^/]*\.csv$))|\.(tmp|part|crc|_COPYING_)$", re.IGNORECASE
-)
-_NUMBERED = re.compile(r"(0|-?[1-9][0-9]*)\.csv")
+_MARKER_OR_DRAFT = r"(\A|/)(_SUCCESS\z|_COMMITTED\z|_temporary/)|\.(?i:tmp|part|crc|_COPYING_)\z"
 
 
 @dataclass(frozen=True)
@@ -36,10 +30,11 @@ class ArchivedExports:
     """Exports as rows with ``file_id`` and ``content``. An id always stands for the same file."""
 
     files: DataFrame
+    max_record_bytes: int = MAX_RECORD_BYTES
 
     def unseen(self, seen: DataFrame) -> ArchivedExports:
         """Leave out the files that ``seen`` lists."""
-        return ArchivedExports(self.files.join(seen.select("file_id"), "file_id", "left_anti"))
+        return replace(self, files=self.files.join(seen.select("file_id"), "file_id", "left_anti"))
 
     def is_empty(self) -> bool:
         """Tell whether there is no file."""
@@ -48,75 +43,53 @@ class ArchivedExports:
     def parts(self, encoding: str) -> DataFrame:
         """Return each file as one part."""
         unplaced = {"source": F.lit(None).cast("string"), "stamp": F.lit(None).cast("bigint")}
-        return _as_single_parts(self.files).withColumns(unplaced)
+        parts = _as_single_parts(self.files.withColumns(unplaced))
+        return parts.withColumn("max_record_bytes", F.lit(self.max_record_bytes))
 
 
 @dataclass(frozen=True)
 class DeliveredExports:
     """The files under a path, whatever their names and sizes, except for markers and drafts.
 
-    A file named ``<number>.csv`` has that number as its ``file_id``; any other has a hash of its full path.
+    Attributes:
+        files: Their listing, as a table.
+        block_bytes: Larger files are read by many tasks, in blocks of this size. It changes no outcome.
+        max_record_bytes: A file with a longer record is rejected, as a quote in it was never closed.
     """
 
-    spark: SparkSession
-    files: tuple[FileEntry, ...]
+    storage: Storage
+    files: DataFrame
     block_bytes: int = BLOCK_BYTES
+    max_record_bytes: int = MAX_RECORD_BYTES
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DeliveredExports:
+    def at(
+        cls, spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES, max_record_bytes: int = MAX_RECORD_BYTES
+    ) -> DeliveredExports:
         """List a single file, or a folder with its subfolders."""
-        files = (file for file in Folder(spark, path).files() if not _MARKER_OR_DRAFT.search(file.name))
-        return cls(spark, tuple(files), block_bytes)
-
-    def where(self, wanted: Callable[[FileEntry], bool]) -> DeliveredExports:
-        """Keep some of the files."""
-        return replace(self, files=tuple(filter(wanted, self.files)))
+        storage = storage_of(spark, path)
+        files = storage.listing(spark, path).where(~F.col("name").rlike(_MARKER_OR_DRAFT))
+        return cls(storage, files, block_bytes, max_record_bytes)
 
-    def unseen(self, seen: DataFrame, by: str = "stamp") -> DeliveredExports:
-        """Leave out the files that ``seen`` lists, by default with their present path, size and time."""
-        new = {stamp for (stamp,) in self._listing().join(seen, by, "left_anti").select("stamp").collect()}
-        return self.where(lambda file: _stamp(file) in new)
+    def unseen(self, seen: DataFrame) -> DeliveredExports:
+        """Leave out the files that ``seen`` lists with their present path, size and time."""
+        return replace(self, files=stage(self.files.join(seen.select("stamp"), "stamp", "left_anti")))
 
     def is_empty(self) -> bool:
         """Tell whether there is no file."""
-        return not self.files
+        return self.files.isEmpty()
 
     def parts(self, encoding: str) -> DataFrame:
         """Return the files as parts of about ``block_bytes`` at most. No task holds more of a file than that."""
-        empty, small, large = (
-            self.where(lambda file, low=low, high=high: low < file.size <= high)
-            for low, high in ((-1, 0), (0, self.block_bytes), (self.block_bytes, float("inf")))
-        )
-        whole = small._scan("binaryFile", BINARY_FILE_SCHEMA).select("file_id", "content")
-        if empty.files:
-            whole = whole.union(empty._listing().select("file_id", F.lit(b"")))
-        parts = _as_single_parts(whole)
-        if large.files:
-            lines = large._scan("text", "value string", lineSep="\n").withColumn("line", F.col("value").cast("binary"))
-            parts = parts.unionByName(cut_into_parts(lines, encoding, self.block_bytes))
-        return parts.join(self._listing(), "file_id")
-
-    def _listing(self) -> DataFrame:
-        rows = ((_file_id(file), file.path, _stamp(file)) for file in self.files)
-        return summary_table(self.spark, rows, "file_id bigint, source string, stamp bigint")
-
-    def _scan(self, file_format: str, schema: str, **options: str) -> DataFrame:
-        """Read the files with one of Spark's readers, adding ``file_id`` and the ``split`` that a row comes from."""
-        readable = self._readable()
-        patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in readable.values()]
-        rows = self.spark.read.load(patterns, file_format, schema, **options)
-        rows = rows.select("*", "_metadata.file_path", F.col("_metadata.file_block_start").alias("split"))
-        # This is no larger than the listing that any file scan holds. A broadcast keeps the rows in file order.
-        ids = summary_table(self.spark, ((file.uri, n) for n, file in readable.items()), "file_path string, id bigint")
-        unlisted = F.raise_error(F.concat(F.lit("read a file that was not listed: "), "file_path"))
-        return rows.join(F.broadcast(ids), "file_path", "left").withColumn("file_id", F.coalesce("id", unlisted))
-
-    def _readable(self) -> dict[int, FileEntry]:
-        """Return the files by their ids, with a copy in place of each one that Spark's readers would pass over."""
-        files = {_file_id(file): file for file in self.files}
-        hidden = {str(n): [file] for n, file in files.items() if file.is_hidden}
-        copies = Folder(self.spark, staging_path(self.spark)).copy_in(hidden) if hidden else {}
-        return {n: copies.get(str(n), file) for n, file in files.items()}
+        is_large = F.col("size") > self.block_bytes
+        n_bytes = dict(self.files.groupBy(is_large).sum("size").collect())
+        parts = _as_single_parts(self.storage.read_whole(self.files.where(~is_large), n_bytes.get(False, 0)))
+        if large_bytes := n_bytes.get(True):
+            large = self.files.where(is_large)
+            blocks = self.storage.read_blocks(large, large_bytes, self.block_bytes, self.max_record_bytes)
+            cut = cut_into_parts(blocks, encoding, self.max_record_bytes)
+            parts = parts.unionByName(cut.join(large.select("file_id", "source", "stamp"), "file_id"))
+        return parts.withColumn("max_record_bytes", F.lit(self.max_record_bytes))
 
 
 Exports = ArchivedExports | DeliveredExports
@@ -130,18 +103,6 @@ def delivered_exports(spark: SparkSession, data_dir: str, sales_folder: str | No
 
 
 def _as_single_parts(files: DataFrame) -> DataFrame:
-    known = {"opens_file": F.lit(True), "defect": F.lit(None).cast("string"), "checksum": F.xxhash64("content")}
-    return files.select("file_id", "content").withColumns(known)
-
-
-def _file_id(file: FileEntry) -> int:
-    numbered = _NUMBERED.fullmatch(file.name)
-    return int(numbered[1]) if numbered and -(2**63) <= int(numbered[1]) < 2**63 else _hash(file.path)
-
-
-def _stamp(file: FileEntry) -> int:
-    return _hash(f"{file.size} {file.modified} {file.path}")
-
-
-def _hash(text: str) -> int:
-    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), signed=True)
+    defect = F.when(F.col("content").isNull(), UNREADABLE)
+    known = {"opens_file": F.lit(True), "defect": defect, "checksum": F.xxhash64("content")}
+    return files.select("file_id", "content", "source", "stamp").withColumns(known)

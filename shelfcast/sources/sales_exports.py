@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import RejectedFileError
+from shelfcast.sources.csv_blocks import has_long_record
 from shelfcast.sources.deliveries import DeliveredExports
 
 ENCODING = "gb18030"
@@ -77,7 +78,7 @@ def parse_exports(parts: DataFrame, encoding: str = ENCODING, text_codes: bool =
     """Turn the parts of delivered files into one row per file and one per record, told apart by ``kind``.
 
     * ``file``: the file itself, with its ``FILE_DETAILS``. ``reason`` is null if it was accepted, else ``empty``,
-      ``undecodable``, ``missing_column``, ``repeated_column`` or ``broken_quoting``.
+      ``unreadable``, ``undecodable``, ``missing_column``, ``repeated_column`` or ``broken_quoting``.
     * ``line``: a valid record, with its typed columns. Empty fields are null.
     * ``rejected``: a record with its ``raw_record`` text and a ``reason``, ``bad_shape`` or ``bad_value``.
 
@@ -129,6 +130,8 @@ def _split_part(part: dict[str, Any], encoding: str) -> Iterator[pa.RecordBatch]
     try:
         if part["defect"]:
             raise RejectedFileError(part["defect"])
+        if has_long_record(part["content"], part["max_record_bytes"]):
+            raise RejectedFileError("broken_quoting")
         records, misshapen = _read_records(part["content"], encoding)
     except RejectedFileError as rejection:
         yield from file_row(str(rejection))

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.config import MATERIAL
+from shelfcast.functions.date_formats import DATE_FORMATS
+from shelfcast.operators.cleaning import clean_lines
+from shelfcast.sources.csv_blocks import UNREADABLE
 from shelfcast.sources.deliveries import Exports
 from shelfcast.sources.sales_exports import ENCODING, parse_exports
 from shelfcast.sources.tables import SALES_LINE_SCHEMA
-from shelfcast.state.totals import RunningTotals
+from shelfcast.state.totals import DAY_KEY, RunningTotals
+from shelfcast.storage.staging import staging_scope
 from shelfcast.storage.versions import Version, VersionedTable
 
 _LINE_SCHEMA = f"file_id bigint, {SALES_LINE_SCHEMA}"
@@ -31,40 +36,48 @@ class LoadedExports:
         """Load the files that have not been seen.
 
         A ``file_id`` that was accepted adds no line again. If it comes back with other content, the delivery is
-        quarantined as ``changed_content``. A file that was rejected gets another chance once it changes.
+        quarantined as ``changed_content``. A file that was rejected gets another chance once it changes, and one that
+        was ``unreadable`` in every load.
         """
-        if self._table.last_number() < 0:
-            parts = exports.parts(ENCODING)
-        elif (exports := exports.unseen(self.files())).is_empty():
-            return
-        else:
-            parts = self._with_repeats_marked(exports.parts(ENCODING))
-        self._table.commit(parse_exports(parts), snapshot=False, partition_by=["kind"])
+        with staging_scope(self._table.spark):
+            parts = exports.parts(ENCODING) if self._table.last_number() < 0 else self._new_parts(exports)
+            if parts is not None:
+                self._table.commit(parse_exports(parts), snapshot=False, partition_by=["kind"])
 
     def files(self) -> DataFrame:
         """Return one row per delivery. ``reason`` is null if it was accepted, and ``unchanged`` if it was a repeat."""
         return self._read("file", _FILE_SCHEMA, self._table.live_versions())
 
-    def lines(self) -> DataFrame:
-        """Return all accepted sales lines, each with its ``file_id``."""
-        return self._read("line", _LINE_SCHEMA, self._table.live_versions())
+    def lines(self, load: int | None = None) -> DataFrame:
+        """Return the accepted sales lines of one load or of all, each with its ``file_id``."""
+        versions = self._table.live_versions() if load is None else self._table.versions_after(load - 1)[:1]
+        return self._read("line", _LINE_SCHEMA, versions)
 
-    def loads_after(self, number: int) -> Iterator[tuple[int, DataFrame]]:
-        """Yield the number and the accepted lines of each load after load ``number``."""
-        for version in self._table.versions_after(number):
-            yield version.number, self._read("line", _LINE_SCHEMA, [version])
+    def loads_after(self, load: int) -> list[int]:
+        """Return the numbers of the later loads, which count from 0."""
+        return [version.number for version in self._table.versions_after(load)]
 
     def quarantine(self) -> DataFrame:
         """Return the rejected files and records, with ``file_id`` and ``reason``."""
         records = self._read("rejected", _OUTCOME_SCHEMA, self._table.live_versions())
-        return self.files().where(F.col("reason") != "unchanged").select(*records.columns).union(records)
-
-    def _with_repeats_marked(self, parts: DataFrame) -> DataFrame:
-        earlier = self.files().groupBy("file_id").agg(
+        files = self.files().where(F.col("reason") != "unchanged").drop("checksum").distinct()
+        return files.select(*records.columns).union(records)
+
+    def _new_parts(self, exports: Exports) -> DataFrame | None:
+        """Return the parts of the files that have not been read yet, or ``None`` if they would tell nothing new."""
+        seen = self.files()
+        read = seen.where(~F.col("reason").eqNullSafe(UNREADABLE))
+        if (exports := exports.unseen(read)).is_empty():
+            return None
+        parts, is_readable = exports.parts(ENCODING), ~F.col("defect").eqNullSafe(UNREADABLE)
+        if exports.unseen(seen).is_empty() and parts.where(is_readable).isEmpty():
+            return None
+
+        earlier = read.join(exports.files, "file_id", "left_semi").groupBy("file_id").agg(
             F.collect_set("checksum").alias("checksums"), F.bool_or(F.col("reason").isNull()).alias("was_accepted")
         )
         is_unchanged = F.array_contains("checksums", F.col("checksum"))
-        repeat = F.when(is_unchanged, "unchanged").when(F.col("was_accepted"), "changed_content")
+        repeat = F.when(is_readable, F.when(is_unchanged, "unchanged").when(F.col("was_accepted"), "changed_content"))
         marked = parts.join(earlier, "file_id", "left").withColumn("defect", F.coalesce(repeat, "defect"))
         return marked.select(*parts.columns)
 
@@ -76,12 +89,27 @@ class LoadedExports:
 class ExportTotals(RunningTotals):
     """The loaded exports together with their daily totals. A load reads no lines but those of its new files."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, date_formats: Sequence[str] = DATE_FORMATS) -> None:
         # A file belongs to one load only, so even the distinct count adds up.
-        super().__init__(spark, f"{path}/export_totals", {"n_files bigint": F.count_distinct("file_id")})
+        super().__init__(spark, f"{path}/export_totals", date_formats, {"n_files bigint": F.count_distinct("file_id")})
         self.exports = LoadedExports(spark, f"{path}/sales_exports")
 
     def load(self, exports: Exports) -> None:
         """Load the unseen files, and add their lines to the totals."""
         self.exports.load(exports)
-        self.catch_up(self.exports.loads_after)
+        self.catch_up()
+
+    def _deliveries_after(self, delivery: int) -> list[int]:
+        return self.exports.loads_after(delivery)
+
+    def _delivered_lines(self, delivery: int) -> DataFrame:
+        return self.exports.lines(delivery)
+
+    def _prepare_recovered(self, cleaned: DataFrame, date_formats: Sequence[str]) -> DataFrame:
+        """Blank the ``file_id`` where the file has further lines for that material and day, and so has counted."""
+        key = ["file_id", *DAY_KEY]
+        recovered = cleaned.groupBy(*key).agg(F.count("*").alias("n_recovered"))
+        in_all = clean_lines(self.exports.lines(), MATERIAL, date_formats).groupBy(*key).count()
+        counted = recovered.join(in_all, key).where(F.col("count") > F.col("n_recovered"))
+        file_id = F.when(F.col("count").isNull(), F.col("file_id"))
+        return cleaned.join(counted, key, "left").withColumn("file_id", file_id).select(*cleaned.columns)

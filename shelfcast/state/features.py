@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.config import DEFAULTS, ForecastConfig
-from shelfcast.functions.dates import shift_date
-from shelfcast.operators.cleaning import clean_lines
+from shelfcast.config import DEFAULTS, MATERIAL, ForecastConfig
+from shelfcast.functions.dates import as_date, shift_date
 from shelfcast.operators.features import build_features
-from shelfcast.operators.panel import latest_date, trim_lookback
+from shelfcast.operators.panel import latest_date, series_bounds, trim_lookback
 from shelfcast.session import run_concurrently
 from shelfcast.state.settings import pin_settings
 from shelfcast.state.totals import DAY_KEY, EXTRACT_BATCH, StoredTotals
 from shelfcast.storage.keyed import KeyedTable
 from shelfcast.storage.staging import stage
+from shelfcast.storage.versions import VersionedTable
 
 _PANEL_SCHEMA = "material_id bigint, calendar_date date, sales double"
 _DATE_FEATURES_SCHEMA = "year int, month int, dow int, dom int, weekend boolean"
@@ -28,8 +30,9 @@ def history_features_schema(config: ForecastConfig) -> str:
 class StoredFeatures:
     """Daily totals, panel and features per material, kept equal to what a rebuild from all lines would give.
 
-    Features only look back, so a line changes its own material from its own day on and nothing else. The other
-    rows are neither recomputed nor rewritten; they only expire as the lookback moves.
+    Features only look back, so a line changes its own material from its own day on and nothing else. The other rows
+    are not recomputed; they only expire as the lookback moves. All that older totals decide is where a series starts,
+    so each series' first and last date are stored too, and a refresh reads no totals from before the lookback.
     """
 
     def __init__(self, spark: SparkSession, path: str, config: ForecastConfig = DEFAULTS) -> None:
@@ -37,53 +40,93 @@ class StoredFeatures:
         feature_schema = f"{_PANEL_SCHEMA}, {history_features_schema(config)}, {_DATE_FEATURES_SCHEMA}"
         self.spark = spark
         self.config = config
-        self.totals = StoredTotals(spark, path)
+        self.totals = StoredTotals(spark, path, config.date_formats)
         self.panel = KeyedTable(spark, f"{path}/daily_panel", _PANEL_SCHEMA, DAY_KEY)
         self.features = KeyedTable(spark, f"{path}/feature_table", feature_schema, DAY_KEY)
+        # Written last, so its number tells up to which batch all tables are current.
+        self._bounds = VersionedTable(spark, f"{path}/series_bounds")
 
     def is_started(self) -> bool:
-        """Tell whether all three tables exist, so that the extract is no longer needed."""
-        return self._refreshed_up_to() >= EXTRACT_BATCH
+        """Tell whether all tables exist, so that the extract is no longer needed."""
+        return self._bounds.last_number() >= EXTRACT_BATCH
 
     def start_from(self, extract: DataFrame) -> None:
-        """Build those of the three tables that do not exist yet."""
+        """Build those of the tables that do not exist yet."""
+        if self.is_started():
+            return
         self.totals.start_from(extract)
         totals = self.totals.of_extract()
-        panel = trim_lookback(totals, latest_date(totals), self.config.lookback_days)
+        last_date = latest_date(totals)
+        panel = trim_lookback(totals, last_date, self.config.lookback_days)
         run_concurrently(
             self.spark,
             lambda: self.panel.upsert(EXTRACT_BATCH, panel),
             lambda: self.features.upsert(EXTRACT_BATCH, build_features(panel, self.config)),
         )
+        self._bounds.commit(self._with_known_days(series_bounds(totals), last_date), snapshot=True)
 
     def refresh(self, feed: DataFrame) -> None:
-        """Merge feed lines, then insert, correct and delete the panel and feature rows that they affect."""
+        """Merge feed lines, then insert, correct and delete the panel and feature rows that new lines affect.
+
+        Lines that a replay of the quarantine has recovered in the meantime are new lines too.
+        """
         self.totals.merge(feed)
-        done, batch = self._refreshed_up_to(), self.totals.table.last_batch()
+        done, batch = self._bounds.last_number(), self.totals.table.last_batch()
         if done == batch:
             return
 
-        day, totals = F.col("calendar_date"), self.totals.table.read()
-        changes = clean_lines(self.totals.lines_after(done)).groupBy("material_id").agg(F.min(day).alias("changed_on"))
-        last_date, touched = run_concurrently(
-            self.spark, lambda: latest_date(totals), lambda: stage(totals.join(changes, "material_id"))
-        )
+        known = self._bounds.read()
+        changes = series_bounds(self.totals.days_changed_after(done)).toDF(*MATERIAL, "changed_from", "changed_until")
+        both = self._with_known_days(known, _last_date(known)).join(changes, "material_id", "outer")
+        wider = {
+            "first_date": F.least("first_date", "changed_from"),
+            "last_date": F.greatest("last_date", "changed_until"),
+        }
+        bounds = stage(both.withColumns(wider))
+        if last_date := _last_date(bounds):
+            self._update(batch, bounds.where(F.col("changed_from").isNotNull()), last_date)
+        self._bounds.commit(bounds.select(*known.columns), snapshot=True, number=batch)
+
+    def with_novelty(self) -> DataFrame:
+        """Return the features, with ``is_new`` on the rows that the latest refresh inserted."""
+        was_known = F.col("calendar_date").between(F.col("known_from"), F.col("known_until"))
+        rows = self.features.read().join(self._bounds.read(), "material_id", "left")
+        return rows.select(*self.features.columns, (~was_known.eqNullSafe(True)).alias("is_new"))
+
+    def _with_known_days(self, bounds: DataFrame, last_date: date | None) -> DataFrame:
+        """Add the first and the last day on which each series has features while the panel ends on ``last_date``."""
+        panel_start = F.greatest("first_date", shift_date(last_date, -self.config.lookback_days))
+        known = {"known_from": shift_date(panel_start, self.config.warm_up_days), "known_until": F.col("last_date")}
+        return bounds.withColumns(known)
+
+    def _update(self, batch: int, changed: DataFrame, last_date: date) -> None:
+        lookback, warm_up, day = self.config.lookback_days, self.config.warm_up_days, F.col("calendar_date")
+        since = _days_before(last_date, lookback)
+        recent = self.totals.table.read_between(since).join(changed, "material_id")
+        older = changed.withColumn("calendar_date", F.col("first_date")).where(day < as_date(since))
+        touched = stage(recent.unionByName(older, allowMissingColumns=True).select(*DAY_KEY, "sales", "changed_from"))
+
         # The zero days between a changed day and the total before it may be new as well.
-        last_unchanged = F.max(F.when(day < F.col("changed_on"), day)).alias("unchanged_until")
+        last_unchanged = F.max(F.when(day < F.col("changed_from"), day)).alias("unchanged_until")
         unchanged = touched.groupBy("material_id").agg(last_unchanged)
         is_affected = F.col("unchanged_until").isNull() | (day > F.col("unchanged_until"))
 
         def update(table: KeyedTable, rebuilt: DataFrame, days_kept: int) -> None:
-            expired = table.read().where(day < shift_date(last_date, -days_kept))
+            first_kept = _days_before(last_date, days_kept)
+            expired = table.read_between(last=first_kept).where(day < as_date(first_kept))
             table.upsert(batch, rebuilt.join(unchanged, "material_id").where(is_affected), deleted=expired)
 
-        lookback, warm_up = self.config.lookback_days, self.config.warm_up_days
         panel = trim_lookback(touched, last_date, lookback)
         run_concurrently(
             self.spark,
             lambda: update(self.panel, panel, lookback),
-            lambda: update(self.features, build_features(panel, self.config), lookback - warm_up),
+            lambda: update(self.features, build_features(panel, self.config), max(lookback - warm_up, 0)),
         )
 
-    def _refreshed_up_to(self) -> int:
-        return min(self.panel.last_batch(), self.features.last_batch())
+
+def _last_date(bounds: DataFrame) -> date | None:
+    return bounds.agg(F.max("last_date")).first()[0]
+
+
+def _days_before(day: date, days: int) -> date:
+    return date.fromordinal(max(day.toordinal() - days, 1))

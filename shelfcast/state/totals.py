@@ -1,103 +1,198 @@
-"""Stored daily totals that take in new and late lines without being rebuilt."""
+"""Stored daily totals that take in new, late and recovered lines without being rebuilt."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import MATERIAL
 from shelfcast.errors import MissingTableError
+from shelfcast.functions.date_formats import DATE_FORMATS
+from shelfcast.functions.dates import parse_date
 from shelfcast.operators.cleaning import clean_lines, unusable_lines
 from shelfcast.operators.panel import add_totals, daily_totals
 from shelfcast.session import run_concurrently
 from shelfcast.sources.tables import SALES_FEED_SCHEMA
 from shelfcast.storage.keyed import KeyedTable
 from shelfcast.storage.staging import stage
-from shelfcast.storage.versions import VersionedTable
+from shelfcast.storage.versions import Version, VersionedTable
 
 DAY_KEY = ("material_id", "calendar_date")
 TOTALS_SCHEMA = "material_id bigint, calendar_date date, sales double, n_lines bigint"
 EXTRACT_BATCH = 0
 
 
-class RunningTotals:
-    """Daily totals and a quarantine that follow numbered batches of raw lines.
+class _Batch(NamedTuple):
+    """One change of the totals. It takes in the lines of ``delivery``, or else replays the quarantine after it."""
 
-    Either table takes in just the batches it lacks, so it does not matter where an earlier attempt stopped.
+    number: int
+    delivery: int
+    is_replay: bool
+    date_formats: Sequence[str]
+
+
+class RunningTotals(ABC):
+    """Daily totals and a quarantine that follow numbered deliveries of raw lines.
+
+    What a batch is to do, and under which date formats, is noted before either table changes. Wherever an attempt
+    stops, the next one finishes the batch as noted, so every line is either counted or set aside, and never both.
     """
 
-    def __init__(self, spark: SparkSession, path: str, measures: Mapping[str, Column] | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, date_formats: Sequence[str], measures: Mapping[str, Column]
+    ) -> None:
         """``measures`` maps "name type" to further aggregates of the cleaned lines, which add up across batches."""
-        measures = measures or {}
         self.spark = spark
+        self.date_formats = date_formats
         self.table = KeyedTable(spark, f"{path}/daily_totals", ", ".join([TOTALS_SCHEMA, *measures]), DAY_KEY)
         self.quarantine = VersionedTable(spark, f"{path}/quarantine")
+        self._notes = VersionedTable(spark, f"{path}/batches")
+        self._recoveries = VersionedTable(spark, f"{path}/recovered")
         self._measures = [measure.alias(field.split()[0]) for field, measure in measures.items()]
 
-    def catch_up(self, batches_after: Callable[[int], Iterable[tuple[int, DataFrame]]]) -> None:
-        """Insert new days, increase existing ones and set unusable lines aside, for the batches not yet taken in."""
-
-        def add_lines() -> None:
-            for batch, lines in batches_after(self.table.last_batch()):
-                totals = daily_totals(clean_lines(lines).withColumn("batch", F.lit(batch)), MATERIAL, *self._measures)
-                if self.table.last_batch() >= 0:
-                    totals = stage(totals)
-                    totals = add_totals([totals, self.table.lookup(totals)])
-                self.table.upsert(batch, totals)
-
-        def set_aside() -> None:
-            for batch, lines in batches_after(self.quarantine.last_number()):
-                self.quarantine.commit(unusable_lines(lines), snapshot=False, number=batch)
-
-        run_concurrently(self.spark, add_lines, set_aside)
+    def is_started(self) -> bool:
+        """Tell whether the first delivery has been taken in."""
+        return self._finished_up_to() >= 0
+
+    def catch_up(self) -> None:
+        """Insert new days, increase existing ones and set unusable lines aside, for the deliveries not yet taken in."""
+        newest = self._newest_batch()
+        if newest and newest.number > self._finished_up_to():
+            self._apply(newest, self._lines_of(newest))
+        for delivery in self._deliveries_after(newest.delivery if newest else -1):
+            self._apply(self._begin(delivery), self._delivered_lines(delivery))
+
+    def replay_quarantine(self) -> None:
+        """Count the quarantined lines that the date formats now read, and keep only the others in the quarantine.
+
+        No delivery is loaded again, and only the months of the recovered lines are rewritten. If no line has become
+        readable, nothing is written.
+        """
+        self._require_start()
+        self.catch_up()
+        is_readable = parse_date(F.col("calendar_date"), self.date_formats).isNotNull()
+        if not self.quarantine.read().where((F.col("reason") == "undated") & is_readable).isEmpty():
+            replay = self._begin(self._newest_batch().delivery, is_replay=True)
+            self._apply(replay, self._lines_of(replay))
+
+    def beside_last_replay(self) -> DataFrame:
+        """Return the totals with ``n_recovered`` and ``previous_sales``, of the newest batch if it is a replay."""
+        self._require_start()
+        totals = self.table.read().select(*DAY_KEY, "sales", "n_lines")
+        unchanged = {"n_recovered": F.lit(0).cast("bigint"), "previous_sales": F.col("sales")}
+        if not self._newest_batch().is_replay:
+            return totals.withColumns(unchanged)
+        is_unchanged = F.col("n_recovered").isNull()
+        filled = {name: F.when(is_unchanged, value).otherwise(F.col(name)) for name, value in unchanged.items()}
+        return totals.join(self._recoveries.read(), list(DAY_KEY), "left").withColumns(filled)
+
+    def days_changed_after(self, number: int) -> DataFrame:
+        """Return the material and day of each line that a batch after ``number`` counted. There must be one."""
+        batches = map(self._noted, self._notes.versions_after(number))
+        counted = (clean_lines(self._lines_of(batch), MATERIAL, batch.date_formats) for batch in batches)
+        return reduce(DataFrame.union, (lines.select(*DAY_KEY) for lines in counted))
+
+    @abstractmethod
+    def _deliveries_after(self, delivery: int) -> list[int]:
+        """Return the numbers of the later deliveries, in order."""
+
+    @abstractmethod
+    def _delivered_lines(self, delivery: int) -> DataFrame:
+        """Return the raw lines of a delivery."""
+
+    def _prepare_recovered(self, cleaned: DataFrame, date_formats: Sequence[str]) -> DataFrame:
+        """Let recovered lines add up with those of their deliveries that were counted before."""
+        return cleaned
+
+    def _require_start(self) -> None:
+        if not self.is_started():
+            raise MissingTableError("there are no stored totals yet; load an extract or some exports first")
+
+    def _finished_up_to(self) -> int:
+        return min(self.table.last_batch(), self.quarantine.last_number())
+
+    def _noted(self, version: Version) -> _Batch:
+        return _Batch(**self._notes.marker(version))
+
+    def _newest_batch(self) -> _Batch | None:
+        return (version := self._notes.newest()) and self._noted(version)
+
+    def _begin(self, delivery: int, is_replay: bool = False) -> _Batch:
+        batch = _Batch(self._notes.last_number() + 1, delivery, is_replay, self.date_formats)
+        self._notes.mark(Version.new(batch.number, snapshot=False), batch._asdict())
+        return batch
+
+    def _lines_of(self, batch: _Batch) -> DataFrame:
+        if batch.is_replay:
+            return self.quarantine.read(self.quarantine.live_versions(before=batch.number)).drop("reason")
+        return self._delivered_lines(batch.delivery)
+
+    def _apply(self, batch: _Batch, lines: DataFrame) -> None:
+        run_concurrently(self.spark, lambda: self._count(batch, lines), lambda: self._set_aside(batch, lines))
+
+    def _count(self, batch: _Batch, lines: DataFrame) -> None:
+        cleaned = clean_lines(lines, MATERIAL, batch.date_formats).withColumn("batch", F.lit(batch.number))
+        if batch.is_replay:
+            cleaned = self._prepare_recovered(cleaned, batch.date_formats)
+        totals = daily_totals(cleaned, MATERIAL, *self._measures)
+        if batch.is_replay and self._recoveries.last_number() < batch.number:
+            totals = stage(totals)
+            before = self.table.lookup(totals).select(*DAY_KEY, F.col("sales").alias("previous_sales"))
+            recovered = totals.select(*DAY_KEY, F.col("n_lines").alias("n_recovered"))
+            self._recoveries.commit(recovered.join(before, list(DAY_KEY), "left"), snapshot=True, number=batch.number)
+        self.table.upsert(batch.number, totals, combine=lambda both: add_totals([both]))
+
+    def _set_aside(self, batch: _Batch, lines: DataFrame) -> None:
+        if self.quarantine.last_number() < batch.number:
+            unusable = unusable_lines(lines, MATERIAL, batch.date_formats)
+            self.quarantine.commit(unusable, snapshot=batch.is_replay, number=batch.number)
 
 
 class StoredTotals(RunningTotals):
     """Daily totals of an extract, as batch 0, and of the feed lines merged after it.
 
     A merge first records its unseen lines in a ledger, and only then adds them. Wherever a merge stops, the next
-    one finishes it, and no line counts twice. Each row keeps the extract's own part of it as ``extract_sales`` and
+    one finishes it, and no line counts twice. Each row keeps what batch 0 gave it as ``extract_sales`` and
     ``extract_lines``, so no older state of the table is ever needed.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, date_formats: Sequence[str] = DATE_FORMATS) -> None:
         in_extract = F.when(F.col("batch") == EXTRACT_BATCH, F.col("quantity"))
         own_part = {"extract_sales double": F.sum(in_extract), "extract_lines bigint": F.count(in_extract)}
-        super().__init__(spark, path, own_part)
+        super().__init__(spark, path, date_formats, own_part)
         self.ledger = VersionedTable(spark, f"{path}/merged_lines")
 
-    def is_started(self) -> bool:
-        """Tell whether the extract has been taken in, so that it is no longer needed."""
-        return min(self.table.last_batch(), self.quarantine.last_number()) >= EXTRACT_BATCH
-
     def of_extract(self) -> DataFrame:
-        """Return the daily ``sales`` of the extract alone."""
+        """Return the daily ``sales`` of the extract alone, as it was first loaded."""
         return self.table.read().select(*DAY_KEY, F.col("extract_sales").alias("sales")).dropna()
 
     def start_from(self, extract: DataFrame) -> None:
         """Store the totals of the extract, unless that has been done."""
-        self.catch_up(lambda done: [(EXTRACT_BATCH, extract)] if done < EXTRACT_BATCH else [])
+        if not self.is_started():
+            self._apply(self._newest_batch() or self._begin(EXTRACT_BATCH), extract)
 
     def merge(self, feed: DataFrame) -> None:
         """Add the lines of ``feed`` whose ``line_id`` has not been merged before."""
-        if self.table.last_batch() < EXTRACT_BATCH:
-            raise MissingTableError("there are no stored totals to merge into; call start_from first")
+        self._require_start()
         self._record(feed)
-        self.catch_up(self._batches_after)
-
-    def lines_after(self, batch: int) -> DataFrame:
-        """Return the feed lines that were merged after ``batch``."""
-        return self.ledger.scan([version.name for version in self.ledger.versions_after(batch)], SALES_FEED_SCHEMA)
+        self.catch_up()
 
     def _record(self, feed: DataFrame) -> None:
         lowest, highest = feed.agg(F.min("line_id"), F.max("line_id")).first()
+        merged = self.ledger.scan([version.name for version in self.ledger.live_versions()], SALES_FEED_SCHEMA)
         # The range lets Parquet statistics skip most of a long ledger.
-        seen = self.lines_after(EXTRACT_BATCH).where(F.col("line_id").between(lowest, highest))
+        seen = merged.where(F.col("line_id").between(lowest, highest))
         if not feed.select("line_id").distinct().join(seen, "line_id", "left_anti").isEmpty():
             unseen = feed.distinct().join(seen, "line_id", "left_anti")
             self.ledger.commit(unseen, snapshot=False, number=max(self.ledger.last_number(), EXTRACT_BATCH) + 1)
 
-    def _batches_after(self, batch: int) -> list[tuple[int, DataFrame]]:
-        return [(version.number, self.ledger.read([version])) for version in self.ledger.versions_after(batch)]
+    def _deliveries_after(self, delivery: int) -> list[int]:
+        return [version.number for version in self.ledger.versions_after(delivery)]
+
+    def _delivered_lines(self, delivery: int) -> DataFrame:
+        return self.ledger.read(self.ledger.versions_after(delivery - 1)[:1])

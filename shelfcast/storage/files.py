@@ -8,6 +8,8 @@ from contextlib import closing, contextmanager
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
 
 from shelfcast.errors import MissingTableError
@@ -121,6 +123,14 @@ class Folder:
             self.move(draft, name)
         return {name: next(self._walk(self._entry(name), "")) for name in sources}
 
+    def peek(self, file: FileEntry, n_bytes: int) -> bytes | None:
+        """Return the first bytes of any listed file, or ``None`` if it cannot be opened."""
+        try:
+            with closing(self._open(file)) as stream:
+                return bytes(stream.readNBytes(n_bytes))
+        except (Py4JJavaError, IllegalArgumentException):
+            return None
+
     def has(self, name: str) -> bool:
         """Tell whether an entry exists."""
         return self._files.exists(self._entry(name))
@@ -165,10 +175,14 @@ class Folder:
     def _copy_as_streams(self, sources: Mapping[str, Sequence[FileEntry]]) -> None:
         for name, files in sources.items():
             with closing(self._files.create(self._entry(name), False)) as target:
-                for path in (self._hadoop_path(file.path) for file in files):
-                    with closing(path.getFileSystem(self._files.getConf()).open(path)) as source:
+                for file in files:
+                    with closing(self._open(file)) as source:
                         source.transferTo(target)
 
+    def _open(self, file: FileEntry):
+        path = self._hadoop_path(file.path)
+        return path.getFileSystem(self._files.getConf()).open(path)
+
     def _walk(self, folder, prefix: str) -> Iterator[FileEntry]:
         for status in self._files.listStatus(folder):
             path = status.getPath()

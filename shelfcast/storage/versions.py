@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
+import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import islice, takewhile
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,14 +50,14 @@ class VersionedTable:
         """Return the number of the newest finished version, or -1 without any."""
         return next((version.number for version in self._newest_first()), -1)
 
-    def newest(self, count: int = 1, as_of: int | None = None) -> list[Version]:
-        """Return at most ``count`` finished versions, newest first, up to version ``as_of``."""
-        return list(islice((each for each in self._newest_first() if as_of is None or each.number <= as_of), count))
+    def newest(self) -> Version | None:
+        """Return the newest finished version, or ``None`` without any."""
+        return next(self._newest_first(), None)
 
-    def live_versions(self) -> list[Version]:
-        """Return the newest snapshot and the versions after it, oldest first."""
+    def live_versions(self, before: float = math.inf) -> list[Version]:
+        """Return the newest snapshot and the versions after it, oldest first, of those numbered below ``before``."""
         live = []
-        for version in self._newest_first():
+        for version in (each for each in self._newest_first() if each.number < before):
             live.append(version)
             if version.is_snapshot:
                 break
@@ -66,12 +67,6 @@ class VersionedTable:
         """Return the finished versions with a higher number, oldest first."""
         return list(takewhile(lambda version: version.number > number, self._newest_first()))[::-1]
 
-    def superseded(self) -> list[str]:
-        """Return the folders that precede the newest snapshot, for the storage's retention policy to collect."""
-        live = self.live_versions()
-        names = filter(_VERSION_NAME.fullmatch, self.folder.names())
-        return [self.folder.child(name) for name in names if live and name < live[0].name]
-
     def commit(
         self, rows: DataFrame, *, snapshot: bool, number: int | None = None, partition_by: Sequence[str] = ()
     ) -> Version:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from shelfcast.config import MATERIAL
 from shelfcast.errors import UnsupportedStorageError
+from shelfcast.functions.date_formats import DATE_FORMATS
 from shelfcast.operators.cleaning import clean_lines, drop_descriptive
-from shelfcast.sources.deliveries import BINARY_FILE_SCHEMA
+from shelfcast.sources.raw_files import BINARY_FILE_SCHEMA
 from shelfcast.storage.files import Folder
 from shelfcast.storage.versions import VersionedTable
 
@@ -32,14 +34,16 @@ def watch_arrivals(spark: SparkSession, folder: str, files_per_batch: int = FILE
 
     Spark does not announce empty, hidden or changed files. The nulls keep batches coming in which to look for those.
     """
-    files = _reader(spark, BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile").load(str(folder))
+    # Neither a subfolder that is named like a partition nor a draft that is renamed meanwhile may stop the stream.
+    reader = _reader(spark, BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile")
+    files = reader.options(recursiveFileLookup=True, ignoreMissingFiles=True).load(str(folder))
     ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
     return files.select(F.substring_index("path", "/", -1).alias("name")).union(ticks.select(F.lit(None)))
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
+def first_deliveries(feed: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Clean a stream of feed lines and pass each ``line_id`` on once, however far apart its copies arrive."""
-    return once_per_line(clean_lines(drop_descriptive(feed)))
+    return once_per_line(clean_lines(drop_descriptive(feed), MATERIAL, date_formats))
 
 
 def once_per_line(lines: DataFrame) -> DataFrame:
@@ -81,7 +85,7 @@ def land_exports(archive: DataFrame, folder: str) -> int:
         for batch in batches:
             for file_id, content in zip(batch["file_id"], batch["content"]):
                 # Loaders ignore such a name, so the draft of a lost task is never read.
-                target, draft = f"{root}/{file_id}.csv", f"{root}/.{uuid.uuid4().hex}"
+                target, draft = f"{root}/{file_id}.csv", f"{root}/.{uuid.uuid4().hex}.tmp"
                 if storage.get_file_info(target).type == fs.FileType.NotFound:
                     with storage.open_output_stream(draft) as stream:
                         stream.write(content.as_buffer())

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.config import DEFAULTS, MATERIAL, ForecastConfig
+from shelfcast.functions.date_formats import DATE_FORMATS
 from shelfcast.functions.numbers import finite_or_zero
 from shelfcast.operators.cleaning import has_keys, is_return, with_parsed_date
 from shelfcast.operators.late_lines import posted_date
@@ -28,14 +31,15 @@ _SCORE_SCHEMA = "calendar_date date, horizon int, n_compared bigint, n_zero_pred
 class LateLineMonitor:
     """Stored counts, per posting day and shop, of redeliveries, dropped lines and lines posted after their day."""
 
-    def __init__(self, spark: SparkSession, state_dir: str) -> None:
+    def __init__(self, spark: SparkSession, state_dir: str, date_formats: Sequence[str] = DATE_FORMATS) -> None:
         self.state_dir = state_dir
+        self.date_formats = date_formats
         self.table = KeyedTable(spark, f"{state_dir}/late_lines", _LATE_LINE_SCHEMA, ["posted_date", "shop_name"])
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume following a stream of feed lines."""
         days_to_post = F.datediff(posted_date(), "day")
-        deliveries = with_parsed_date(feed, "day").select(
+        deliveries = with_parsed_date(feed, "day", self.date_formats).select(
             "line_id",
             posted_date().alias("posted_date"),
             "shop_name",
@@ -68,6 +72,7 @@ class AccuracyMonitor:
     def __init__(self, spark: SparkSession, state_dir: str, config: ForecastConfig = DEFAULTS) -> None:
         self.state_dir = state_dir
         self.horizons = config.forecast_days
+        self.date_formats = config.date_formats
         self.extract = KeyedTable(spark, f"{state_dir}/extract_totals", f"{_DAY_SCHEMA}, sales double", DAY_KEY)
         self.days = KeyedTable(
             spark, f"{state_dir}/material_days", f"{_DAY_SCHEMA}, feed_sales double, forecasts array<double>", DAY_KEY
@@ -80,7 +85,8 @@ class AccuracyMonitor:
 
     def start(self, entries: DataFrame, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume following a stream of planner entries and a stream of feed lines."""
-        both = usable_entries(entries, self.horizons).unionByName(first_deliveries(feed), allowMissingColumns=True)
+        lines = first_deliveries(feed, self.date_formats)
+        both = usable_entries(entries, self.horizons).unionByName(lines, allowMissingColumns=True)
         in_force = (F.max(F.when(F.col("horizon") == h, revision()))["pre_sales"] for h in range(self.horizons))
         days = both.groupBy(*DAY_KEY).agg(F.sum("quantity").alias("feed_sales"), F.array(*in_force).alias("forecasts"))
         return start_stream(days, "update", self.state_dir, buffered(self._apply), interval)

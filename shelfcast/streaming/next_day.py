@@ -50,7 +50,8 @@ class NextDayFeatures:
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume following a stream of feed lines."""
-        return start_stream(first_deliveries(feed), "append", self.state_dir, buffered(self.apply), interval)
+        lines = first_deliveries(feed, self.config.date_formats)
+        return start_stream(lines, "append", self.state_dir, buffered(self.apply), interval)
 
     def apply(self, batch: int, cleaned: DataFrame) -> None:
         """Add a batch of cleaned, never seen lines to the materials they belong to."""
@@ -86,7 +87,8 @@ class NextDayForecasts:
             self.features.apply(batch, cleaned)
             self.table.upsert(batch, self._score(models, self.features.updated_since(batch)))
 
-        return start_stream(first_deliveries(feed), "append", self.state_dir, buffered(apply), interval)
+        lines = first_deliveries(feed, self.forecaster.config.date_formats)
+        return start_stream(lines, "append", self.state_dir, buffered(apply), interval)
 
     def _score(self, models: Sequence[SavedModel], materials: DataFrame) -> DataFrame:
         columns = calendar_features(F.col("calendar_date")) | {"week_mean": array_mean(F.slice("recent", 1, WEEK))}

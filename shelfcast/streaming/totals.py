@@ -2,56 +2,65 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.config import MATERIAL
+from shelfcast.functions.date_formats import DATE_FORMATS
 from shelfcast.operators.late_lines import posted_date
 from shelfcast.operators.panel import daily_totals
 from shelfcast.sources.deliveries import DeliveredExports
 from shelfcast.state.exports import ExportTotals
 from shelfcast.state.totals import DAY_KEY, TOTALS_SCHEMA
-from shelfcast.storage.files import FileEntry
 from shelfcast.storage.keyed import KeyedTable
+from shelfcast.storage.staging import staging_scope
 from shelfcast.streaming.inputs import FILES_PER_BATCH, first_deliveries, watch_arrivals
 from shelfcast.streaming.runner import buffered, start_stream
 
+# The names under which Spark is certain to announce a file that is not empty.
+_PLAIN_NAME = r"\A[A-Za-z0-9-][A-Za-z0-9 ._-]*\z"
+
 
 class FeedTotals:
     """Running totals per material and day of sale. Each batch upserts only the totals it changed."""
 
-    def __init__(self, spark: SparkSession, state_dir: str) -> None:
+    def __init__(self, spark: SparkSession, state_dir: str, date_formats: Sequence[str] = DATE_FORMATS) -> None:
         self.state_dir = state_dir
+        self.date_formats = date_formats
         self.table = KeyedTable(spark, f"{state_dir}/daily_totals", f"{TOTALS_SCHEMA}, last_posted_date date", DAY_KEY)
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume following a stream of feed lines."""
-        totals = daily_totals(first_deliveries(feed), MATERIAL, F.max(posted_date()).alias("last_posted_date"))
+        lines = first_deliveries(feed, self.date_formats)
+        totals = daily_totals(lines, MATERIAL, F.max(posted_date()).alias("last_posted_date"))
         return start_stream(totals, "update", self.state_dir, buffered(self.table.upsert), interval)
 
 
 class ExportWatcher:
     """Loads export files as they arrive, and keeps their daily ``totals`` current."""
 
-    def __init__(self, spark: SparkSession, state_dir: str) -> None:
+    def __init__(self, spark: SparkSession, state_dir: str, date_formats: Sequence[str] = DATE_FORMATS) -> None:
         self.state_dir = state_dir
-        self.totals = ExportTotals(spark, state_dir)
+        self.totals = ExportTotals(spark, state_dir, date_formats)
+
+    def start(
+        self, folder: str, interval: str | None = None, files_per_batch: int = FILES_PER_BATCH, **limits: int
+    ) -> StreamingQuery:
+        """Start or resume following a landing folder. Bad files and records are quarantined and stop nothing.
 
-    def start(self, folder: str, interval: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
-        """Start or resume following a landing folder. Bad files and records are quarantined and stop nothing."""
+        ``limits`` are the sizes that ``DeliveredExports.at`` takes.
+        """
         spark = self.totals.spark
 
         def load(_: int, arrivals: DataFrame) -> None:
-            announced = {name for (name,) in arrivals.dropna().collect()}
-            exports = DeliveredExports.at(spark, folder)
-            # New files that Spark has yet to announce wait for their own batch.
-            unannounced = exports.where(lambda file: _can_be_announced(file) and file.name not in announced)
-            waiting = set(unannounced.unseen(self.totals.exports.files(), by="file_id").files)
-            self.totals.load(exports.where(lambda file: file not in waiting))
+            with staging_scope(spark):
+                exports = DeliveredExports.at(spark, folder, **limits)
+                # New files that Spark has yet to announce wait for their own batch.
+                plain = exports.files.where((F.col("size") > 0) & F.col("name").rlike(_PLAIN_NAME))
+                new = plain.join(self.totals.exports.files(), "file_id", "left_anti")
+                self.totals.load(exports.unseen(new.join(arrivals, "name", "left_anti")))
 
         return start_stream(watch_arrivals(spark, folder, files_per_batch), "append", self.state_dir, load, interval)
-
-
-def _can_be_announced(file: FileEntry) -> bool:
-    return file.size > 0 and not file.is_hidden and "/" not in file.name

@@ -77,10 +77,18 @@ def error_against_constant(result, forecast="pre_sales"):
     return np.sqrt(((np.log1p(compared[forecast]) - actual) ** 2).mean()) / actual.std(ddof=0)
 
 
-def upserted_rows(spark, table_path):
-    """The rows that a keyed table's batches after its first have written."""
-    finished = (marker.parent for marker in table_path.glob("*-changes-*/_COMMITTED"))
-    return spark.read.parquet(*(str(layer) for version in finished for layer in version.glob("added/part=*")))
+def rewritten_partitions(table_path, batch):
+    """The partitions that a batch of a keyed table has written."""
+    (marker,) = table_path.glob(f"v{batch:010d}-*/_COMMITTED")
+    return {folder.name for folder in marker.parent.glob("part=*")}
+
+
+def corrupt(files):
+    """Damage Parquet files on purpose, so that opening one would fail."""
+    files = list(files)
+    assert files
+    for file in files:
+        file.write_bytes(b"not parquet")
 
 
 def physical_plan(frame):

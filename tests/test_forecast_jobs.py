@@ -19,6 +19,7 @@ from shelfcast.plans.common_sql import EXTRACT_AND_FEED, HORIZONS, series_tables
 from shelfcast.session import map_concurrently, summary_table
 from shelfcast.sources.exports import read_forecast_csv, write_forecast_csv
 from shelfcast.sources.tables import read_table
+from shelfcast.state.exports import ExportTotals
 from shelfcast.state.features import StoredFeatures
 from shelfcast.storage.keyed import read_stored
 from shelfcast.storage.outputs import Outputs
@@ -40,10 +41,10 @@ from tests.support import (
     assert_same_table,
     error_against_constant,
     no_training,
+    rewritten_partitions,
     rows_of,
     run_sql,
     stop_before_commit,
-    upserted_rows,
 )
 
 
@@ -130,7 +131,8 @@ def test_the_next_night_adds_only_its_new_file(spark, tmp_path):
         result = nightly.daily_forecast_run(spark, data_dir, tmp_path / "out", config, SeriesMean())
 
     assert rows_of(result, "run", "calendar_date", "sales") == [("forecast", day(1), 7), ("holdout", day(0), 200)]
-    assert upserted_rows(spark, tmp_path / "out" / "export_totals" / "daily_totals").count() == 2
+    assert rewritten_partitions(tmp_path / "out/export_totals/daily_totals", 1) == {"part=201808", "part=201809"}
+    assert ExportTotals(spark, tmp_path / "out").exports.lines(load=1).count() == 2
 
 
 def test_the_warm_run_scores_tonights_files_with_last_nights_models(spark, seasonal_dir, tmp_path):

@@ -1,9 +1,5 @@
 """Stored tables give the result of a rebuild, however their batches are cut, repeated or stopped."""
 
-from functools import partial
-from pathlib import Path
-from unittest.mock import patch
-
 import pytest
 
 from shelfcast.config import ForecastConfig
@@ -13,9 +9,8 @@ from shelfcast.plans.incremental import merge_late_lines, refresh_feature_table
 from shelfcast.state.features import StoredFeatures
 from shelfcast.state.forecasts import ForecastsInForce
 from shelfcast.state.totals import StoredTotals
-from shelfcast.storage.keyed import KeyedTable
 from tests.datasets import daily, day, entry, feed_line, frame, line, write_tables
-from tests.support import Stopped, assert_same_table, rows_of, stop_before_commit, upserted_rows
+from tests.support import Stopped, assert_same_table, corrupt, rewritten_partitions, rows_of, stop_before_commit
 
 SHORT = ForecastConfig(lookback_days=12, lags=(1,), widths=(2,))
 
@@ -56,8 +51,18 @@ def test_refreshed_tables_equal_a_rebuild_after_every_batch_and_stop(spark, tmp_
         assert_same_table(stored.panel.read(), rebuilt.panel())
         assert_same_table(stored.features.read(), rebuilt.features())
 
-    rewritten = upserted_rows(spark, tmp_path / "feature_table").where("NOT is_deleted AND material_id IN (1, 3)")
-    assert rows_of(rewritten, "material_id", "calendar_date") == [(1, day(offset)) for offset in range(-3, 1)]
+    assert rewritten_partitions(tmp_path / "feature_table", 1) == {"part=201808"}
+
+
+def test_a_refresh_opens_no_totals_from_before_the_lookback(spark, tmp_path):
+    extract, feed = [line(-100, 1, 9.0), line(-70, 2, 9.0), *daily(3, -5, 0)], [feed_line(1, 1, 1, 1, 5.0)]
+    stored = StoredFeatures(spark, tmp_path, SHORT)
+    stored.start_from(frame(spark, extract))
+    corrupt(file for file in tmp_path.glob("daily_totals/*/*/*.parquet") if file.parent.name != "part=201808")
+
+    stored.refresh(frame(spark, feed, "sales_feed"))
+    assert_same_table(stored.features.read(), SalesHistory.from_lines(frame(spark, extract + feed), SHORT).features())
+    assert set(rows_of(stored.with_novelty(), "material_id", "is_new")) == {(1, True), (3, False)}
 
 
 def test_a_second_refresh_needs_no_extract_and_changes_nothing(spark, tmp_path):
@@ -68,20 +73,18 @@ def test_a_second_refresh_needs_no_extract_and_changes_nothing(spark, tmp_path):
     assert rows_of(again) == first and sum(row[-1] for row in first) == 2
 
 
-def test_jobs_need_nothing_that_is_offered_for_retention(spark, tmp_path):
-    feed, tight = [], partial(KeyedTable, max_layers=1)
-    with patch("shelfcast.state.totals.KeyedTable", tight), patch("shelfcast.state.features.KeyedTable", tight):
-        for night in (1, 2):
-            feed.append(feed_line(night, night, night - 1, 1, 5.0))
-            data_dir = write_tables(tmp_path / f"night{night}", shop_sales=daily(1, -20, 0), sales_feed=feed)
-            refreshed = rows_of(refresh_feature_table(spark, data_dir, tmp_path / "out", SHORT))
+def test_jobs_need_no_partition_that_has_been_replaced(spark, tmp_path):
+    feed = []
+    for night in (1, 2):
+        feed.append(feed_line(night, night, night - 1, 1, 5.0))
+        data_dir = write_tables(tmp_path / f"night{night}", shop_sales=daily(1, -20, 0), sales_feed=feed)
+        refreshed = rows_of(refresh_feature_table(spark, data_dir, tmp_path / "out", SHORT))
 
     stored = StoredFeatures(spark, tmp_path / "out" / "stored", SHORT)
-    offered = stored.totals.table.superseded() + stored.features.superseded()
-    assert offered
-    # These files are corrupted on purpose, so that opening one would fail.
-    for file in (file for folder in offered for file in Path(folder).glob("*.parquet")):
-        file.write_bytes(b"not parquet")
+    tables = (stored.totals.table, stored.panel, stored.features)
+    in_use = {file.rpartition("/stored/")[2] for table in tables for file in table.read().inputFiles()}
+    written = tmp_path.glob("out/stored/*/*/part=*/*.parquet")
+    corrupt(file for file in written if str(file).rpartition("/stored/")[2] not in in_use)
     assert rows_of(refresh_feature_table(spark, data_dir, tmp_path / "out", SHORT)) == refreshed
     assert rows_of(merge_late_lines(spark, data_dir, tmp_path / "out"))[-3:] == [
         (1, day(-1), 1, 1, 1, "unchanged"),

@@ -1,6 +1,5 @@
 """Versions, upserts and the shared folder."""
 
-from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -15,7 +14,7 @@ from shelfcast.storage.keyed import KeyedTable, read_stored
 from shelfcast.storage.outputs import Outputs
 from shelfcast.storage.staging import rolling_stage, shared_folder, stage, staging_scope
 from tests.datasets import day
-from tests.support import rows_of
+from tests.support import Stopped, corrupt, physical_plan, rewritten_partitions, rows_of, stop_before_commit
 
 SCHEMA = "name string, amount int"
 
@@ -41,52 +40,44 @@ def test_foreign_files_in_an_output_folder_survive(spark, tmp_path):
     assert notes.read_text() == "keep me"
 
 
-@pytest.mark.parametrize("max_layers", [1, 2, 20])
-def test_upserts_insert_update_and_delete(spark, tmp_path, max_layers):
+@pytest.mark.parametrize("buckets", [1, 8])
+def test_upserts_insert_update_and_delete(spark, tmp_path, buckets):
     def rows(*pairs):
         return summary_table(spark, pairs, SCHEMA)
 
-    table = KeyedTable(spark, tmp_path, SCHEMA, ["name"], max_layers)
+    table = KeyedTable(spark, tmp_path, SCHEMA, ["name"], buckets)
     assert rows_of(table.read()) == []
 
     table.upsert(0, rows(("a", 1), ("b", 1), (None, 1)))
     table.upsert(1, rows(("a", 2), (None, 2)), deleted=rows(("b", 1)))
     table.upsert(1, rows(("a", 99)))
-    table.upsert(4, rows(("c", 3)), deleted=rows(("a", 2)))
-    table.upsert(5, rows(("b", 4)))
+    with stop_before_commit("v0000000002"), pytest.raises(Stopped):
+        table.upsert(2, rows(("a", 98)))
+    assert rows_of(table.read()) == [("a", 2), (None, 2)]
 
-    assert rows_of(table.read()) == [("b", 4), ("c", 3), (None, 2)]
-    assert rows_of(table.read(as_of=3)) == [("a", 2), (None, 2)]
+    table.upsert(4, rows(("c", 3)), deleted=rows(("a", 2)))
+    table.upsert(5, rows(("b", 4), ("c", 9)), combine=lambda both: both.groupBy("name").min().toDF(*both.columns))
+    assert rows_of(table.read()) == rows_of(read_stored(spark, tmp_path)) == [("b", 4), ("c", 3), (None, 2)]
     assert rows_of(table.lookup(rows((None, 0), ("a", 0)))) == [(None, 2)]
-    with pytest.raises(MissingTableError):
-        table.read(as_of=-1)
-    in_use = {Path(file).parent for file in table.read().inputFiles()}
-    assert max(Counter(folder.name for folder in in_use).values()) <= max_layers
-    assert bool(table.superseded()) == (max_layers < 20)
-    assert rows_of(read_stored(spark, tmp_path)) == rows_of(table.read())
+    assert not any(step in physical_plan(table.read()) for step in ("Join", "Exchange", "Filter "))
+    with pytest.raises(MissingTableError, match="another layout"):
+        KeyedTable(spark, tmp_path, SCHEMA, ["name"], buckets + 1).read()
 
 
-def test_a_batch_neither_reads_nor_rewrites_other_partitions_even_when_it_compacts(spark, tmp_path):
+def test_a_batch_neither_reads_nor_rewrites_other_partitions(spark, tmp_path):
     schema = "material_id bigint, calendar_date date, sales double"
-    table = KeyedTable(spark, tmp_path, schema, ["material_id", "calendar_date"], max_layers=2)
+    table = KeyedTable(spark, tmp_path, schema, ["material_id", "calendar_date"])
     days = F.date_sub(F.lit(day(0)), (F.col("id") % 90).cast("int"))
     table.upsert(0, spark.range(30_000).select("id", days, F.rand(1)).toDF(*table.columns))
-    # The other months' files are corrupted on purpose, so that opening one would fail.
-    for file in tmp_path.rglob("*.parquet"):
-        if file.parent.name != "part=201808":
-            file.write_bytes(b"not parquet")
+    corrupt(file for file in tmp_path.rglob("*.parquet") if file.parent.name != "part=201808")
 
     for batch in range(1, 5):
         change = summary_table(spark, [(0, day(0), float(batch))], schema)
         table.upsert(batch, change, deleted=summary_table(spark, [(90 * batch, day(0), 0.0)], schema))
         assert rows_of(table.lookup(change)) == [(0, day(0), batch)]
-    written = list(tmp_path.glob("*-changes-*/*/*/*.parquet"))
-    assert {(file.parent.parent.name, file.parent.name) for file in written} == {
-        ("added", "part=201808"),
-        ("folded", "part=201808"),
-    }
-    assert spark.read.parquet(*map(str, written)).count() < 30
+        assert rewritten_partitions(tmp_path, batch) == {"part=201808"}
     assert table.read_days([day(0)]).count() == 334 - 4
+    assert table.read_between(day(-1)).count() == 2 * 334 - 4
 
 
 def test_a_scope_removes_what_was_staged_inside_it_and_nothing_else(spark):
