@@ -7,7 +7,6 @@ import math
 import threading
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from itertools import chain, islice
 from typing import Any, Literal
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
@@ -15,21 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import TOLERANCE
+from shelfcast.models.ensembles import Residuals, WeightedTree, ensemble_of
 from shelfcast.models.learner import TrainingSet
 from shelfcast.operators.features import assemble_features
-from shelfcast.operators.splits import is_held_out
 from shelfcast.session import summary_table
-from shelfcast.storage.files import Folder, unique_name
-from shelfcast.storage.staging import enable_checkpoints, rolling_stage
+from shelfcast.storage.files import Folder
+from shelfcast.storage.staging import enable_checkpoints
 
 _TREES_FOLDER = "trees"
 _CURVE_FILE = "learning_curve.json"
 
-# Trees are grown side by side, on the same residuals, as long as together they correct no more than this share.
-_LARGEST_STEP = 0.1
-_STEPS_PER_STAGING = 8
-_ROWS_PER_OPENING_TREE = 2000
-_LONGEST_OPENING = 4
 # Each fit caches its own rows, so the limit holds for the whole application, however its jobs are nested.
 _RUNNING_FITS = threading.BoundedSemaphore(6)
 
@@ -88,8 +82,9 @@ class BoostedTrees:
         feature_share: Share of the features that each split chooses from.
         max_bins: Most thresholds per feature that a split considers.
         watch: The error that decides when to stop: ``valid`` or ``train``.
-        head_start: Fewest trees that MLlib boosts in one go at the start. They cost less, and the first of them
+        head_start: Number of trees that MLlib boosts in one go at the start. They cost less, and the first of them
             corrects the whole error instead of ``rate`` of it. That suits shallow trees; deep ones overfit, and want 0.
+            They also draw their rows and thresholds differently from later ones, so the number shapes the model.
     """
 
     depth: int = 5
@@ -119,33 +114,26 @@ class BoostedTrees:
     def fit(self, training: TrainingSet) -> TreeModel:
         """Grow trees until patience runs out, and keep those up to the best one.
 
-        MLlib's boosting has no patience and cannot continue an ensemble, so it supplies only the opening. Each
-        further step is an MLlib fit to the residuals so far, and no tree is ever fitted twice.
+        MLlib's boosting has no patience and cannot continue an ensemble, so it supplies only the opening. Every further
+        tree is fitted to the residuals of all trees before it. The rows to learn from and the watched rows are stored
+        apart: fitting reads only the former, and checking the error only the latter.
         """
         training.require_rows()
         spark = training.rows.sparkSession
         enable_checkpoints(spark)
-        rows = assemble_features(training.rows, training.features).select("features", "label", "split_name")
-        sides = {"train": ~is_held_out(), "valid": is_held_out() if training.n_valid else ~is_held_out()}
-
-        with _RUNNING_FITS, rolling_stage(spark) as restage:
-            residuals, steps, errors = rows, [self._open(rows.where(sides["train"]), training.n_fit)], []
-            while True:
-                errors += learning_curve(steps[-1], residuals.where(sides[self.watch]))
-                best, last = stopping_point(errors, self.patience)
-                if last - best == self.patience or last == self.max_rounds:
-                    break
-                left_over = (F.col("label") - F.col("prediction")).alias("label")
-                residuals = steps[-1].transform(residuals).select("features", left_over, "split_name")
-                if len(steps) % _STEPS_PER_STAGING == 1:
-                    residuals = restage(residuals.hint("rebalance"))
-                steps.append(self._continue(residuals.where(sides["train"]), last))
-
-            grown, errors = _join_trees(spark, steps, last), errors[:last]
-            curves = {side: learning_curve(grown, rows.where(sides[side])) for side in sides if side != self.watch}
+        sides = {"train": training.fit_rows, "valid": training.valid_rows if training.n_valid else training.fit_rows}
+        sides = {side: _labelled_vectors(rows, training.features) for side, rows in sides.items()}
+
+        with _RUNNING_FITS:
+            trees, errors = self._boost(sides["train"], sides[self.watch])
+        best, last = stopping_point(errors, self.patience)
+        curves = {
+            side: errors[:last] if side == self.watch else learning_curve(ensemble_of(spark, trees[:last]), rows)
+            for side, rows in sides.items()
+        }
         stopped_by = "patience" if last - best == self.patience else "round_limit"
-        curve = LearningCurve(curves.get("train", errors), curves.get("valid", errors), best, stopped_by)
-        return TreeModel(_join_trees(spark, [grown], best), training.features, curve)
+        curve = LearningCurve(curves["train"], curves["valid"], best, stopped_by)
+        return TreeModel(ensemble_of(spark, trees[:best]), training.features, curve)
 
     def load(self, spark: SparkSession, path: str, features: Sequence[str]) -> TreeModel:
         """Read back a saved ensemble."""
@@ -153,23 +141,39 @@ class BoostedTrees:
         ensemble = GBTRegressionModel.read().session(spark).load(f"{path}/{_TREES_FOLDER}")
         return TreeModel(ensemble, tuple(features), curve)
 
-    def _open(self, rows: DataFrame, n_rows: int) -> GBTRegressionModel:
+    def _boost(self, fit_rows: DataFrame, watched_rows: DataFrame) -> tuple[list[WeightedTree], list[float]]:
+        """Return the trees up to where training stops, or the whole opening, and the watched error after each."""
+        spark, errors = fit_rows.sparkSession, []
+        with Residuals.of(fit_rows.hint("rebalance")) as left_over, Residuals.of(watched_rows) as watched:
+            trees = self._open(left_over.rows())
+            left_over.subtract(trees)
+            while True:
+                unchecked = trees[len(errors) :]
+                errors += learning_curve(ensemble_of(spark, unchecked), watched.rows())
+                watched.subtract(unchecked)
+                best, _ = stopping_point(errors, self.patience)
+                # Training cannot stop before this round, so no error is needed until then.
+                earliest_stop = min(best + self.patience, self.max_rounds)
+                if len(trees) >= earliest_stop:
+                    return trees, errors
+                while len(trees) < earliest_stop:
+                    trees.append(self._next_tree(left_over.rows(), len(trees)))
+                    left_over.subtract(trees[-1:])
+
+    def _open(self, rows: DataFrame) -> list[WeightedTree]:
         """Fit the first trees. Without a head start it is one, which moves ``rate`` of the way from the mean."""
         if not self.head_start:
             mean = rows.agg(F.avg("label")).first()[0]
             rows = rows.withColumn("label", mean + self.rate * (F.col("label") - mean))
-        # Larger sets go on improving for longer. How the trees are divided among the fits changes only their cost.
-        likely_needed = min(n_rows // _ROWS_PER_OPENING_TREE, _LONGEST_OPENING * self.head_start)
-        n_trees = min(max(1, self.head_start, likely_needed), self.max_rounds)
+        n_trees = min(max(1, self.head_start), self.max_rounds)
         # MLlib's later trees learn the gradient of the squared error, which is twice the residual.
-        return GBTRegressor(maxIter=n_trees, stepSize=self.rate / 2, seed=self.seed, **self._tree_shape()).fit(rows)
+        opening = GBTRegressor(maxIter=n_trees, stepSize=self.rate / 2, seed=self.seed, **self._tree_shape()).fit(rows)
+        return list(map(WeightedTree, opening._java_obj.trees(), opening.treeWeights))
 
-    def _continue(self, residuals: DataFrame, n_grown: int) -> GBTRegressionModel:
-        """Fit the next trees. At a low rate the residuals barely move from one to the next, so several share them."""
-        n_trees = min(max(1, int(_LARGEST_STEP / self.rate)), self.max_rounds - n_grown)
-        grower = RandomForestRegressor(numTrees=n_trees, bootstrap=False, **self._tree_shape())
-        forest = grower.setSeed(self.seed + n_grown).fit(residuals)
-        return _ensemble(residuals.sparkSession, [(tree, self.rate) for tree in forest._java_obj.trees()])
+    def _next_tree(self, residuals: DataFrame, n_grown: int) -> WeightedTree:
+        """Fit one tree. It is a forest of one, as MLlib's single tree samples neither rows nor features."""
+        grower = RandomForestRegressor(numTrees=1, bootstrap=False, seed=self.seed + n_grown, **self._tree_shape())
+        return WeightedTree(grower.fit(residuals)._java_obj.trees()[0], self.rate)
 
     def _tree_shape(self) -> dict[str, Any]:
         return {
@@ -219,13 +223,30 @@ def stopping_point(errors: Sequence[float], patience: int) -> tuple[int, int]:
     return best, len(errors)
 
 
+def saved_nodes(spark: SparkSession, path: str) -> DataFrame:
+    """Return the nodes of a saved ensemble as a table, numbered in preorder as ``node`` within each ``tree``.
+
+    ``value`` is what a node would add to the score as a leaf. A split has its ``feature`` and its ``left`` and
+    ``right`` node; for a leaf all three are -1.
+    """
+    nodes, trees = (spark.read.parquet(f"{path}/{_TREES_FOLDER}/{name}") for name in ("data", "treesMetadata"))
+    weights = trees.toDF("treeID", "metadata", "weight").drop("metadata")
+    return nodes.join(weights, "treeID").selectExpr(
+        "treeID AS tree",
+        "nodeData.id AS node",
+        "weight * nodeData.prediction AS value",
+        "nodeData.split.featureIndex AS feature",
+        "nodeData.leftChild AS `left`",
+        "nodeData.rightChild AS `right`",
+    )
+
+
 def feature_importance(spark: SparkSession, path: str, features: Sequence[str]) -> DataFrame:
     """Count the splits per feature in the node table of a saved ensemble. Unused features have no row.
 
     ``fscore`` is a feature's share of all splits. ``ascending_rank`` starts at the least used; ties share a rank.
     """
-    splits = spark.read.parquet(f"{path}/{_TREES_FOLDER}/data").where(F.col("nodeData.leftChild") >= 0)
-    counts = dict(splits.groupBy("nodeData.split.featureIndex").count().collect())
+    counts = dict(saved_nodes(spark, path).where(F.col("left") >= 0).groupBy("feature").count().collect())
     ascending = sorted(counts.values())
     return summary_table(
         spark,
@@ -234,17 +255,5 @@ def feature_importance(spark: SparkSession, path: str, features: Sequence[str])
     )
 
 
-def _join_trees(spark: SparkSession, steps: Sequence[GBTRegressionModel], n_trees: int) -> GBTRegressionModel:
-    """Return one ensemble of the first ``n_trees`` trees of several, without fitting again."""
-    weighted = (zip(step._java_obj.trees(), step.treeWeights) for step in steps)
-    return _ensemble(spark, list(islice(chain.from_iterable(weighted), n_trees)))
-
-
-def _ensemble(spark: SparkSession, weighted_trees: Sequence[tuple[Any, float]]) -> GBTRegressionModel:
-    """Put fitted trees together. MLlib offers the constructor for this on the JVM only."""
-    regression, gateway = spark._jvm.org.apache.spark.ml.regression, spark.sparkContext._gateway
-    trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(weighted_trees))
-    weights = gateway.new_array(spark._jvm.double, len(weighted_trees))
-    for place, (tree, weight) in enumerate(weighted_trees):
-        trees[place], weights[place] = tree, float(weight)
-    return GBTRegressionModel(regression.GBTRegressionModel(unique_name("trees"), trees, weights))
+def _labelled_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return assemble_features(rows, features).select("features", "label")

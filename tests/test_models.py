@@ -7,8 +7,9 @@ from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import patch
 
+import numpy as np
 import pytest
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressionModel, LinearRegression, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULTS, ForecastConfig
@@ -84,6 +85,56 @@ def test_without_a_head_start_every_tree_corrects_only_its_share(misleading):
     assert errors == pytest.approx([((2.5 * 0.99**n) ** 2 + 0.52) ** 0.5 for n in range(1, 26)], rel=0.02)
 
 
+def test_each_tree_is_fitted_to_the_residuals_of_all_trees_before_it(spark):
+    x = np.arange(240) % 12
+    labels = np.sin(x) + x / 5
+    rows = summary_table(spark, zip(x, labels, ["fit"] * len(x)), "x int, label double, split_name string")
+    learner = BoostedTrees(depth=1, rate=0.007, row_share=1, feature_share=1, max_rounds=20, patience=9, head_start=0)
+    curve = learner.fit(TrainingSet(0, rows, ("x",), n_rows=len(x))).curve
+
+    residuals, expected = labels - labels.mean(), []
+    for _ in range(learner.max_rounds):
+        stumps = (np.where(x < cut, residuals[x < cut].mean(), residuals[x >= cut].mean()) for cut in range(1, 12))
+        residuals = residuals - learner.rate * max(stumps, key=lambda stump: stump @ stump)
+        expected.append(np.sqrt(np.mean(residuals**2)))
+    assert curve.train_rmse == pytest.approx(expected, rel=1e-12)
+
+
+def test_the_number_of_rows_does_not_change_the_opening(misleading):
+    learner = BoostedTrees(depth=2, row_share=0.5, max_rounds=5, patience=5, head_start=2)
+    assert learner.fit(misleading).curve == learner.fit(replace(misleading, n_rows=10**9)).curve
+    assert learner.settings()["head_start"] == 2
+
+
+def test_fitting_reads_only_the_fit_rows_and_validating_only_the_held_out_ones(spark, misleading):
+    stored_rows = {"fit": [], "evaluateEachIteration": []}
+
+    def counting(owner, name):
+        def count_and_call(self, rows, *others):
+            stored_rows[name].append(rows.count())
+            return original(self, rows, *others)
+
+        original = getattr(owner, name)
+        return patch.object(owner, name, count_and_call)
+
+    passes = spark.sparkContext.accumulator(0)
+    rows = misleading.rows.mapInArrow(lambda batches: passes.add(1) or batches, misleading.rows.schema)
+    with counting(RandomForestRegressor, "fit"), counting(GBTRegressionModel, "evaluateEachIteration"):
+        BoostedTrees(depth=1, rate=0.1, max_rounds=7, patience=3, head_start=0).fit(replace(misleading, rows=rows))
+    assert stored_rows == {"fit": [400] * 6, "evaluateEachIteration": [100, 100, 100, 400]}
+    # The set itself is read once for each side, once for the training error of all rounds, and once to count that.
+    assert passes.value == 4
+
+
+def test_the_full_presets_patience_ends_the_curve(misleading):
+    upside_down = F.when(F.col("split_name") == "valid", -F.col("label")).otherwise(F.col("label"))
+    model = PRESETS["full"].fit(replace(misleading, rows=misleading.rows.withColumn("label", upside_down)))
+    curve = model.curve
+    assert curve.stopped_by == "patience" and len(curve.valid_rmse) == curve.best_round + 100
+    assert model.ensemble.getNumTrees == curve.best_round == np.argmin(curve.valid_rmse) + 1
+    assert (np.diff(curve.train_rmse) < 0).all()
+
+
 def test_patience_also_ends_a_perfect_fit_without_held_out_rows(misleading):
     learnable = misleading.fit_rows.withColumn("label", F.col("coarse") / 3)
     learner = BoostedTrees(depth=1, rate=0.99, feature_share=1, patience=1, head_start=0)
