@@ -106,16 +106,17 @@ class DirectForecaster:
         return forecast_rows(reduce(DataFrame.unionByName, scored))
 
 
-def forecast_rows(scored: DataFrame) -> DataFrame:
+def forecast_rows(scored: DataFrame, keep_score: bool = False) -> DataFrame:
     """Turn scores into ``pre_sales`` in units, dated on the day they are for; the row's date is ``origin_date``."""
     day = F.col("calendar_date")
-    return scored.withColumns(
+    forecasts = scored.withColumns(
         {
             "origin_date": day,
             "calendar_date": shift_date(day, F.col("horizon")),
             "pre_sales": inverse_target(clip_prediction(F.col("score"))),
         }
-    ).drop("score")
+    )
+    return forecasts if keep_score else forecasts.drop("score")
 
 
 def with_actual(forecasts: DataFrame) -> DataFrame:

@@ -6,11 +6,14 @@ import numpy as np
 import pytest
 
 from shelfcast.config import DEFAULTS, ForecastConfig
-from shelfcast.models.boosting import PRESETS, QUICK
+from shelfcast.models.boosting import PRESETS, QUICK, BoostedTrees, saved_nodes
+from shelfcast.models.explaining import explain_scores
+from shelfcast.models.learner import TrainingSet
 from shelfcast.models.store import ModelStore
-from shelfcast.plans import features_sql, training
+from shelfcast.plans import features_sql, forecasting, training
+from shelfcast.session import summary_table
 from shelfcast.storage.outputs import Outputs
-from tests.support import SMALL_TREES, error_against_constant, no_training, run_sql
+from tests.support import SMALL_TREES, assert_same_table, error_against_constant, no_training, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +60,41 @@ def test_importance_is_a_share_of_the_splits(spark, sample_dir, out_dir, summary
         assert rows.fscore[rows.feature.isin(DEFAULTS.history_features)].sum() > 0.5
 
 
+def test_contributions_add_up_to_the_forecasts_of_the_saved_models(spark, sample_dir, out_dir, summary):
+    with no_training():
+        explained = training.explain_forecasts(spark, sample_dir, out_dir)
+        direct = forecasting.direct_forecast(spark, sample_dir, out_dir)
+    assert_same_table(explained.select(*direct.columns).dropna(), direct)
+
+    rows, names = explained.toPandas(), DEFAULTS.model_features
+    credits, vectors = np.stack(rows.contributions), run_sql(features_sql.FEATURE_VECTORS, sample_dir).to_pandas()
+    on_origin = vectors[vectors.frame == "score"].set_index("material_id").features
+    assert len(rows) == 3 * len(on_origin)
+    assert np.allclose(np.stack(rows.features), np.stack(on_origin[rows.material_id]))
+    assert np.allclose(rows.base_score + credits.sum(axis=1), rows.score, rtol=0, atol=1e-9)
+    assert (rows.groupby("horizon").base_score.nunique() == 1).all()
+    assert np.abs(credits)[:, np.isin(names, DEFAULTS.history_features)].sum() > np.abs(credits).sum() / 2
+
+    named = Outputs(spark, out_dir).read("explanations/contributions").toPandas().groupby("feature")
+    assert np.allclose(named.contribution.sum()[names], credits.sum(axis=0))
+    assert np.allclose(named.value.sum()[names], np.stack(rows.features).sum(axis=0))
+
+
+def test_contributions_worked_out_by_hand(spark, tmp_path):
+    # The label is 8a + 2b, but b counts only where a is set. The first tree halves the error, and so does the second.
+    cases = [(n, n % 2, n // 2, 7, 8.0 * (n % 2) + 2 * (n == 3), "fit") for n in range(4)]
+    rows = summary_table(spark, cases, "id int, a int, b int, unused int, label double, split_name string")
+    learner = BoostedTrees(depth=2, rate=0.5, max_rounds=2, min_leaf_rows=1, row_share=1, feature_share=1, head_start=0)
+    model = learner.fit(TrainingSet(0, rows, ("a", "unused", "b"), n_rows=4))
+    model.save(str(tmp_path))
+
+    explained = explain_scores(model, saved_nodes(spark, tmp_path), rows, ["id"])
+    assert rows_of(explained, "id", "base_score", "contributions") == [
+        (n, pytest.approx(4.5), pytest.approx([0.75 * a, 0, 0.75 * b]))
+        for n, (a, b) in enumerate([(-4.5, 0), (4.5, -1), (-4.5, 0), (4.5, 1)])
+    ]
+
+
 def test_tuning_saves_the_settings_with_the_lowest_error_on_the_latest_days(spark, seasonal_dir, tmp_path):
     grid = {"depths": (1, 4), "rates": (0.007, 0.5), "horizon": 1}
     trials = training.tune_tree_settings(spark, seasonal_dir, tmp_path, learner=SMALL_TREES, **grid).collect()
