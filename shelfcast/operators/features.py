@@ -6,8 +6,11 @@ panel. No feature reads the sales of its own day or a later one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
+from operator import add, and_
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -16,6 +19,7 @@ from pyspark.sql.types import NumericType
 
 from shelfcast.config import DEFAULTS, ForecastConfig
 from shelfcast.functions.dates import calendar_features
+from shelfcast.functions.numbers import finite_or_null
 from shelfcast.operators.panel import in_date_order
 from shelfcast.operators.rolling import rolling_features
 from shelfcast.sources.tables import require_columns
@@ -40,19 +44,28 @@ def add_features(panel: DataFrame, config: ForecastConfig = DEFAULTS) -> DataFra
     return history.withColumns(calendar_features(F.col("calendar_date")))
 
 
-def is_complete(config: ForecastConfig = DEFAULTS) -> Column:
-    """True once a series is past its warm-up. The features that reach back furthest are the last to exist."""
-    complete = F.col(f"lag_{max(config.lags)}").isNotNull()
-    return complete & F.col(f"rolling_mean_{max(config.widths)}").isNotNull() if config.widths else complete
+def is_complete(config: ForecastConfig = DEFAULTS, also: Sequence[str] = ("sales",)) -> Column:
+    """True if all lag and rolling features, and the columns ``also``, are finite numbers; never null.
+
+    A feature is missing during the warm-up of its series, and wherever it covers a day whose sales are unknown.
+    """
+    # The features that reach back furthest are missing most often, so they are asked first.
+    known = (F.abs(F.col(name).cast("double")) < math.inf for name in [*reversed(config.history_features), *also])
+    return F.coalesce(reduce(and_, known), F.lit(False))
 
 
 def drop_incomplete(rows: DataFrame, config: ForecastConfig = DEFAULTS) -> DataFrame:
-    """Drop the warm-up days, on which some feature is null."""
-    return rows.where(is_complete(config))
+    """Drop the rows in which a feature or the ``sales`` are missing. Rows to score may come without ``sales``."""
+    return rows.where(is_complete(config, [name for name in ("sales", *config.extra_features) if name in rows.columns]))
+
+
+def count_missing_features(config: ForecastConfig = DEFAULTS) -> Column:
+    """The number of a row's lag and rolling features that are missing."""
+    return reduce(add, (finite_or_null(F.col(name)).isNull().cast("int") for name in config.history_features))
 
 
 def build_features(panel: DataFrame, config: ForecastConfig = DEFAULTS) -> DataFrame:
-    """Return the feature table: the panel rows that have all their features."""
+    """Return the feature table: the panel rows that have their sales and all their features."""
     return drop_incomplete(add_features(panel, config), config)
 
 
@@ -83,6 +96,6 @@ def select_features(rows: DataFrame, config: ForecastConfig = DEFAULTS) -> tuple
 
 
 def assemble_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Pack numeric and boolean columns, in order, into the vector column ``features``."""
+    """Pack numeric, boolean and vector columns, in order, into the vector ``features``. Sparse ones stay sparse."""
     require_columns(rows, features)
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)

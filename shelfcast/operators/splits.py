@@ -1,7 +1,7 @@
 """Targets per day ahead, and the splits into training, validation and scoring rows.
 
 An *example* is a feature row paired with one horizon: it has the ``target_date`` that many days later, that
-day's sales as ``target`` (null if the series ended earlier) and their logarithm as ``label``. Targets are looked
+day's sales as ``target`` (null if the series has no such row) and their logarithm as ``label``. Targets are looked
 up once, in the pass that builds the features. The training rows of any origin are then a mere filter, and the
 rows to score already carry their actuals.
 """
@@ -23,9 +23,18 @@ _HASH_RANGE = 1 << 32
 
 
 def horizon_targets(days: DataFrame, horizons: int, keys: Sequence[str] = MATERIAL) -> DataFrame:
-    """Add ``targets`` to gap-free daily rows: the sales 0 to ``horizons - 1`` days later."""
-    window = in_date_order(keys)
-    return days.withColumn("targets", F.array("sales", *(F.lead("sales", h).over(window) for h in range(1, horizons))))
+    """Add ``targets`` to daily rows: the sales 0 to ``horizons - 1`` days later, null where that day has no row.
+
+    Rows are matched by date, so a day that was dropped as incomplete is never stood in for by the next one.
+    """
+    window, day = in_date_order(keys), F.col("calendar_date")
+
+    def upcoming(name: str) -> Column:
+        return F.array(name, *(F.lead(name, steps).over(window) for steps in range(1, horizons)))
+
+    places = (F.array_position("_days", shift_date(day, h)).cast("int") - 1 for h in range(horizons))
+    ahead = days.withColumns({"_days": upcoming("calendar_date"), "_sales": upcoming("sales")})
+    return ahead.withColumn("targets", F.array(*(F.get("_sales", place) for place in places))).drop("_days", "_sales")
 
 
 def to_examples(rows: DataFrame) -> DataFrame:

@@ -95,8 +95,14 @@ def evaluate(
     models = forecaster.train(examples, origin, range(days or config.forecast_days))
     forecasts = with_actual(forecaster.forecast(models, examples, origin))
     columns = ["horizon", *config.keys, "calendar_date", "pre_sales", "sales", *keep]
-    comparison = out.write(f"{name}/comparison", forecasts.select(*columns))
-    return Evaluation(comparison, out.write(f"{name}/report", horizon_report(models, comparison)), models)
+    return write_evaluation(out, name, models, forecasts.select(*columns))
+
+
+def write_evaluation(out: Outputs, name: str, models: Sequence[SavedModel], forecasts: DataFrame) -> Evaluation:
+    """Write forecasts as ``<name>/comparison``, and the scores of those with an actual as ``<name>/report``."""
+    comparison = out.write(f"{name}/comparison", forecasts)
+    report = horizon_report(models, comparison.where(F.col("pre_sales").isNotNull()))
+    return Evaluation(comparison, out.write(f"{name}/report", report), models)
 
 
 def forecast_and_holdout(
