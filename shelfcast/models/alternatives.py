@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,3 +95,8 @@ class Regressor:
     def load(self, spark: SparkSession, path: str, features: Sequence[str]) -> RegressorModel:
         """Read back a saved model."""
         return RegressorModel(PipelineModel.read().session(spark).load(path), tuple(features))
+
+
+def ridge_regression(penalty: float) -> Regressor:
+    """Return a linear learner for wide, sparse inputs. It never builds a matrix of all pairs of inputs."""
+    return Regressor(LinearRegression(regParam=penalty, standardization=False, solver="l-bfgs"))

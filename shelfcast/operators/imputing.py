@@ -1,12 +1,13 @@
 """Filling missing values in a table of mixed types.
 
-The fitted values are a table of one row, so they can be stored like any other and applied to later data.
+``MixedImputer`` is the ``pyspark.ml`` stage. MLlib's own imputer takes no text, and rounds the mean of whole numbers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -14,6 +15,7 @@ from pyspark.sql.types import NumericType
 from shelfcast.functions.metrics import most_frequent
 from shelfcast.functions.numbers import finite_or_null
 from shelfcast.operators.encoding import value_counts
+from shelfcast.operators.fitted import TableEstimator, TableModel
 
 
 def fit_fill_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -31,22 +33,54 @@ def fit_fill_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     def fill_value(name: str) -> Column:
         if name in counted:
             return F.lit(modes.get(name)).cast(types[name])
-        return F.avg(finite_or_null(F.col(name).cast("double")))
+        # Rounding must not move the mean out of range: filled with it, a constant column would no longer be one.
+        number = finite_or_null(F.col(name).cast("double"))
+        return F.least(F.greatest(F.avg(number), F.min(number)), F.max(number))
 
     return rows.agg(*(fill_value(name).alias(name) for name in columns))
 
 
-def impute(rows: DataFrame, fill_values: DataFrame) -> DataFrame:
-    """Replace null and NaN in the columns of ``fill_values``, and count the replacements per row as ``n_imputed``.
+def impute(
+    rows: DataFrame, fill_values: DataFrame, count_as: str = "n_imputed", fill_infinite: bool = False
+) -> DataFrame:
+    """Replace null and NaN in the columns of ``fill_values``, and count the replacements per row as ``count_as``.
 
-    Numeric columns become doubles, as the mean of whole numbers need not be whole.
+    Numeric columns become doubles, as the mean of whole numbers need not be whole. A missing value of a column that
+    had nothing to learn from comes out null, and is not counted.
     """
     filled, n_imputed = {}, F.lit(0)
     for name, fill in fill_values.first().asDict().items():
-        value = F.col(name)
-        if isinstance(rows.schema[name].dataType, NumericType):
-            value = F.nanvl(value.cast("double"), F.lit(None))
-        filled[name] = F.coalesce(value, F.lit(fill).cast(fill_values.schema[name].dataType))
+        value, data_type = F.col(name), fill_values.schema[name].dataType
+        if isinstance(data_type, NumericType):
+            value = value.cast("double")
+            value = finite_or_null(value) if fill_infinite else F.nanvl(value, F.lit(None))
+        filled[name] = F.coalesce(value, F.lit(fill).cast(data_type))
         if fill is not None:
             n_imputed += value.isNull().cast("int")
-    return rows.withColumns({**filled, "n_imputed": n_imputed})
+    return rows.withColumns({**filled, count_as: n_imputed})
+
+
+class _ImputerParams(Params):
+    countCol = Param(Params._dummy(), "countCol", "column for the number of filled values", TypeConverters.toString)
+    fillInfinite = Param(Params._dummy(), "fillInfinite", "whether infinities are missing", TypeConverters.toBoolean)
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._setDefault(countCol="n_imputed", fillInfinite=False)
+
+
+class MixedImputerModel(TableModel, _ImputerParams):
+    """Fills its ``inputCols`` in place, row by row, so also in a stream. ``table`` is one row of fill values."""
+
+    def _apply(self, rows: DataFrame) -> DataFrame:
+        fill_values = self.table.select(*self.getInputCols())
+        return impute(rows, fill_values, self.getOrDefault(self.countCol), self.getOrDefault(self.fillInfinite))
+
+
+class MixedImputer(TableEstimator, _ImputerParams):
+    """Learns the mean of each numeric one of its ``inputCols``, and the most frequent value of each other one."""
+
+    model_class = MixedImputerModel
+
+    def _learn(self, rows: DataFrame) -> DataFrame:
+        return fit_fill_values(rows, self.getInputCols())

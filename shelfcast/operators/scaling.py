@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.param.shared import HasOutputCols
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import deviation
-from shelfcast.functions.numbers import snap_to_zero
+from shelfcast.functions.numbers import finite_or_null, snap_to_zero
+from shelfcast.operators.fitted import TableEstimator, TableModel
 
 
 def per_feature(
@@ -26,17 +28,41 @@ def per_feature(
 
 
 def feature_moments(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Return ``n_rows``, ``mean`` and population ``deviation`` of each ``feature``; nothing without rows."""
-    value = F.col("value")
+    """Return ``n_rows``, ``mean`` and population ``deviation`` of each ``feature``'s finite values."""
+    value = finite_or_null(F.col("value"))
     moments = [F.count(value).alias("n_rows"), F.avg(value).alias("mean"), deviation(value).alias("deviation")]
     return per_feature(rows, features, moments)
 
 
-def standard_scale(rows: DataFrame, moments: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Replace each of ``features`` by its z-score under ``moments``. One without any spread there becomes 0."""
-    z_scores = {
-        name: snap_to_zero((F.col(name) - mean) / spread)
-        for name, mean, spread in moments.select("feature", "mean", "deviation").collect()
-        if spread
-    }
-    return rows.withColumns({name: z_scores.get(name, F.lit(0.0)) for name in features})
+def standard_scale(
+    rows: DataFrame, moments: DataFrame, features: Sequence[str], outputs: Sequence[str] | None = None
+) -> DataFrame:
+    """Put the z-score of each of ``features`` under ``moments`` into ``outputs``, by default in its own place.
+
+    A feature without any spread there becomes 0, and one without any value there null. Null stays null.
+    """
+    known = {name: (mean, spread) for name, mean, spread in moments.select("feature", "mean", "deviation").collect()}
+
+    def z_score(name: str) -> Column:
+        mean, spread = known.get(name, (None, None))
+        offset = F.col(name).cast("double") - F.lit(mean).cast("double")
+        return snap_to_zero(offset / spread) if spread else F.when(offset.isNotNull(), 0.0)
+
+    return rows.withColumns(dict(zip(outputs or features, map(z_score, features), strict=True)))
+
+
+class ZScalerModel(TableModel, HasOutputCols):
+    """Writes z-scores to ``outputCols``, or else in place. ``table`` holds each column's mean and deviation."""
+
+    def _apply(self, rows: DataFrame) -> DataFrame:
+        outputs = self.getOutputCols() if self.isSet(self.outputCols) else None
+        return standard_scale(rows, self.table, self.getInputCols(), outputs)
+
+
+class ZScaler(TableEstimator, HasOutputCols):
+    """Learns the mean and population deviation of plain columns. MLlib's scaler has vectors and the sample one."""
+
+    model_class = ZScalerModel
+
+    def _learn(self, rows: DataFrame) -> DataFrame:
+        return feature_moments(rows, self.getInputCols())

@@ -4,16 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULTS, ForecastConfig
+from shelfcast.models.chains import load_chain, save_chain
 from shelfcast.operators.cleaning import clean_lines, latest_sale_date
-from shelfcast.operators.encoding import category_vocabulary, indicator_vocabulary, label_encode, one_hot
+from shelfcast.operators.encoding import (
+    IndicatorEncoder,
+    category_vocabulary,
+    indicator_vocabulary,
+    label_encode,
+    one_hot,
+)
 from shelfcast.operators.features import select_features
 from shelfcast.operators.history import first_of_last_days
-from shelfcast.operators.imputing import fit_fill_values, impute
-from shelfcast.operators.scaling import feature_moments, standard_scale
+from shelfcast.operators.imputing import MixedImputer
+from shelfcast.operators.scaling import ZScaler, feature_moments, standard_scale
 from shelfcast.operators.splits import temporal_split, up_to_origin
 from shelfcast.plans.common import shop_history
 from shelfcast.sources.tables import DESCRIPTIVE_COLUMNS, read_table
@@ -29,12 +37,46 @@ def impute_missing_values(
 ) -> DataFrame:
     """Fill missing text with its column's most frequent value and missing numbers with their column's mean.
 
-    The ``identifiers`` are left as they are. The fill values are saved, so that ``impute`` can apply them to
-    another table.
+    The ``identifiers`` are left as they are. The fitted stage is saved as ``imputer``, from where ``load_chain`` gets
+    it to fill another table.
     """
     lines = read_table(spark, data_dir, "shop_sales")
-    fitted = fit_fill_values(lines, [name for name in lines.columns if name not in identifiers])
-    return impute(lines, Outputs(spark, out_dir).write("fill_values", fitted))
+    imputer = MixedImputer(inputCols=[name for name in lines.columns if name not in identifiers])
+    chain = Pipeline(stages=[imputer]).fit(lines)
+    save_chain(spark, chain, Outputs(spark, out_dir).path("imputer"))
+    return chain.transform(lines)
+
+
+def apply_saved_preprocessing(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    saved_chain: str | None = None,
+    text_columns: Sequence[str] = ("business", "category", "shop_name", "sfs_name"),
+) -> DataFrame:
+    """Prepare each line of the feed with a saved chain that fills, scales and one-hot encodes like the history.
+
+    Without ``saved_chain``, one is first fitted on the extract's ``text_columns`` and quantity, and saved as
+    ``preprocessing`` in the output folder. Given the path of such a chain, nothing is fitted and no extract is read.
+    """
+    if not saved_chain:
+        saved_chain = Outputs(spark, out_dir).path("preprocessing")
+        save_chain(spark, line_preprocessing(text_columns).fit(read_table(spark, data_dir, "shop_sales")), saved_chain)
+    chain = load_chain(spark, saved_chain)
+    lines = read_table(spark, data_dir, "sales_feed").select("line_id", *chain.stages[0].getInputCols()).distinct()
+    prepared = chain.transform(lines)
+    return prepared.select(*lines.columns, "quantity_z", "n_imputed", "n_indicators", "hot_indices")
+
+
+def line_preprocessing(text_columns: Sequence[str]) -> Pipeline:
+    """Return the chain that makes a learner's inputs, ``quantity_z`` and ``indicators``, of raw sales lines."""
+    return Pipeline(
+        stages=[
+            MixedImputer(inputCols=[*text_columns, "quantity"], fillInfinite=True),
+            ZScaler(inputCols=["quantity"], outputCols=["quantity_z"]),
+            IndicatorEncoder(inputCols=list(text_columns), outputCol="indicators"),
+        ]
+    )
 
 
 def label_encode_text_columns(
@@ -85,4 +127,5 @@ def standard_scale_features(
 def _framed_lines(spark: SparkSession, data_dir: str, config: ForecastConfig) -> DataFrame:
     """Return the kept sales lines up to the origin that their own latest day implies, with their ``frame``."""
     lines = read_table(spark, data_dir, "shop_sales")
-    return up_to_origin(clean_lines(lines), first_of_last_days(latest_sale_date(lines), config.forecast_days))
+    origin = first_of_last_days(latest_sale_date(lines, formats=config.date_formats), config.forecast_days)
+    return up_to_origin(clean_lines(lines, formats=config.date_formats), origin)

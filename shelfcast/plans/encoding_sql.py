@@ -1,6 +1,6 @@
 """Results of the jobs in ``encoding``, as DuckDB SQL."""
 
-from shelfcast.plans.common_sql import FEATURE_NAMES, FRAMES, SHOP_SERIES, snapped
+from shelfcast.plans.common_sql import FEATURE_NAMES, FEED_ONCE, FRAMES, SHOP_SERIES, snapped
 
 _TEXT_COLUMNS = ("material_name", "business", "category", "shop_name", "sfs_name")
 
@@ -63,3 +63,37 @@ SELECT material_id, calendar_date, frame, {_z_score("material_id")} AS material_
        {", ".join(f"{_z_score(f'frames.{name}')} AS {name}" for name in FEATURE_NAMES if name != "weekend")}, weekend
 FROM frames
 """
+
+_CHAIN_TEXTS = _TEXT_COLUMNS[1:]
+_CHAIN_FILLS = {name: _FILLS[name] for name in (*_CHAIN_TEXTS, "quantity")}
+
+
+def _filled(source: str) -> str:
+    return f"""
+    SELECT * REPLACE ({", ".join(f"coalesce(raw.{name}, {fill}) AS {name}" for name, fill in _CHAIN_FILLS.items())}),
+           {" + ".join(f"(raw.{name} IS NULL AND {fill} IS NOT NULL)::INT" for name, fill in _CHAIN_FILLS.items())}
+           AS n_imputed
+    FROM (SELECT * REPLACE (if(isfinite(quantity), quantity, NULL) AS quantity) FROM {source}) raw"""
+
+
+def _indicator(place: int, column: str) -> str:
+    return f"(SELECT code FROM indicators WHERE place = {place} AND text_value = {column})"
+
+
+PREPARED_FEED_LINES = f"""
+WITH history AS ({_filled("shop_sales")}), feed AS ({_filled(FEED_ONCE)}),
+moments AS (
+    SELECT avg(quantity) AS mean, stddev_pop(quantity) AS deviation, min(quantity) = max(quantity) AS is_constant
+    FROM history
+),
+indicators AS (
+    SELECT *, (row_number() OVER (ORDER BY place, text_value) - 1)::INT AS code
+    FROM (SELECT DISTINCT unnest(range(4)) AS place, unnest([{", ".join(_CHAIN_TEXTS)}]) AS text_value FROM history)
+    WHERE text_value IS NOT NULL
+)
+SELECT line_id, {", ".join(_CHAIN_FILLS)},
+       if(is_constant, 0, {snapped("(quantity - mean) / deviation")}) AS quantity_z,
+       n_imputed, (SELECT count(*) FROM indicators)::INT AS n_indicators,
+       list_sort(list_distinct([{", ".join(map(_indicator, range(4), _CHAIN_TEXTS))}])) AS hot_indices
+FROM feed, moments
+"""

@@ -8,16 +8,23 @@ from __future__ import annotations
 from dataclasses import replace
 from itertools import filterfalse
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULTS, ForecastConfig
+from shelfcast.models.alternatives import ridge_regression
 from shelfcast.models.boosting import QUICK
+from shelfcast.models.chains import Preprocessed
 from shelfcast.models.learner import Learner
+from shelfcast.operators.encoding import IndicatorEncoder
+from shelfcast.operators.features import select_features
 from shelfcast.operators.history import SalesHistory
 from shelfcast.operators.materials import index_material_codes
+from shelfcast.operators.scaling import ZScaler
 from shelfcast.operators.splits import temporal_split, to_examples
-from shelfcast.plans.common import evaluate, forecaster_in
-from shelfcast.session import map_concurrently
+from shelfcast.plans.common import evaluate, forecaster_in, write_evaluation
+from shelfcast.session import map_concurrently, run_concurrently
 from shelfcast.sources.sales_exports import read_sales_csv
 from shelfcast.sources.tables import read_table
 from shelfcast.storage.outputs import Outputs
@@ -62,6 +69,44 @@ def text_code_forecast(
     return evaluation.comparison
 
 
+def one_hot_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config: ForecastConfig = DEFAULTS,
+    penalty: float = 1e-5,
+    sales_folder: str | None = None,
+) -> DataFrame:
+    """Forecast for the outlets from scaled numbers and one indicator per code, so that codes imply no order.
+
+    The learner is a ridge regression, whose cost follows the indicators that are set and not their number. Its
+    ``penalty`` draws rare codes towards the common level, at which a code that training never saw is forecast. Each
+    model is saved with the scaling and the meaning of its indicators, and so scores unprepared feature rows.
+
+    Returns all forecasts, each with its ``scaled`` numbers, its ``hot_indices`` and its actual if there is one.
+    """
+    out, history = Outputs(spark, out_dir), _outlet_history(spark, data_dir, config, sales_folder)
+    config = replace(history.config, excluded_features=(*config.excluded_features, history.config.id_feature))
+    rows, origin = stage(history.features_with_targets()), history.forecast_origin
+    frames = temporal_split(rows, origin)
+
+    numeric, flags = select_features(frames, config)
+    encoder = IndicatorEncoder(inputCols=["material_code", *flags], outputCol="indicators")
+    stages = run_concurrently(
+        spark,
+        lambda: ZScaler(inputCols=numeric).fit(frames),
+        lambda: encoder.fit(frames.where(F.col("frame") == "train")),
+    )
+    learner = Preprocessed(PipelineModel(stages), (*numeric, "indicators"), ridge_regression(penalty))
+    forecaster, examples = forecaster_in(out, config, learner, "outlet/one_hot/models"), to_examples(rows)
+    models = forecaster.train(examples, origin)
+
+    forecasts = learner.chain.transform(forecaster.forecast(models, examples, origin))
+    inputs = F.array(*numeric).alias("scaled"), "n_indicators", "hot_indices"
+    comparison = forecasts.select("horizon", "material_code", "calendar_date", *inputs, "pre_sales", "sales")
+    return write_evaluation(out, "outlet/one_hot", models, comparison).comparison
+
+
 def _outlet_history(
     spark: SparkSession, data_dir: str, config: ForecastConfig, sales_folder: str | None
 ) -> SalesHistory:
