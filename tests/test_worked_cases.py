@@ -7,7 +7,18 @@ import pytest
 from pytest import approx
 
 from shelfcast.config import ForecastConfig
-from shelfcast.plans import backtests, diagnostics, features, forecasting, ingest, planners, series, stock
+from shelfcast.plans import (
+    backtests,
+    diagnostics,
+    encoding,
+    features,
+    forecasting,
+    incremental,
+    ingest,
+    planners,
+    series,
+    stock,
+)
 from shelfcast.plans.common import shop_history
 from shelfcast.session import summary_table
 from tests.datasets import calendar, count, daily, day, entry, feed_line, line, ramp, write_tables
@@ -247,3 +258,94 @@ def test_each_horizon_holds_out_its_own_last_three_dates(spark, ramp_dir):
         for h in range(3)
         for d in range(-61, -2 - h)
     ]
+
+
+def test_cleaned_lines_and_the_spellings_of_their_dates(spark, small_dir):
+    kept = [(day(-8), 1, 4), (day(-7), 1, 6), (day(-1), 1, 0), (day(-1), 2, 5), (day(0), 1, 2)]
+    assert rows_of(ingest.cleaned_sales_lines(spark, small_dir)) == kept
+    assert rows_of(ingest.date_spellings(spark, small_dir)) == [
+        (" 0", None, 1),
+        *((f"201808{31 + offset}", day(offset), n) for offset, n in {-8: 1, -7: 1, -4: 1, -1: 2, 0: 2}.items()),
+    ]
+
+
+def test_a_series_is_filled_between_its_own_ends_and_the_panel_keeps_its_leading_zeros(spark, small_dir):
+    recorded = {-8: 4, -7: 6, -1: 0, 0: 2}
+    assert rows_of(series.full_history_series(spark, small_dir)) == [
+        *((1, day(offset), recorded.get(offset, 0), offset not in recorded) for offset in range(-8, 1)),
+        (2, day(-1), 5, False),
+    ]
+    panel = series.daily_panel(spark, small_dir, config=ForecastConfig(lookback_days=2))
+    assert rows_of(panel) == [(1, day(-2), 0), (1, day(-1), 0), (1, day(0), 2), (2, day(-1), 5)]
+
+
+def test_the_backfill_keeps_warm_up_days_and_each_shop_has_its_own_series(spark, small_dir):
+    config, columns = ForecastConfig(lags=(1,), widths=(2,)), ("lag_1", "rolling_mean_2", "rolling_std_2")
+    history = features.backfill_feature_history(spark, small_dir, config=config)
+    assert rows_of(history, "calendar_date", *columns, "is_complete")[:5] == [
+        (day(-8), None, None, None, False),
+        (day(-7), 4, None, None, False),
+        (day(-6), 6, None, None, False),
+        (day(-5), 0, 5, approx(2**0.5), True),
+        (day(-4), 0, 3, approx(18**0.5), True),
+    ]
+    per_shop = features.shop_material_features(spark, small_dir, config=config)
+    assert rows_of(per_shop, "shop_name", "calendar_date", *columns) == [
+        ("North", day(-5), 0, 2, approx(8**0.5)),
+        *(("North", day(offset), 0, 0, 0) for offset in range(-4, 1)),
+    ]
+
+
+def test_training_sets_end_before_the_origin_and_their_labels_follow_the_lag(spark, ramp_dir):
+    config = ForecastConfig(lookback_days=6, lags=(1,), widths=())
+    sets = features.horizon_training_sets(spark, ramp_dir, config=config)
+    targets = [(0, -5, 175), (0, -4, 176), (0, -3, 177), (1, -5, 176), (1, -4, 177), (2, -5, 177)]
+    assert rows_of(sets, "horizon", "calendar_date", "lag_1", "target", "label") == [
+        (horizon, day(offset), 179 + offset, target, approx(math.log(1 + target)))
+        for horizon, offset, target in targets
+    ]
+    correlations = diagnostics.feature_label_correlation(spark, ramp_dir, config)
+    # The two rows of horizon 1 are a Sunday and the Monday after it.
+    assert dict(rows_of(correlations.where("horizon = 1 AND n_rows = 2"), "feature", "correlation")) == {
+        **dict.fromkeys(["material_id", "year", "month"]),
+        **dict.fromkeys(["lag_1", "dom"], approx(1)),
+        **dict.fromkeys(["dow", "weekend"], approx(-1)),
+    }
+
+
+def test_z_scores_cover_the_training_and_scoring_rows_only(spark, ramp_dir):
+    config = ForecastConfig(lookback_days=5, lags=(1,), widths=())
+    scaled = encoding.standard_scale_features(spark, ramp_dir, config=config)
+    assert rows_of(scaled, "calendar_date", "frame", "material_z", "lag_1", "month") == [
+        (day(-4), "train", 0, approx(-(1.5**0.5)), 0),
+        (day(-3), "train", 0, 0, 0),
+        (day(-2), "score", 0, approx(1.5**0.5), 0),
+    ]
+
+
+def test_codes_come_from_both_frames_but_indicators_from_training_alone(spark, tmp_path):
+    sold = [(-4, "Food", "Tea"), (-3, None, "Rice"), (-2, "Food", "Oil"), (0, "Food", "Salt")]
+    data_dir = write_tables(tmp_path, shop_sales=[line(n, 1, 1.0, business=a, category=b) for n, a, b in sold])
+    assert rows_of(encoding.label_encode_text_columns(spark, data_dir)) == [
+        ("business", "Food", 0, 1, 1),
+        ("category", "Oil", 0, 0, 1),
+        ("category", "Rice", 1, 1, 0),
+        ("category", "Tea", 2, 1, 0),
+    ]
+    encoded = encoding.one_hot_encode_text_columns(spark, data_dir)
+    assert rows_of(encoded, "calendar_date", "frame", "n_indicators", "hot_indices") == [
+        (day(-4), "train", 3, [0, 2]),
+        (day(-3), "train", 3, [1]),
+        (day(-2), "score", 3, [0]),
+    ]
+
+
+def test_the_later_revision_is_in_force_across_batches(spark, small_dir):
+    in_force = incremental.upsert_current_forecasts(spark, small_dir, batches=3)
+    assert rows_of(in_force, "forecast_id", "material_id", "calendar_date", "pre_sales") == [
+        (1, 1, day(-2), 0),
+        (3, 1, day(-1), 5),
+        (4, 1, day(0), 4),
+        (5, 2, day(-2), 8),
+        (6, 2, day(-1), 2),
+    ]
