@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.batches import bounds_of
 
 NO_CODE = -1
+NO_STRIPE = -1
 
 _WIDTH_BITS = 5
 _WIDTH_MASK = (1 << _WIDTH_BITS) - 1
@@ -46,9 +47,13 @@ def rank_code(rank: Column, count: Column, band_occurrences: int) -> Column:
     return F.shiftleft(rank, _WIDTH_BITS) + F.least(by_rank, by_count, F.lit(_WIDEST_BAND_BITS))
 
 
-def is_single_cell(left_band: Column, right_band: Column) -> Column:
-    """Tell whether both bands of a tile are single ids. Only such a tile can hold more than a band's occurrences."""
-    return left_band.bitwiseOR(right_band).bitwiseAND(_WIDTH_MASK) == 0
+def stripes_of(left_bands: np.ndarray, right_bands: np.ndarray) -> np.ndarray:
+    """Return each tile's *stripe*: the row of its left band or, if that is a single id, the column of its right one.
+
+    A stripe thus holds no more than one band's occurrences. Tiles of two single ids get ``NO_STRIPE``.
+    """
+    column = np.where(right_bands & _WIDTH_MASK, 2 * right_bands + 1, NO_STRIPE)
+    return np.where(left_bands & _WIDTH_MASK, 2 * left_bands, column)
 
 
 def count_pairs(left: np.ndarray, right: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, CellCounts]:

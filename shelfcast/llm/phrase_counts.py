@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +23,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import Columns, bounds_of, expand_ranges, map_groups, map_texts, run_bounds
+from shelfcast.llm.packed_arrays import pack, unpack
 from shelfcast.llm.pair_tiles import (
     NO_CODE,
+    NO_STRIPE,
+    CellCounts,
     count_cells,
     count_pairs,
-    is_single_cell,
     pair_ranks,
     rank_code,
+    stripes_of,
     tile_areas,
 )
-from shelfcast.llm.rows import settle
+from shelfcast.llm.rows import settle, settling_in_turn
 from shelfcast.llm.words import Words, word_rule
 from shelfcast.operators.numbering import number_rows
 from shelfcast.session import temporary_settings
@@ -46,10 +50,10 @@ _WORD_RULE = word_rule(" \t")
 
 # The slot that stands where a phrase has to end.
 _GAP = 0
+_PACKED_STEP_BYTES = 1 << 20
 
 _WORD_BLOCKS = "lang string, n_words long, data binary, words array<binary>, counts array<int>"
-_TILE = "struct<left_band: long, right_band: long, first_slot: int, cells: array<int>, counts: array<int>>"
-_PAIR_BLOCKS = f"block long, data binary, tiles array<{_TILE}>"
+_PAIR_BLOCKS = "block long, data binary, stripes array<struct<stripe: long, tiles: binary>>"
 _PAIR_MENTIONS = "block long, slot int, left long, right long, count long"
 
 # A block is a row of several MB. Parquet would otherwise gather hundreds of them before it looks at their size.
@@ -84,10 +88,10 @@ def count_phrases(
     ``block_bytes`` bounds the text, and ``band_occurrences`` the entries of a tile, that a task holds at a time.
     Neither changes the result.
     """
-    with temporary_settings(texts.sparkSession, _LARGE_ROWS):
+    with temporary_settings(texts.sparkSession, _LARGE_ROWS), settling_in_turn(texts.sparkSession) as replace_blocks:
         word_blocks = map_texts(texts, _cut_blocks, _WORD_BLOCKS, block_bytes)
-        blocks = settle(word_blocks.withColumn("block", F.monotonically_increasing_id()))
-        sizes = blocks.groupBy("lang").agg(F.sum("n_words").alias("n_words"))
+        blocks = replace_blocks(word_blocks.withColumn("block", F.monotonically_increasing_id()))
+        sizes = settle(blocks.groupBy("lang").agg(F.sum("n_words").alias("n_words")))
 
         listed = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry"))
         word, count = F.col("entry.words").cast("string").alias("word"), F.col("entry.counts").alias("count")
@@ -100,7 +104,7 @@ def count_phrases(
         for length in range(2, max_words + 1):
             goes_on = length < max_words
             coded = _with_codes(blocks, mentions, ranked, key, band_occurrences)
-            blocks = settle(map_texts(coded, partial(_pair_blocks, goes_on), _PAIR_BLOCKS))
+            blocks = replace_blocks(map_texts(coded, partial(_pair_blocks, goes_on), _PAIR_BLOCKS, _PACKED_STEP_BYTES))
             mentions, key = settle(_add_up_tiles(blocks, min_count, goes_on)), ["left", "right"]
             ranked = _rank_frequent(mentions.where(F.col("count") > 0), key, min_count)
             by_length.append(settle(_spell_out(ranked, by_length[-1])))
@@ -115,20 +119,21 @@ def _rank_frequent(mentions: DataFrame, key: list[str], min_count: int) -> DataF
 def _with_codes(
     blocks: DataFrame, mentions: DataFrame, ranked: DataFrame, key: list[str], band_occurrences: int
 ) -> DataFrame:
-    """Give each block the ``codes`` of its frequent slots. A block without any has no more phrases to offer."""
+    """Give each block each frequent ``slot`` and its ``code``. A block without any has no more phrases."""
     codes = ranked.select(*key, rank_code(F.col("rank"), F.col("count"), band_occurrences).alias("code"))
     # A block's mentions are all different, so gathering them before the shuffle would save nothing.
     answers = mentions.join(codes, key).select("block", "slot", "code").repartition("block")
-    per_block = answers.groupBy("block").agg(F.collect_list(F.struct("slot", "code")).alias("codes"))
+    per_block = settle(answers.groupBy("block").agg(*(F.collect_list(name).alias(name) for name in ("slot", "code"))))
     return blocks.select("block", "data").join(per_block.hint("merge"), "block")
 
 
 def _add_up_tiles(blocks: DataFrame, min_count: int, goes_on: bool) -> DataFrame:
     """Return the mentions of the frequent pairs. Their ``count`` adds up to the pair's, and is 0 on most of them."""
-    own_group = F.when(is_single_cell(F.col("left_band"), F.col("right_band")), F.col("block")).otherwise(0)
-    tiles = blocks.select("block", F.inline("tiles")).withColumn("salt", own_group)
+    # A cell of two very common ids is in every block, so it stays with its block and Spark adds up its parts.
+    group = F.when(F.col("stripe") == NO_STRIPE, NO_STRIPE - F.col("block")).otherwise(F.col("stripe"))
+    stripes = blocks.select("block", F.inline("stripes")).withColumn("stripe", group)
     step = partial(_frequent_cells, min_count, goes_on)
-    return map_groups(tiles, ["left_band", "right_band", "salt"], step, _PAIR_MENTIONS)
+    return map_groups(stripes, ["stripe"], step, _PAIR_MENTIONS, _PACKED_STEP_BYTES)
 
 
 def _spell_out(pairs: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -151,7 +156,7 @@ def _cut_blocks(batch: pa.RecordBatch) -> Columns:
     return {
         "lang": langs,
         "n_words": [each.sum() for each in counts],
-        "data": [each.tobytes() for each in slots],
+        "data": list(map(pack, slots)),
         "words": pa.ListArray.from_arrays(bounds, pa.concat_arrays(words).cast(pa.binary())),
         "counts": pa.ListArray.from_arrays(bounds, np.concatenate(counts).astype(np.int32)),
     }
@@ -166,45 +171,45 @@ def _slots_and_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
 
 def _pair_blocks(goes_on: bool, batch: pa.RecordBatch) -> Columns:
     """Count each block's pairs, and write the block anew with a slot per different pair."""
-    slots, tiles = zip(*_count_blocks(batch))
-    return {
-        "block": batch["block"],
-        "data": [each.tobytes() if goes_on else b"" for each in slots],
-        "tiles": pa.ListArray.from_arrays(bounds_of([len(each) for each in tiles]), pa.concat_arrays(tiles)),
-    }
-
-
-def _count_blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, pa.StructArray]]:
-    for data, answers in zip(batch["data"], batch["codes"], strict=True):
-        slots = np.frombuffer(data.as_py(), np.int32)
+    columns = {"block": batch["block"], "data": [], "stripes": []}
+    for data, frequent, their_codes in zip(batch["data"], batch["slot"], batch["code"], strict=True):
+        (slots,) = unpack(data.as_py())
         codes = np.full(slots.max() + 1, NO_CODE)
-        codes[answers.values.field("slot").to_numpy()] = answers.values.field("code").to_numpy()
+        codes[frequent.values.to_numpy()] = their_codes.values.to_numpy()
         is_frequent = (codes != NO_CODE)[slots]
         is_pair = is_frequent[:-1] & is_frequent[1:]
-        left_bands, right_bands, counted = count_pairs(slots[:-1][is_pair], slots[1:][is_pair], codes)
+        starts = np.flatnonzero(is_pair)
+        left_bands, right_bands, counted = count_pairs(slots[starts], slots[starts + 1], codes)
 
         pair_slots = np.full(len(is_pair), _GAP, np.int32)
-        pair_slots[is_pair] = counted.places + 1
-        bounds = run_bounds(counted.tiles)
-        tiles = counted.tiles[bounds[:-1]]
-        fields = {
-            "left_band": left_bands[tiles],
-            "right_band": right_bands[tiles],
-            "first_slot": (bounds[:-1] + 1).astype(np.int32),
-            "cells": pa.ListArray.from_arrays(bounds, counted.cells.astype(np.int32)),
-            "counts": pa.ListArray.from_arrays(bounds, counted.counts.astype(np.int32)),
-        }
+        pair_slots[starts] = counted.places + 1
         # One gap after each stretch of pairs is enough, so a block shrinks with every length.
-        yield pair_slots[is_pair | np.roll(is_pair, 1)], pa.StructArray.from_arrays(fields.values(), list(fields))
-
-
-def _frequent_cells(min_count: int, goes_on: bool, batch: pa.RecordBatch, bounds: np.ndarray) -> Columns:
-    """Add up whole tiles over all blocks. A single cell comes in parts, so whether it is frequent is decided later."""
-    left_bands, right_bands = (batch[name].to_numpy()[bounds[:-1]] for name in ("left_band", "right_band"))
-    rows, slots = expand_ranges(batch["first_slot"].to_numpy(), pc.list_value_length(batch["cells"]).to_numpy())
-    tiles, areas = np.repeat(np.arange(len(left_bands)), np.diff(bounds))[rows], tile_areas(left_bands, right_bands)
-    cells = batch["cells"].flatten().to_numpy()
-    total = count_cells(tiles, cells, areas, batch["counts"].flatten().to_numpy())
+        columns["data"].append(pack(pair_slots[is_pair | np.roll(is_pair, 1)]) if goes_on else b"")
+        columns["stripes"].append(list(_pack_stripes(left_bands, right_bands, counted)))
+    return columns
+
+
+def _pack_stripes(left_bands: np.ndarray, right_bands: np.ndarray, counted: CellCounts) -> Iterator[tuple[int, bytes]]:
+    """Yield a block's tiles stripe by stripe. Cells are sorted, so their distances take less room than they do."""
+    bounds = run_bounds(counted.tiles)
+    firsts, sizes, tiles = bounds[:-1], np.diff(bounds), counted.tiles[bounds[:-1]]
+    stripes = stripes_of(left_bands[tiles], right_bands[tiles])
+    by_stripe = np.argsort(stripes)
+    for first, last in pairwise(run_bounds(stripes[by_stripe])):
+        own = by_stripe[first:last]
+        _, entries = expand_ranges(firsts[own], sizes[own])
+        per_tile = left_bands[tiles[own]], right_bands[tiles[own]], firsts[own] + 1, sizes[own]
+        yield stripes[own[0]], pack(*per_tile, np.diff(counted.cells[entries], prepend=0), counted.counts[entries])
+
+
+def _frequent_cells(min_count: int, goes_on: bool, batch: pa.RecordBatch, _: np.ndarray) -> Columns:
+    """Add up whole stripes over all blocks. A single cell comes in parts, so it is kept whatever its count here."""
+    *per_tile, distances, weights = zip(*map(unpack, batch["tiles"].to_pylist()))
+    lefts, rights, first_slots, sizes = map(np.concatenate, per_tile)
+    (left_bands, right_bands), tile_of_part = np.unique(np.stack((lefts, rights)), axis=1, return_inverse=True)
+    parts, slots = expand_ranges(first_slots, sizes)
+    cells, areas = np.concatenate(list(map(np.cumsum, distances))), tile_areas(left_bands, right_bands)
+    total = count_cells(tile_of_part[parts], cells, areas, np.concatenate(weights))
 
     is_kept = (total.counts >= min_count) | (areas == 1)[total.tiles]
     entries = np.flatnonzero(is_kept[total.places])
@@ -213,6 +218,6 @@ def _frequent_cells(min_count: int, goes_on: bool, batch: pa.RecordBatch, bounds
     counts[firsts] = total.counts[kept_cells]
     if not goes_on:
         entries, counts = entries[firsts], counts[firsts]
-    left, right = pair_ranks(left_bands[tiles[entries]], right_bands[tiles[entries]], cells[entries])
-    blocks = batch["block"].take(rows[entries])
+    left, right = pair_ranks(lefts[parts[entries]], rights[parts[entries]], cells[entries])
+    blocks = np.repeat(batch["block"].to_numpy(), list(map(len, per_tile[0])))[parts[entries]]
     return {"block": blocks, "slot": slots[entries], "left": left, "right": right, "count": counts}

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.session import temporary_settings
 from shelfcast.sources.tables import require_columns
-from shelfcast.storage.staging import stage, staging_path, staging_scope
+from shelfcast.storage.staging import rolling_stage, stage, staging_path, staging_scope
 
 ROW_KEY = ["id_key", "text_key"]
 
@@ -87,3 +88,10 @@ def settle_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Data
         rows = compute()
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def settling_in_turn(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function like ``settle`` for the state of a loop: each call removes what the call before it wrote."""
+    with rolling_stage(spark) as replace, temporary_settings(spark, _SETTLING):
+        yield replace

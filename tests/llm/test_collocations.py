@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import jobs
 from shelfcast.llm.collocations import find_collocations, score_phrases
-from shelfcast.llm.pair_tiles import count_cells, count_pairs, pair_ranks, rank_code, tile_areas
+from shelfcast.llm.packed_arrays import pack, unpack
+from shelfcast.llm.pair_tiles import NO_STRIPE, count_cells, count_pairs, pair_ranks, rank_code, stripes_of, tile_areas
 from shelfcast.llm.phrase_counts import PhraseCounts
 from shelfcast.session import summary_table
 from tests.llm import brute_force
@@ -32,7 +33,7 @@ def test_dense_and_sparse_tiles_are_counted_alike():
     assert (counted.tiles[counted.places] == tiles).all() and (counted.cells[counted.places] == cells).all()
 
 
-def test_no_tile_but_a_single_cell_holds_more_than_a_band_may(spark):
+def test_no_stripe_holds_more_than_a_band_may(spark):
     drawn = np.random.default_rng(2).zipf(1.3, 100_000)
     _, places, counts = np.unique(drawn, return_inverse=True, return_counts=True)
     ranks = np.argsort(np.argsort(-counts, kind="stable"))[places]
@@ -43,7 +44,14 @@ def test_no_tile_but_a_single_cell_holds_more_than_a_band_may(spark):
     pairs = pair_ranks(left_bands[counted.tiles], right_bands[counted.tiles], counted.cells)
     assert dict(zip(zip(*pairs), counted.counts)) == Counter(zip(ranks[:-1], ranks[1:]))
     loads, is_single = np.bincount(counted.tiles, counted.counts), tile_areas(left_bands, right_bands) == 1
-    assert loads[~is_single].max() <= 500 < loads[is_single].max()
+    stripes = stripes_of(left_bands, right_bands)
+    assert ((stripes == NO_STRIPE) == is_single).all()
+    assert np.bincount(stripes[~is_single], loads[~is_single]).max() <= 500 < loads[is_single].max()
+
+
+@pytest.mark.parametrize("arrays", [[[]], [[1, -1], [], [2**31 - 1, -(2**31)]], [[2**31], [0, -(2**63)]]])
+def test_packed_arrays_come_back_unchanged(arrays):
+    assert [each.tolist() for each in unpack(pack(*(np.array(each, np.int64) for each in arrays)))] == arrays
 
 
 def test_a_case_worked_out_by_hand(spark):
