@@ -5,8 +5,8 @@ alone. Frequent words are ranked, every block learns the ranks of its own slots,
 tiles. The frequent pairs are then ranked in turn and take the place of the words. Two adjacent pairs are a phrase of
 three words, so the same step serves every length, and a phrase is counted only where both of its parts are frequent.
 
-No vocabulary is broadcast. A block asks for its ranks through *mentions*, one per slot however often it occurs, so a
-very common word or phrase is no larger than any other that every block has.
+No vocabulary is broadcast. A block *mentions* each of its words or pairs once, however often it holds it, and gets the
+ranks of the frequent ones in answer. So a very common word or phrase is no larger than any other that all blocks have.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import Columns, bounds_of, expand_ranges, map_groups, map_texts, run_bounds
+from shelfcast.llm.batches import Columns, bounds_of, expand_ranges, lists_by_owner, map_groups, map_texts, run_bounds
 from shelfcast.llm.packed_arrays import pack, unpack
 from shelfcast.llm.pair_tiles import (
     NO_CODE,
@@ -54,7 +54,10 @@ _PACKED_STEP_BYTES = 1 << 20
 
 _WORD_BLOCKS = "lang string, n_words long, data binary, words array<binary>, counts array<int>"
 _PAIR_BLOCKS = "block long, data binary, stripes array<struct<stripe: long, tiles: binary>>"
-_PAIR_MENTIONS = "block long, slot int, left long, right long, count long"
+_TALLIES = (
+    "tally long, pairs array<struct<left: long, right: long, count: long>>, "
+    "mentions array<struct<block: long, packed: binary>>"
+)
 
 # A block is a row of several MB. Parquet would otherwise gather hundreds of them before it looks at their size.
 _LARGE_ROWS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
@@ -95,45 +98,74 @@ def count_phrases(
 
         listed = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry"))
         word, count = F.col("entry.words").cast("string").alias("word"), F.col("entry.counts").alias("count")
-        mentions = listed.select("block", (F.col("place") + 1).alias("slot"), "lang", word, count)
-        key = ["lang", "word"]
-        ranked = _rank_frequent(mentions, key, min_count)
+        entries, key = listed.select("block", "place", "lang", word, count), ["lang", "word"]
+        ranked, tallies = _rank_frequent(entries, key, min_count), None
         own = {"words": F.array("word"), "heads": F.array("count"), "tails": F.array("count")}
         by_length = [ranked.withColumns(own).drop("word")]
 
         for length in range(2, max_words + 1):
-            goes_on = length < max_words
-            coded = _with_codes(blocks, mentions, ranked, key, band_occurrences)
-            blocks = replace_blocks(map_texts(coded, partial(_pair_blocks, goes_on), _PAIR_BLOCKS, _PACKED_STEP_BYTES))
-            mentions, key = settle(_add_up_tiles(blocks, min_count, goes_on)), ["left", "right"]
-            ranked = _rank_frequent(mentions.where(F.col("count") > 0), key, min_count)
+            code = rank_code(F.col("rank"), F.col("count"), band_occurrences).alias("code")
+            coded, goes_on = entries.join(ranked.select(*key, code), key), length < max_words
+            answers = settle(_word_answers(coded) if tallies is None else _pair_answers(tallies, coded))
+            # A block without an answer has no frequent slot, and so no more phrases.
+            answered = blocks.select("block", "data").join(answers.hint("merge"), "block")
+            step = partial(_pair_blocks, goes_on)
+            blocks = replace_blocks(map_texts(answered, step, _PAIR_BLOCKS, _PACKED_STEP_BYTES))
+
+            tallies = settle(_add_up_tiles(blocks, min_count, goes_on))
+            listed = tallies.select("tally", F.posexplode("pairs").alias("place", "pair"))
+            entries, key = listed.select("tally", "place", "pair.*"), ["left", "right"]
+            ranked = _rank_frequent(entries, key, min_count)
             by_length.append(settle(_spell_out(ranked, by_length[-1])))
     return PhraseCounts(sizes, by_length)
 
 
-def _rank_frequent(mentions: DataFrame, key: list[str], min_count: int) -> DataFrame:
-    frequent = mentions.groupBy(*key).agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+def _rank_frequent(entries: DataFrame, key: list[str], min_count: int) -> DataFrame:
+    frequent = entries.groupBy(*key).agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
     return number_rows(settle(frequent).orderBy(F.desc("count"), *key), "rank")
 
 
-def _with_codes(
-    blocks: DataFrame, mentions: DataFrame, ranked: DataFrame, key: list[str], band_occurrences: int
-) -> DataFrame:
-    """Give each block each frequent ``slot`` and its ``code``. A block without any has no more phrases."""
-    codes = ranked.select(*key, rank_code(F.col("rank"), F.col("count"), band_occurrences).alias("code"))
-    # A block's mentions are all different, so gathering them before the shuffle would save nothing.
-    answers = mentions.join(codes, key).select("block", "slot", "code").repartition("block")
-    per_block = settle(answers.groupBy("block").agg(*(F.collect_list(name).alias(name) for name in ("slot", "code"))))
-    return blocks.select("block", "data").join(per_block.hint("merge"), "block")
+def _gather_codes(coded: DataFrame, holder: str) -> DataFrame:
+    """List the ``place`` and ``code`` of each holder's entries. They all differ, so none merge before the shuffle."""
+    entries = coded.select(holder, "place", "code").repartition(holder)
+    return entries.groupBy(holder).agg(*(F.collect_list(name).alias(name) for name in ("place", "code")))
+
+
+def _word_answers(coded: DataFrame) -> DataFrame:
+    """Return each block's ``answers``: packed arrays of its frequent slots and of their codes."""
+
+    def answer(places: pa.Array, codes: pa.Array) -> pa.Array:
+        lists = zip(places.to_numpy(False), codes.to_numpy(False), strict=True)
+        return pa.array([[pack(own + 1, own_codes)] for own, own_codes in lists], pa.list_(pa.binary()))
+
+    answers = F.arrow_udf(answer, "array<binary>")("place", "code")
+    return _gather_codes(coded, "block").select("block", answers.alias("answers"))
+
+
+def _pair_answers(tallies: DataFrame, coded: DataFrame) -> DataFrame:
+    """Like ``_word_answers``. A pair's code goes to its tally once, which passes it on to all blocks that hold it."""
+
+    def relay(mentions: pa.Array, places: pa.Array, codes: pa.Array) -> pa.Array:
+        relayed = []
+        for of_tally, own, own_codes in zip(mentions, places.to_numpy(False), codes.to_numpy(False), strict=True):
+            asked = list(map(unpack, of_tally.as_py()))
+            code_at = np.full(1 + max(wanted.max() for _, wanted in asked), NO_CODE)
+            code_at[own] = own_codes
+            relayed.append([pack(slots, code_at[wanted]) for slots, wanted in asked])
+        return pa.array(relayed, pa.list_(pa.binary()))
+
+    answer = F.arrow_udf(relay, "array<binary>")("mentions.packed", "place", "code").alias("answer")
+    answered = tallies.join(_gather_codes(coded, "tally").hint("merge"), "tally").select("mentions.block", answer)
+    per_block = answered.select(F.inline(F.arrays_zip("block", "answer"))).repartition("block").groupBy("block")
+    return per_block.agg(F.collect_list("answer").alias("answers"))
 
 
 def _add_up_tiles(blocks: DataFrame, min_count: int, goes_on: bool) -> DataFrame:
-    """Return the mentions of the frequent pairs. Their ``count`` adds up to the pair's, and is 0 on most of them."""
+    """Return *tallies*: each has the frequent ``pairs`` of a few stripes, and every block's ``mentions`` of them."""
     # A cell of two very common ids is in every block, so it stays with its block and Spark adds up its parts.
     group = F.when(F.col("stripe") == NO_STRIPE, NO_STRIPE - F.col("block")).otherwise(F.col("stripe"))
     stripes = blocks.select("block", F.inline("stripes")).withColumn("stripe", group)
-    step = partial(_frequent_cells, min_count, goes_on)
-    return map_groups(stripes, ["stripe"], step, _PAIR_MENTIONS, _PACKED_STEP_BYTES)
+    return map_groups(stripes, ["stripe"], partial(_tally, min_count, goes_on), _TALLIES, _PACKED_STEP_BYTES)
 
 
 def _spell_out(pairs: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -172,10 +204,11 @@ def _slots_and_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
 def _pair_blocks(goes_on: bool, batch: pa.RecordBatch) -> Columns:
     """Count each block's pairs, and write the block anew with a slot per different pair."""
     columns = {"block": batch["block"], "data": [], "stripes": []}
-    for data, frequent, their_codes in zip(batch["data"], batch["slot"], batch["code"], strict=True):
+    for data, answers in zip(batch["data"], batch["answers"], strict=True):
         (slots,) = unpack(data.as_py())
         codes = np.full(slots.max() + 1, NO_CODE)
-        codes[frequent.values.to_numpy()] = their_codes.values.to_numpy()
+        for frequent, their_codes in map(unpack, answers.as_py()):
+            codes[frequent] = their_codes
         is_frequent = (codes != NO_CODE)[slots]
         is_pair = is_frequent[:-1] & is_frequent[1:]
         starts = np.flatnonzero(is_pair)
@@ -202,7 +235,7 @@ def _pack_stripes(left_bands: np.ndarray, right_bands: np.ndarray, counted: Cell
         yield stripes[own[0]], pack(*per_tile, np.diff(counted.cells[entries], prepend=0), counted.counts[entries])
 
 
-def _frequent_cells(min_count: int, goes_on: bool, batch: pa.RecordBatch, _: np.ndarray) -> Columns:
+def _tally(min_count: int, goes_on: bool, batch: pa.RecordBatch, _: np.ndarray) -> Columns:
     """Add up whole stripes over all blocks. A single cell comes in parts, so it is kept whatever its count here."""
     *per_tile, distances, weights = zip(*map(unpack, batch["tiles"].to_pylist()))
     lefts, rights, first_slots, sizes = map(np.concatenate, per_tile)
@@ -212,12 +245,12 @@ def _frequent_cells(min_count: int, goes_on: bool, batch: pa.RecordBatch, _: np.
     total = count_cells(tile_of_part[parts], cells, areas, np.concatenate(weights))
 
     is_kept = (total.counts >= min_count) | (areas == 1)[total.tiles]
-    entries = np.flatnonzero(is_kept[total.places])
-    kept_cells, firsts = np.unique(total.places[entries], return_index=True)
-    counts = np.zeros(len(entries), np.int64)
-    counts[firsts] = total.counts[kept_cells]
-    if not goes_on:
-        entries, counts = entries[firsts], counts[firsts]
-    left, right = pair_ranks(lefts[parts[entries]], rights[parts[entries]], cells[entries])
+    tiles = total.tiles[is_kept]
+    left, right = pair_ranks(left_bands[tiles], right_bands[tiles], total.cells[is_kept])
+    pairs = lists_by_owner({"left": left, "right": right, "count": total.counts[is_kept]}, np.zeros(len(left)), 1)
+
+    entries = np.flatnonzero(is_kept[total.places] & goes_on)
     blocks = np.repeat(batch["block"].to_numpy(), list(map(len, per_tile[0])))[parts[entries]]
-    return {"block": blocks, "slot": slots[entries], "left": left, "right": right, "count": counts}
+    slots, places = slots[entries], (np.cumsum(is_kept) - 1)[total.places[entries]]
+    mentions = [(blocks[a], pack(slots[a:b], places[a:b])) for a, b in pairwise(run_bounds(blocks))]
+    return {"tally": batch["stripe"][:1], "pairs": pairs, "mentions": [mentions]}
