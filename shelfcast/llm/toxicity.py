@@ -4,6 +4,9 @@ Every token has a log-odds score. A linear scan finds all maximal-scoring segmen
 stands out however long the document around it is. An extreme-value law, fitted to clean documents, turns each
 segment's score into a p-value for a text of that length. The p-values are combined by Fisher's rule, and a logistic
 curve maps the result to the probability that the document is toxic.
+
+Tokens are runs of letters and digits, of any length and in lower case. In scripts without spaces they are the single
+characters and their adjacent pairs.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.batches import Columns, map_texts, run_bounds, share, text_function
 from shelfcast.llm.hashing import Banding, shingle_hashes
 from shelfcast.llm.rows import doc_id, settle, valid_text_bytes
+from shelfcast.llm.scripts import split_any_script
 from shelfcast.llm.segments import ExtremeValueLaw, Segment, maximal_segments
 from shelfcast.llm.toxicity_lexicon import Lexicon, LexiconSettings
 from shelfcast.llm.words import ALPHANUMERIC, Words
@@ -32,7 +36,6 @@ MAX_TRAINING_DOCS = 30_000
 SIGNIFICANCE = 0.05
 
 _FOLDS = 3
-_LONGEST_WORD = 64
 _COPY_BANDING = Banding(bands=4, rows=4)
 _COPY_SHINGLE_WORDS = 5
 _ASSESSMENT = (
@@ -69,7 +72,7 @@ class ToxicityModel:
 
     def assess(self, texts: pa.Array) -> list[tuple[float, list[tuple[int, int, float, float]]]]:
         """Return each text's probability of being toxic, and its significant passages."""
-        words = Words.split(texts, ALPHANUMERIC)
+        words = _tokens(texts)
         results = []
         for first, size, segments in zip(words.bounds, words.counts(), _segments(words, self.lexicon), strict=False):
             log_p = self.law.log_p_values(np.array([segment.score for segment in segments]), size)
@@ -118,14 +121,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Return per document ``doc_id``, its ``score`` from 0 to 1, and its significant ``passages`` as byte ranges.
 
     A text without any sign of toxicity, null and empty ones included, gets the model's lowest score. Rows are scored
-    one by one, so repeated rows and null ids change nothing.
+    one by one and whole, however long, so repeated rows and null ids change nothing. No other column is read.
     """
     require_columns(docs, ["doc_id", "text"])
     return docs.select(doc_id(), model.assessment(docs.sparkSession).alias("found")).select("doc_id", "found.*")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """Return the documents that score under ``threshold``."""
+    """Return the documents that score under ``threshold``, with all their columns. Repeated rows share their fate."""
     return docs.where(model.assessment(docs.sparkSession)["score"] < threshold)
 
 
@@ -147,7 +150,7 @@ def _without_copies(sample: DataFrame, max_docs: int) -> DataFrame:
     """
 
     def band_keys(texts: pa.Array) -> list[np.ndarray]:
-        words = Words.split(texts, ALPHANUMERIC)
+        words = _tokens(texts)
         shingles = shingle_hashes(words.hashes(), words.bounds[:-1], words.bounds[1:], _COPY_SHINGLE_WORDS)
         return list(_COPY_BANDING.keys(*shingles))
 
@@ -163,7 +166,7 @@ def _count_words(sample: DataFrame) -> DataFrame:
     cells = [f"{kind}_{fold}" for fold in range(_FOLDS) for kind in ("clean", "toxic")]
 
     def count(batch: pa.RecordBatch) -> Columns:
-        words = Words.split(batch["data"], ALPHANUMERIC)
+        words = _tokens(batch["data"])
         vocabulary, places = words.folded()
         uses = np.sort(places.astype(np.int64) * batch.num_rows + words.owners())
         word, owner = np.divmod(uses[run_bounds(uses)[:-1]], batch.num_rows)
@@ -172,8 +175,11 @@ def _count_words(sample: DataFrame) -> DataFrame:
         return {"word": vocabulary, **dict(zip(cells, table.reshape(len(cells), -1), strict=True))}
 
     counted = map_texts(sample, count, ", ".join(["word string", *(f"{cell} int" for cell in cells)]))
-    plausible = counted.where(F.length("word").between(1, _LONGEST_WORD))
-    return plausible.groupBy("word").agg(*(F.sum(cell).alias(cell) for cell in cells))
+    return counted.groupBy("word").agg(*(F.sum(cell).alias(cell) for cell in cells))
+
+
+def _tokens(texts: pa.Array) -> Words:
+    return split_any_script(texts, ALPHANUMERIC, with_ngrams=True)
 
 
 def _segments(words: Words, lexicon: Lexicon) -> Iterator[list[Segment]]:
@@ -186,7 +192,7 @@ def _score_unseen(lexicons: Broadcast[list[Lexicon]], batch: pa.RecordBatch) ->
     columns: dict[str, list] = {"toxic": [], "n_tokens": [], "scores": []}
     for fold, lexicon in enumerate(lexicons.value):
         unseen = batch.filter(batch["fold"].to_numpy() == fold)
-        words = Words.split(unseen["data"], ALPHANUMERIC)
+        words = _tokens(unseen["data"])
         columns["toxic"] += unseen["toxic"].to_pylist()
         columns["n_tokens"] += words.counts().tolist()
         columns["scores"] += [[segment.score for segment in found] for found in _segments(words, lexicon)]

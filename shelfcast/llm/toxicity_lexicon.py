@@ -21,8 +21,8 @@ class LexiconSettings:
     A word's *stem* is its first ``stem_letters`` letters. Each term has a Dirichlet prior of ``prior_count``
     documents: split like the whole sample for a stem, and like its stem for a word. A word gives its stem at most
     ``stem_votes`` documents, so a stem stands for a family of words and not for its commonest member. Terms with
-    log-odds under ``min_log_odds`` are neutral, and a neutral token costs a passage ``gap_cost``. ``max_terms``
-    bounds the model: of the words, and of the stems, it keeps that many with the strongest evidence.
+    log-odds under ``min_log_odds`` are neutral, and a neutral token costs a passage ``gap_cost``. All telling
+    terms are kept. As every task gets the lexicon, more than ``max_terms`` words or stems are an error.
     """
 
     stem_letters: int = 4
@@ -30,7 +30,7 @@ class LexiconSettings:
     stem_votes: int = 3
     min_log_odds: float = 2.5
     gap_cost: float = 0.05
-    max_terms: int = 100_000
+    max_terms: int = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -58,16 +58,18 @@ class Lexicon:
         evidence = _likelihood_ratio(base_share)
         telling = (evidence >= 2 * math.log(max(testable, 2))) & (log_odds >= settings.min_log_odds)
 
-        def strongest(terms: DataFrame, name: str, prior_share: Column, wanted: Column) -> list[tuple]:
+        def gather(terms: DataFrame, name: str, prior_share: Column, wanted: Column) -> list[tuple]:
             share = (F.col("toxic") + settings.prior_count * prior_share) / (seen + settings.prior_count)
-            ranked = terms.withColumn("share", share).where(wanted).orderBy(evidence.desc(), name)
-            return ranked.limit(settings.max_terms).select(name, "share", log_odds).collect()
+            found = terms.withColumn("share", share).where(wanted).select(name, "share", log_odds)
+            if len(rows := found.take(settings.max_terms + 1)) > settings.max_terms:
+                raise ValueError(f"more than {settings.max_terms} {name}s are telling; raise max_terms or min_log_odds")
+            return rows
 
         vote = F.least(F.lit(1.0), settings.stem_votes / seen)
         votes = (F.sum(F.col(kind) * vote).alias(kind) for kind in ("toxic", "clean"))
-        stems = strongest(counts.groupBy("stem").agg(*votes), "stem", F.lit(base_share), telling)
+        stems = gather(counts.groupBy("stem").agg(*votes), "stem", F.lit(base_share), telling)
         priors = summary_table(counts.sparkSession, (stem[:2] for stem in stems), "stem string, prior double")
-        words = strongest(
+        words = gather(
             counts.join(F.broadcast(priors), "stem", "left"),
             "word",
             F.coalesce("prior", F.lit(base_share)),

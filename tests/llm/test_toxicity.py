@@ -1,17 +1,24 @@
 """Toxic passages and their scores. The insults are made up for the tests."""
 
+import math
+import random
+import re
 import zlib
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfcast.llm.jobs import toxicity_scores, train_toxicity
+from shelfcast.llm.scripts import split_any_script
 from shelfcast.llm.segments import ExtremeValueLaw, maximal_segments
 from shelfcast.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
+from shelfcast.llm.toxicity_lexicon import LexiconSettings
+from shelfcast.llm.words import ALPHANUMERIC
 from shelfcast.session import summary_table
 from tests.llm.corpora import DOCUMENTS, by_id, documents, prose, stored_rows, with_word_changed
 from tests.support import rows_of
@@ -74,6 +81,49 @@ def test_each_toxic_passage_is_located_in_a_long_text(spark, model):
     assert row.score > 0.5
 
 
+def test_scores_equal_a_plain_scorer_that_is_given_the_model(spark, model):
+    def plain_score(text):
+        lexicon, settings, law = model.lexicon, model.lexicon.settings, model.law
+        tokens = re.findall(r"[^\W_]+", text.lower())
+        odds = [lexicon.words.get(token, lexicon.stems.get(token[:4], 0)) for token in tokens]
+        scores = [each if each >= settings.min_log_odds else -settings.gap_cost for each in odds]
+        totals = [total for _, _, total in best_segments(scores, 0, len(scores))]
+        surprise = -sum(math.log(-math.expm1(-law.rate * len(scores) * math.exp(-law.decay * each))) for each in totals)
+        return 1 / (1 + math.exp(-model.intercept - model.slope * math.log1p(surprise)))
+
+    draw, words = random.Random(6), [*INSULTS, "WUXXZ", *prose("filler", 600).split()]
+    texts = ["".join(word + draw.choice(" ,_，—\n") for word in draw.choices(words, k=n)) for n in range(0, 200, 5)]
+    found = rows_of(score_toxicity(documents(spark, texts), model), "doc_id", "score")
+    assert [score for _, score in found] == pytest.approx(list(map(plain_score, texts)))
+    assert len({score for _, score in found}) > 20
+
+
+def test_tokens_end_at_any_punctuation_and_unspaced_scripts_give_ngrams():
+    texts = ["¿Qué—TAL？x绿茶，好", "茶🙂", "", "né" * 50]
+    tokens = split_any_script(pa.array(map(str.encode, texts)), ALPHANUMERIC, with_ngrams=True)
+    found = [value.decode() for value in tokens.values.to_pylist()]
+    assert found == ["qué", "tal", "x", "绿", "绿茶", "茶", "好", "茶", "茶🙂", "🙂", "né" * 50]
+    places = zip(tokens.owners(), tokens.starts, tokens.sizes)
+    assert [texts[owner].encode()[start : start + size].decode().lower() for owner, start, size in places] == found
+
+
+def test_insults_are_learned_in_unspaced_text_and_at_any_length(spark):
+    def text(seed, insult="", mark=""):
+        left, right = ("".join(random.Random(f"{seed}{side}").choices("日月山水木火土金人口手足", k=40)) for side in "lr")
+        return mark.join([left, insult, right])
+
+    long_insult = "gr" + "o" * 80 + "lk"
+    texts = [*map(text, range(300)), *(text(n, "魍魉") for n in range(300, 320))]
+    texts += [f"{prose(n, 30)} {long_insult}" for n in range(20)] + [prose(n, 30) for n in range(20, 300)]
+    labels = summary_table(spark, [(n, int(300 <= n < 340)) for n in range(len(texts))], LABELS)
+    model = fit_toxicity(documents(spark, texts), labels)
+
+    unseen = [*(text(f"new{mark}", "魍魉", mark) for mark in (" ", "，", "")), f"ba {long_insult}", text("clean")]
+    assert rows_of(drop_toxic(documents(spark, unseen), model), "doc_id") == [(4,)]
+    with pytest.raises(ValueError, match="max_terms"):
+        fit_toxicity(documents(spark, texts), labels, LexiconSettings(max_terms=2))
+
+
 def test_a_stem_speaks_for_unseen_words_only_and_copies_frame_no_bystander(spark, model):
     texts = [f"{prose('new', 60)} {words}" for words in ("wuxxy wuxxz", "wuxxley wuxxley", "bystander bystander")]
     assert rows_of(drop_toxic(documents(spark, texts), model), "doc_id") == [(1,), (2,)]
