@@ -6,26 +6,21 @@ import numpy as np
 
 from shelfcast.llm.batches import expand_ranges
 
-BLOCK_TOKENS = 128
+BLOCK_TOKENS = 256
+
+_ROUNDING = 1e-12
 
 
 class Chains:
     """Token sequences laid end to end; sequence ``i`` is ``bounds[i]:bounds[i + 1]``.
 
-    Sequences are cut into blocks that all advance together, one token per step. The product of each block's matrices
-    carries the messages across it, so the result is exact and a very long sequence takes few steps.
+    Sequences are cut into blocks that all advance together, one token per step, each from a guess at what enters it.
+    A block's last message then runs on into the next block and corrects it, until the two agree but for rounding. As a
+    chain soon forgets how it began, a very long sequence takes few steps, and a token costs one vector-matrix product.
     """
 
     def __init__(self, bounds: np.ndarray, block_tokens: int = BLOCK_TOKENS) -> None:
-        n_blocks = -(-np.diff(bounds) // block_tokens)
-        owners, numbers = expand_ranges(np.zeros_like(n_blocks), n_blocks)
-        self._starts = bounds[owners] + numbers * block_tokens
-        self._sizes = np.minimum(block_tokens, bounds[owners + 1] - self._starts)
-        self._longest_first = np.argsort(-self._sizes, kind="stable")
-        self._linked = self._longest_first[n_blocks[owners][self._longest_first] > 1]
-        by_number = np.argsort(numbers, kind="stable")
-        self._later_blocks = np.split(by_number, np.cumsum(np.bincount(numbers))[:-1])[1:]
-        self._first_tokens = self._starts[numbers == 0]
+        self._bounds, self._block_tokens = bounds, block_tokens
 
     def marginals(self, scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
         """Return each token's label probabilities, given its label scores and the scores of label pairs."""
@@ -35,7 +30,7 @@ class Chains:
     def expectations(self, scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the ``marginals``, and how often each label is expected to be followed by each other."""
         emit, move, forward, backward = self._messages(scores, transitions)
-        tokens = np.setdiff1d(np.arange(len(scores)), self._first_tokens, assume_unique=True)
+        tokens = np.setdiff1d(np.arange(len(scores)), self._bounds)
         before, after = forward[tokens - 1], emit[tokens] * backward[tokens]
         after /= np.einsum("ij,ij->i", before @ move, after)[:, None]
         return _normalised(forward * backward), before.T @ after * move
@@ -43,44 +38,29 @@ class Chains:
     def _messages(self, scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, ...]:
         emit = np.exp(np.maximum(scores - np.asfortranarray(scores).max(axis=1, keepdims=True), -200))
         move = np.exp(transitions - transitions.max())
-        entering, leaving = self._block_messages(emit, move)
-        forward, backward = np.empty_like(emit), np.empty_like(emit)
-        steps = self._steps(self._longest_first)
-
-        message = entering[self._longest_first]
-        for tokens in steps:
-            forward[tokens] = message = _normalised(message[: len(tokens)] * emit.take(tokens, axis=0))
-            message = message @ move
-        message = leaving[self._longest_first]
-        for tokens in reversed(steps):
-            backward[tokens] = active = message[: len(tokens)]
-            active[:] = _normalised(active * emit.take(tokens, axis=0) @ move.T)
+        forward = _normalised(self._arriving(emit, move, self._bounds) * emit)
+        backward = self._arriving(emit[::-1].copy(), move.T, len(emit) - self._bounds[::-1])[::-1]
         return emit, move, forward, backward
 
-    def _block_messages(self, emit: np.ndarray, move: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return what the rest of its sequence says about each block's first token, and about its last."""
-        n_labels = len(move)
-        running = np.tile(np.eye(n_labels), (len(self._linked), 1, 1))
-        for step, tokens in enumerate(self._steps(self._linked)):
-            active = running[: len(tokens)]
-            moved = (active.reshape(-1, n_labels) @ move).reshape(active.shape) if step else active
-            product = moved * emit.take(tokens, axis=0)[:, None, :]
-            active[:] = _normalised(product.reshape(len(tokens), -1)).reshape(active.shape)
-        across = np.empty((len(self._starts), n_labels, n_labels))
-        across[self._linked] = running
-
-        entering, leaving = np.ones((2, len(self._starts), n_labels))
-        for blocks in self._later_blocks:
-            entering[blocks] = _normalised(np.einsum("bi,bij->bj", entering[blocks - 1], across[blocks - 1]) @ move)
-        for blocks in reversed(self._later_blocks):
-            leaving[blocks - 1] = _normalised(np.einsum("bij,bj->bi", across[blocks], leaving[blocks]) @ move.T)
-        return entering, leaving
-
-    def _steps(self, blocks: np.ndarray) -> list[np.ndarray]:
-        """Return, for each step, the tokens that the given blocks, longest first, have reached."""
-        starts, sizes = self._starts[blocks], self._sizes[blocks]
-        unfinished = np.searchsorted(-sizes, -np.arange(sizes.max(initial=0)))
-        return [starts[:count] + step for step, count in enumerate(unfinished)]
+    def _arriving(self, emit: np.ndarray, move: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Return what the tokens before it in its sequence say about each token's label."""
+        n_blocks = -(-np.diff(bounds) // self._block_tokens)
+        owners, numbers = expand_ranges(np.zeros_like(n_blocks), n_blocks)
+        tokens = bounds[owners] + numbers * self._block_tokens
+        follows = np.ones(len(emit) + 1, bool)
+        follows[bounds] = False
+
+        arriving = np.ones((len(emit) + 1, len(move)))
+        messages, step = arriving[tokens], 0
+        while len(tokens):
+            messages, tokens, step = _normalised(messages * emit.take(tokens, axis=0) @ move), tokens + 1, step + 1
+            goes_on = follows[tokens]
+            if step >= self._block_tokens:
+                goes_on &= (np.abs(messages - arriving.take(tokens, axis=0)) > _ROUNDING * messages).any(axis=1)
+            if not goes_on.all():
+                messages, tokens = messages.compress(goes_on, axis=0), tokens[goes_on]
+            arriving[tokens] = messages
+        return arriving[:-1]
 
 
 def _normalised(rows: np.ndarray) -> np.ndarray:

@@ -17,13 +17,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import bounds_of, run_bounds, share, text_function
 from shelfcast.llm.crf import Chains
 from shelfcast.llm.hashing import GOLDEN
 from shelfcast.llm.rows import doc_id, valid_text_bytes
+from shelfcast.llm.scripts import split_any_script
 from shelfcast.llm.words import ALPHABETIC, Words
 from shelfcast.session import summary_table
 from shelfcast.sources.tables import require_columns
@@ -33,7 +34,6 @@ UNDETERMINED = "und"
 _FEATURE_BITS = 17
 _LONGEST_NGRAM = 3
 _LONGEST_AFFIX = 4
-_LONGEST_TRAINING_WORD = 64
 _PASSAGES_PER_CHAIN = 3
 _STEP_BYTES_TIMES_LANGUAGES = 8 << 20
 _PREDICTION = "struct<lang_pred: string, score: double, segments: array<struct<lang: string, start: long, end: long>>>"
@@ -44,9 +44,9 @@ _STORED_MODEL = "lang string, lexicon array<string>, weights array<float>, trans
 class LanguageSettings:
     """How the field is trained.
 
-    Training takes one passage of up to ``passage_words`` words from each of at most ``max_training_docs`` documents,
-    shared evenly among at most ``max_languages`` languages. A language's lexicon is its ``lexicon_words`` commonest
-    words. The likelihood, with the penalty ``l2``, is raised in ``steps`` steps of Adam.
+    Training takes one passage of up to ``passage_words`` whole words from each of at most ``max_training_docs``
+    documents, shared evenly among at most ``max_languages`` languages. A language's lexicon is its ``lexicon_words``
+    commonest words. The likelihood, with the penalty ``l2``, is raised in ``steps`` steps of Adam.
     """
 
     max_training_docs: int = 3000
@@ -125,7 +125,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``lang_pred`` is the language expected for most words, the first in alphabetical order on a tie, and ``score`` is
     its share of them. A text that is null or has no letter gets ``und`` and 0, as does every text if the model saw
-    no training rows. Rows are handled one by one, so repeated rows and null ids change nothing.
+    no training rows. Rows are handled one by one and whole, however long, so repeated rows and null ids change
+    nothing. No other column is read.
     """
     require_columns(docs, ["doc_id", "text"])
     shared = share(docs.sparkSession, model)
@@ -172,7 +173,7 @@ def _spellings(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _lettered_words(texts: pa.Array) -> tuple[Words, pa.Array, np.ndarray]:
     """Return the words that hold a letter, the different words in lower case, and each word's place among those."""
-    words = Words.split(texts, ALPHABETIC)
+    words = split_any_script(texts, ALPHABETIC)
     vocabulary, places = words.folded()
     lettered = pc.match_substring_regex(vocabulary, r"\pL").to_numpy(zero_copy_only=False)[places]
     return words.where(lettered), vocabulary, places[lettered]
@@ -183,7 +184,7 @@ def _training_passages(docs: DataFrame, settings: LanguageSettings) -> list[tupl
 
     def pick(texts: pa.Array) -> list[list[str]]:
         words, vocabulary, places = _lettered_words(texts)
-        vocabulary, passages = pc.utf8_slice_codeunits(vocabulary, 0, _LONGEST_TRAINING_WORD), []
+        passages = []
         for text, (first, last) in zip(texts.to_pylist(), pairwise(words.bounds.tolist()), strict=True):
             draw = random.Random(xxhash.xxh3_64_intdigest(text))
             size = min(last - first, draw.randint(settings.passage_words // 4, settings.passage_words))
@@ -192,7 +193,8 @@ def _training_passages(docs: DataFrame, settings: LanguageSettings) -> list[tupl
         return passages
 
     require_columns(docs, ["doc_id", "text", "lang"])
-    labelled = docs.select(doc_id(), "text", F.col("lang").cast("string")).where(F.col("lang").isNotNull())
+    is_usable = F.col("lang").isNotNull() & F.col("text").cast("string").rlike(r"\p{L}")
+    labelled = docs.select(doc_id(), "text", F.col("lang").cast("string")).where(is_usable)
     sizes = labelled.groupBy("lang").count().take(settings.max_languages + 1)
     if len(sizes) > settings.max_languages:
         raise ValueError(f"lang has more than {settings.max_languages} values")

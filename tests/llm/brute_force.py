@@ -200,3 +200,25 @@ def periodic_runs(words, min_length=12):
     runs = sorted(((*stretch, period) for stretch, period in smallest.items()), key=lambda run: run[::2])
     dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
     return runs, [word for place, word in enumerate(words) if place not in dropped]
+
+
+def url_verdict(url, rules):
+    """Return host, path, the longest fitting rule and its verdict. Ties go to the longer host, then to blocking."""
+    host, path = re.search(r"://([^/?#]*)([^?#]*)", url).groups()
+    host = host.encode().lower().decode()
+    fitting = [
+        (len((own_host + own_path).encode()), len(own_host), verdict, own_host + own_path)
+        for verdict, own_host, own_path in rules
+        if f".{host}".endswith(f".{own_host}") and path.startswith(own_path)
+    ]
+    *_, verdict, rule = max(fitting, default=("allow", None))
+    return host, path, rule, verdict
+
+
+def label_marginals(scores, transitions):
+    """Return the label probabilities of one chain, by forward-backward one token at a time on the log scale."""
+    forward, backward = np.array(scores, float), np.zeros(np.shape(scores))
+    for token in range(1, len(scores)):
+        forward[token] += np.logaddexp.reduce(forward[token - 1][:, None] + transitions, axis=0)
+        backward[-token - 1] = np.logaddexp.reduce(transitions + scores[-token] + backward[-token], axis=1)
+    return np.exp(forward + backward - np.logaddexp.reduce(forward[-1]))

@@ -1,5 +1,7 @@
 """Word-level language identification. The three languages are made up for the tests."""
 
+import re
+import tracemalloc
 import zlib
 from itertools import pairwise, product
 
@@ -8,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm.crf import Chains
+from shelfcast.llm.hashing import GOLDEN
 from shelfcast.llm.jobs import document_languages
 from shelfcast.llm.language_id import LanguageModel, LanguageSettings, fit_languages, identify_languages
 from shelfcast.session import summary_table
+from tests.llm import brute_force
 from tests.llm.corpora import SYLLABLES, by_id, documents, prose, stored_rows
 from tests.support import rows_of
 
@@ -47,6 +51,71 @@ def test_a_long_chain_with_extreme_scores_stays_finite():
     assert np.mean(marginals.argmax(axis=1) == scores.argmax(axis=1)) > 0.99
 
 
+def test_a_chain_that_never_forgets_its_first_word_is_still_exact():
+    scores = np.zeros((3000, 3))
+    scores[0, 1] = 9
+    found = Chains(np.array([0, 3000]), block_tokens=100).marginals(scores, 20 * np.eye(3))
+    np.testing.assert_allclose(found, brute_force.label_marginals(scores, 20 * np.eye(3)))
+
+
+def test_many_languages_need_no_matrix_per_block():
+    draw = np.random.default_rng(1)
+    scores, transitions = draw.normal(0, 3, (400, 176)), draw.normal(0, 1, (176, 176)) + 6 * np.eye(176)
+    tracemalloc.start()
+    found = Chains(np.array([0, 400]), block_tokens=4).marginals(scores, transitions)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    np.testing.assert_allclose(found, brute_force.label_marginals(scores, transitions))
+    assert peak_bytes < 10 * scores.nbytes < 100 * transitions.nbytes
+
+
+def test_predictions_equal_a_plain_scorer_that_is_given_the_model(spark, model):
+    def hashed(letters):
+        value = 0
+        for letter in letters:
+            value = (value ^ value >> 29 ^ ord(letter)) * GOLDEN % 2**64
+        return value
+
+    def word_scores(word):
+        hashes = [hashed(gram) for size in (1, 2, 3) for gram in brute_force.windows(word, size)]
+        for size in range(1, min(len(word), 4) + 1):
+            hashes += [(hashed(word[:size]) + 1) * GOLDEN % 2**64, (hashed(word[-size:]) + 2) * GOLDEN % 2**64]
+        listed = [2**17 + number for number, lexicon in enumerate(model.lexicons) if word in lexicon]
+        return model.weights[:, [value >> 47 for value in hashes] + listed].sum(axis=1, dtype=float)
+
+    def plain_prediction(text):
+        scores = np.array([word_scores(word) for word in re.findall(r"[^\W\d_]+", text.lower())])
+        shares = brute_force.label_marginals(scores, model.transitions).mean(axis=0)
+        return model.languages[shares.argmax()], pytest.approx(shares.max())
+
+    sizes = [(1, 0, 0), (3, 4, 2), (400, 300, 350), (0, 2, 700)]
+    texts = ["。7".join(map(prose, own, own, LANGUAGES.values())).title() for own in sizes]
+    found = rows_of(identify_languages(documents(spark, texts), model), "doc_id", "lang_pred", "score")
+    assert [row[1:] for row in found] == list(map(plain_prediction, texts))
+
+
+def test_a_language_of_mostly_null_texts_is_learned_from_whole_words(spark):
+    long_word = "да" * 50
+    rows = [(n, prose(n, 20), "aa") for n in range(30)] + [(n, None if n % 2 else "1 2", "cc") for n in range(5000)]
+    rows += [(n, f"{long_word} {prose(n, 5, LANGUAGES['cc'])}", "cc") for n in range(3)]
+    docs = summary_table(spark, rows, "doc_id long, text string, lang string")
+    model = fit_languages(docs, LanguageSettings(max_training_docs=40))
+    assert model.languages == ["aa", "cc"] and long_word in model.lexicons[1]
+
+
+def test_held_out_languages_do_not_reach_the_model(spark, tmp_path):
+    def predictions(held_out_label):
+        rows = [
+            (n, prose(n, 20, LANGUAGES[lang]), held_out_label if zlib.crc32(b"%d" % n) % 4 == 2 else lang)
+            for n, lang in enumerate(["aa", "bb"] * 20)
+        ]
+        docs = summary_table(spark, rows, "doc_id long, text string, lang string")
+        docs.write.parquet(f"{tmp_path}/{held_out_label}/documents.parquet")
+        return rows_of(document_languages(spark, f"{tmp_path}/{held_out_label}"))
+
+    assert predictions("aa") == predictions("zz")
+
+
 def test_a_rare_language_is_learned_and_staying_is_likelier_than_switching(model):
     assert model.languages == ["aa", "bb", "cc"]
     assert model.transitions.argmax(axis=1).tolist() == [0, 1, 2]
