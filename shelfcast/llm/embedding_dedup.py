@@ -1,16 +1,15 @@
 """Near-duplicate embeddings by int8 tile products with rigorous error bounds.
 
-Identical vectors are folded first. The different ones are dealt into cells by their side of random hyperplanes, in as
-many independent tables as it takes for close vectors to share a cell, and a crowded cell is divided into tiles. A task
-multiplies the int8 codes of two tiles, and computes again in double precision only the pairs that the error bound
-leaves possible. A pair counts in the first table in which it meets. Tasks return counts and a spanning forest, never
-the pairs themselves.
+Identical vectors are folded first, and the different ones quantised once. Their codes are dealt into their nearest
+cells, and a crowded cell is divided into tiles. A task multiplies the codes of two tiles. Only the members of pairs
+that the error bound leaves possible, and that share no cell with a lower number, then fetch their full vectors, and
+those pairs are computed again in double precision. Tasks return counts and a spanning forest, never the pairs.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -19,51 +18,41 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.batches import share
 from shelfcast.llm.components import LINKS, beside_component, join_roots
-from shelfcast.llm.quantised_tiles import QuantisedTile
+from shelfcast.llm.quantised_tiles import CodedTile, QuantisedTile
 from shelfcast.llm.rows import settle
 from shelfcast.llm.tiles import compare_tile_pairs, deal_tile_pairs
+from shelfcast.llm.vector_cells import Cells
 from shelfcast.sources.tables import require_columns
 
 MIN_COSINE = 0.9
-RECALL = 0.99999
+RECALL = 0.999
 TILE_ROWS = 2048
+SAMPLE_ROWS = 10_000
 
-
-@dataclass(frozen=True)
-class Cells:
-    """``tables`` independent divisions of the directions, each by ``bits`` random hyperplanes."""
-
-    bits: int
-    tables: int
-
-    @classmethod
-    def tuned(cls, n_vectors: int, min_cosine: float, recall: float, tile_rows: int) -> Cells:
-        """Return cells of at most a tile on average, of which a pair at the threshold shares one with ``recall``."""
-        if recall == 1 or n_vectors <= tile_rows:
-            return cls(0, 1)
-        bits = math.ceil(math.log2(n_vectors / tile_rows))
-        apart = 1 - (1 - math.acos(min_cosine) / math.pi) ** bits
-        return cls(bits, math.ceil(math.log(1 - recall, apart)) if apart else 1)
-
-    def keys(self, codes: np.ndarray) -> np.ndarray:
-        """Return each vector's cell in each table. All sums are of integers, so every task finds the same cells."""
-        planes = np.rint(64 * np.random.RandomState(0).standard_normal((codes.shape[1], self.tables * self.bits)))
-        return (codes @ planes > 0).reshape(len(codes), self.tables, self.bits) @ (1 << np.arange(self.bits))
+_CODED = "struct<codes: binary, scale: double, error: double>"
+_SEAT = ("node", "cell", "bucket", "tile", "low_tile", "high_tile")
 
 
 def find_embedding_duplicates(
-    vectors: DataFrame, min_cosine: float = MIN_COSINE, recall: float = RECALL, tile_rows: int = TILE_ROWS
+    vectors: DataFrame,
+    min_cosine: float = MIN_COSINE,
+    recall: float = RECALL,
+    tile_rows: int = TILE_ROWS,
+    sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """Link rows (``vec_id``, ``embedding``) whose cosine is ``min_cosine`` or more, and return one row for each.
 
     The columns are ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest id reached,
-    its own included) and ``kept`` (it has that id). No pair below the threshold is linked. At any number of rows, a
-    pair exactly at it is found with a chance of ``recall`` and a closer one more surely; a ``recall`` of 1 compares
-    all tiles with each other, at a cost that grows with the square of their number.
+    its own included) and ``kept`` (it has that id). No pair below the threshold is linked. At any number of rows, the
+    cells are fitted to at most ``sample_rows`` vectors, so that ``recall`` of trial pairs exactly at the threshold are
+    found; closer pairs are found more surely. A ``recall`` of 1 compares all tiles with each other, at a cost that
+    grows with the square of their number. So are vectors of a length too rare to be sampled.
 
     Vectors that are null, empty or zero, or hold a null or a value that is not finite, link with nothing; nor do
     vectors of different lengths. Repeated rows link with each other. A null id names no component and is not kept.
+    No other column is read.
     """
     require_columns(vectors, ["vec_id", "embedding"])
     if not (0 < min_cosine <= 1 and 0 < recall <= 1):
@@ -74,9 +63,9 @@ def find_embedding_duplicates(
     folded = identical.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     distinct = settle(folded.withColumn("node", F.monotonically_increasing_id()))
 
-    cells = Cells.tuned(distinct.count(), min_cosine, recall, tile_rows)
-    dealt = deal_tile_pairs(_cell_members(distinct, cells), F.lit(1 / tile_rows)).join(distinct, "node")
-    found = settle(compare_tile_pairs(dealt, partial(_link, cells, min_cosine), f"{LINKS}, n_links long"))
+    coded = settle(distinct.select("node", F.arrow_udf(_encode, _CODED)("embedding").alias("coded")))
+    cells = _fit_cells(coded, min_cosine, recall, tile_rows, sample_rows) if recall < 1 else {}
+    found = _find_links(distinct, settle(_with_cells(coded, cells)), min_cosine, tile_rows)
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     grouped = beside_component(distinct, found, F.min("first_id").alias("component_id"))
     labelled = grouped.join(degrees, "node", "left")
@@ -90,44 +79,112 @@ def find_embedding_duplicates(
     )
 
 
-def _cell_members(distinct: DataFrame, cells: Cells) -> DataFrame:
-    """Return each ``node`` once per ``table``, with a ``bucket`` for its cell there and its length."""
+def _encode(vectors: pa.Array) -> pa.Array:
+    codes, (scales, errors) = np.empty(len(vectors), object), np.empty((2, len(vectors)))
+    for _, alike in _by_length(pc.list_value_length(vectors)):
+        tile = _quantised(vectors.filter(alike))
+        codes[alike], scales[alike], errors[alike] = list(map(bytes, tile.codes)), tile.scales, tile.errors
+    return pa.StructArray.from_arrays([pa.array(codes, pa.binary()), scales, errors], ["codes", "scale", "error"])
 
-    def keys_of(vectors: pa.Array) -> pa.Array:
-        lengths, keys = pc.list_value_length(vectors).to_numpy(), np.empty((len(vectors), cells.tables), np.int64)
-        for alike in (lengths == length for length in np.unique(lengths)):
-            keys[alike] = cells.keys(_quantised(vectors.filter(alike)).codes)
-        return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * cells.tables, keys.ravel())
 
-    keys = F.arrow_udf(keys_of, "array<bigint>")("embedding").alias("keys")
-    keyed = settle(distinct.select("node", F.size("embedding").alias("length"), keys))
-    members = keyed.select("node", "length", F.posexplode("keys").alias("table", "key"))
-    return members.select("node", "table", F.xxhash64("length", "table", "key").alias("bucket"))
+def _decode(coded: pa.StructArray) -> CodedTile:
+    codes, scales, errors = coded.flatten()
+    matrix = np.frombuffer(b"".join(codes.to_numpy(zero_copy_only=False)), np.int8).reshape(len(coded), -1)
+    return CodedTile(matrix, scales.to_numpy(), errors.to_numpy())
 
 
 def _quantised(vectors: pa.Array) -> QuantisedTile:
     return QuantisedTile.of(vectors.flatten().to_numpy().reshape(len(vectors), -1))
 
 
-def _link(
-    cells: Cells, min_cosine: float, left_rows: pa.RecordBatch, right_rows: pa.RecordBatch
-) -> tuple[np.ndarray, ...]:
-    """Return the linked nodes, for each one node of those it reaches, and the number of rows it is linked with."""
-    same = left_rows is right_rows
-    left_tile = _quantised(left_rows["embedding"])
-    right_tile = left_tile if same else _quantised(right_rows["embedding"])
-    members = pa.Table.from_batches([left_rows] if same else [left_rows, right_rows])
-    nodes, copies = members["node"].to_numpy(), members["copies"].to_numpy()
-    shift, table = len(nodes) - right_rows.num_rows, left_rows["table"][0].as_py()
-    earlier_cells = cells.keys(np.concatenate((left_tile.codes[:shift], right_tile.codes))).T[:table]
+def _by_length(lengths: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    return ((length, lengths.to_numpy() == length) for length in lengths.unique().to_pylist())
+
+
+def _units_by_length(coded: pa.StructArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for length, alike in _by_length(pc.binary_length(coded.field("codes"))):
+        yield length, alike, _decode(coded.filter(alike)).units()
+
+
+def _fit_cells(
+    coded: DataFrame, min_cosine: float, recall: float, tile_rows: int, sample_rows: int
+) -> dict[int, Cells]:
+    """Fit cells for each length among the vectors that hash lowest."""
+    sample = coded.orderBy(F.xxhash64("coded")).limit(sample_rows).toArrow()["coded"].combine_chunks()
+    n_vectors = coded.count()
+    return {
+        length: Cells.fit(units, alike.mean() * n_vectors, min_cosine, recall, tile_rows)
+        for length, alike, units in _units_by_length(sample)
+    }
+
+
+def _with_cells(coded: DataFrame, cells: dict[int, Cells]) -> DataFrame:
+    """Add the ascending ``cells`` that each vector joins. Vectors of a length without cells all join one."""
+    fitted = share(coded.sparkSession, cells)
+
+    def nearest(vectors: pa.Array) -> pa.Array:
+        joined = np.empty(len(vectors), object)
+        for length, alike, units in _units_by_length(vectors):
+            numbers = fitted.value[length].nearest(units) if length in fitted.value else np.zeros((len(units), 1))
+            joined[alike] = np.fromiter(numbers.astype(np.int32), object)
+        return pa.array(joined, pa.list_(pa.int32()))
 
+    return coded.withColumn("cells", F.arrow_udf(nearest, "array<int>")("coded"))
+
+
+def _find_links(distinct: DataFrame, placed: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
+    """Screen all tiles by their codes, and settle the pairs that are left with the full vectors of their members."""
+    members = placed.select("node", F.length("coded.codes").alias("length"), F.explode("cells").alias("cell"))
+    members = members.select("node", "cell", F.xxhash64("length", "cell").alias("bucket"))
+    dealt = settle(deal_tile_pairs(members, F.lit(1 / tile_rows))).join(placed, "node")
+    seats = ", ".join(f"{name} long" for name in _SEAT)
+    suspects = settle(compare_tile_pairs(dealt, partial(_screen, min_cosine), seats))
+    in_full = suspects.join(distinct, "node").join(placed.drop("coded"), "node")
+    return settle(compare_tile_pairs(in_full, partial(_link, min_cosine), f"{LINKS}, n_links long"))
+
+
+class _TilePair:
+    """Two tiles of a cell, with their ``members`` numbered through. A tile that is paired with itself counts once."""
+
+    def __init__(
+        self, left: pa.RecordBatch, right: pa.RecordBatch, read: Callable[[pa.RecordBatch], CodedTile]
+    ) -> None:
+        self.left = read(left)
+        self.right = self.left if left is right else read(right)
+        self.members = left if left is right else pa.concat_batches([left, right])
+        self.first_right = len(self.members) - len(right)
+
+    def possible_pairs(self, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield the members that may reach the threshold together, if this is the first cell that they share."""
+        own_cell = self.members["cell"][0].as_py()
+        cells = self.members["cells"].flatten().to_numpy().reshape(len(self.members), -1)
+        for left, right in self.left.possible_pairs(self.right, min_cosine):
+            right = right + self.first_right
+            for column in cells.T:
+                if not (is_earlier := column[left] < own_cell).any():
+                    break
+                not_met = ~(is_earlier & (cells.take(right, axis=0) == column[left, None]).any(axis=1))
+                left, right = left[not_met], right[not_met]
+            yield left, right
+
+
+def _screen(min_cosine: float, left_rows: pa.RecordBatch, right_rows: pa.RecordBatch) -> list[np.ndarray]:
+    """Return the members of two tiles that are in a possible pair, each with its seat in this pair of tiles."""
+    pair = _TilePair(left_rows, right_rows, lambda rows: _decode(rows["coded"]))
+    is_suspect = np.zeros(len(pair.members), bool)
+    for left, right in pair.possible_pairs(min_cosine):
+        is_suspect[left] = is_suspect[right] = True
+    return [pair.members[name].to_numpy()[is_suspect] for name in _SEAT]
+
+
+def _link(min_cosine: float, left_rows: pa.RecordBatch, right_rows: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Return the linked nodes, for each one node of those it reaches, and the number of rows it is linked with."""
+    pair = _TilePair(left_rows, right_rows, lambda rows: _quantised(rows["embedding"]))
+    nodes, copies = pair.members["node"].to_numpy(), pair.members["copies"].to_numpy()
     roots, n_links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    for left, right in left_tile.possible_pairs(right_tile, min_cosine):
-        for keys in earlier_cells:
-            not_met = keys[left] != keys[right + shift]
-            left, right = left[not_met], right[not_met]
-        linked = left_tile.cosines(right_tile, left, right) >= min_cosine
-        left, right = left[linked], right[linked] + shift
+    for left, right in pair.possible_pairs(min_cosine):
+        linked = pair.left.cosines(pair.right, left, right - pair.first_right) >= min_cosine
+        left, right = left[linked], right[linked]
         np.add.at(n_links, left, copies[right])
         np.add.at(n_links, right, copies[left])
         roots = join_roots(roots, left, right)

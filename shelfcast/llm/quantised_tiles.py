@@ -18,27 +18,18 @@ _ROUNDING = 1e-5
 
 
 @dataclass(frozen=True)
-class QuantisedTile:
-    """Vectors with their int8 ``codes``. ``codes * scales`` is within ``errors`` of the unit vector, in length."""
+class CodedTile:
+    """The int8 ``codes`` of some vectors. ``codes * scales`` is within ``errors`` of the unit vector, in length."""
 
-    vectors: np.ndarray
-    norms: np.ndarray
     codes: np.ndarray
     scales: np.ndarray
     errors: np.ndarray
 
-    @classmethod
-    def of(cls, vectors: np.ndarray) -> QuantisedTile:
-        """Quantise finite vectors that are not zero, each with its own scale."""
-        # A power of two changes no digit, and keeps the squares of huge and tiny values in range.
-        vectors = np.ldexp(vectors.astype(np.float64), -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-        norms = np.linalg.norm(vectors, axis=1)
-        units = vectors / norms[:, None]
-        scales = np.abs(units).max(axis=1) / _CODE_LIMIT
-        codes = np.rint(units / scales[:, None]).astype(np.int8)
-        return cls(vectors, norms, codes, scales, np.linalg.norm(units - codes * scales[:, None], axis=1))
+    def units(self) -> np.ndarray:
+        """Return the unit vectors, as nearly as the codes tell them."""
+        return self.codes * self.scales[:, None].astype(np.float32)
 
-    def possible_pairs(self, other: QuantisedTile, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def possible_pairs(self, other: CodedTile, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield the places of pairs whose bound reaches ``min_cosine``. A tile's pairs with itself come once each."""
         # Floating-point matrix routines multiply integers exactly while the sums fit their mantissa.
         exact = np.float32 if self.codes.shape[1] * _CODE_LIMIT**2 < 2**24 else np.float64
@@ -55,6 +46,25 @@ class QuantisedTile:
             possible = (upper >= min_cosine) & ((left < right) | (other is not self))
             yield left[possible], right[possible]
 
+
+@dataclass(frozen=True)
+class QuantisedTile(CodedTile):
+    """Codes together with the vectors that they stand for."""
+
+    vectors: np.ndarray
+    norms: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: np.ndarray) -> QuantisedTile:
+        """Quantise finite vectors that are not zero, each with its own scale."""
+        # A power of two changes no digit, and keeps the squares of huge and tiny values in range.
+        vectors = np.ldexp(vectors.astype(np.float64), -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+        norms = np.linalg.norm(vectors, axis=1)
+        units = vectors / norms[:, None]
+        scales = np.abs(units).max(axis=1) / _CODE_LIMIT
+        codes = np.rint(units / scales[:, None]).astype(np.int8)
+        return cls(codes, scales, np.linalg.norm(units - codes * scales[:, None], axis=1), vectors, norms)
+
     def cosines(self, other: QuantisedTile, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Return the cosines of the given pairs in double precision."""
         products, step = np.empty(len(left)), _EXACT_VALUES_AT_ONCE // self.vectors.shape[1] + 1

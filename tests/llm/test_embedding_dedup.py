@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm.embedding_dedup import Cells, find_embedding_duplicates
+from shelfcast.llm.embedding_dedup import find_embedding_duplicates
 from shelfcast.llm.jobs import embedding_groups
 from shelfcast.llm.jobs_sql import EMBEDDING_GROUPS
 from shelfcast.llm.quantised_tiles import QuantisedTile
+from shelfcast.llm.vector_cells import Cells
 from shelfcast.session import summary_table
 from tests.llm import brute_force
 from tests.support import assert_same_table, rows_of
@@ -53,12 +54,32 @@ def test_links_and_components_equal_brute_force_with_any_tile_size(spark, option
 
 @pytest.mark.parametrize("n_vectors", [10**5, 10**9])
 def test_pairs_exactly_at_the_threshold_share_a_cell_at_every_size(n_vectors):
-    draw, cells = np.random.default_rng(1), Cells.tuned(n_vectors, 0.9, 0.99, 2048)
+    draw = np.random.default_rng(1)
+    cells = Cells.fit(QuantisedTile.of(draw.normal(size=(8192, 64))).units(), n_vectors, 0.9, 0.99, 2048)
     first, across = np.linalg.qr(draw.normal(size=(2000, 64, 2))).Q.transpose(2, 0, 1)
     second = 0.9 * first + math.sqrt(1 - 0.9**2) * across
-    own, close, unrelated = (cells.keys(QuantisedTile.of(each).codes) for each in (first, second, across))
-    assert (own == close).any(axis=1).mean() > 0.98
-    assert (own == unrelated).mean() < 3 * 2048 / n_vectors + 1e-4
+    own, close, unrelated = (cells.nearest(QuantisedTile.of(each).units()) for each in (first, second, across))
+    assert (own[:, :, None] == close[:, None]).any(axis=(1, 2)).mean() > 0.98
+    assert (own[:, :, None] == unrelated[:, None]).any(axis=2).mean() < 3 * 2048 / n_vectors + 1e-4
+
+
+def test_a_shared_mean_direction_neither_crowds_the_cells_nor_lowers_the_recall(spark):
+    draw = np.random.default_rng(2)
+    vectors = draw.normal(size=(20_000, 64)) + 1
+    vectors[:3000] = vectors[3000:6000] + draw.normal(size=(3000, 64)) * 0.68
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    n_links = np.concatenate([(block @ units.T >= 0.9).sum(axis=1) - 1 for block in np.split(units, 20)])
+    rows = summary_table(spark, enumerate(vectors), VECTORS)
+    exact, found = (
+        np.array(rows_of(find_embedding_duplicates(rows, **options), "vec_id", "n_links"))[:, 1]
+        for options in ({"recall": 1}, {})
+    )
+    # Nearly all of these links lie just above the threshold, where the cells miss most.
+    assert (exact == n_links).all() and 2000 < n_links.sum() < 4000
+    assert (found <= n_links).all() and found.sum() >= 0.995 * n_links.sum()
+
+    joined = Cells.fit(units[-8192:].astype(np.float32), len(units), 0.9, 0.999, 512).nearest(units)
+    assert joined.shape[1] < 40 and np.bincount(joined.ravel())[joined].mean() < 2 * 512
 
 
 @pytest.mark.parametrize("tile_rows", [2, 2048])
