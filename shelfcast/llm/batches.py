@@ -26,12 +26,20 @@ def map_texts(
     rows: DataFrame, step: Callable[[pa.RecordBatch], Columns], schema: str, step_bytes: int = STEP_BYTES
 ) -> DataFrame:
     """Apply ``step`` to portions of rows whose ``data`` column holds about ``step_bytes``, or one longer text."""
+    return flat_map_texts(rows, lambda portion: [step(portion)], schema, step_bytes)
+
+
+def flat_map_texts(
+    rows: DataFrame, step: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str, step_bytes: int = STEP_BYTES
+) -> DataFrame:
+    """Like ``map_texts``, for a ``step`` that yields its result in pieces."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for portion in _portions(batch["data"], step_bytes):
-                yield pa.RecordBatch.from_pydict(step(batch[portion]), arrow_schema)
+                for columns in step(batch[portion]):
+                    yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
     return rows.mapInArrow(run, schema)
 

@@ -2,27 +2,28 @@
 
 Each task cuts its documents into shards and builds a suffix array over the words of each. Every suffix of every
 benchmark item is then looked up by binary search, which gives its longest verbatim match in the shard and all places
-where its first ``window`` words stand. The search shuffles no text. The benchmark is measured, and is sent to the
-tasks in blocks of bounded size.
+where its first ``window`` words stand. Tasks turn the benchmark into blocks of bounded size, which every executor
+maps from files and streams through each shard's array. So the corpus is read once, and none of it is shuffled.
 
 Words are runs of letters, digits and non-ASCII characters, with A-Z in lower case.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial, reduce
+from collections.abc import Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import Columns, expand_ranges, map_texts, share
-from shelfcast.llm.rows import ROW_KEY, id_of_key, keyed_texts, settle, text_bytes, with_findings
+from shelfcast.llm.batches import Columns, expand_ranges, flat_map_texts, lists_by_owner, map_texts, text_function
+from shelfcast.llm.mapped_files import open_mapped, publish_groups
+from shelfcast.llm.rows import doc_id, id_of_key, keyed_texts, text_bytes
+from shelfcast.llm.spans import covered_length
 from shelfcast.llm.suffix_array import suffix_array, terminated
 from shelfcast.llm.words import ALPHANUMERIC, Words
 from shelfcast.sources.tables import require_columns
@@ -31,7 +32,7 @@ WINDOW_WORDS = 10
 BLOCK_BYTES = 8 << 20
 
 _BYTES_PER_ITEM = 16
-_MATCHES = "id_key long, text_key long, n_words long, matches array<struct<start: long, end: long, item_id: {}>>"
+_MATCHES = "doc_id long, n_words long, matches array<struct<start: long, end: long, item_id: {}>>"
 _LONGEST = "item_id {}, item_word long, length long, id_key long, doc_word long"
 
 
@@ -45,17 +46,17 @@ def find_contamination(
     match), the sorted ``item_ids`` that match, and ``contaminated``.
 
     Null texts have no words and match nothing. Repeated documents each get their row; a repeated ``item_id`` is
-    listed once, and a null one marks words but is not listed.
+    listed once, and a null one marks words but is not listed. A very long text is a shard of its own. No other column
+    is read.
     """
-    found = _search(docs, benchmark, window, block_bytes, _window_matches, _MATCHES)
-    in_all_blocks = F.sort_array(F.flatten(F.collect_set("matches"))).alias("matches")
-    matched = settle(found.where(F.size("matches") > 0).groupBy(*ROW_KEY).agg(in_all_blocks))
-    rows = found.where(F.col("block") == 0).drop("matches").join(matched, ROW_KEY, "left")
-    return rows.withColumn("matches", F.coalesce("matches", F.array())).select(
-        id_of_key(F.col("id_key")).alias("doc_id"),
+    require_columns(docs, ["doc_id", "text"])
+    report = partial(_window_matches, _publish_blocks(benchmark, window, block_bytes))
+    found = map_texts(docs.select(doc_id(), text_bytes().alias("data")), report, _typed(_MATCHES, benchmark))
+    return found.withColumn("matches", F.sort_array(F.array_distinct("matches"))).select(
+        "doc_id",
         "n_words",
         "matches",
-        _covered_words(F.col("matches")).alias("n_hit"),
+        covered_length(F.col("matches")).alias("n_hit"),
         F.sort_array(F.array_distinct(F.array_compact("matches.item_id"))).alias("item_ids"),
         (F.size("matches") > 0).alias("contaminated"),
     )
@@ -64,9 +65,10 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Return the documents in which no window of the benchmark occurs. Null and empty texts stay."""
-    found = _search(docs, benchmark, window, block_bytes, _window_matches, _MATCHES)
-    return with_findings(docs, found.where(F.size("matches") > 0).select(*ROW_KEY), "left_anti").select("row.*")
+    """Return the documents in which no window of the benchmark occurs, with all columns. Null and empty texts stay."""
+    require_columns(docs, ["text"])
+    is_clean = text_function(partial(_are_clean, _publish_blocks(benchmark, window, block_bytes)), "boolean")
+    return docs.where(is_clean(text_bytes()))
 
 
 def longest_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -75,7 +77,8 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BL
     The suffix is ``item_id`` and ``item_word``; its longest match has ``length`` words, and one place of it is
     ``doc_id`` and ``doc_word``. Words count from 0. Suffixes whose first word occurs nowhere have no row.
     """
-    found = _search(docs, benchmark, WINDOW_WORDS, block_bytes, _longest_in_shard, _LONGEST)
+    report = partial(_longest_in_shard, _publish_blocks(benchmark, WINDOW_WORDS, block_bytes))
+    found = flat_map_texts(keyed_texts(docs), report, _typed(_LONGEST, benchmark))
     best = F.min(F.struct((-F.col("length")).alias("shortfall"), "id_key", "doc_word")).alias("best")
     return found.groupBy("item_id", "item_word").agg(best).select(
         "item_id",
@@ -86,8 +89,7 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BL
     )
 
 
-@dataclass(frozen=True)
-class _TestSuffixes:
+class _TestSuffixes(NamedTuple):
     """A block of the benchmark as word numbers, with one entry per suffix in the last four arrays."""
 
     item_ids: pa.Array
@@ -98,43 +100,63 @@ class _TestSuffixes:
     item_words: np.ndarray
     window_sizes: np.ndarray
 
-    @classmethod
-    def of(cls, items: pa.Table, window: int) -> _TestSuffixes:
-        words = Words.split(items["data"].combine_chunks(), ALPHANUMERIC)
-        vocabulary, places = words.distinct()
-        symbols, bounds = terminated(places + 1, words.bounds)
-        owners, starts = expand_ranges(bounds[:-1], words.counts())
-        item_words, item_sizes = starts - bounds[owners], words.counts()[owners]
-        sizes = np.minimum(window, item_sizes)
-        sizes[item_words + sizes > item_sizes] = 0
-        return cls(items["item_id"].combine_chunks(), vocabulary, symbols, starts, owners, item_words, sizes)
 
+class _Found(NamedTuple):
+    """For each test suffix, its longest match and a row of it, and the rows that start with its window."""
 
-class _ShardSearch:
-    """The suffix array of some documents, and where each test suffix falls in it.
+    longest: np.ndarray
+    longest_rows: np.ndarray
+    window_rows: np.ndarray
+    window_counts: np.ndarray
+
+
+class _Shard:
+    """The suffix array of some documents.
 
     A word that the benchmark lacks can be in no match, so it is a terminator like the end of a document.
     """
 
-    def __init__(self, texts: pa.Array, tests: _TestSuffixes) -> None:
+    def __init__(self, texts: pa.Array, block_names: Sequence[str]) -> None:
         words = Words.split(texts, ALPHANUMERIC)
-        numbers = pc.index_in(words.values, tests.vocabulary).fill_null(-1).to_numpy() + 1
-        self.n_words = words.counts()
-        self._symbols, self._bounds = terminated(numbers, words.bounds)
+        self.blocks, self.n_words = list(map(_open_block, block_names)), words.counts()
+        spellings, places = words.distinct()
+        is_tested = np.zeros(len(spellings), bool)
+        for tests in self.blocks:
+            is_tested |= pc.is_in(spellings, tests.vocabulary).to_numpy(zero_copy_only=False)
+        self._vocabulary = spellings.filter(is_tested)
+        self._symbols, self._bounds = terminated((np.cumsum(is_tested) * is_tested)[places], words.bounds)
         self.suffixes = suffix_array(self._symbols)
-        self.longest, self.longest_rows, self.window_rows, self.window_counts = np.zeros((4, len(tests.starts)), int)
 
+    def search(self, tests: _TestSuffixes) -> _Found:
+        """Narrow the rows of all test suffixes down together, one word at a time."""
+        own_symbols = np.append(0, pc.index_in(tests.vocabulary, self._vocabulary).fill_null(-1).to_numpy() + 1)
+        found = _Found(*np.zeros((4, len(tests.starts)), int))
         matching, depth = np.arange(len(tests.starts)), 0
         low, high = np.zeros_like(matching), np.full_like(matching, len(self.suffixes))
         while len(matching):
-            wanted = tests.symbols[tests.starts[matching] + depth]
+            wanted = own_symbols[tests.symbols[tests.starts[matching] + depth]]
             low = self._first_row_from(wanted, low, high, depth)
             high = self._first_row_from(wanted + 1, low, high, depth)
             goes_on = (wanted != 0) & (low < high)
             matching, low, high, depth = matching[goes_on], low[goes_on], high[goes_on], depth + 1
-            self.longest[matching], self.longest_rows[matching] = depth, low
+            found.longest[matching], found.longest_rows[matching] = depth, low
             whole = tests.window_sizes[matching] == depth
-            self.window_rows[matching[whole]], self.window_counts[matching[whole]] = low[whole], (high - low)[whole]
+            found.window_rows[matching[whole]], found.window_counts[matching[whole]] = low[whole], (high - low)[whole]
+        return found
+
+    def window_runs(self, tests: _TestSuffixes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """Return each item's maximal runs of words inside its windows: its id, and their starts and ends."""
+        found = self.search(tests)
+        windows = np.stack((tests.items, tests.window_sizes, found.window_rows, found.window_counts))
+        items, sizes, first_rows, counts = np.unique(windows[:, found.window_counts > 0], axis=1)
+        window, rows = expand_ranges(first_rows, counts)
+        order = np.lexsort((self.suffixes[rows], items[window]))
+        items, starts = items[window][order], self.suffixes[rows][order]
+        ends = starts + sizes[window][order]
+
+        opens, closes = np.ones((2, len(items)), bool)
+        opens[1:] = closes[:-1] = (items[1:] != items[:-1]) | (starts[1:] > ends[:-1])
+        return tests.item_ids.take(items[opens]), starts[opens], ends[closes]
 
     def locate(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the document and the word within it for positions in the shard."""
@@ -152,77 +174,66 @@ class _ShardSearch:
         return low
 
 
-def _search(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    window: int,
-    block_bytes: int,
-    report: Callable[[Broadcast[_TestSuffixes], pa.RecordBatch], Columns],
-    schema: str,
-) -> DataFrame:
-    """Return what ``report`` finds in all shards for each ``block`` of the benchmark.
-
-    ``schema`` has a placeholder for the type of ``item_id``.
-    """
+def _publish_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> list[str]:
+    """Return the names of the benchmark's block files. An item without words makes sure that there is one."""
     require_columns(benchmark, ["item_id", "text"])
-    items = benchmark.select("item_id", text_bytes().alias("data")).distinct()
-    schema = schema.format(items.schema["item_id"].dataType.simpleString())
-    total_bytes = items.agg(F.sum(F.length("data") + _BYTES_PER_ITEM)).first()[0] or 0
-    n_blocks, found = total_bytes // block_bytes + 1, []
-    for block in range(n_blocks):
-        in_block = items.where(F.pmod(F.xxhash64("item_id", "data"), F.lit(n_blocks)) == block)
-        tests = share(docs.sparkSession, _TestSuffixes.of(in_block.toArrow(), window))
-        in_shards = settle(map_texts(keyed_texts(docs), partial(report, tests), schema))
-        found.append(in_shards.withColumn("block", F.lit(block)))
-        tests.unpersist()
-    return reduce(DataFrame.union, found)
-
-
-def _window_matches(block: Broadcast[_TestSuffixes], shard: pa.RecordBatch) -> Columns:
-    tests = block.value
-    search = _ShardSearch(shard["data"], tests)
-    windows = np.stack((tests.items, tests.window_sizes, search.window_rows, search.window_counts))
-    items, sizes, first_rows, counts = np.unique(windows[:, search.window_counts > 0], axis=1)
-    window, rows = expand_ranges(first_rows, counts)
-    order = np.lexsort((search.suffixes[rows], items[window]))
-    items, starts = items[window][order], search.suffixes[rows][order]
-    ends = starts + sizes[window][order]
-
-    opens, closes = np.ones((2, len(items)), bool)
-    opens[1:] = closes[:-1] = (items[1:] != items[:-1]) | (starts[1:] > ends[:-1])
-    order = np.argsort(starts[opens], kind="stable")
-    items, starts, ends = items[opens][order], starts[opens][order], ends[closes][order]
-    owners, doc_words = search.locate(starts)
-    fields = {"start": doc_words, "end": doc_words + ends - starts, "item_id": tests.item_ids.take(items)}
-    matches = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-    return {
-        **{name: shard[name] for name in ROW_KEY},
-        "n_words": search.n_words,
-        "matches": pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(shard.num_rows + 1)), matches),
-    }
-
-
-def _longest_in_shard(block: Broadcast[_TestSuffixes], shard: pa.RecordBatch) -> Columns:
-    tests = block.value
-    search = _ShardSearch(shard["data"], tests)
-    found = np.flatnonzero(search.longest)
-    owners, doc_words = search.locate(search.suffixes[search.longest_rows[found]])
-    return {
-        "item_id": tests.item_ids.take(tests.items[found]),
-        "item_word": tests.item_words[found],
-        "length": search.longest[found],
-        "id_key": shard["id_key"].take(owners),
-        "doc_word": doc_words,
-    }
-
-
-def _covered_words(matches: Column) -> Column:
-    """Return the number of words that lie in at least one of the sorted matches."""
-
-    def add(state: Column, match: Column) -> Column:
-        reach = F.greatest(state["reach"], match["end"])
-        total = state["total"] + reach - F.greatest(state["reach"], match["start"])
-        return F.struct(total.alias("total"), reach.alias("reach"))
-
-    zero = F.lit(0).cast("long")
-    return F.aggregate(matches, F.struct(zero.alias("total"), zero.alias("reach")), add)["total"]
+    blank = benchmark.sparkSession.range(1).select(F.lit(None), F.lit(b""))
+    items = benchmark.select("item_id", text_bytes().alias("data")).union(blank).distinct()
+    n_blocks = items.agg(F.sum(F.length("data") + _BYTES_PER_ITEM)).first()[0] // block_bytes + 1
+    blocks = items.groupBy(F.pmod(F.xxhash64("item_id", "data"), F.lit(n_blocks)))
+    return publish_groups(blocks, partial(_build_block, window))
+
+
+def _build_block(window: int, items: pa.Table) -> pa.Table:
+    """Return ``_TestSuffixes`` as one row of lists."""
+    words = Words.split(items["data"].combine_chunks(), ALPHANUMERIC)
+    vocabulary, places = words.distinct()
+    symbols, bounds = terminated(places + 1, words.bounds)
+    owners, starts = expand_ranges(bounds[:-1], words.counts())
+    item_words, item_sizes = starts - bounds[owners], words.counts()[owners]
+    sizes = np.minimum(window, item_sizes)
+    sizes[item_words + sizes > item_sizes] = 0
+    tests = _TestSuffixes(items["item_id"].combine_chunks(), vocabulary, symbols, starts, owners, item_words, sizes)
+    return pa.table([pa.ListArray.from_arrays([0, len(values)], values) for values in tests], tests._fields)
+
+
+def _open_block(name: str) -> _TestSuffixes:
+    item_ids, vocabulary, *numbers = (column.values for column in open_mapped(name).columns)
+    return _TestSuffixes(item_ids, vocabulary, *(each.to_numpy() for each in numbers))
+
+
+def _typed(schema: str, benchmark: DataFrame) -> str:
+    return schema.format(benchmark.schema["item_id"].dataType.simpleString())
+
+
+def _window_matches(block_names: Sequence[str], batch: pa.RecordBatch) -> Columns:
+    shard = _Shard(batch["data"], block_names)
+    item_ids, *places = zip(*map(shard.window_runs, shard.blocks))
+    starts, ends = map(np.concatenate, places)
+    order = np.argsort(starts)
+    owners, doc_words = shard.locate(starts[order])
+    item_ids = pa.concat_arrays(item_ids).take(order)
+    fields = {"start": doc_words, "end": doc_words + (ends - starts)[order], "item_id": item_ids}
+    return {"doc_id": batch["doc_id"], "n_words": shard.n_words, "matches": lists_by_owner(fields, owners, len(batch))}
+
+
+def _are_clean(block_names: Sequence[str], texts: pa.Array) -> np.ndarray:
+    shard, is_clean = _Shard(texts, block_names), np.ones(len(texts), bool)
+    for _, starts, _ in map(shard.window_runs, shard.blocks):
+        is_clean[shard.locate(starts)[0]] = False
+    return is_clean
+
+
+def _longest_in_shard(block_names: Sequence[str], batch: pa.RecordBatch) -> Iterator[Columns]:
+    shard = _Shard(batch["data"], block_names)
+    for tests in shard.blocks:
+        found = shard.search(tests)
+        matched = np.flatnonzero(found.longest)
+        owners, doc_words = shard.locate(shard.suffixes[found.longest_rows[matched]])
+        yield {
+            "item_id": tests.item_ids.take(tests.items[matched]),
+            "item_word": tests.item_words[matched],
+            "length": found.longest[matched],
+            "id_key": batch["id_key"].take(owners),
+            "doc_word": doc_words,
+        }

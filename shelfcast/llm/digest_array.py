@@ -10,13 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import expand_ranges
-from shelfcast.storage.files import Folder
-from shelfcast.storage.staging import staging_path
+from shelfcast.llm.mapped_files import open_mapped, publish_groups
 
 SHARD_ENTRIES = 1_000_000
 
@@ -31,11 +29,6 @@ class DigestArray:
         self.digests = entries["digest"].to_numpy()
         self._keys, self._values = entries["key"], entries["value"]
 
-    @classmethod
-    def open(cls, path: str) -> DigestArray:
-        """Map a shard's file. Nothing is copied, so all workers of a machine share the pages that probes touch."""
-        return cls(pa.ipc.open_stream(pa.memory_map(path)).read_next_batch())
-
     def probe(self, keys: pa.Array, digests: np.ndarray) -> tuple[np.ndarray, pa.Array]:
         """Return the places of the keys that are stored, and their values. An equal digest alone is no match."""
         first = np.searchsorted(self.digests, digests, "left")
@@ -56,7 +49,7 @@ class DigestMap:
         digests = np.fromiter(map(xxhash.xxh64_intdigest, keys, repeat(_SEED)), np.uint64, len(keys)).view(np.int64)
         wanted, homes, found = pa.array(keys, pa.binary()), digests % self.n_shards, {}
         for name in self.file_names:
-            shard = DigestArray.open(SparkFiles.get(name))
+            shard = DigestArray(open_mapped(name))
             places = np.flatnonzero(homes == shard.digests[0] % self.n_shards)
             hits, values = shard.probe(wanted.take(places), digests[places])
             found.update(zip((keys[place] for place in places[hits]), values.to_pylist(), strict=True))
@@ -65,22 +58,7 @@ class DigestMap:
 
 def publish_map(entries: DataFrame, n_entries: int, shard_entries: int = SHARD_ENTRIES) -> DigestMap:
     """Have tasks sort and write the entries (``key``, ``value``), and have every executor fetch the files."""
-    spark, n_shards = entries.sparkSession, n_entries // shard_entries + 1
-    # An executor that replaces a lost one fetches every added file, however late in the application it starts.
-    path = staging_path(spark, beyond_scope=True)
+    n_shards = n_entries // shard_entries + 1
     digested = entries.select(F.xxhash64("key").alias("digest"), F.col("key").cast("binary"), "value")
-    shards = digested.groupBy(F.pmod("digest", F.lit(n_shards))).applyInArrow(_sorted_shard, "content binary")
-    # The text writer stores a value's bytes as they are; Arrow ignores the line break that it adds.
-    shards.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(path, "none")
-    folder = Folder(spark, path)
-    names = [file.name for file in folder.files() if file.name.startswith("part-") and file.size]
-    for name in names:
-        spark.sparkContext.addFile(f"{folder.uri()}/{name}")
-    return DigestMap(n_shards, names)
-
-
-def _sorted_shard(entries: pa.Table) -> pa.Table:
-    content = pa.BufferOutputStream()
-    with pa.ipc.new_stream(content, entries.schema) as writer:
-        writer.write_table(entries.sort_by("digest").combine_chunks())
-    return pa.table({"content": [content.getvalue().to_pybytes()]})
+    shards = digested.groupBy(F.pmod("digest", F.lit(n_shards)))
+    return DigestMap(n_shards, publish_groups(shards, lambda shard: shard.sort_by("digest")))

@@ -29,6 +29,18 @@ def merge_spans(spans: Iterable[Span]) -> list[Span]:
     return merged
 
 
+def covered_length(spans: Column) -> Column:
+    """Return the number of places that lie in at least one of some spans, which are sorted by their start."""
+
+    def add(state: Column, span: Column) -> Column:
+        reach = F.greatest(state["reach"], span["end"])
+        total = state["total"] + reach - F.greatest(state["reach"], span["start"])
+        return F.struct(total.alias("total"), reach.alias("reach"))
+
+    zero = F.lit(0).cast("long")
+    return F.aggregate(spans, F.struct(zero.alias("total"), zero.alias("reach")), add)["total"]
+
+
 def read_spans(texts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to each row of ``wanted``, as ``data``, the bytes from ``start`` to ``end`` of the text with its keys."""
     names = wanted.columns

@@ -49,7 +49,7 @@ def judge_urls(
     A rule's path is empty, which null also means, or starts with a slash; rules without a host are ignored. The
     longest fitting rule wins, then the one with the longer host, then ``block``. Where none fits, null and malformed
     URLs included, ``rule`` is null and the verdict is ``default``. Pages are judged one by one, so repeated rows and
-    null ids change nothing.
+    null ids change nothing. A URL may have any length, and no other column is read.
 
     The rules are measured first. If they would take more than ``max_index_bytes`` of an executor's disk, they are
     joined with the pages instead, with the same result.

@@ -10,7 +10,7 @@ from shelfcast.llm.jobs import benchmark_overlaps
 from shelfcast.session import summary_table
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, in_order, odd_rows, prose, stored_rows
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 COUNTS = ("doc_id", "n_words", "n_hit", "item_ids")
 
@@ -37,6 +37,17 @@ def test_hits_equal_brute_force_in_any_number_of_blocks(spark, block_bytes):
     assert rows_of(found, *COUNTS) == expected_rows(list(enumerate(texts)), items, 5)
 
 
+def test_the_corpus_is_read_once_and_never_shuffled_however_many_blocks_there_are(spark):
+    items = [(n, prose(n, 12)) for n in range(30)]
+    docs, passes = documents(spark, [prose(7, 12), prose(99, 12)]).coalesce(1), spark.sparkContext.accumulator(0)
+    counted = docs.mapInArrow(lambda batches: passes.add(1) or batches, docs.schema)
+    kept = drop_contaminated(counted, benchmark_of(spark, items), block_bytes=300)
+    found = find_contamination(counted, benchmark_of(spark, items), block_bytes=300)
+
+    assert rows_of(kept, "doc_id") == [(1,)] and rows_of(found, "doc_id", "item_ids") == [(0, [7]), (1, [])]
+    assert passes.value == 2 and "Exchange" not in physical_plan(kept) + physical_plan(found)
+
+
 def test_matches_are_located_and_never_cross_documents(spark):
     words = prose("item", 16).split()
     texts = ["Intro: " + "-".join(words[2:14]), " ".join(words[:9]), " ".join(words[9:])]

@@ -1,5 +1,7 @@
 """Judging URLs by rules. All addresses are made up for the tests."""
 
+import random
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,7 @@ from shelfcast.llm.jobs import URL_RULES, url_verdicts
 from shelfcast.llm.jobs_sql import URL_VERDICTS
 from shelfcast.llm.url_filter import RULE_SCHEMA, judge_urls
 from shelfcast.session import summary_table
+from tests.llm import brute_force
 from tests.support import assert_same_table, physical_plan, rows_of
 
 RULES = [
@@ -56,6 +59,21 @@ def test_the_longest_fitting_rule_decides(spark, pages, options):
     assert rows_of(judged) == sorted([(number, *case[1:]) for number, case in enumerate(CASES)] * 2, key=lambda r: r[0])
 
 
+@pytest.mark.parametrize("options", [{"shard_entries": 16}, {"max_index_bytes": 0}])
+def test_random_rules_and_urls_equal_brute_force(spark, options):
+    def some(pieces, most):
+        return draw.choices(pieces, k=draw.randint(1, most))
+
+    draw, labels, steps = random.Random(5), ["a", "b", "ab", "test"], ["/", "/", "x", "y", "é"]
+    verdicts = draw.choices(["allow", "block"], k=90)
+    rules = [(verdict, ".".join(some(labels, 3)), "/" + "".join(some(steps, 3))[1:]) for verdict in verdicts]
+    urls = [f"http://{'.'.join(some([*labels, 'AB'], 4))}{''.join(some([*steps, '?', '#'], 6))}" for _ in range(2000)]
+    pages = summary_table(spark, enumerate(urls), "page_id long, url string")
+    expected = [(n, *brute_force.url_verdict(url, rules)) for n, url in enumerate(urls)]
+    assert rows_of(judge_urls(pages, summary_table(spark, rules, RULE_SCHEMA), **options)) == expected
+    assert len({rule for *_, rule, _ in expected}) > 20
+
+
 def test_pages_are_not_shuffled_and_tables_may_be_empty(spark, pages):
     rules = summary_table(spark, RULES, RULE_SCHEMA)
     assert "Exchange" not in physical_plan(judge_urls(pages, rules))
