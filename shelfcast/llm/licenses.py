@@ -46,7 +46,8 @@ def scan_licenses(
     The columns are ``doc_id``, ``n_words``, the sorted ``labels`` of all notices found, and ``score``, the coverage
     of the best one or else 0. For the base templates alone there are ``base_labels``, the number of places
     ``n_base``, and their smallest and largest start ``first_word`` and ``last_word``, counted from 0 or else null.
-    Null is the empty text. Repeated rows each get their row, and a null id changes nothing.
+    Null is the empty text. Repeated rows each get their row, and a null id changes nothing. A very long text is
+    scanned whole, by one task. No other column is read.
     """
     require_columns(docs, ["doc_id", "text"])
     if not all("{{" in template.text for template in templates):
@@ -56,7 +57,7 @@ def scan_licenses(
 
     worded = docs.select(*row_key(), _words(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("words"))
     postings = settle(_index(_template_words(docs.sparkSession, templates), worded, settings, join_hint))
-    looked_up = settle(_look_up(worded, postings.hint(join_hint)))
+    looked_up = settle(_verify((_hits_by_broadcast if small else _hits_by_join)(worded, postings)))
     is_hit = F.col("template").isNotNull()
     summaries = settle(_summarise(_align(looked_up.where(is_hit), settings)))
     return looked_up.where(~is_hit).join(summaries, ROW_KEY, "left").select(
@@ -111,10 +112,22 @@ def _index(template_words: DataFrame, worded: DataFrame, settings: LicenseSettin
     )
 
 
-def _look_up(worded: DataFrame, postings: DataFrame) -> DataFrame:
+def _hits_by_broadcast(worded: DataFrame, postings: DataFrame) -> DataFrame:
     """Return each document's hits, and one row without a template that stands for the document itself."""
     placed = worded.select("*", F.posexplode_outer(F.array_prepend("words", "")).alias("number", "word"))
-    hits = placed.join(postings, "word", "left").where((F.col("number") == 0) | F.col("template").isNotNull())
+    hits = placed.join(F.broadcast(postings), "word", "left")
+    return hits.where((F.col("number") == 0) | F.col("template").isNotNull())
+
+
+def _hits_by_join(worded: DataFrame, postings: DataFrame) -> DataFrame:
+    """Return the same rows for postings of any size. Words travel alone, and only hits go back to their documents."""
+    placed = worded.select(*ROW_KEY, F.posexplode("words").alias("place", "word"))
+    hits = placed.join(postings.hint("merge"), "word").withColumn("number", F.col("place") + 1)
+    return worded.join(settle(hits.distinct()), ROW_KEY).unionByName(worded, allowMissingColumns=True)
+
+
+def _verify(hits: DataFrame) -> DataFrame:
+    """Tell where each hit puts its notice, and where its key phrase starts if that stands verbatim."""
     phrase_start = F.col("number") - 1 - F.col("phrase_offset")
     has_room = F.col("phrase").isNotNull() & (phrase_start >= 0)
     verified = F.when(has_room, F.slice("words", phrase_start + 1, F.size("phrase")) == F.col("phrase"))

@@ -1,7 +1,10 @@
 """Scanning for licence notices."""
 
+from unittest.mock import patch
+
 import pytest
 
+from shelfcast.llm import licenses
 from shelfcast.llm.jobs import license_labels
 from shelfcast.llm.license_templates import STANDARD_NOTICES, Template
 from shelfcast.llm.licenses import scan_licenses
@@ -59,6 +62,14 @@ def test_odd_rows_an_empty_table_and_no_python(odd_docs, no_docs):
         scan_licenses(odd_docs, [Template("own", "no braces")])
 
 
+def test_templates_too_large_to_broadcast_give_the_same_rows(spark, odd_docs):
+    notices = documents(spark, [f"{prose(n, 20)} {notice.text} cc by nc" for n, notice in enumerate(STANDARD_NOTICES)])
+    docs = odd_docs.select(*notices.columns).union(notices).union(notices)
+    with patch.object(licenses, "BROADCAST_TEMPLATE_BYTES", 0):
+        joined = rows_of(scan_licenses(docs))
+    assert joined == rows_of(scan_licenses(docs))
+
+
 def test_the_labels_of_the_supplied_documents(spark, sample_dir):
     found = by_id(license_labels(spark, sample_dir))
     for doc in stored_rows(sample_dir, "documents"):
