@@ -1,6 +1,7 @@
-"""Preparing text corpora for language-model training: filtering, deduplication, decontamination and packing.
+"""Preparing text corpora for language-model training: filtering, deduplication, statistics and packing.
 
 The operators take a DataFrame with ``doc_id`` and ``text``. Those that report (``find_*``, ``score_*`` and the like)
 return ``doc_id`` and their own columns, one row per input row. Those that act (``drop_*``, ``remove_*``) return the
-input's columns. Other input columns are therefore never overwritten, whatever they are called.
+input's columns. Other input columns are therefore never overwritten, whatever they are called. An empty table gives
+an empty result with the usual columns.
 """

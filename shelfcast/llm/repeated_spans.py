@@ -50,6 +50,7 @@ def find_repeated_spans(
     Every occurrence is marked, the first one too, and occurrences may overlap. Matches never cross documents. Null
     is the empty text, and a text under ``min_length`` bytes has no span. Repeated rows are occurrences like any
     other; a null or repeated id changes nothing. ``passages_per_anchor`` bounds a task's memory, not the result.
+    A very long text is cut into passages by one task, and searched whole. No other column is read.
     """
     spans = _spans_by_document(docs, min_length, passages_per_anchor)
     data = text_bytes("row.text")

@@ -41,7 +41,8 @@ def find_simhash_groups(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits; ``component_id`` is the
     smallest id that a document reaches. Texts without words, null included, have the fingerprint 0 and are linked
     like any other. Repeated rows each get their row. Null ids count as largest, so a component's id is null only if
-    all of its ids are. ``tile_rows`` bounds a task's memory, not the result.
+    all of its ids are. ``tile_rows`` bounds a task's memory, not the result. A very long text is hashed whole, by one
+    task. No other column is read.
     """
     return _group(docs, shingle_words, max_distance, tile_rows).select(
         id_of_key(F.col("id_key")).alias("doc_id"),

@@ -40,7 +40,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
     A document's ids are its tokens and then ``end_id``. Only documents with more than ``capacity`` ids are cut, into
     full pieces and a rest. A null or empty text is one piece that holds ``end_id``. Rows are handled one by one, so
-    repeated rows and null ids change nothing.
+    repeated rows and null ids change nothing. A very long text is tokenized whole. No other column is read.
 
     ``by_word`` is for tokenizers that drop white space and end their tokens there and at punctuation. Each different
     word is then tokenized once per worker, which gives the same ids several times faster.

@@ -49,7 +49,7 @@ def test_two_very_long_runs_of_the_same_symbol():
 
 def test_cases_worked_out_by_hand(spark):
     sentence = prose("sentence", 40)
-    texts = ["go " * 11, "go " * 12, "so a b c a b c a b c a b c a END", "Go go " * 6, f"{sentence} {sentence}", sentence]
+    texts = ["go " * 11, "go " * 12, f"so {'a b c ' * 4}a END", "Go go " * 6, f"{sentence} {sentence}", sentence]
     found = find_periodic_runs(documents(spark, texts).coalesce(1))
     assert rows_of(found, "doc_id", "runs", "collapsed") == [
         (0, [], " ".join(["go"] * 11)),

@@ -80,6 +80,17 @@ def test_a_stage_passes_other_columns_through_and_takes_an_empty_table(spark, co
     assert apply(spark, no_docs, corpus_dir).count() == 0
 
 
+def test_packing_takes_odd_rows_and_a_whole_run_an_empty_table(spark, corpus_dir, odd_docs, no_docs, tmp_path):
+    first_pieces = corpus_pipeline.pack_sequences(spark, odd_docs, corpus_dir).where(F.col("piece") == 0)
+    assert rows_of(first_pieces, "doc_id") == rows_of(odd_docs, "doc_id")
+
+    no_docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for name in ("labels", "benchmark"):
+        read_table(spark, corpus_dir, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    packed = run(spark, str(tmp_path))
+    assert packed.dtypes == first_pieces.dtypes and packed.count() == 0
+
+
 def test_the_command_line_stores_a_jobs_result(spark, corpus_dir, tmp_path):
     main(["benchmark_overlaps", "--data-dir", corpus_dir, "--out-dir", str(tmp_path)])
     result = Outputs(spark, tmp_path).read("results/benchmark_overlaps")
