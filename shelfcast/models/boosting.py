@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, Literal
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import TOLERANCE
-from shelfcast.models.ensembles import Residuals, WeightedTree, ensemble_of
+from shelfcast.models.ensembles import Residuals, WeightedTree, ensemble_of, tree_grower
 from shelfcast.models.learner import TrainingSet
 from shelfcast.operators.features import assemble_features
 from shelfcast.session import summary_table
@@ -96,7 +96,7 @@ class BoostedTrees:
     feature_share: float = 0.7
     max_bins: int = 32
     watch: Literal["valid", "train"] = "valid"
-    head_start: int = 10
+    head_start: int = 30
     seed: int = 1
 
     def __post_init__(self) -> None:
@@ -125,7 +125,7 @@ class BoostedTrees:
         sides = {side: _labelled_vectors(rows, training.features) for side, rows in sides.items()}
 
         with _RUNNING_FITS:
-            trees, errors = self._boost(sides["train"], sides[self.watch])
+            trees, errors = self._boost(sides["train"], sides[self.watch], training.n_rows)
         best, last = stopping_point(errors, self.patience)
         curves = {
             side: errors[:last] if side == self.watch else learning_curve(ensemble_of(spark, trees[:last]), rows)
@@ -141,10 +141,12 @@ class BoostedTrees:
         ensemble = GBTRegressionModel.read().session(spark).load(f"{path}/{_TREES_FOLDER}")
         return TreeModel(ensemble, tuple(features), curve)
 
-    def _boost(self, fit_rows: DataFrame, watched_rows: DataFrame) -> tuple[list[WeightedTree], list[float]]:
+    def _boost(
+        self, fit_rows: DataFrame, watched_rows: DataFrame, n_rows: int
+    ) -> tuple[list[WeightedTree], list[float]]:
         """Return the trees up to where training stops, or the whole opening, and the watched error after each."""
-        spark, errors = fit_rows.sparkSession, []
-        with Residuals.of(fit_rows.hint("rebalance")) as left_over, Residuals.of(watched_rows) as watched:
+        spark, grow, errors = fit_rows.sparkSession, tree_grower(self._tree_shape()), []
+        with Residuals.of(fit_rows, n_rows) as left_over, Residuals.of(watched_rows, n_rows) as watched:
             trees = self._open(left_over.rows())
             left_over.subtract(trees)
             while True:
@@ -157,7 +159,7 @@ class BoostedTrees:
                 if len(trees) >= earliest_stop:
                     return trees, errors
                 while len(trees) < earliest_stop:
-                    trees.append(self._next_tree(left_over.rows(), len(trees)))
+                    trees.append(WeightedTree(grow(left_over.rows(), self.seed + len(trees)), self.rate))
                     left_over.subtract(trees[-1:])
 
     def _open(self, rows: DataFrame) -> list[WeightedTree]:
@@ -170,11 +172,6 @@ class BoostedTrees:
         opening = GBTRegressor(maxIter=n_trees, stepSize=self.rate / 2, seed=self.seed, **self._tree_shape()).fit(rows)
         return list(map(WeightedTree, opening._java_obj.trees(), opening.treeWeights))
 
-    def _next_tree(self, residuals: DataFrame, n_grown: int) -> WeightedTree:
-        """Fit one tree. It is a forest of one, as MLlib's single tree samples neither rows nor features."""
-        grower = RandomForestRegressor(numTrees=1, bootstrap=False, seed=self.seed + n_grown, **self._tree_shape())
-        return WeightedTree(grower.fit(residuals)._java_obj.trees()[0], self.rate)
-
     def _tree_shape(self) -> dict[str, Any]:
         return {
             "maxDepth": self.depth,
@@ -187,7 +184,7 @@ class BoostedTrees:
 
 PRESETS = {
     "quick": BoostedTrees(),
-    "standard": BoostedTrees(depth=6, rate=0.2, max_rounds=2000, patience=20, max_bins=64, head_start=30),
+    "standard": BoostedTrees(depth=6, rate=0.2, max_rounds=2000, patience=20, max_bins=64),
     "full": BoostedTrees(
         depth=10,
         rate=0.007,

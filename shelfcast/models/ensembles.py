@@ -1,20 +1,25 @@
-"""Putting fitted trees together, and keeping track of what they leave unexplained."""
+"""Growing single trees, putting them together, and keeping track of what they leave unexplained.
+
+This works on MLlib's JVM objects. Only there can an ensemble be put together, and the Python wrappers would copy every
+parameter back and forth for each of thousands of trees.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
-from pyspark.ml.regression import GBTRegressionModel
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.storage.files import unique_name
 from shelfcast.storage.staging import rolling_stage
 
 # Applying this many trees in every pass costs about as much as writing the rows once.
-_TREES_PER_STAGING = 16
+_TREES_PER_STAGING = 12
+# Every level of every tree is a job, in which each task sends its own histograms. Smaller tasks do little but that.
+_FEWEST_ROWS_PER_TASK = 50_000
 
 
 class WeightedTree(NamedTuple):
@@ -25,13 +30,18 @@ class WeightedTree(NamedTuple):
 
 
 def ensemble_of(spark: SparkSession, trees: Sequence[WeightedTree]) -> GBTRegressionModel:
-    """Return the model that adds up some trees. MLlib offers the constructor for this on the JVM only."""
-    regression, gateway = spark._jvm.org.apache.spark.ml.regression, spark.sparkContext._gateway
-    members = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
-    weights = gateway.new_array(spark._jvm.double, len(trees))
-    for place, (tree, weight) in enumerate(trees):
-        members[place], weights[place] = tree, float(weight)
-    return GBTRegressionModel(regression.GBTRegressionModel(unique_name("trees"), members, weights))
+    """Return the model that adds up some trees."""
+    return GBTRegressionModel(_jvm_ensemble(spark, trees))
+
+
+def tree_grower(shape: Mapping[str, Any]) -> Callable[[DataFrame, int], Any]:
+    """Return a function that fits one tree of this ``shape`` to some rows, with a seed.
+
+    It is a forest of one, as MLlib's single tree samples neither rows nor features.
+    """
+    forest = RandomForestRegressor(numTrees=1, bootstrap=False, **shape)
+    forest._transfer_params_to_java()
+    return lambda rows, seed: forest._java_obj.setSeed(seed).fit(rows._jdf).trees()[0]
 
 
 class Residuals:
@@ -47,10 +57,10 @@ class Residuals:
 
     @classmethod
     @contextmanager
-    def of(cls, rows: DataFrame) -> Iterator[Residuals]:
-        """Start from the labels of ``rows``, and free the cache and the table at the end of a ``with`` block."""
+    def of(cls, rows: DataFrame, n_rows: int) -> Iterator[Residuals]:
+        """Start from the labels of up to ``n_rows`` rows, and free cache and table at the end of a ``with`` block."""
         with rolling_stage(rows.sparkSession) as restage:
-            residuals = cls(rows, restage)
+            residuals = cls(rows, lambda each: restage(each).coalesce(n_rows // _FEWEST_ROWS_PER_TASK + 1))
             try:
                 yield residuals
             finally:
@@ -64,11 +74,21 @@ class Residuals:
         """Return the present residuals. They can be read until the next call."""
         if not self._unapplied:
             return self._cached
-        scored = ensemble_of(self._cached.sparkSession, self._unapplied).transform(self._cached)
-        rows = scored.select("features", (F.col("label") - F.col("prediction")).alias("label"))
+        spark = self._cached.sparkSession
+        scored = DataFrame(_jvm_ensemble(spark, self._unapplied).transform(self._cached._jdf), spark)
+        rows = scored.selectExpr("features", "label - prediction AS label")
         if len(self._unapplied) < _TREES_PER_STAGING:
             return rows
         staged = self._restage(rows)
         self._cached.unpersist()
         self._cached, self._unapplied = staged.persist(), []
         return self._cached
+
+
+def _jvm_ensemble(spark: SparkSession, trees: Sequence[WeightedTree]) -> Any:
+    jvm, gateway = spark._jvm, spark.sparkContext._gateway
+    members = gateway.new_array(getattr(jvm, "org.apache.spark.ml.regression.DecisionTreeRegressionModel"), len(trees))
+    weights = gateway.new_array(jvm.double, len(trees))
+    for place, (tree, weight) in enumerate(trees):
+        members[place], weights[place] = tree, float(weight)
+    return getattr(jvm, "org.apache.spark.ml.regression.GBTRegressionModel")(unique_name("trees"), members, weights)

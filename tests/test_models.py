@@ -9,11 +9,12 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressionModel, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULTS, ForecastConfig
 from shelfcast.errors import FeatureMismatchError, MissingModelError, NoCalibrationRowsError, NoTrainingRowsError
+from shelfcast.models import boosting
 from shelfcast.models.alternatives import Regressor, SeriesMean
 from shelfcast.models.boosting import PRESETS, BoostedTrees, feature_importance, stopping_point
 from shelfcast.models.direct import DirectForecaster
@@ -107,21 +108,19 @@ def test_the_number_of_rows_does_not_change_the_opening(misleading):
 
 
 def test_fitting_reads_only_the_fit_rows_and_validating_only_the_held_out_ones(spark, misleading):
-    stored_rows = {"fit": [], "evaluateEachIteration": []}
+    seen, make_grower, learning_curve = {"fit": [], "errors": []}, boosting.tree_grower, boosting.learning_curve
 
-    def counting(owner, name):
-        def count_and_call(self, rows, *others):
-            stored_rows[name].append(rows.count())
-            return original(self, rows, *others)
+    def counting_grower(shape):
+        return lambda rows, seed: seen["fit"].append(rows.count()) or make_grower(shape)(rows, seed)
 
-        original = getattr(owner, name)
-        return patch.object(owner, name, count_and_call)
+    def counting_curve(ensemble, rows):
+        return seen["errors"].append(rows.count()) or learning_curve(ensemble, rows)
 
     passes = spark.sparkContext.accumulator(0)
     rows = misleading.rows.mapInArrow(lambda batches: passes.add(1) or batches, misleading.rows.schema)
-    with counting(RandomForestRegressor, "fit"), counting(GBTRegressionModel, "evaluateEachIteration"):
+    with patch.multiple(boosting, tree_grower=counting_grower, learning_curve=counting_curve):
         BoostedTrees(depth=1, rate=0.1, max_rounds=7, patience=3, head_start=0).fit(replace(misleading, rows=rows))
-    assert stored_rows == {"fit": [400] * 6, "evaluateEachIteration": [100, 100, 100, 400]}
+    assert seen == {"fit": [400] * 6, "errors": [100, 100, 100, 400]}
     # The set itself is read once for each side, once for the training error of all rounds, and once to count that.
     assert passes.value == 4
 
