@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import AtomicType, NumericType
 
 from shelfcast.functions.metrics import most_frequent
 from shelfcast.functions.numbers import finite_or_null
@@ -24,6 +24,8 @@ def fit_fill_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Ties go to the value whose text is lowest. A column with nothing to learn from gets null.
     """
     types = {name: rows.schema[name].dataType for name in columns}
+    if nested := [name for name in columns if not isinstance(types[name], AtomicType)]:
+        raise ValueError(f"cannot fill the nested columns {nested}; select their fields as columns first")
     counted = [name for name in columns if not isinstance(types[name], NumericType)]
     modes = {}
     if counted:

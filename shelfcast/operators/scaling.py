@@ -21,8 +21,9 @@ def per_feature(
     The features are unpivoted and aggregated within the same generated loop, so only one row per ``feature`` and
     group leaves a task.
     """
-    values = F.posexplode(F.array(*(F.col(name).cast("double") for name in features))).alias("position", "value")
-    summaries = rows.select("*", values).groupBy(*by, "position").agg(*statistics)
+    listed = rows.withColumn("_values", F.array(*(F.col(name).cast("double") for name in features)))
+    values = listed.drop("position", "value").select("*", F.posexplode("_values").alias("position", "value"))
+    summaries = values.groupBy(*by, "position").agg(*statistics)
     named = summaries.withColumn("position", F.lit(list(features))[F.col("position")])
     return named.withColumnRenamed("position", "feature")
 

@@ -58,9 +58,17 @@ class ExportWatcher:
         def load(_: int, arrivals: DataFrame) -> None:
             with staging_scope(spark):
                 exports = DeliveredExports.at(spark, folder, **limits)
-                # New files that Spark has yet to announce wait for their own batch.
-                plain = exports.files.where((F.col("size") > 0) & F.col("name").rlike(_PLAIN_NAME))
-                new = plain.join(self.totals.exports.files(), "file_id", "left_anti")
-                self.totals.load(exports.unseen(new.join(arrivals, "name", "left_anti")))
+                waiting = _yet_to_be_announced(exports.files, arrivals)
+                self.totals.load(exports.unseen(waiting.join(self.totals.exports.files(), "file_id", "left_anti")))
 
         return start_stream(watch_arrivals(spark, folder, files_per_batch), "append", self.state_dir, load, interval)
+
+
+def _yet_to_be_announced(files: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Return the files that can wait for a batch of their own.
+
+    Spark announces the oldest first, and no name twice. So a file waits only until a newer one is announced, or none.
+    """
+    newest_announced = files.join(arrivals, "name", "left_semi").agg(F.max("modified")).first()[0]
+    plain = files.where((F.col("size") > 0) & F.col("name").rlike(_PLAIN_NAME))
+    return plain.where(F.col("modified") >= newest_announced).join(arrivals, "name", "left_anti")

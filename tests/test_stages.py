@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -24,7 +25,7 @@ from shelfcast.operators.scaling import ZScaler
 from shelfcast.plans import encoding, text_codes, text_codes_sql
 from shelfcast.session import summary_table
 from shelfcast.storage.outputs import Outputs
-from tests.datasets import daily, feed_line, frame, line, write_tables
+from tests.datasets import daily, day, feed_line, frame, line, write_tables
 from tests.support import Stopped, error_against_constant, physical_plan, rows_of, run_sql, stop_before_commit
 
 SALES = "shop string, units double"
@@ -66,6 +67,22 @@ def test_parameters_can_be_overridden_per_call_and_missing_columns_are_named(spa
             step(rows.drop("units"))
 
 
+def test_columns_may_have_any_plain_type_and_the_names_of_the_stages_own_tables(spark):
+    schema = "n_rows boolean, text_value date, value decimal(4, 1), position short, code string"
+    rows = summary_table(spark, [(True, day(0), Decimal(1), 1, "a"), (None, None, Decimal(4), None, None)], schema)
+    stages = [
+        MixedImputer(inputCols=rows.columns),
+        ZScaler(inputCols=["value", "position"]),
+        IndicatorEncoder(inputCols=["n_rows", "text_value", "code"], outputCol="indicators"),
+    ]
+    assert rows_of(Pipeline(stages=stages).fit(rows).transform(rows).drop("indicators")) == [
+        (True, day(0), -1, 0, "a", 0, 3, [0, 1, 2]),
+        (True, day(0), 1, 0, "a", 4, 3, [0, 1, 2]),
+    ]
+    with pytest.raises(ValueError, match="nested"):
+        MixedImputer(inputCols=["codes"]).fit(rows.select(F.array("code").alias("codes")))
+
+
 @pytest.mark.parametrize(
     ("quantities", "expected"),
     [([0.1, 0.1, 0.1, None], [(0.1, 0, 1), (9, 0, 0)]), ([None, math.inf], [(9, None, 0), (None, None, 0)])],
