@@ -5,7 +5,8 @@ what is left is packed. Every stage takes the session, the documents that its pr
 All but the last return the columns they were given, so each can be written, inspected and resumed from.
 
 Null and empty texts are neither toxic, repeated nor contaminated. They are near duplicates of each other, so one of
-them reaches packing, as a lone end-of-document token. An empty table gives an empty result.
+them reaches packing, as a lone end-of-document token. An empty table gives an empty result. Every stage reads very
+long texts whole, and all but the last pass further columns through, whatever they are called.
 """
 
 from __future__ import annotations
@@ -29,28 +30,34 @@ from shelfcast.storage.versions import VersionedTable
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on the folder's ``labels`` finds toxic."""
+    """Drop the documents that a model trained on the folder's ``labels`` finds toxic; repeated rows alike."""
     return drop_toxic(docs, train_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of documents with close SimHash fingerprints."""
+    """Keep one row, with the smallest id, of each group of documents with close SimHash fingerprints.
+
+    Repeated rows are one such group. A null id counts as the largest, and a hash of the text settles equal ids.
+    """
     return drop_simhash_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every long string that stands in several places, drop what is left blank, and correct ``n_chars``."""
+    """Cut out every long string that stands in several places, drop what is left blank, and correct ``n_chars``.
+
+    Repeated rows are several places, so they go altogether unless they are too short for such a string.
+    """
     kept = remove_repeated_spans(docs)
     return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote an item of the folder's ``benchmark``."""
+    """Drop the documents that quote an item of the folder's ``benchmark``; repeated rows alike."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return one row per piece of a document, with its place in a training sequence."""
+    """Return one row per piece of a document, with its place in a training sequence. Repeated rows each get one."""
     return lay_out_sequences(docs)
 
 
