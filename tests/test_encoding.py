@@ -4,6 +4,7 @@ import math
 from datetime import date
 
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from shelfcast.operators.encoding import category_vocabulary, indicator_vocabulary, label_encode, one_hot
@@ -41,7 +42,7 @@ def test_unseen_and_missing_values_set_no_indicator(spark):
     train = summary_table(spark, [("b", "k"), ("a", None), ("b", "j")], "y string, x string")
     score = summary_table(spark, [("a", "k"), ("b", "new"), ("z", None)], "y string, x string")
     encoded = one_hot(score, indicator_vocabulary(train, ["y", "x"]), ["y", "x"])
-    assert rows_of(encoded) == [(4, []), (4, [0, 3]), (4, [1])]
+    assert rows_of(encoded) == [(4, hot, SparseVector(4, dict.fromkeys(hot, 1))) for hot in ([], [0, 3], [1])]
 
 
 def test_rows_are_numbered_across_partitions(spark):
