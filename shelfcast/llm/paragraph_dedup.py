@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from shelfcast.llm.batches import Columns, bounds_of, lists_by_owner, map_texts, text_function
 from shelfcast.llm.components import LINKS, beside_component, star_links
 from shelfcast.llm.hashing import Banding, shingle_hashes
-from shelfcast.llm.pasted_passages import EXCERPTS, PLACE, cut_excerpts, pasted_passages
+from shelfcast.llm.pasted_passages import EXCERPTS, PLACE, cut_excerpts, fold_excerpts, shared_windows
 from shelfcast.llm.rows import ROW_KEY, doc_id, id_of_key, keyed_texts, settle, settle_result, text_bytes, with_findings
-from shelfcast.llm.spans import cut_spans, read_spans, without_spans
+from shelfcast.llm.spans import covered_length, cut_spans, read_spans, without_spans
 from shelfcast.llm.tiles import compare_tile_pairs, deal_tile_pairs
 from shelfcast.llm.words import ALPHANUMERIC, Words
 
@@ -78,21 +78,27 @@ class ParagraphSettings:
 def find_duplicate_paragraphs(docs: DataFrame, settings: ParagraphSettings = ParagraphSettings()) -> DataFrame:
     """Return per document ``doc_id``, the ``text`` that is left, ``n_removed`` bytes and the removed byte ``spans``.
 
+    ``n_as_paragraphs`` of those bytes lie in duplicate paragraphs, and the other ``n_as_passages`` in passages alone.
+
     Of each cluster the first member stays: the one with the smallest id, null last, and then the earliest place.
     Repeats within a document go too. Null texts and those without a word come back unchanged. Rows that are equal in
-    id and text are one document, and each gets its result.
+    id and text are one document, and each gets its result. A very long text is cut into paragraphs by one task, and
+    searched whole. No other column is read.
     """
     cut = cut_spans(text_bytes("row.text"), F.col("spans"))
-    n_removed = F.aggregate("cut.spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    paragraphs = F.sort_array(F.filter("spans", lambda span: span["is_paragraph"]))
+    as_paragraphs = F.coalesce(covered_length(paragraphs), F.lit(0)).alias("n_as_paragraphs")
     return (
         with_findings(docs.select(doc_id(), "text"), _spans_by_document(docs, settings))
-        .select("row.doc_id", F.col("row.text").isNotNull().alias("has_text"), cut.alias("cut"))
+        .select("row.doc_id", F.col("row.text").isNotNull().alias("has_text"), cut.alias("cut"), as_paragraphs)
         .select(
             "doc_id",
             F.when(F.col("has_text"), F.col("cut.kept").cast("string")).alias("text"),
-            n_removed.alias("n_removed"),
+            covered_length(F.col("cut.spans")).alias("n_removed"),
             "cut.spans",
+            "n_as_paragraphs",
         )
+        .withColumn("n_as_passages", F.col("n_removed") - F.col("n_as_paragraphs"))
     )
 
 
@@ -114,36 +120,52 @@ def paragraph_removals(docs: DataFrame, settings: ParagraphSettings = ParagraphS
 
 
 def _spans_by_document(docs: DataFrame, settings: ParagraphSettings) -> DataFrame:
-    spans = F.collect_set(F.struct("start", "end")).alias("spans")
+    spans = F.collect_set(F.struct("start", "end", "is_paragraph")).alias("spans")
     return settle_result(docs.sparkSession, lambda: _removals(docs, settings).groupBy(*ROW_KEY).agg(spans))
 
 
 def _removals(docs: DataFrame, settings: ParagraphSettings) -> DataFrame:
-    """Return the ``PLACE`` of every duplicate paragraph and passage, and that of its original as ``kept``."""
-    texts = keyed_texts(docs)
+    """Return the ``PLACE`` of every duplicate, that of its original as ``kept``, and whether it ``is_paragraph``."""
+    spark, texts = docs.sparkSession, keyed_texts(docs)
     units = settle(map_texts(texts, partial(_cut_units, settings, settings.banding), _UNITS, _SCAN_BYTES))
     paragraphs, excerpts = (units.select(*ROW_KEY, F.inline(kind)) for kind in ("paragraphs", "excerpts"))
-    passages = settle_result(docs.sparkSession, lambda: pasted_passages(texts, excerpts, settings.passage_words))
-    return _later_paragraphs(texts, paragraphs, settings).unionByName(passages)
-
-
-def _later_paragraphs(texts: DataFrame, paragraphs: DataFrame, settings: ParagraphSettings) -> DataFrame:
-    """Return the place of every paragraph that follows the first of its cluster, and that first one's as ``kept``.
-
-    A run or a text may resemble one of its own lines. It is no copy of that line, so what overlaps ``kept`` stays.
-    """
-    folded = paragraphs.groupBy("digest", "n_words", "bands").agg(
-        F.count("*").alias("copies"), F.min(F.struct(*_BY_END)).alias("first")
+    folded = settle_result(spark, lambda: fold_excerpts(excerpts))
+    suspects, members = _suspects(paragraphs)
+
+    # One join fetches the bytes of all that collides, paragraphs and excerpts alike.
+    is_excerpt = F.col("rank").isNotNull()
+    wanted = suspects.where(F.col("collisions") > 0).select("node", "n_words", "first.*")
+    wanted = wanted.unionByName(folded.where(is_excerpt).drop("kept"), allowMissingColumns=True)
+    colliding = settle(read_spans(texts, wanted, ROW_KEY))
+
+    stretches = settle_result(spark, lambda: shared_windows(colliding.where(is_excerpt), settings.passage_words))
+    passages = folded.where(~is_excerpt).select(*PLACE, "kept").unionByName(stretches)
+    links = _similar_paragraphs(colliding.where(~is_excerpt), members, settings)
+    later = _later_paragraphs(paragraphs, suspects, links)
+    return later.withColumn("is_paragraph", F.lit(True)).unionByName(passages.withColumn("is_paragraph", F.lit(False)))
+
+
+def _suspects(paragraphs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the different paragraphs that have ``copies`` or ``collisions``, and the members of their buckets."""
+    same_in_all_copies = (F.first(name).alias(name) for name in ("n_words", "bands"))
+    folded = paragraphs.groupBy("digest").agg(
+        *same_in_all_copies, F.count("*").alias("copies"), F.min(F.struct(*_BY_END)).alias("first")
     )
     distinct = settle(folded.withColumn("node", F.monotonically_increasing_id()))
     members = _bucket_members(distinct)
     collisions = members.groupBy("node").agg(F.count("*").alias("collisions"))
     suspects = distinct.drop("bands").join(collisions, "node", "left")
-    suspects = settle(suspects.where((F.col("copies") > 1) | (F.col("collisions") > 0)))
+    return settle(suspects.where((F.col("copies") > 1) | (F.col("collisions") > 0))), members
+
+
+def _later_paragraphs(paragraphs: DataFrame, suspects: DataFrame, links: DataFrame) -> DataFrame:
+    """Return the place of every paragraph that follows the first of its cluster, and that first one's as ``kept``.
 
+    A run or a text may resemble one of its own lines. It is no copy of that line, so what overlaps ``kept`` stays.
+    """
     clustered = beside_component(
         suspects.select("node", "digest", "copies", "first"),
-        _similar_paragraphs(texts, suspects.where(F.col("collisions") > 0), members, settings),
+        links,
         F.min("first").alias("kept"),
         F.sum("copies").alias("members"),
     )
@@ -160,13 +182,10 @@ def _bucket_members(distinct: DataFrame) -> DataFrame:
     return settle(postings.join(settle(buckets.where(F.col("size") > 1)), "bucket"))
 
 
-def _similar_paragraphs(
-    texts: DataFrame, colliding: DataFrame, members: DataFrame, settings: ParagraphSettings
-) -> DataFrame:
+def _similar_paragraphs(colliding: DataFrame, members: DataFrame, settings: ParagraphSettings) -> DataFrame:
     """Return links that connect every two paragraphs that collide and are similar enough."""
     shingle_sets = text_function(partial(_shingle_sets, settings.shingle_words), "array<bigint>")
-    read = read_spans(texts, colliding.select("node", "first.*"), ROW_KEY)
-    shingles = settle(read.select("node", shingle_sets("data").alias("shingles")))
+    shingles = settle(colliding.select("node", shingle_sets("data").alias("shingles")))
 
     followers = members.where(F.col("node") != F.col("other"))
     pairs = followers.select("node", "other").distinct()

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from shelfcast.llm.batches import bounds_of, expand_ranges, lists_by_owner, run_bounds, text_function
 from shelfcast.llm.hashing import minimizers, range_hashes
 from shelfcast.llm.rows import ROW_KEY, settle
-from shelfcast.llm.spans import read_spans
 from shelfcast.llm.words import ALPHANUMERIC, Words
 
 PLACE = [*ROW_KEY, "start", "end"]
@@ -55,41 +54,45 @@ def cut_excerpts(texts: pa.Array, words: Words, hashes: np.ndarray, size: int) -
     return lists_by_owner(fields, owners[firsts], len(texts))
 
 
-def pasted_passages(texts: DataFrame, excerpts: DataFrame, size: int) -> DataFrame:
-    """Return places that together cover every window that also starts earlier, and nothing else.
+def fold_excerpts(excerpts: DataFrame) -> DataFrame:
+    """Return the excerpts that may repeat something, with their ``PLACE`` and ``anchor``.
 
-    ``kept`` is the place of the excerpt in which the words stood before. Every step is a partial aggregate or a join
-    that Spark can split, so a passage may stand in any number of documents.
+    A later copy of a whole excerpt has that one's place as ``kept``. One that collides with a different excerpt has a
+    ``rank`` in the order of the corpus instead. Every step is a partial aggregate or a join that Spark can split, so a
+    passage may stand in any number of documents.
     """
     repeated = settle(_sharing_an_anchor(excerpts))
     distinct = settle(repeated.groupBy(*_CONTENT).agg(F.min(F.struct(*PLACE)).alias("kept")))
     copies = repeated.join(distinct, _CONTENT).where(F.struct(*PLACE) != F.col("kept"))
     colliding = _sharing_an_anchor(distinct.select("anchor", "kept.*"))
-    return copies.select(*PLACE, "kept").unionByName(_shared_windows(texts, colliding, size))
-
+    in_order = settle(colliding.orderBy(*PLACE).withColumn("rank", F.monotonically_increasing_id()))
+    return copies.drop("digest").unionByName(in_order, allowMissingColumns=True)
 
-def _sharing_an_anchor(excerpts: DataFrame) -> DataFrame:
-    shared = excerpts.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-    return excerpts.join(settle(shared), "anchor", "left_semi")
 
+def shared_windows(colliding: DataFrame, size: int) -> DataFrame:
+    """Return the stretch of each excerpt that it shares with an earlier one, and that one's place as ``kept``.
 
-def _shared_windows(texts: DataFrame, colliding: DataFrame, size: int) -> DataFrame:
-    """Return the stretch of each excerpt that it shares with an earlier one, and that one's place as ``kept``."""
-    in_order = settle(colliding.orderBy(*PLACE).withColumn("rank", F.monotonically_increasing_id()))
+    ``colliding`` is a stored table of the excerpts that have a ``rank``, with their bytes as ``data``.
+    """
     windows_of = text_function(partial(_windows, size), _WINDOWS)
-    read = settle(read_spans(texts, in_order, ROW_KEY).select("rank", "anchor", windows_of("data").alias("windows")))
+    read = settle(colliding.select("rank", "anchor", windows_of("data").alias("windows")))
     windows = read.select("rank", "anchor", F.inline("windows"))
 
     uses = windows.groupBy(*_CONTENT).agg(F.min("rank").alias("first"), F.count("*").alias("uses"))
     later = windows.join(settle(uses.where(F.col("uses") > 1)), _CONTENT).where(F.col("rank") > F.col("first"))
     # All windows of an excerpt overlap in its anchor, so those that two excerpts share leave no gap.
     stretches = later.groupBy("rank", "first").agg(F.min("start").alias("low"), F.max("end").alias("high"))
-    earlier = in_order.select(F.col("rank").alias("first"), F.struct(*PLACE).alias("kept"))
+    earlier = colliding.select(F.col("rank").alias("first"), F.struct(*PLACE).alias("kept"))
     start, end = F.col("start") + F.col("low"), F.col("start") + F.col("high")
-    placed = settle(stretches).join(in_order, "rank").join(earlier, "first")
+    placed = settle(stretches).join(colliding.select("rank", *PLACE), "rank").join(earlier, "first")
     return placed.select(*ROW_KEY, start.alias("start"), end.alias("end"), "kept")
 
 
+def _sharing_an_anchor(excerpts: DataFrame) -> DataFrame:
+    shared = excerpts.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
+    return excerpts.join(settle(shared), "anchor", "left_semi")
+
+
 def _windows(size: int, excerpts: pa.Array) -> pa.ListArray:
     words = Words.split(excerpts, ALPHANUMERIC)
     owners, firsts = expand_ranges(words.bounds[:-1], words.counts() - size + 1)
