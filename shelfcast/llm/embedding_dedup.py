@@ -32,6 +32,7 @@ TILE_ROWS = 2048
 SAMPLE_ROWS = 10_000
 
 _CODED = "struct<codes: binary, scale: double, error: double>"
+_DIGEST = ["first_hash", "second_hash"]
 _SEAT = ("node", "cell", "bucket", "tile", "low_tile", "high_tile")
 
 
@@ -57,21 +58,18 @@ def find_embedding_duplicates(
     require_columns(vectors, ["vec_id", "embedding"])
     if not (0 < min_cosine <= 1 and 0 < recall <= 1):
         raise ValueError("min_cosine and recall must be above 0 and at most 1")
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
-    finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    identical = rows.where(finite & F.exists("embedding", lambda value: value != 0)).groupBy("embedding")
-    folded = identical.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
-    distinct = settle(folded.withColumn("node", F.monotonically_increasing_id()))
+    rows = _with_digest(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding"))
+    distinct = settle(_fold_usable(rows))
 
     coded = settle(distinct.select("node", F.arrow_udf(_encode, _CODED)("embedding").alias("coded")))
     cells = _fit_cells(coded, min_cosine, recall, tile_rows, sample_rows) if recall < 1 else {}
     found = _find_links(distinct, settle(_with_cells(coded, cells)), min_cosine, tile_rows)
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    grouped = beside_component(distinct, found, F.min("first_id").alias("component_id"))
+    grouped = beside_component(distinct.drop("embedding"), found, F.min("first_id").alias("component_id"))
     labelled = grouped.join(degrees, "node", "left")
 
     component_id = F.coalesce("component_id", "vec_id")
-    return rows.join(labelled, "embedding", "left").select(
+    return rows.join(labelled, _DIGEST, "left").select(
         "vec_id",
         (F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
         component_id.alias("component_id"),
@@ -79,6 +77,21 @@ def find_embedding_duplicates(
     )
 
 
+def _with_digest(rows: DataFrame) -> DataFrame:
+    """Add the 128 bits that stand for a vector in joins. They cover its length, as a hash passes over nulls."""
+    content = F.size("embedding"), F.col("embedding")
+    return rows.withColumns({name: F.xxhash64(F.lit(name), *content) for name in _DIGEST})
+
+
+def _fold_usable(rows: DataFrame) -> DataFrame:
+    """Return each different finite vector that is not zero once, as a ``node`` with ``copies`` and ``first_id``."""
+    finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
+    identical = rows.where(finite & F.exists("embedding", lambda value: value != 0)).groupBy(*_DIGEST)
+    return identical.agg(
+        F.first("embedding").alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
+    ).withColumn("node", F.monotonically_increasing_id())
+
+
 def _encode(vectors: pa.Array) -> pa.Array:
     codes, (scales, errors) = np.empty(len(vectors), object), np.empty((2, len(vectors)))
     for _, alike in _by_length(pc.list_value_length(vectors)):
@@ -139,7 +152,7 @@ def _find_links(distinct: DataFrame, placed: DataFrame, min_cosine: float, tile_
     dealt = settle(deal_tile_pairs(members, F.lit(1 / tile_rows))).join(placed, "node")
     seats = ", ".join(f"{name} long" for name in _SEAT)
     suspects = settle(compare_tile_pairs(dealt, partial(_screen, min_cosine), seats))
-    in_full = suspects.join(distinct, "node").join(placed.drop("coded"), "node")
+    in_full = suspects.join(distinct.select("node", "embedding", "copies"), "node").join(placed.drop("coded"), "node")
     return settle(compare_tile_pairs(in_full, partial(_link, min_cosine), f"{LINKS}, n_links long"))
 
 

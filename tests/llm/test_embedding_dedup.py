@@ -102,6 +102,12 @@ def test_odd_vectors_link_with_nothing_and_the_threshold_is_inclusive(spark, til
     assert find_embedding_duplicates(vectors.limit(0)).count() == 0
 
 
+def test_a_vector_with_a_null_is_not_taken_for_the_same_values_without_it(spark):
+    vectors = [[1.0, 2.0], [1.0, 2.0], [1.0, None, 2.0], [None, 1.0, 2.0], [1.0, 2.0, None], [1.0, 2.0, None]]
+    found = find_embedding_duplicates(summary_table(spark, enumerate(vectors), VECTORS))
+    assert rows_of(found) == [(0, 1, 0, True), (1, 1, 0, False), *((n, 0, n, True) for n in range(2, 6))]
+
+
 def test_the_supplied_embeddings_match_the_sql(spark, sample_dir):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{sample_dir}/embeddings.parquet").create_view("embeddings")
