@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ SAMPLE_ROWS = 10_000
 
 # A code has a quarter of a vector's bytes, so one pass shuffles codes of about the input's size.
 _COPIES_PER_PASS = 4
+_TURNS = 1 << 30
 _CODED = "struct<codes: binary, scale: double, error: double>"
 _DIGEST = ["first_hash", "second_hash"]
 _SEAT = ("node", "cell", "bucket", "tile", "low_tile", "high_tile")
@@ -151,7 +153,7 @@ def _find_links(distinct: DataFrame, placed: DataFrame, min_cosine: float, tile_
     """Screen all tiles by their codes, and settle the pairs that are left with the full vectors of their members."""
     members = placed.select("node", F.length("coded.codes").alias("length"), F.explode("cells").alias("cell"))
     members = members.select("node", "cell", F.xxhash64("length", "cell").alias("bucket"))
-    suspects = _screen_in_passes(settle(deal_tile_pairs(members, F.lit(1 / tile_rows))), placed, min_cosine)
+    suspects = _screen_in_passes(deal_tile_pairs(members, F.lit(1 / tile_rows)), placed, min_cosine)
     in_full = suspects.join(distinct.select("node", "embedding", "copies"), "node").join(placed.drop("coded"), "node")
     return settle(compare_tile_pairs(in_full, partial(_link, min_cosine), f"{LINKS}, n_links long"))
 
@@ -160,12 +162,14 @@ def _screen_in_passes(seats: DataFrame, placed: DataFrame, min_cosine: float) ->
     """Return the seats whose members are in a possible pair, taking a share of the tile pairs at a time.
 
     A pass frees its shuffle files before the next begins, so the codes on disk do not multiply with the number of
-    cells and tiles that a vector is dealt to.
+    cells and tiles that a vector is dealt to. Seats are stored by turn, so a pass skips the Parquet pages of others.
     """
+    draw, turn = F.pmod(F.xxhash64("bucket", "low_tile", "high_tile"), F.lit(_TURNS)), F.col("turn")
+    seats = settle(seats.withColumn("turn", draw).sortWithinPartitions(turn))
     n_passes = math.ceil(max(seats.count(), 1) / (_COPIES_PER_PASS * max(placed.count(), 1)))
-    turn = F.pmod(F.xxhash64("bucket", "low_tile", "high_tile"), F.lit(n_passes))
+    bounds = (number * _TURNS // n_passes for number in range(n_passes + 1))
+    shares = (seats.where(turn.between(first, end - 1)).join(placed, "node") for first, end in pairwise(bounds))
     screen, schema = partial(_screen, min_cosine), ", ".join(f"{name} long" for name in _SEAT)
-    shares = (seats.where(turn == number).join(placed, "node") for number in range(n_passes))
     return reduce(DataFrame.union, (settle(compare_tile_pairs(dealt, screen, schema)) for dealt in shares))
 
 
