@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from array import array
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -14,6 +16,8 @@ import pyarrow.compute as pc
 from shelfcast.llm.batches import bounds_of
 
 _NO_MERGE = np.iinfo(np.uint32).max
+_SEPARATOR = -1
+_FULL_SCANS = 128
 
 
 def byte_alphabet() -> list[str]:
@@ -65,6 +69,7 @@ class MergeTable:
 
         In every step, each sequence merges its own lowest-ranked pair wherever it has it, from left to right. Finished
         sequences leave the arrays. A sequence's rank rises with each step, so there are no more steps than merges.
+        Words finish within a few steps. What outlasts ``_FULL_SCANS`` goes on in the same order without being scanned.
         """
         counts = pc.binary_length(sequences).to_numpy().astype(np.int64)
         active = np.flatnonzero(counts)
@@ -74,7 +79,9 @@ class MergeTable:
         symbols[ends] = self.final_symbols[data[ends]]
         ranks = self._ranks(symbols, np.roll(symbols, -1))
 
-        while len(active):
+        for _ in range(_FULL_SCANS):
+            if not len(active):
+                return counts
             bounds = bounds_of(sizes)
             ranks[bounds[1:] - 1] = _NO_MERGE
             lowest = np.minimum.reduceat(ranks, bounds[:-1])
@@ -82,7 +89,8 @@ class MergeTable:
             counts[active] = sizes
 
             survives = np.repeat(goes_on, sizes)
-            places = _without_overlaps(np.flatnonzero(survives & (ranks == np.repeat(lowest, sizes))))
+            places = np.flatnonzero(survives & (ranks == np.repeat(lowest, sizes)))
+            places = _without_overlaps(places, places + 1)
             symbols[places] = self.merged[ranks[places]]
             survives[places + 1] = False
             is_new = np.zeros(len(symbols), bool)
@@ -93,14 +101,44 @@ class MergeTable:
             symbols, ranks, is_new = symbols[kept], ranks[kept], is_new[kept]
             changed = np.flatnonzero(is_new[:-1] | is_new[1:])
             ranks[changed] = self._ranks(symbols[changed], symbols[changed + 1])
+        counts[active] = self._finish_in_place(symbols, sizes)
         return counts
 
+    def _finish_in_place(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Return the final sizes of sequences that need thousands of steps, such as a megabyte of unspaced letters.
+
+        Symbols stay where they are, linked to their neighbours, and places wait under the rank of their pair. A step
+        thus costs only the places that it merges, and all steps together about the length of the sequences.
+        """
+        bounds = bounds_of(sizes)
+        symbols = np.insert(symbols, bounds, _SEPARATOR)
+        before, after = np.arange(len(symbols)) - 1, np.arange(len(symbols)) + 1
+        ranks, waiting = np.full(len(symbols), _NO_MERGE, np.uint32), defaultdict(lambda: array("q"))
+
+        def enlist(places: np.ndarray) -> None:
+            ranks[places] = self._ranks(symbols[places], symbols[after[places]])
+            places = places[ranks[places] != _NO_MERGE]
+            for rank, place in zip(ranks[places].data, places.data, strict=True):
+                waiting[rank].append(place)
+
+        enlist(np.arange(len(symbols) - 1))
+        for rank in filter(waiting.__contains__, range(len(self.merged))):
+            places = np.sort(np.frombuffer(waiting.pop(rank), np.int64))
+            places = places[ranks[places] == rank]
+            places = _without_overlaps(places, after[places])
+            absorbed = after[places]
+            symbols[places], symbols[absorbed], ranks[absorbed] = self.merged[rank], _SEPARATOR, _NO_MERGE
+            after[places], before[after[absorbed]] = after[absorbed], places
+            enlist(np.union1d(before[places], places))
+        return np.diff(bounds_of(symbols != _SEPARATOR)[bounds + np.arange(len(bounds))])
+
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """An unknown pair is at -1, which as an unsigned number is ``_NO_MERGE``."""
         return self.pairs.get_indexer(left.astype(np.int64) << 32 | right).astype(np.uint32)
 
 
-def _without_overlaps(places: np.ndarray) -> np.ndarray:
-    """Of consecutive places, as in a row of equal symbols, keep the first, the third and so on."""
-    firsts = np.maximum.accumulate(places * (np.diff(places, prepend=-2) != 1))
-    return places[(places - firsts) % 2 == 0]
+def _without_overlaps(places: np.ndarray, partners: np.ndarray) -> np.ndarray:
+    """Of pairs that each start where the last one ends, as in a row of equal symbols, keep every other one."""
+    numbers = np.arange(len(places))
+    firsts = np.maximum.accumulate(numbers * (places != np.roll(partners, 1)))
+    return places[(numbers - firsts) % 2 == 0]

@@ -5,6 +5,7 @@ import random
 import string
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfcast.llm import jobs
+from shelfcast.llm import array_merging, jobs
 from shelfcast.llm.array_merging import MergeTable, byte_alphabet
 from shelfcast.llm.token_counts import TokenCounter, count_tokens
 from shelfcast.llm.tokenizing import tokenizer_file
@@ -60,10 +61,18 @@ def test_any_text_is_counted_as_the_library_counts_it(name, texts):
     assert own_counts(texts, name) == library_counts(texts, name)
 
 
+@pytest.mark.parametrize("name", VOCABULARIES)
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text("aaahet=日 ", max_size=60), max_size=6), st.integers(0, 4))
+def test_merging_in_place_can_take_over_after_any_step(name, texts, n_scans):
+    with patch.object(array_merging, "_FULL_SCANS", n_scans):
+        assert own_counts(texts, name) == library_counts(texts, name)
+
+
 @pytest.mark.parametrize("name", VOCABULARIES)
 def test_very_long_pre_tokens(name):
-    letters = "".join(random.Random(1).choices(string.ascii_lowercase, k=20_000))
-    texts = [letters, "a" * 100_001, "ha" * 5000, "=" * 3333, " " * 1000, "日本語" * 2000]
+    letters = "".join(random.Random(1).choices(string.ascii_lowercase, k=1_000_000))
+    texts = [letters, letters[:20_000], "a" * 100_001, "ha" * 5000, "=" * 3333, " " * 1000, "日本語" * 2000]
     assert own_counts(texts, name) == library_counts(texts, name)
 
 
