@@ -37,7 +37,8 @@ from shelfcast.session import summary_table
 from shelfcast.storage.files import FileEntry, Folder
 from shelfcast.storage.staging import stage, staging_path
 
-LISTING = "name string, uri string, size bigint, modified bigint, source string, file_id bigint, stamp bigint"
+_ENTRY = "name string, uri string, size bigint, modified bigint"
+LISTING = f"{_ENTRY}, source string, file_id bigint, stamp bigint"
 BLOCKS = "file_id bigint, file_size bigint, split bigint, number bigint, content binary"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -117,22 +118,28 @@ class HadoopFiles:
         return found.withColumn("content", F.coalesce(content, F.lit(b""))).select(*StructType.fromDDL(BLOCKS).names)
 
     def _scan(self, files: DataFrame, file_format: str, schema: str, **options: str) -> tuple[DataFrame, DataFrame]:
-        """Return a scan of the files that can be opened, and the ``file_id`` of each ``file_key`` in it."""
+        """Return a scan of the files that can be opened, and the ``file_id`` of each ``file_key`` in it.
+
+        The key covers a file's size and time, so one that is no longer as it was listed finds no id.
+        """
         spark = files.sparkSession
         entries = {row.file_id: FileEntry(*row[1:]) for row in files.select("file_id", *FileEntry._fields).collect()}
         copies = Folder(spark, staging_path(spark))
-        starts = {n: start for n, file in entries.items() if (start := copies.peek(file, len(codecs.BOM_UTF8)))}
+        peeked = zip(entries, copies.peek(list(entries.values()), len(codecs.BOM_UTF8)), strict=True)
+        starts = {n: start for n, start in peeked if start}
         misread = (n for n in starts if entries[n].is_hidden or _MISREAD_NAME.search(entries[n].name))
-        entries |= {int(n): copy for n, copy in copies.copy_in({str(n): [entries[n]] for n in misread}).items()}
+        for name, copy in copies.copy_in({str(n): [entries[n]] for n in misread}).items():
+            entries[int(name)] = copy._replace(size=entries[int(name)].size)
 
         patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", entries[n].path) for n in starts]
         # What the reader gives up on is missing from the result, and is reported from there.
         reader = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True, **options)
-        place = {"file_key": F.xxhash64("_metadata.file_path"), "split": F.col("_metadata.file_block_start")}
-        known = ((n, entries[n].uri, start if start == codecs.BOM_UTF8 else b"") for n, start in starts.items())
-        opened = summary_table(spark, known, "file_id bigint, uri string, dropped_mark binary")
+        as_read = "_metadata.file_path", "_metadata.file_size", F.unix_millis("_metadata.file_modification_time")
+        place = {"file_key": F.xxhash64(*as_read), "split": F.col("_metadata.file_block_start")}
+        known = ((n, start if start == codecs.BOM_UTF8 else b"", *entries[n]) for n, start in starts.items())
+        opened = summary_table(spark, known, f"file_id bigint, dropped_mark binary, {_ENTRY}")
         scan = reader.load(patterns, file_format, schema).withColumns(place)
-        return scan, opened.withColumn("file_key", F.xxhash64("uri")).drop("uri")
+        return scan, opened.select("file_id", "dropped_mark", F.xxhash64("uri", "size", "modified").alias("file_key"))
 
 
 Storage = MountedFiles | HadoopFiles

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
+from functools import cache, partial
+from itertools import chain
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
 from py4j.protocol import Py4JJavaError
+from pyspark import SparkContext
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
 
@@ -16,6 +20,15 @@ from shelfcast.errors import MissingTableError
 
 COPY_BLOCK_BYTES = 32 << 20
 
+# A request to remote storage is mostly waiting.
+_CONCURRENT_REQUESTS = 16
+_STATUS_GETTERS = (
+    ("FileStatus.getPath", "Path.toUri"),
+    ("FileStatus.getLen",),
+    ("FileStatus.getModificationTime",),
+    ("FileStatus.isDirectory",),
+)
+
 
 def unique_name(prefix: str) -> str:
     """Return a file name that no other attempt or run uses."""
@@ -82,10 +95,19 @@ class Folder:
             self._files.delete(self._entry(name), True)
 
     def files(self) -> list[FileEntry]:
-        """Return all files in the folder and below it, hidden and empty ones too, or the one file that it names."""
+        """Return all files in the folder and below it, hidden and empty ones too, or the one file that it names.
+
+        The folders of one level are listed side by side. One that is renamed or removed meanwhile counts as empty.
+        """
         if not self._files.exists(self._root):
             raise MissingTableError(f"{self.path} does not exist")
-        return sorted(self._walk(self._root, ""))
+        files, folders = [], [""]
+        with ThreadPoolExecutor(_CONCURRENT_REQUESTS) as pool:
+            while folders:
+                level = list(chain.from_iterable(pool.map(self._list, folders)))
+                files += (entry for entry, is_folder in level if not is_folder)
+                folders = [f"{entry.name}/" for entry, is_folder in level if is_folder]
+        return sorted(files)
 
     def names(self, subfolder: str = "") -> list[str]:
         """Return the sorted names of the entries in the folder, or in one of its subfolders."""
@@ -121,15 +143,12 @@ class Folder:
         copy({drafts[name]: files for name, files in sources.items()})
         for name, draft in drafts.items():
             self.move(draft, name)
-        return {name: next(self._walk(self._entry(name), "")) for name in sources}
+        return {name: file._replace(name=name) for name in sources for file, _ in self._list(name)}
 
-    def peek(self, file: FileEntry, n_bytes: int) -> bytes | None:
-        """Return the first bytes of any listed file, or ``None`` if it cannot be opened."""
-        try:
-            with closing(self._open(file)) as stream:
-                return bytes(stream.readNBytes(n_bytes))
-        except (Py4JJavaError, IllegalArgumentException):
-            return None
+    def peek(self, files: Sequence[FileEntry], n_bytes: int) -> list[bytes | None]:
+        """Return the first bytes of any listed files, and ``None`` for each that cannot be opened."""
+        with ThreadPoolExecutor(_CONCURRENT_REQUESTS) as pool:
+            return list(pool.map(partial(self._first_bytes, n_bytes), files))
 
     def has(self, name: str) -> bool:
         """Tell whether an entry exists."""
@@ -183,15 +202,48 @@ class Folder:
         path = self._hadoop_path(file.path)
         return path.getFileSystem(self._files.getConf()).open(path)
 
-    def _walk(self, folder, prefix: str) -> Iterator[FileEntry]:
-        for status in self._files.listStatus(folder):
-            path = status.getPath()
-            uri = path.toUri().toString()
+    def _first_bytes(self, n_bytes: int, file: FileEntry) -> bytes | None:
+        try:
+            with closing(self._open(file)) as stream:
+                return bytes(stream.readNBytes(n_bytes))
+        except (Py4JJavaError, IllegalArgumentException):
+            return None
+
+    def _list(self, prefix: str) -> list[tuple[FileEntry, bool]]:
+        """Return the entries of one folder, and whether each is a folder itself."""
+        try:
+            found = self._jvm.scala.Predef.genericWrapArray(self._files.listStatus(self._entry(prefix)))
+        except Py4JJavaError:
+            if self.has(prefix):
+                raise
+            return []
+        statuses = getattr(self._jvm, "scala.jdk.javaapi.CollectionConverters").asJavaCollection(found)
+        columns = (_ask_each(self._context, statuses, getters) for getters in _STATUS_GETTERS)
+        entries = []
+        for uri, size, modified, is_folder in zip(*columns, strict=True):
             name = prefix + unquote(uri.rpartition("/")[2])
-            if status.isDirectory():
-                yield from self._walk(path, f"{name}/")
-            else:
-                yield FileEntry(name, uri.replace(":///", ":/", 1), status.getLen(), status.getModificationTime())
+            entry = FileEntry(name, uri.replace(":///", ":/", 1), int(size), int(modified))
+            entries.append((entry, is_folder == "true"))
+        return entries
+
+
+def _ask_each(context: SparkContext, items, getters: Sequence[str]) -> list[str]:
+    """Return, as text, what a chain of getters gives for each item. It takes a few calls, however many there are."""
+    answers = getattr(context._jvm, "java.util.ArrayList")(items)
+    for getter in getters:
+        answers.replaceAll(_as_operator(context, getter))
+    joined = getattr(context._jvm, "org.apache.hadoop.util.StringUtils").join("\0", answers)
+    return joined.split("\0") if joined else []
+
+
+@cache
+def _as_operator(context: SparkContext, getter: str):
+    """Return a getter of a class in ``org.apache.hadoop.fs`` as a JVM function, like a method reference in Java."""
+    java, (owner, name) = context._jvm.java, getter.split(".")
+    method = getattr(context._jvm, f"org.apache.hadoop.fs.{owner}")._java_lang_class.getMethod(name, None)
+    handle = java.lang.invoke.MethodHandles.publicLookup().unreflect(method)
+    operator = java.util.function.UnaryOperator._java_lang_class
+    return java.lang.invoke.MethodHandleProxies.asInterfaceInstance(operator, handle)
 
 
 def _mounted_path(uri: str) -> str:
