@@ -10,14 +10,16 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfcast.functions.names import column_named
+
 # Numbers count to about six decimals, so that the order in which lines were summed does not show.
 _STEPS_PER_UNIT = 1 << 20
 
 
 def fingerprint(keys: Sequence[str], numbers: Sequence[str]) -> Column:
     """An aggregate hash of rows that are unique in ``keys``. It ignores their order and partitioning."""
-    rounded = (F.expr(f"rint(double(`{name}`) * {_STEPS_PER_UNIT})") for name in numbers)
-    return F.bit_xor(F.xxhash64(*keys, *rounded))
+    rounded = (F.rint(column_named(name).cast("double") * _STEPS_PER_UNIT) for name in numbers)
+    return F.bit_xor(F.xxhash64(*map(column_named, keys), *rounded))
 
 
 def digest(description: Any) -> str:

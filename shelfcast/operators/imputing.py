@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, NumericType
+from pyspark.sql.types import AtomicType, BinaryType, NumericType, TimestampNTZType
 
 from shelfcast.functions.metrics import most_frequent
+from shelfcast.functions.names import column_named
 from shelfcast.functions.numbers import finite_or_null
 from shelfcast.operators.encoding import value_counts
 from shelfcast.operators.fitted import TableEstimator, TableModel
@@ -27,16 +28,18 @@ def fit_fill_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     if nested := [name for name in columns if not isinstance(types[name], AtomicType)]:
         raise ValueError(f"cannot fill the nested columns {nested}; select their fields as columns first")
     counted = [name for name in columns if not isinstance(types[name], NumericType)]
+    in_hex = {name: F.hex(column_named(name)) for name in counted if isinstance(types[name], BinaryType)}
     modes = {}
     if counted:
-        per_column = value_counts(rows, counted).groupBy("column_name")
+        per_column = value_counts(rows.withColumns(in_hex), counted).groupBy("column_name")
         modes = dict(per_column.agg(most_frequent(F.col("text_value"), F.col("n_rows"))).collect())
 
     def fill_value(name: str) -> Column:
         if name in counted:
-            return F.lit(modes.get(name)).cast(types[name])
+            mode = F.lit(modes.get(name))
+            return F.unhex(mode) if name in in_hex else mode.cast(types[name])
         # Rounding must not move the mean out of range: filled with it, a constant column would no longer be one.
-        number = finite_or_null(F.col(name).cast("double"))
+        number = finite_or_null(column_named(name).cast("double"))
         return F.least(F.greatest(F.avg(number), F.min(number)), F.max(number))
 
     return rows.agg(*(fill_value(name).alias(name) for name in columns))
@@ -52,10 +55,13 @@ def impute(
     """
     filled, n_imputed = {}, F.lit(0)
     for name, fill in fill_values.first().asDict().items():
-        value, data_type = F.col(name), fill_values.schema[name].dataType
+        value, data_type = column_named(name), fill_values.schema[name].dataType
         if isinstance(data_type, NumericType):
             value = value.cast("double")
             value = finite_or_null(value) if fill_infinite else F.nanvl(value, F.lit(None))
+        elif isinstance(data_type, TimestampNTZType) and fill is not None:
+            # As a datetime it would be taken for this machine's time, and be moved into the session's zone.
+            fill = fill.isoformat()
         filled[name] = F.coalesce(value, F.lit(fill).cast(data_type))
         if fill is not None:
             n_imputed += value.isNull().cast("int")
@@ -75,7 +81,7 @@ class MixedImputerModel(TableModel, _ImputerParams):
     """Fills its ``inputCols`` in place, row by row, so also in a stream. ``table`` is one row of fill values."""
 
     def _apply(self, rows: DataFrame) -> DataFrame:
-        fill_values = self.table.select(*self.getInputCols())
+        fill_values = self.table.select(*map(column_named, self.getInputCols()))
         return impute(rows, fill_values, self.getOrDefault(self.countCol), self.getOrDefault(self.fillInfinite))
 
 

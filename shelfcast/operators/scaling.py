@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import deviation
+from shelfcast.functions.names import column_named
 from shelfcast.functions.numbers import finite_or_null, snap_to_zero
 from shelfcast.operators.fitted import TableEstimator, TableModel
 
@@ -21,7 +22,7 @@ def per_feature(
     The features are unpivoted and aggregated within the same generated loop, so only one row per ``feature`` and
     group leaves a task.
     """
-    listed = rows.withColumn("_values", F.array(*(F.col(name).cast("double") for name in features)))
+    listed = rows.withColumn("_values", F.array(*(column_named(name).cast("double") for name in features)))
     values = listed.drop("position", "value").select("*", F.posexplode("_values").alias("position", "value"))
     summaries = values.groupBy(*by, "position").agg(*statistics)
     named = summaries.withColumn("position", F.lit(list(features))[F.col("position")])
@@ -46,7 +47,7 @@ def standard_scale(
 
     def z_score(name: str) -> Column:
         mean, spread = known.get(name, (None, None))
-        offset = F.col(name).cast("double") - F.lit(mean).cast("double")
+        offset = column_named(name).cast("double") - F.lit(mean).cast("double")
         return snap_to_zero(offset / spread) if spread else F.when(offset.isNotNull(), 0.0)
 
     return rows.withColumns(dict(zip(outputs or features, map(z_score, features), strict=True)))

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from datetime import datetime
 from decimal import Decimal
 
 import numpy as np
@@ -18,12 +19,12 @@ from shelfcast.models.alternatives import ridge_regression
 from shelfcast.models.boosting import BoostedTrees
 from shelfcast.models.chains import Preprocessed, load_chain, save_chain
 from shelfcast.models.learner import TrainingSet, label_error
-from shelfcast.operators.encoding import IndicatorEncoder
+from shelfcast.operators.encoding import IndicatorEncoder, indicator_vocabulary, label_encode
 from shelfcast.operators.features import assemble_features
 from shelfcast.operators.imputing import MixedImputer
 from shelfcast.operators.scaling import ZScaler
 from shelfcast.plans import encoding, text_codes, text_codes_sql
-from shelfcast.session import summary_table
+from shelfcast.session import summary_table, temporary_settings
 from shelfcast.storage.outputs import Outputs
 from tests.datasets import daily, day, feed_line, frame, line, write_tables
 from tests.support import Stopped, error_against_constant, physical_plan, rows_of, run_sql, stop_before_commit
@@ -83,6 +84,46 @@ def test_columns_may_have_any_plain_type_and_the_names_of_the_stages_own_tables(
         MixedImputer(inputCols=["codes"]).fit(rows.select(F.array("code").alias("codes")))
 
 
+def test_names_with_dots_spaces_and_backticks_survive_fitting_and_saving(spark, tmp_path):
+    shop, price = "shop no. `2`", "avg. price (元)"
+    rows = summary_table(spark, [("a", 1.0), ("b", 3.0), (None, None)], SALES).toDF(shop, price)
+    stages = [
+        MixedImputer(inputCols=[shop, price]),
+        ZScaler(inputCols=[price], outputCols=["price.z"]),
+        IndicatorEncoder(inputCols=[shop], outputCol="shop.indicators"),
+    ]
+    fitted = Pipeline(stages=stages).fit(rows)
+    save_chain(spark, fitted, tmp_path)
+    loaded = load_chain(spark, tmp_path)
+
+    prepared = sorted(loaded.transform(rows).collect(), key=lambda row: row[price])
+    assert [(row[shop], row[price], row["price.z"], row["shop.indicators"]) for row in prepared] == [
+        ("a", 1, pytest.approx(-(1.5**0.5)), SparseVector(2, {0: 1})),
+        ("a", 2, 0, SparseVector(2, {0: 1})),
+        ("b", 3, pytest.approx(1.5**0.5), SparseVector(2, {1: 1})),
+    ]
+    assert [each.fingerprint() for each in loaded.stages] == [each.fingerprint() for each in fitted.stages]
+
+
+@pytest.mark.parametrize(("kind", "value"), [("timestamp_ntz", datetime(2024, 3, 1, 9, 30)), ("binary", b"\xb2\xe8")])
+def test_local_times_and_raw_bytes_are_filled_exactly(spark, kind, value):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
+        rows = summary_table(spark, [(value,), (None,)], f"seen {kind}")
+        assert rows_of(MixedImputer(inputCols=["seen"]).fit(rows).transform(rows)) == [(value, 0), (value, 1)]
+
+
+@pytest.mark.parametrize("extra", ["'same'", "map('till', 1)"])
+def test_identical_rows_stay_spread_when_a_vocabulary_is_too_large_to_broadcast(spark, extra):
+    rows = spark.range(0, 20_000, 1, 40).selectExpr("if(id % 10 = 0, string(id), 'bag') AS shop", f"{extra} AS extra")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    vocabulary = indicator_vocabulary(rows, ["shop"])
+    with temporary_settings(spark, settings):
+        coded = label_encode(rows, vocabulary, {"shop": "code"}, broadcast_bytes=1000)
+        placed = coded.select("code", F.spark_partition_id().alias("task")).toPandas()
+    assert sorted(placed.code) == [*range(2000), *[2000] * 18_000]
+    assert placed.task.value_counts().max() < 20_000 / 3
+
+
 @pytest.mark.parametrize(
     ("quantities", "expected"),
     [([0.1, 0.1, 0.1, None], [(0.1, 0, 1), (9, 0, 0)]), ([None, math.inf], [(9, None, 0), (None, None, 0)])],
