@@ -8,6 +8,7 @@ their distance as its period. No shorter period is possible: it would have put a
 
 from __future__ import annotations
 
+from array import array
 from bisect import bisect
 from collections.abc import Iterator
 from itertools import chain
@@ -49,7 +50,7 @@ class OrderedPositions:
     __slots__ = ("_chunks", "size")
 
     def __init__(self, position: int) -> None:
-        self._chunks, self.size = [[position]], 1
+        self._chunks, self.size = [array("q", (position,))], 1
 
     def absorb(self, other: OrderedPositions) -> Iterator[tuple[int, int]]:
         """Take in another set's positions, and yield the neighbours of which one comes from either set."""
@@ -76,24 +77,30 @@ class OrderedPositions:
 
 
 def _seeds(positions: np.ndarray, edges: np.ndarray, shared: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """Unite node ``edge`` with the next for each edge, longest first, and yield the periodic stretches that show."""
-    parents = list(range(len(positions)))
-    members = list(map(OrderedPositions, positions.tolist()))
+    """Unite node ``edge`` with the next for each edge, longest first, and yield the periodic stretches that show.
+
+    In a repetitive text every word is a node, so nodes live in flat arrays and get a set only when they are united.
+    """
+    parents, position_of, classes = np.arange(len(positions)).data, positions.data, {}
 
     def root(node: int) -> int:
         while parents[node] != node:
             parents[node] = node = parents[parents[node]]
         return node
 
+    def take_members(node: int) -> OrderedPositions:
+        return classes.pop(node, None) or OrderedPositions(position_of[node])
+
     longest_first = np.argsort(-shared, kind="stable")
-    for edge, n_shared in zip(edges[longest_first].tolist(), shared[longest_first].tolist(), strict=True):
+    for edge, n_shared in zip(edges[longest_first].data, shared[longest_first].data, strict=True):
         large, small = root(edge), root(edge + 1)
-        if members[large].size < members[small].size:
-            large, small = small, large
-        for first, second in members[large].absorb(members[small]):
+        members, newcomers = take_members(large), take_members(small)
+        if members.size < newcomers.size:
+            large, small, members, newcomers = small, large, newcomers, members
+        for first, second in members.absorb(newcomers):
             if second - first <= n_shared:
                 yield first, second - first + n_shared, second - first
-        parents[small], members[small] = large, None
+        parents[small], classes[large] = large, members
 
 
 def _edges_sharing(symbols: np.ndarray, order: np.ndarray, n_symbols: int) -> np.ndarray:

@@ -1,5 +1,6 @@
 """Periodic runs against a search of every period. The texts are made up for the tests."""
 
+import tracemalloc
 from unittest.mock import patch
 
 import numpy as np
@@ -47,6 +48,18 @@ def test_two_very_long_runs_of_the_same_symbol():
     assert runs_of([1] * size + [2] + [1] * size, 12) == [(0, size, 1), (size + 1, size, 1)]
 
 
+def test_a_text_of_one_repeated_word_takes_no_object_per_word():
+    size = 50_000
+    symbols = np.array([1] * size + [0])
+    tracemalloc.start()
+    try:
+        runs = suffix_classes.periodic_runs(symbols, 12)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert runs.tolist() == [[0, size, 1]] and peak_bytes < 200 * size
+
+
 def test_cases_worked_out_by_hand(spark):
     sentence = prose("sentence", 40)
     texts = ["go " * 11, "go " * 12, f"so {'a b c ' * 4}a END", "Go go " * 6, f"{sentence} {sentence}", sentence]
