@@ -2,7 +2,8 @@
 
 A file is divided at line ends, but a line end may lie inside quotes, and only the text before it can tell. So each
 block of lines records how it would end under either assumption. Following those flags through a file settles where
-records really start; the rest of a record that began in an earlier block is handed back to that block.
+records really start; the rest of a record that began in an earlier block is handed back to that block. Only those
+endings are regrouped, so a task holds a few blocks at a time however large the file is.
 
 This works on bytes, for every encoding in which quotes, commas and line ends are never part of another character,
 such as GB18030 and UTF-8.
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.sources.raw_files import BLOCKS, Record, map_records
-from shelfcast.storage.staging import stage
+from shelfcast.storage.staging import stage, stage_large_rows
 
 UNREADABLE = "unreadable"
 
@@ -33,6 +34,7 @@ _BLANK_LINES = re.compile(rb"(?:\r?\n)*+")
 # The bytes that end an earlier record, those of a record that goes on, and whether one that starts here is too long.
 _READING = "struct<head: int, tail: int, has_long_record: boolean>"
 _DESCRIBED = f"{BLOCKS}, size int, line_sum bigint, is_blank boolean, is_decodable boolean"
+_BLOCK_KEY = ["file_id", "split", "number"]
 
 
 def cut_into_parts(blocks: DataFrame, encoding: str, max_record_bytes: int) -> DataFrame:
@@ -42,14 +44,15 @@ def cut_into_parts(blocks: DataFrame, encoding: str, max_record_bytes: int) -> D
     ``checksum`` and its ``defect``: ``broken_quoting`` if ``has_long_record``, ``unreadable``, ``undecodable`` or null.
     """
     schema = f"{_DESCRIBED}, if_plain {_READING}, if_quoted {_READING}"
-    blocks = stage(map_records(blocks, partial(_describe, encoding, max_record_bytes), schema))
+    blocks = stage_large_rows(map_records(blocks, partial(_describe, encoding, max_record_bytes), schema))
     places = stage(_place_blocks(blocks.drop("content"), max_record_bytes))
-    parts = _join_records(blocks, places)
+    outlines = stage(_outline_parts(blocks, places))
+    parts, opens_file = _fill_parts(blocks, outlines), F.col("part") == 1
 
-    read_headers = F.arrow_udf(_first_records, "binary")
-    first_parts = _join_records(blocks, places, first_only=True)
-    headers = stage(first_parts.select("file_id", read_headers("content").alias("header")))
-    opens_file = F.col("part") == 1
+    # Headers lie near the start, and with this bound the scan for them skips the other row groups.
+    last_start = outlines.where(opens_file).agg(F.max("split")).first()[0]
+    first_parts = _fill_parts(blocks.where(F.col("split") <= last_start), outlines.where(opens_file))
+    headers = stage(first_parts.select("file_id", F.arrow_udf(_first_records, "binary")("content").alias("header")))
     content = F.when(opens_file, F.col("content")).otherwise(F.concat("header", "content"))
     return parts.join(headers, "file_id").select(
         "file_id", content.alias("content"), opens_file.alias("opens_file"), "defect", "checksum"
@@ -90,7 +93,10 @@ def _describe(encoding: str, max_record_bytes: int, block: Record) -> list[Recor
 
 
 def _place_blocks(blocks: DataFrame, max_record_bytes: int) -> DataFrame:
-    """Number each file's parts from 1. A block's first ``head`` bytes go to ``head_part``, the others to ``part``."""
+    """Number each file's parts from 1. A block's first ``head`` bytes go to ``head_part``, the others to ``part``.
+
+    For each part, one block ``holds_part``. The others have nothing after their head but blank lines.
+    """
     file = Window.partitionBy("file_id")
     in_order = file.orderBy("split", "number")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
@@ -108,6 +114,8 @@ def _place_blocks(blocks: DataFrame, max_record_bytes: int) -> DataFrame:
         .when(F.sum("size").over(file) < F.col("file_size"), UNREADABLE)
         .when(~F.bool_and("is_decodable").over(file), "undecodable")
     )
+    has_records = F.col("defect").isNull() & F.bool_or(starts_part).over(file)
+    holds_part = F.when(has_records, starts_part).otherwise(F.row_number().over(in_order) == 1)
     return (
         blocks.withColumn("turns", turns)
         .withColumn("ends_quoted", (F.coalesce(last_fixed, F.lit(0)) + F.col("turns")) % 2 == 1)
@@ -116,27 +124,30 @@ def _place_blocks(blocks: DataFrame, max_record_bytes: int) -> DataFrame:
         .withColumn("part", F.greatest(F.count_if(starts_part).over(so_far), F.lit(1)))
         .withColumns({"head_part": F.lag("part", default=1).over(in_order), "crossing": crossing})
         .withColumn("has_long_record", F.col("reading.has_long_record") | (crossing_bytes > max_record_bytes))
+        .withColumn("defect", defect)
         .select(
-            *("file_id", "split", "number", "head", "head_part", "part"),
-            defect.alias("defect"),
+            *(*_BLOCK_KEY, "head", "head_part", "part", "defect"),
+            holds_part.alias("holds_part"),
             F.xxhash64(F.sum(F.col("line_sum").cast("decimal(28)")).over(file)).alias("checksum"),
         )
     )
 
 
-def _join_records(blocks: DataFrame, places: DataFrame, first_only: bool = False) -> DataFrame:
+def _outline_parts(blocks: DataFrame, places: DataFrame) -> DataFrame:
+    """Return the place of each part's own block, with the ``ending`` that later blocks hold of its last record."""
+    continuing = places.where(F.col("defect").isNull() & (F.col("head") > 0))
+    piece = F.struct("split", "number", F.expr("substring(content, 1, head)").alias("piece"))
+    in_order = F.sort_array(F.collect_list(piece))
+    ending = F.aggregate(in_order, F.lit(b""), lambda joined, following: F.concat(joined, following["piece"]))
+    per_part = blocks.join(continuing, _BLOCK_KEY).groupBy("file_id", F.col("head_part").alias("part"))
+    return places.where("holds_part").join(per_part.agg(ending.alias("ending")), ["file_id", "part"], "left")
+
+
+def _fill_parts(blocks: DataFrame, outlines: DataFrame) -> DataFrame:
     """Return the ``content`` of each ``part``. A file with a defect has one empty part."""
-    sound = F.col("defect").isNull()
-    if first_only:
-        places = places.where(F.col("head_part") == 1)
-    pieces = F.expr("stack(2, head_part, substring(content, 1, head), part, substring(content, head + 1))")
-    placed = blocks.join(places, ["file_id", "split", "number"]).select(
-        "file_id", "split", "number", "defect", "checksum", pieces.alias("part", "piece")
-    )
-    in_order = F.sort_array(F.collect_list(F.when(sound, F.struct("split", "number", "piece"))))
-    content = F.aggregate(in_order, F.lit(b""), lambda joined, following: F.concat(joined, following["piece"]))
-    wanted = placed.where((F.col("part") == 1) | (sound & F.lit(not first_only)))
-    return wanted.groupBy("file_id", "part", "defect", "checksum").agg(content.alias("content"))
+    records = F.concat(F.expr("substring(content, head + 1)"), F.coalesce("ending", F.lit(b"")))
+    content = F.when(F.col("defect").isNull(), records).otherwise(F.lit(b""))
+    return blocks.join(outlines, _BLOCK_KEY).select("file_id", "part", "defect", "checksum", content.alias("content"))
 
 
 def _first_records(contents: pa.Array) -> pa.Array:

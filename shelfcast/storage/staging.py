@@ -15,6 +15,15 @@ from shelfcast.storage.files import Folder, unique_name
 
 _SCOPE_PROPERTY = "shelfcast.staging.scope"
 
+# A scan unpacks up to a whole row group at once. Snappy shrinks nothing more than about 20-fold, which bounds that.
+_SMALL_ROW_GROUPS = {
+    "compression": "snappy",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(1 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every machine of the cluster can reach: ``spark.checkpoint.dir``.
@@ -45,6 +54,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return _write_and_scan(rows, staging_path(rows.sparkSession))
 
 
+def stage_large_rows(rows: DataFrame) -> DataFrame:
+    """Like ``stage``, for rows of several MB each. Tasks write and read only a few of them at a time."""
+    return _write_and_scan(rows, staging_path(rows.sparkSession), **_SMALL_ROW_GROUPS)
+
+
 def staging_path(spark: SparkSession, beyond_scope: bool = False) -> str:
     """Return a new path for an intermediate result. With ``beyond_scope`` it lasts as long as the application."""
     scope = None if beyond_scope else spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
@@ -80,8 +94,8 @@ def rolling_stage(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
         yield replace
 
 
-def _write_and_scan(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_scan(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from shelfcast.errors import MissingTableError, NoSharedFolderError
 from shelfcast.session import run_concurrently, summary_table
 from shelfcast.storage.keyed import KeyedTable, read_stored
 from shelfcast.storage.outputs import Outputs
-from shelfcast.storage.staging import rolling_stage, shared_folder, stage, staging_scope
+from shelfcast.storage.staging import rolling_stage, shared_folder, stage, stage_large_rows, staging_scope
 from tests.datasets import day
 from tests.support import Stopped, corrupt, physical_plan, rewritten_partitions, rows_of, stop_before_commit
 
@@ -100,6 +101,13 @@ def test_staged_rows_lie_in_the_folder_that_the_session_names(spark):
     assert staged.count() == 3
 
 
+def test_large_rows_are_read_back_a_few_at_a_time_however_well_they_compress(spark):
+    staged = stage_large_rows(spark.range(0, 40, 1, 1).selectExpr("repeat(string(id % 2), 4000000) AS content"))
+    (footer,) = (pq.read_metadata(urlparse(file).path) for file in staged.inputFiles())
+    sizes = [footer.row_group(n).num_rows for n in range(footer.num_row_groups)]
+    assert sum(sizes) == 40 and max(sizes) <= 7
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(NoSharedFolderError):
