@@ -114,11 +114,12 @@ class HadoopFiles:
 
         is_first = (F.col("split") == 0) & (F.col("number") == 0)
         content = F.when(is_first, F.concat("dropped_mark", "content")).otherwise(F.col("content"))
-        found = files.select("file_id", F.col("size").alias("file_size")).join(blocks, "file_id", "left").fillna(0)
-        return found.withColumn("content", F.coalesce(content, F.lit(b""))).select(*StructType.fromDDL(BLOCKS).names)
+        # Every file gets an empty block first. An outer join would send all blocks of a file through one task.
+        empty_blocks = files.select("file_id", "size", F.lit(-1), F.lit(0), F.lit(b""))
+        return blocks.withColumn("content", content).select(*StructType.fromDDL(BLOCKS).names).union(empty_blocks)
 
     def _scan(self, files: DataFrame, file_format: str, schema: str, **options: str) -> tuple[DataFrame, DataFrame]:
-        """Return a scan of the files that can be opened, and the ``file_id`` of each ``file_key`` in it.
+        """Return a scan of the files that can be opened, and each ``file_key``'s ``file_id`` and ``file_size``.
 
         The key covers a file's size and time, so one that is no longer as it was listed finds no id.
         """
@@ -139,7 +140,8 @@ class HadoopFiles:
         known = ((n, start if start == codecs.BOM_UTF8 else b"", *entries[n]) for n, start in starts.items())
         opened = summary_table(spark, known, f"file_id bigint, dropped_mark binary, {_ENTRY}")
         scan = reader.load(patterns, file_format, schema).withColumns(place)
-        return scan, opened.select("file_id", "dropped_mark", F.xxhash64("uri", "size", "modified").alias("file_key"))
+        as_listed = F.xxhash64("uri", "size", "modified").alias("file_key")
+        return scan, opened.select(as_listed, "file_id", F.col("size").alias("file_size"), "dropped_mark")
 
 
 Storage = MountedFiles | HadoopFiles
