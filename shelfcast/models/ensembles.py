@@ -1,4 +1,4 @@
-"""Growing single trees, putting them together, and keeping track of what they leave unexplained.
+"""Growing single trees, and putting trees together as one of MLlib's models.
 
 This works on MLlib's JVM objects. Only there can an ensemble be put together, and the Python wrappers would copy every
 parameter back and forth for each of thousands of trees.
@@ -6,89 +6,123 @@ parameter back and forth for each of thousands of trees.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import json
+from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import batched
 from typing import Any, NamedTuple
 
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import SparkSession
 
-from shelfcast.storage.files import unique_name
-from shelfcast.storage.staging import rolling_stage
+from shelfcast.models.binned import BinnedRows, seeded_sample
+from shelfcast.models.draws import later_subsets
+from shelfcast.models.histograms import variance
+from shelfcast.session import summary_table
+from shelfcast.storage.files import Folder, unique_name
+from shelfcast.storage.staging import staging_path, staging_scope
 
-# Applying this many trees in every pass costs about as much as writing the rows once.
-_TREES_PER_STAGING = 12
-# Every level of every tree is a job, in which each task sends its own histograms. Smaller tasks do little but that.
-_FEWEST_ROWS_PER_TASK = 50_000
+_NODES_PER_IMPORT = 250_000
 
 
 class WeightedTree(NamedTuple):
-    """One of MLlib's regression trees, as its JVM object, and the factor on its predictions."""
+    """A regression tree, as MLlib's JVM object or as its nodes over bins, and the factor on its predictions."""
 
     tree: Any
     weight: float
 
 
+class TreeShape(NamedTuple):
+    """The settings of ``BoostedTrees`` that a single tree depends on."""
+
+    depth: int
+    min_leaf_rows: int
+    row_share: float
+    feature_share: float
+
+
 def ensemble_of(spark: SparkSession, trees: Sequence[WeightedTree]) -> GBTRegressionModel:
-    """Return the model that adds up some trees."""
-    return GBTRegressionModel(_jvm_ensemble(spark, trees))
+    """Return the model that adds up some of MLlib's trees."""
+    jvm, gateway = spark._jvm, spark.sparkContext._gateway
+    members = gateway.new_array(getattr(jvm, "org.apache.spark.ml.regression.DecisionTreeRegressionModel"), len(trees))
+    weights = gateway.new_array(jvm.double, len(trees))
+    for place, (tree, weight) in enumerate(trees):
+        members[place], weights[place] = tree, float(weight)
+    model = getattr(jvm, "org.apache.spark.ml.regression.GBTRegressionModel")(unique_name("trees"), members, weights)
+    return GBTRegressionModel(model)
 
 
-def tree_grower(shape: Mapping[str, Any]) -> Callable[[DataFrame, int], Any]:
-    """Return a function that fits one tree of this ``shape`` to some rows, with a seed.
+def trees_of(ensemble: GBTRegressionModel) -> list[WeightedTree]:
+    """Return the trees that a model adds up."""
+    return list(map(WeightedTree, ensemble._java_obj.trees(), ensemble.treeWeights))
 
-    It is a forest of one, as MLlib's single tree samples neither rows nor features.
-    """
-    forest = RandomForestRegressor(numTrees=1, bootstrap=False, **shape)
-    forest._transfer_params_to_java()
-    return lambda rows, seed: forest._java_obj.setSeed(seed).fit(rows._jdf).trees()[0]
 
+def tree_grower(shape: TreeShape) -> Callable[[BinnedRows, int], np.ndarray]:
+    """Return a function that fits one tree of this ``shape`` to the residuals of some rows, with a seed."""
 
-class Residuals:
-    """Rows of ``features`` whose ``label`` is what the subtracted trees leave unexplained.
+    def grow(rows: BinnedRows, seed: int) -> np.ndarray:
+        subsets = later_subsets(len(rows.thresholds), shape.feature_share, shape.depth, seed)
+        return rows.grow(partial(seeded_sample, seed, shape.row_share), subsets, shape.depth, shape.min_leaf_rows)
 
-    They are cached from a table in the shared folder, so a lost executor reads its part again instead of applying all
-    trees again. The newest few trees are applied on the way out of the cache, and nothing is shuffled.
+    return grow
+
+
+def as_mllib_trees(
+    spark: SparkSession, trees: Sequence[WeightedTree], thresholds: Sequence[np.ndarray]
+) -> list[WeightedTree]:
+    """Turn trees over bins into MLlib's trees over values.
+
+    They are handed over as a saved model, since building them directly would take several JVM calls per node.
     """
 
-    def __init__(self, rows: DataFrame, restage: Callable[[DataFrame], DataFrame]) -> None:
-        self._restage, self._unapplied = restage, []
-        self._cached = restage(rows).persist()
-
-    @classmethod
-    @contextmanager
-    def of(cls, rows: DataFrame, n_rows: int) -> Iterator[Residuals]:
-        """Start from the labels of up to ``n_rows`` rows, and free cache and table at the end of a ``with`` block."""
-        with rolling_stage(rows.sparkSession) as restage:
-            residuals = cls(rows, lambda each: restage(each).coalesce(n_rows // _FEWEST_ROWS_PER_TASK + 1))
-            try:
-                yield residuals
-            finally:
-                residuals._cached.unpersist()
-
-    def subtract(self, trees: Sequence[WeightedTree]) -> None:
-        """Take further trees' predictions off the labels."""
-        self._unapplied += trees
-
-    def rows(self) -> DataFrame:
-        """Return the present residuals. They can be read until the next call."""
-        if not self._unapplied:
-            return self._cached
-        spark = self._cached.sparkSession
-        scored = DataFrame(_jvm_ensemble(spark, self._unapplied).transform(self._cached._jdf), spark)
-        rows = scored.selectExpr("features", "label - prediction AS label")
-        if len(self._unapplied) < _TREES_PER_STAGING:
-            return rows
-        staged = self._restage(rows)
-        self._cached.unpersist()
-        self._cached, self._unapplied = staged.persist(), []
-        return self._cached
-
-
-def _jvm_ensemble(spark: SparkSession, trees: Sequence[WeightedTree]) -> Any:
-    jvm, gateway = spark._jvm, spark.sparkContext._gateway
-    members = gateway.new_array(getattr(jvm, "org.apache.spark.ml.regression.DecisionTreeRegressionModel"), len(trees))
-    weights = gateway.new_array(jvm.double, len(trees))
-    for place, (tree, weight) in enumerate(trees):
-        members[place], weights[place] = tree, float(weight)
-    return getattr(jvm, "org.apache.spark.ml.regression.GBTRegressionModel")(unique_name("trees"), members, weights)
+    def metadata(kind: str, **more: int) -> str:
+        identity = {"class": f"org.apache.spark.ml.regression.{kind}", "uid": unique_name("trees"), "timestamp": 0}
+        parameters = {"paramMap": {"impurity": "variance"}, "defaultParamMap": {}, "numFeatures": len(thresholds)}
+        return json.dumps({**identity, "sparkVersion": spark.version, **parameters, **more})
+
+    limits = np.zeros((len(thresholds), max(map(len, thresholds)) + 1))
+    for row, each in zip(limits, thresholds):
+        row[: len(each)] = each
+
+    imported, largest = [], max((len(each.tree) for each in trees), default=1)
+    for some in batched(trees, _NODES_PER_IMPORT // largest + 1):
+        with staging_scope(spark):
+            folder = Folder(spark, staging_path(spark))
+            nodes = pa.concat_tables(_node_table(number, each.tree, limits) for number, each in enumerate(some))
+            spark.createDataFrame(nodes.combine_chunks()).write.parquet(folder.child("data"))
+            members = ((n, metadata("DecisionTreeRegressionModel"), float(each.weight)) for n, each in enumerate(some))
+            summary_table(spark, members, "_1 int, _2 string, _3 double").write.parquet(folder.child("treesMetadata"))
+            folder.write_text("metadata/part-00000", metadata("GBTRegressionModel", numTrees=len(some)))
+            imported += trees_of(GBTRegressionModel.read().session(spark).load(folder.path))
+    return imported
+
+
+def _node_table(number: int, tree: np.ndarray, limits: np.ndarray) -> pa.Table:
+    """Return a tree in the layout that MLlib saves. Without squares its impurities are 0; no score depends on them."""
+
+    def struct(**fields: Any) -> pa.StructArray:
+        return pa.StructArray.from_arrays([pa.array(field) for field in fields.values()], list(fields))
+
+    def lists(*columns: np.ndarray) -> pa.ListArray:
+        starts = np.arange(len(tree) + 1, dtype=np.int32) * len(columns)
+        return pa.ListArray.from_arrays(starts, np.column_stack(columns).ravel())
+
+    feature, cut, left, cell, value, gain = (tree[name].copy() for name in tree.dtype.names)
+    nodes = struct(
+        id=np.arange(len(tree), dtype=np.int32),
+        prediction=value,
+        impurity=np.maximum(variance(cell), 0),
+        impurityStats=lists(*cell.T),
+        rawCount=cell[:, 0].astype(np.int64),
+        gain=gain,
+        leftChild=left,
+        rightChild=left + (left >= 0),
+        split=struct(
+            featureIndex=feature,
+            leftCategoriesOrThreshold=lists(limits[feature, cut]),
+            numCategories=np.full(len(tree), -1, np.int32),
+        ),
+    )
+    return pa.table({"treeID": np.full(len(tree), number, np.int32), "nodeData": nodes})

@@ -73,6 +73,10 @@ class Folder:
         """Return the folder's full URI, with scheme and authority."""
         return self._files.makeQualified(self._root).toUri().toASCIIString()
 
+    def mounted_path(self) -> str | None:
+        """Return the path under which Python can open the folder, or ``None`` if it is on other storage."""
+        return _mounted_path(uri) if (uri := self.uri()).startswith("file:") else None
+
     def create(self) -> None:
         """Create the folder and its parents unless they exist."""
         self._files.mkdirs(self._root)

@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from functools import cache
+from typing import TypeVar
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.errors import NoSharedFolderError
 from shelfcast.storage.files import Folder, unique_name
 
+Rows = TypeVar("Rows")
+
 _SCOPE_PROPERTY = "shelfcast.staging.scope"
 
 # A scan unpacks up to a whole row group at once. Snappy shrinks nothing more than about 20-fold, which bounds that.
@@ -39,12 +42,6 @@ def shared_folder(spark: SparkSession) -> str:
     return _single_machine_folder(context)
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let MLlib cut the lineage of long training runs, in the shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-
-
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into Parquet in the shared folder, and return a scan of the result.
 
@@ -82,18 +79,30 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def rolling_stage(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function like ``stage`` for the state of a loop: each call removes what the call before it wrote."""
-    parent = Folder(spark, _staging_folder(spark, shared_folder(spark)))
+def rolling_stage(
+    spark: SparkSession, store: Callable[[Rows, str], Rows] | None = None
+) -> Iterator[Callable[[Rows], Rows]]:
+    """Yield a function like ``stage`` for the state of a loop: each call removes what the call before it wrote.
+
+    ``store`` writes rows to a path and returns a scan of it. By default they are a DataFrame, written as Parquet.
+    """
+    parent, store = Folder(spark, _staging_folder(spark, shared_folder(spark))), store or _write_and_scan
     with ExitStack() as latest:
 
-        def replace(rows: DataFrame) -> DataFrame:
+        def replace(rows: Rows) -> Rows:
             with latest.pop_all():
-                return _write_and_scan(rows, f"{latest.enter_context(parent.scratch('state'))}/rows")
+                return store(rows, f"{latest.enter_context(parent.scratch('state'))}/rows")
 
         yield replace
 
 
+@contextmanager
+def mounted_scratch(spark: SparkSession) -> Iterator[str | None]:
+    """Yield a new folder that tasks can open themselves during a ``with`` block; ``None`` unless it is mounted."""
+    with Folder(spark, _staging_folder(spark, shared_folder(spark))).scratch("mapped") as path:
+        yield Folder(spark, path).mounted_path()
+
+
 def _write_and_scan(rows: DataFrame, path: str, **options: str) -> DataFrame:
     rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
