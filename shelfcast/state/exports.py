@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.config import MATERIAL
 from shelfcast.functions.date_formats import DATE_FORMATS
 from shelfcast.operators.cleaning import clean_lines
+from shelfcast.session import temporary_settings
 from shelfcast.sources.csv_blocks import UNREADABLE
 from shelfcast.sources.deliveries import Exports
 from shelfcast.sources.sales_exports import ENCODING, parse_exports
@@ -21,6 +22,8 @@ from shelfcast.storage.versions import Version, VersionedTable
 _LINE_SCHEMA = f"file_id bigint, {SALES_LINE_SCHEMA}"
 _OUTCOME_SCHEMA = "file_id bigint, reason string, raw_record string, source string"
 _FILE_SCHEMA = f"{_OUTCOME_SCHEMA}, stamp bigint, checksum bigint"
+# With a file open for each kind of row, a task need not sort its rows by kind, and spill them, before it writes.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 
 class LoadedExports:
@@ -42,7 +45,8 @@ class LoadedExports:
         with staging_scope(self._table.spark):
             parts = exports.parts(ENCODING) if self._table.last_number() < 0 else self._new_parts(exports)
             if parts is not None:
-                self._table.commit(parse_exports(parts), snapshot=False, partition_by=["kind"])
+                with temporary_settings(self._table.spark, _UNSORTED_WRITE):
+                    self._table.commit(parse_exports(parts), snapshot=False, partition_by=["kind"])
 
     def files(self) -> DataFrame:
         """Return one row per delivery. ``reason`` is null if it was accepted, and ``unchanged`` if it was a repeat."""

@@ -18,9 +18,10 @@ Rows = TypeVar("Rows")
 
 _SCOPE_PROPERTY = "shelfcast.staging.scope"
 
-# A scan unpacks up to a whole row group at once. Snappy shrinks nothing more than about 20-fold, which bounds that.
+# A scan unpacks up to a whole row group at once, so their rows are limited however well they compress.
 _SMALL_ROW_GROUPS = {
-    "compression": "snappy",
+    "compression": "zstd",
+    "parquet.block.row.count.limit": "2",
     "parquet.enable.dictionary": "false",
     "parquet.block.size": str(1 << 20),
     "parquet.page.size.row.check.min": "1",

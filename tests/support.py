@@ -116,6 +116,13 @@ def _close(got, wanted):
     return got == wanted
 
 
+def bytes_written(spark, action):
+    """Run an action and return the bytes that its stages have shuffled, spilled and written."""
+    store = spark.sparkContext._jsc.sc().statusStore()
+    stages = [store.lastStageAttempt(stage.stageId) for stage in stages_of(spark, action) if stage]
+    return sum(each.shuffleWriteBytes() + each.diskBytesSpilled() + each.outputBytes() for each in stages)
+
+
 def stages_of(spark, action):
     """Run an action and return the Spark stages that it has started, in order."""
     context, group = spark.sparkContext, unique_name("group")
