@@ -14,9 +14,9 @@ from shelfcast.config import MATERIAL
 from shelfcast.errors import MissingTableError
 from shelfcast.functions.date_formats import DATE_FORMATS
 from shelfcast.functions.dates import parse_date
-from shelfcast.operators.cleaning import clean_lines, unusable_lines
+from shelfcast.operators.cleaning import clean_lines, days_by_spelling, unusable_lines
 from shelfcast.operators.panel import add_totals, daily_totals
-from shelfcast.session import run_concurrently
+from shelfcast.session import map_concurrently
 from shelfcast.sources.tables import SALES_FEED_SCHEMA
 from shelfcast.storage.keyed import KeyedTable
 from shelfcast.storage.staging import stage
@@ -133,23 +133,25 @@ class RunningTotals(ABC):
         return self._delivered_lines(batch.delivery)
 
     def _apply(self, batch: _Batch, lines: DataFrame) -> None:
-        run_concurrently(self.spark, lambda: self._count(batch, lines), lambda: self._set_aside(batch, lines))
+        # Quarantined dates fit none of the shortcuts, so each spelling is matched once instead of twice per line.
+        days = stage(days_by_spelling(lines, batch.date_formats)) if batch.is_replay else None
+        map_concurrently(self.spark, lambda step: step(batch, lines, days), [self._count, self._set_aside])
 
-    def _count(self, batch: _Batch, lines: DataFrame) -> None:
-        cleaned = clean_lines(lines, MATERIAL, batch.date_formats).withColumn("batch", F.lit(batch.number))
+    def _count(self, batch: _Batch, lines: DataFrame, days: DataFrame | None) -> None:
+        cleaned = clean_lines(lines, MATERIAL, batch.date_formats, days).withColumn("batch", F.lit(batch.number))
         if batch.is_replay:
             cleaned = self._prepare_recovered(cleaned, batch.date_formats)
         totals = daily_totals(cleaned, MATERIAL, *self._measures)
         if batch.is_replay and self._recoveries.last_number() < batch.number:
             totals = stage(totals)
-            before = self.table.lookup(totals).select(*DAY_KEY, F.col("sales").alias("previous_sales"))
+            before = self.table.read_around(totals).select(*DAY_KEY, F.col("sales").alias("previous_sales"))
             recovered = totals.select(*DAY_KEY, F.col("n_lines").alias("n_recovered"))
             self._recoveries.commit(recovered.join(before, list(DAY_KEY), "left"), snapshot=True, number=batch.number)
         self.table.upsert(batch.number, totals, combine=lambda both: add_totals([both]))
 
-    def _set_aside(self, batch: _Batch, lines: DataFrame) -> None:
+    def _set_aside(self, batch: _Batch, lines: DataFrame, days: DataFrame | None) -> None:
         if self.quarantine.last_number() < batch.number:
-            unusable = unusable_lines(lines, MATERIAL, batch.date_formats)
+            unusable = unusable_lines(lines, MATERIAL, batch.date_formats, days)
             self.quarantine.commit(unusable, snapshot=batch.is_replay, number=batch.number)
 
 
