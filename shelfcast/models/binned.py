@@ -8,11 +8,14 @@ from __future__ import annotations
 
 import gc
 import math
+import os
 import pickle
+import shutil
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
-from itertools import count
+from functools import partial, reduce
+from itertools import batched, count
 from operator import add, itemgetter
 from typing import Any
 
@@ -23,29 +26,41 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 
+from shelfcast.models.bundles import Bundle, bundle_features
 from shelfcast.models.histograms import block_histograms, grow_tree, tree_scores
 from shelfcast.storage.files import unique_name
 from shelfcast.storage.staging import mounted_scratch, rolling_stage
 
-# A block has an ``id``, the rows' present ``scores``, and their summed squared ``errors`` after each tree.
-# Its ``bins``, ``labels`` and ``draws`` never change. Each is an array, or the file, type and shape of one.
+# A block has the rows' present ``scores``, and their summed squared ``errors`` after each tree. Its ``bins``,
+# ``bundles``, ``labels`` and ``draws`` never change. In place of an array there may be its file, type and shape.
+# Rows are binned in pieces, of which ``pieces`` lists the id and the number of rows.
 Block = dict[str, Any]
 
-_BYTES_PER_BLOCK = 2 << 20
+_BYTES_PER_PIECE = 2 << 20
+_BYTES_PER_BLOCK = 24 << 20
 # Below the first number, starting a task costs more than its sums.
 _ROWS_PER_TASK = (1_000_000, 4_000_000)
 _MOST_RESULTS_AT_ONCE = 64
 # Every task carries the trees since the last staging, and a lost executor applies them again.
 _TREES_PER_STAGING = 25
+_DRAWS_PER_COLUMN = 31
+# TCP holds back a short message to a Python worker for 40 ms, longer than a level's sums take. Padded blocks fill
+# whole packets, which go at once.
+_PADDING_BYTES = 200_000
 
 
 class BinnedRows:
     """Labelled rows with the scores of the trees so far. Bin ``b`` of a feature ends at its threshold ``b``."""
 
-    def __init__(self, blocks: RDD, thresholds: list[np.ndarray], restage: Callable[[RDD], RDD]) -> None:
+    def __init__(
+        self, pieces: RDD, thresholds: list[np.ndarray], restage: Callable[[RDD], RDD], folder: str | None
+    ) -> None:
         self.thresholds = thresholds
-        self._restage, self._unapplied, self._n_unstaged = restage, [], 0
-        self._cached = [restage(blocks).persist(StorageLevel.MEMORY_AND_DISK_DESER)]
+        self._restage, self._folder, self._unapplied, self._n_unstaged = restage, folder, [], 0
+        blocks = _in_short_tasks(restage(pieces), partial(_to_blocks, folder))
+        self._n_tasks = blocks.getNumPartitions()
+        # Each state of the blocks, the newest last, with the folder that was made for its scores.
+        self._cached = [(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER), None)]
 
     @classmethod
     @contextmanager
@@ -59,7 +74,7 @@ class BinnedRows:
     ) -> Iterator[BinnedRows]:
         """Bin about ``n_rows`` rows, note some ``draws`` of them, and free it all at the end of a ``with`` block.
 
-        If the shared folder is mounted, what never changes is mapped from there, and only the scores are cached.
+        If the shared folder is mounted, the arrays are mapped from there, so that no task has to be sent its rows.
         """
         spark, (most, fewest) = rows.sparkSession, (math.ceil(n_rows / size) for size in _ROWS_PER_TASK)
         n_tasks = max(min(most, spark.sparkContext.defaultParallelism), fewest, 1)
@@ -71,11 +86,11 @@ class BinnedRows:
 
         vectors = {field.name for field in rows.schema if isinstance(field.dataType, VectorUDT)}
         values = (vector_to_array(name) if name in vectors else rows[name].cast("double") for name in features)
-        columns = [rows["label"].cast("double"), *draws, *values]
+        columns = [rows["label"].cast("double"), *map(_as_bits, batched(draws, _DRAWS_PER_COLUMN)), *values]
         plain = rows.select(*(column.alias(f"c{place}") for place, column in enumerate(columns)))
         with mounted_scratch(spark) as folder, rolling_stage(spark, store) as restage:
-            pickled = plain.mapInArrow(partial(_to_blocks, thresholds, len(draws), folder), "block binary")
-            binned = cls(pickled.rdd.map(lambda row: pickle.loads(row.block)), thresholds, restage)
+            pickled = plain.mapInArrow(partial(_to_pieces, thresholds, len(draws)), "piece binary")
+            binned = cls(pickled.rdd.map(lambda row: pickle.loads(row.piece)), thresholds, restage, folder)
             try:
                 yield binned
             finally:
@@ -83,7 +98,7 @@ class BinnedRows:
 
     def count(self) -> int:
         """Return the number of rows."""
-        return self._sum(lambda block: len(block["scores"]))
+        return self._sum(_n_rows)
 
     def add(self, tree: np.ndarray, weight: float) -> None:
         """Add the predictions of a further tree to the scores."""
@@ -91,7 +106,7 @@ class BinnedRows:
 
     def squared_errors(self) -> list[float]:
         """Return the mean squared residual after each of the trees so far."""
-        sums = self._sum(lambda block: np.array([len(block["scores"]), *block["errors"]]))
+        sums = self._sum(lambda block: np.array([_n_rows(block), *block["errors"]]))
         return (sums[1:] / sums[0]).tolist()
 
     def grow(
@@ -105,53 +120,82 @@ class BinnedRows:
         """Fit one tree. ``sample`` returns the targets of a block, and which of its rows count."""
         n_bins = max(map(len, self.thresholds)) + 1
         grow = partial(grow_tree, depth=depth, min_leaf_rows=min_leaf_rows, subsets=subsets, with_squares=with_squares)
-
-        def histograms(tree: np.ndarray, leaves: np.ndarray, block: Block) -> np.ndarray:
-            return block_histograms(tree, leaves, _read(block["bins"]), n_bins, *sample(block), with_squares)
-
-        if self._present().getNumPartitions() > 1:
-            return grow(lambda tree, leaves: self._sum(partial(histograms, tree, leaves)))
+        prepare = partial(_histograms_of, sample, n_bins, with_squares)
+        if self._n_tasks > 1:
+            return grow(lambda tree, leaves: self._sum(lambda block: prepare(block)(tree, leaves)))
 
         # A lone partition has no other's sums to wait for, so its task goes through all levels.
         def grow_alone(blocks: Iterable[Block]) -> list[np.ndarray]:
-            parts = [(_read(each["bins"]), n_bins, *sample(each)) for each in sorted(blocks, key=itemgetter("id"))]
-            return [grow(lambda *nodes: sum(block_histograms(*nodes, *part, with_squares) for part in parts))]
+            parts = list(map(prepare, sorted(blocks, key=itemgetter("pieces"))))
+            return [grow(lambda *nodes: sum(histograms(*nodes) for histograms in parts))]
 
         (tree,) = _in_short_tasks(self._present(), grow_alone).collect()
         self._release(keep=1)
         return tree
 
     def _sum(self, measure: Callable[[Block], Any]) -> Any:
-        parts = _in_short_tasks(self._present(), partial(map, measure))
-        total = parts.treeReduce(add) if parts.getNumPartitions() > _MOST_RESULTS_AT_ONCE else parts.reduce(add)
+        if self._n_tasks > _MOST_RESULTS_AT_ONCE:
+            total = _in_short_tasks(self._present(), partial(map, measure)).treeReduce(add)
+        else:
+            parts = _in_short_tasks(self._present(), partial(_packed_sum, measure)).collect()
+            total = reduce(add, (pickle.loads(zlib.decompress(part)) for part in parts))
         self._release(keep=1)
         return total
 
     def _present(self) -> RDD:
         if self._unapplied:
-            blocks = _in_short_tasks(self._cached[-1], partial(map, partial(_add_trees, self._unapplied)))
-            self._n_unstaged, self._unapplied = self._n_unstaged + len(self._unapplied), []
-            if self._n_unstaged >= _TREES_PER_STAGING:
+            self._n_unstaged += len(self._unapplied)
+            # Staged blocks hold their scores themselves, as every later state is rebuilt from them after a loss.
+            is_staged, folder = self._n_unstaged >= _TREES_PER_STAGING, None
+            if self._folder and not is_staged:
+                os.mkdir(folder := f"{self._folder}/{unique_name('scores')}")
+            blocks = _in_short_tasks(self._cached[-1][0], partial(map, partial(_add_trees, self._unapplied, folder)))
+            if is_staged:
                 blocks, self._n_unstaged = self._restage(blocks), 0
-            self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
-        return self._cached[-1]
+            self._cached.append((blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER), folder))
+            self._unapplied = []
+        return self._cached[-1][0]
 
     def _release(self, keep: int) -> None:
         while len(self._cached) > keep:
-            self._cached.pop(0).unpersist()
+            blocks, own_folder = self._cached.pop(0)
+            # No cached block may outlive the file that it names.
+            blocks.unpersist(blocking=bool(own_folder))
+            if own_folder:
+                shutil.rmtree(own_folder, ignore_errors=True)
 
 
 def noted_sample(draw: int, centre: float, factor: float, block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Return the residuals, stretched by ``factor`` around ``centre``, and the rows of one of the noted draws."""
-    targets = centre + factor * (_read(block["labels"]) - block["scores"] - centre)
+    targets = centre + factor * (_read(block["labels"]) - _read(block["scores"]) - centre)
     return targets, np.unpackbits(_read(block["draws"])[draw], count=len(targets)).view(bool)
 
 
 def seeded_sample(seed: int, row_share: float, block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Return the residuals and a share of the rows: the same for every level of a tree and every attempt of a task."""
-    n_rows, bits = len(block["scores"]), np.random.PCG64(np.random.SeedSequence(seed % 2**64, spawn_key=block["id"]))
-    drawn = bits.random_raw(n_rows // 2 + 1).view(np.uint32)[:n_rows] <= math.ceil(row_share * 2**32) - 1
-    return _read(block["labels"]) - block["scores"], drawn
+    highest, drawn = math.ceil(row_share * 2**32) - 1, []
+    for piece, n_rows in block["pieces"]:
+        bits = np.random.PCG64(np.random.SeedSequence(seed % 2**64, spawn_key=piece))
+        drawn.append(bits.random_raw(n_rows // 2 + 1).view(np.uint32)[:n_rows] <= highest)
+    return _read(block["labels"]) - _read(block["scores"]), np.concatenate(drawn)
+
+
+def _packed_sum(measure: Callable[[Block], Any], blocks: Iterable[Block]) -> Iterator[bytes]:
+    """Yield the sum over some blocks, if there are any. It is compressed, as histograms are largely zeros."""
+    parts = map(measure, blocks)
+    if (first := next(parts, None)) is not None:
+        yield zlib.compress(pickle.dumps(reduce(add, parts, first)), level=1)
+
+
+def _n_rows(block: Block) -> int:
+    return sum(n_rows for _, n_rows in block["pieces"])
+
+
+def _histograms_of(sample: Callable, n_bins: int, with_squares: bool, block: Block) -> Callable:
+    """Return a function that sums a block's sample for some leaves of a tree."""
+    bundles = [Bundle(first, *map(_read, arrays)) for first, *arrays in block["bundles"]]
+    inputs = _read(block["bins"]), n_bins, *sample(block), with_squares, bundles
+    return lambda tree, leaves: block_histograms(tree, leaves, *inputs)
 
 
 def _in_short_tasks(blocks: RDD, work: Callable[[Iterable[Block]], Iterable]) -> RDD:
@@ -162,33 +206,59 @@ def _in_short_tasks(blocks: RDD, work: Callable[[Iterable[Block]], Iterable]) ->
             # The garbage collection after every task would go through all imported modules again.
             gc.freeze()
             # Once it has freed a large array, the allocator keeps the pages of smaller ones instead of returning them.
-            np.empty(8 * _BYTES_PER_BLOCK, np.uint8)
+            np.empty(_BYTES_PER_BLOCK, np.uint8)
         return work(partition)
 
     return blocks.mapPartitions(run)
 
 
-def _to_blocks(
-    thresholds: list[np.ndarray], n_draws: int, folder: str | None, batches: Iterable[pa.RecordBatch]
+def _as_bits(flags: Sequence[Column]) -> Column:
+    return reduce(add, (flag.cast("int") * (1 << place) for place, flag in enumerate(flags)))
+
+
+def _to_pieces(
+    thresholds: list[np.ndarray], n_draws: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    narrow, batches = np.min_scalar_type(max(map(len, thresholds))), filter(len, batches)
-    partition = TaskContext.get().partitionId()
-    for number in count():
-        parts = {"bins": [], "labels": [], "draws": []}
-        for batch in batches:
-            labels, *columns = (values for column in batch.columns for values in _as_rows(column))
-            parts["bins"].append(np.array(list(map(np.searchsorted, thresholds, columns[n_draws:])), narrow))
-            parts["draws"].append(np.array(columns[:n_draws], bool).reshape(n_draws, len(batch)))
-            parts["labels"].append(labels.copy())
-            if sum(part.nbytes for part in parts["bins"]) >= _BYTES_PER_BLOCK:
-                break
-        if not parts["bins"]:
-            return
-        fixed = {name: np.concatenate(each, axis=-1) for name, each in parts.items()}
-        fixed["draws"] = np.packbits(fixed["draws"], axis=1)
-        block = {"id": (partition, number), "scores": np.zeros(len(fixed["labels"])), "errors": []}
-        block |= {name: _write(values, folder) for name, values in fixed.items()}
-        yield pa.record_batch({"block": [pickle.dumps(block)]})
+    narrow, n_packed = np.min_scalar_type(max(map(len, thresholds))), math.ceil(n_draws / _DRAWS_PER_COLUMN)
+
+    def to_bins(batch: pa.RecordBatch) -> Block:
+        labels, *columns = (values for column in batch.columns for values in _as_rows(column))
+        draws = [columns[n // _DRAWS_PER_COLUMN] & (1 << n % _DRAWS_PER_COLUMN) for n in range(n_draws)]
+        bins = np.array(list(map(np.searchsorted, thresholds, columns[n_packed:])), narrow)
+        return {"bins": bins, "labels": labels.copy(), "draws": np.array(draws, bool).reshape(n_draws, len(batch))}
+
+    for number, parts in enumerate(_in_groups(map(to_bins, filter(len, batches)), _BYTES_PER_PIECE)):
+        piece = {name: _joined(parts, name) for name in parts[0]}
+        piece |= {"id": (TaskContext.get().partitionId(), number), "draws": np.packbits(piece["draws"], axis=1)}
+        yield pa.record_batch({"piece": [pickle.dumps(piece)]})
+
+
+def _to_blocks(folder: str | None, pieces: Iterable[Block]) -> Iterator[Block]:
+    for parts in _in_groups(pieces, _BYTES_PER_BLOCK):
+        parts.sort(key=itemgetter("id"))
+        bins, labels = _joined(parts, "bins"), _joined(parts, "labels")
+        draws = np.hstack([np.unpackbits(part["draws"], axis=1, count=len(part["labels"])) for part in parts])
+        arrays = {"bins": bins, "labels": labels, "draws": np.packbits(draws, axis=1), "scores": np.zeros(len(labels))}
+        bundles = [(first, *(_write(each, folder) for each in others)) for first, *others in bundle_features(bins)]
+        block = {"pieces": [(part["id"], len(part["labels"])) for part in parts], "bundles": bundles, "errors": []}
+        block |= {name: _write(values, folder) for name, values in arrays.items()}
+        yield block | {"padding": bytes(_PADDING_BYTES)}
+
+
+def _in_groups(parts: Iterable[Block], n_bytes: int) -> Iterator[list[Block]]:
+    """Gather consecutive parts until their bins take ``n_bytes``."""
+    group = []
+    for part in parts:
+        group.append(part)
+        if sum(each["bins"].nbytes for each in group) >= n_bytes:
+            yield group
+            group = []
+    if group:
+        yield group
+
+
+def _joined(parts: Sequence[Block], name: str) -> np.ndarray:
+    return np.concatenate([part[name] for part in parts], axis=-1)
 
 
 def _as_rows(column: pa.Array) -> np.ndarray:
@@ -210,9 +280,14 @@ def _read(stored: np.ndarray | tuple) -> np.ndarray:
     return np.frombuffer(pa.memory_map(path).read_buffer(), kind).reshape(shape)
 
 
-def _add_trees(trees: Sequence[tuple[np.ndarray, float]], block: Block) -> Block:
-    bins, labels, scores, errors = _read(block["bins"]), _read(block["labels"]), block["scores"], list(block["errors"])
+def _add_trees(trees: Sequence[tuple[np.ndarray, float]], folder: str | None, block: Block) -> Block:
+    bins, labels, scores = (_read(block[name]) for name in ("bins", "labels", "scores"))
+    errors = list(block["errors"])
     for tree, weight in trees:
-        scores = scores + tree_scores(tree, weight, bins)
-        errors.append(float(np.square(labels - scores).sum()))
-    return block | {"scores": scores, "errors": errors}
+        scores = tree_scores(tree, weight, bins) + scores
+        residuals = labels - scores
+        errors.append(float(np.square(residuals, out=residuals).sum()))
+    if folder:
+        # A state that is rebuilt after a loss may have been released already.
+        os.makedirs(folder, exist_ok=True)
+    return block | {"scores": _write(scores, folder), "errors": errors}

@@ -6,14 +6,18 @@ if asked for, the sum of their squares. ``bins`` always has one row per feature.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
+from shelfcast.models.bundles import Bundle, bundle_features
+
 # A tree is an array of nodes, level by level. Bins up to ``cut`` go to the node ``left``, the others to the next one.
 NODE = np.dtype([("feature", "i4"), ("cut", "i4"), ("left", "i4"), ("cell", "f8", 3), ("value", "f8"), ("gain", "f8")])
 
-_FEWEST_ROWS_TO_PAIR = 1 << 16
+# Rows are taken in steps whose temporary arrays stay in the processor's cache.
+_ROWS_PER_STEP = 1 << 15
+_ROWS_PER_DESCENT = 1 << 17
 
 
 def grow_tree(
@@ -62,7 +66,7 @@ def variance(cells: np.ndarray) -> np.ndarray:
 
 def tree_scores(tree: np.ndarray, weight: float, bins: np.ndarray) -> np.ndarray:
     """Return the weighted value of the leaf that each row ends in."""
-    return (tree["value"] * weight).take(_leaf_marks(tree, bins, np.arange(len(tree))))
+    return (tree["value"] * weight).take(_leaf_marks(tree, bins, np.arange(len(tree))), mode="clip")
 
 
 def block_histograms(
@@ -73,39 +77,47 @@ def block_histograms(
     targets: np.ndarray,
     drawn: np.ndarray,
     with_squares: bool,
+    bundles: Sequence[Bundle] | None = None,
 ) -> np.ndarray:
-    """Return the histograms of some ``leaves`` over the ``drawn`` rows of one block."""
-    marks = np.zeros(len(tree), int)
-    marks[leaves] = np.arange(1, len(leaves) + 1)
-    reached = _leaf_marks(tree, bins, marks) * drawn.view(np.uint8)
-    n_wanted = np.count_nonzero(reached)
-    # In a large block two features share a pass, and their joint table is summed along either side.
-    width = 2 if len(reached) >= _FEWEST_ROWS_TO_PAIR and n_wanted > len(leaves) * n_bins**2 else 1
-    # Unless most rows are wanted, they are picked out. Otherwise the rest is summed under the mark 0, and ignored.
-    rows = np.flatnonzero(reached > 0) if n_wanted < 0.7 * len(reached) else None
-
-    def wanted(column: np.ndarray) -> np.ndarray:
-        return column if rows is None else column.take(rows, mode="clip")
-
-    starts, targets = wanted(reached).astype(np.intp) * n_bins**width, wanted(targets)
-    # As the parts of a complex number, count and sum are added in one pass.
-    amounts, squares = targets + 1j, targets * targets if with_squares else None
-    firsts, places = range(0, len(bins), width), np.empty_like(starts)
-    shape = (len(firsts), len(leaves) + 1, n_bins, n_bins ** (width - 1))
-    sums, square_sums = np.zeros(shape, complex), np.zeros(shape if with_squares else (*shape[:2], 1, 1))
-    for number, first in enumerate(firsts):
-        codes = bins[first]
-        if width == 2:
-            codes = codes.astype(np.min_scalar_type(n_bins**2)) * n_bins + bins[(first + 1) % len(bins)]
-        np.add.at(sums[number].reshape(-1), np.add(starts, wanted(codes), out=places), amounts)
-        if with_squares:
-            square_sums[number] = np.bincount(places, squares, sums[number].size).reshape(shape[1:])
+    """Return the histograms of some ``leaves`` over the ``drawn`` rows of one block.
 
-    cells = np.empty((len(firsts) * width, len(leaves), n_bins, 3))
-    for side in range(width):
-        own, summed = cells[side::width], sums[:, 1:].sum(axis=3 - side)
-        own[..., 0], own[..., 1], own[..., 2] = summed.imag, summed.real, square_sums[:, 1:].sum(axis=3 - side)
-    return cells[: len(bins)].swapaxes(0, 1)
+    Give the block's ``bundles`` if it is summed more than once.
+    """
+    marks = np.full(len(tree), len(leaves))
+    marks[leaves] = np.arange(len(leaves))
+    reached = _leaf_marks(tree, bins, marks)
+    rows = np.flatnonzero((reached < len(leaves)) & drawn)
+
+    # A bundle pays only while its table is much smaller than the rows that it stands for.
+    bundles = bundle_features(bins) if bundles is None else bundles
+    passes = [each for each in bundles if 2 * len(leaves) * each.combinations.shape[1] < len(rows)]
+    bundled = {each.first + place for each in passes for place in range(len(each.combinations))}
+    passes += [Bundle(n, np.arange(n_bins)[None], column) for n, column in enumerate(bins) if n not in bundled]
+
+    # As the parts of a complex number, count and sum are added in one pass.
+    kinds = (complex, float) if with_squares else (complex,)
+    tables = [[np.zeros(len(leaves) * each.combinations.shape[1], kind) for kind in kinds] for each in passes]
+    for start in range(0, len(rows), _ROWS_PER_STEP):
+        some = rows[start : start + _ROWS_PER_STEP]
+        values = targets.take(some, mode="clip")
+        amounts = (values + 1j, values * values) if with_squares else (values + 1j,)
+        own_leaves = reached.take(some, mode="clip").astype(np.intp) if len(leaves) > 1 else None
+        for each, own_tables in zip(passes, tables):
+            places = each.codes.take(some, mode="clip").astype(np.intp)
+            if own_leaves is not None:
+                places += own_leaves * each.combinations.shape[1]
+            for table, amount in zip(own_tables, amounts):
+                np.add.at(table, places, amount)
+
+    sums, squares = (np.zeros((len(bins), len(leaves) * n_bins), kind) for kind in (complex, float))
+    starts = np.arange(len(leaves))[:, None] * n_bins
+    for each, own_tables in zip(passes, tables):
+        for feature, own_bins in enumerate(each.combinations, start=each.first):
+            places = (starts + own_bins).ravel()
+            for total, table in zip((sums, squares), own_tables):
+                np.add.at(total[feature], places, table)
+    cells = np.stack([sums.imag, sums.real, squares], axis=-1)
+    return cells.reshape(len(bins), len(leaves), n_bins, 3).swapaxes(0, 1)
 
 
 def _leaves(cells: np.ndarray) -> np.ndarray:
@@ -142,7 +154,11 @@ def _without_idle_splits(tree: np.ndarray) -> np.ndarray:
 def _leaf_marks(tree: np.ndarray, bins: np.ndarray, marks: np.ndarray) -> np.ndarray:
     """Return the mark of each row's leaf. Arithmetic on whole narrow columns is faster than a lookup per row."""
     marks = marks.astype(np.min_scalar_type(marks.max()))
-    return np.broadcast_to(_marks_below(0, tree[["feature", "cut", "left"]].tolist(), bins, marks), bins.shape[1])
+    splits, reached = tree[["feature", "cut", "left"]].tolist(), np.empty(bins.shape[1], marks.dtype)
+    for start in range(0, len(reached), _ROWS_PER_DESCENT):
+        some = slice(start, start + _ROWS_PER_DESCENT)
+        reached[some] = _marks_below(0, splits, bins[:, some], marks)
+    return reached
 
 
 def _marks_below(node: int, splits: list[tuple[int, int, int]], bins: np.ndarray, marks: np.ndarray) -> np.ndarray:
