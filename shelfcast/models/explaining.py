@@ -19,6 +19,8 @@ from shelfcast.models.boosting import TreeModel
 from shelfcast.operators.features import assemble_features
 from shelfcast.storage.staging import stage
 
+_MOST_BROADCAST_CREDITS = 2_000_000
+
 
 def explain_scores(model: TreeModel, nodes: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``features``, ``base_score``, ``contributions`` and ``score`` to rows that are unique in ``keys``.
@@ -31,7 +33,10 @@ def explain_scores(model: TreeModel, nodes: DataFrame, rows: DataFrame, keys: Se
     scored = ensemble.transform(assemble_features(rows, model.features))
 
     reached = scored.select(*keys, F.posexplode(vector_to_array("leaves").cast("array<int>")).alias("tree", "leaf"))
-    credited = reached.join(stage(leaf_credits(nodes, len(model.features))), ["tree", "leaf"])
+    credits = stage(leaf_credits(nodes, len(model.features)))
+    # Spark sizes ``reached`` as if it had not been multiplied by the trees, so the join strategy is not left to it.
+    is_small = ensemble.totalNumNodes // 2 * len(model.features) <= _MOST_BROADCAST_CREDITS
+    credited = reached.join(credits.hint("broadcast" if is_small else "merge"), ["tree", "leaf"])
     totals = F.array(*(F.sum(F.col("credits")[place]) for place in range(len(model.features))))
     contributions = credited.groupBy(*keys).agg(totals.alias("contributions"))
     explained = {"features": vector_to_array("features"), "base_score": F.lit(base_score)}
