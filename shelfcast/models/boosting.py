@@ -131,9 +131,9 @@ class BoostedTrees:
         sides = {"train": training.fit_rows, "valid": training.valid_rows if training.n_valid else training.fit_rows}
         sides = {side: rows.select(*dict.fromkeys([*features, "label"])) for side, rows in sides.items()}
 
-        n_tasks = training.n_rows // _FEWEST_ROWS_PER_TASK + 1
         with _RUNNING_FITS, staging_scope(spark):
-            fit_rows = stage(sides["train"]).coalesce(n_tasks)
+            fit_rows = stage(sides["train"]).coalesce(training.n_rows // _FEWEST_ROWS_PER_TASK + 1)
+            n_tasks = fit_rows.rdd.getNumPartitions()
             thresholds = find_thresholds(fit_rows, features, self.max_bins, self.seed)
             mean = 0.0 if self.head_start else fit_rows.agg(F.avg("label")).first()[0]
             draws = opening_rows(n_opening, self.row_share, self.seed)
