@@ -1,10 +1,16 @@
 """The thresholds at which features are cut into bins."""
 
+from unittest.mock import patch
+
 import numpy as np
+import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
+from shelfcast.models.boosting import BoostedTrees
 from shelfcast.models.draws import find_thresholds
+from shelfcast.models.learner import TrainingSet
 from shelfcast.operators.features import assemble_features
 from tests.support import stages_of
 
@@ -18,3 +24,23 @@ def test_thresholds_are_those_of_mllib_without_its_pass_to_count_the_vectors(spa
 
     assert np.array_equal(found, [sorted(cuts)])
     assert not any("DecisionTreeMetadata" in each.name for each in stages)
+
+
+@pytest.mark.parametrize("seed", [1, -7])
+def test_only_the_drawn_rows_become_vectors(spark, seed):
+    half_zeros = F.greatest(F.sin("id"), F.lit(0.0))
+    rows = spark.range(90_001, numPartitions=3).withColumns({"x": half_zeros, "label": half_zeros})
+    with patch("shelfcast.models.draws.assemble_features", wraps=assemble_features) as assemble:
+        found = find_thresholds(rows, ["x"], 8, seed)
+    tree = DecisionTreeRegressor(maxDepth=8, maxBins=8, seed=seed).fit(assemble_features(rows, ["x"]))
+    cuts = [float(line.split("<= ")[1].rstrip(")")) for line in tree.toDebugString.splitlines() if "<=" in line]
+
+    assert np.array_equal(found, [sorted(cuts)])
+    assert assemble.call_args.args[0].count() < 11_000
+
+
+def test_one_missing_value_among_many_rows_stops_the_fit(spark):
+    columns = {"x": F.when(F.col("id") != 77, F.col("id")), "label": F.sin("id"), "split_name": F.lit("fit")}
+    rows = spark.range(200_000, numPartitions=2).withColumns(columns)
+    with pytest.raises(Py4JJavaError, match="must be finite"):
+        BoostedTrees(max_rounds=1).fit(TrainingSet(0, rows, ("x",), n_rows=200_000))
