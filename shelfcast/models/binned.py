@@ -33,7 +33,8 @@ from shelfcast.storage.staging import mounted_scratch, rolling_stage
 
 # A block has the rows' present ``scores``, and their summed squared ``errors`` after each tree. Its ``bins``,
 # ``bundles``, ``labels`` and ``draws`` never change. In place of an array there may be its file, type and shape.
-# Rows are binned in pieces, of which ``pieces`` lists the id and the number of rows.
+# Rows are binned in pieces, of which ``pieces`` lists the id and the number of rows. ``drawn_ahead`` has the rows of
+# the next tree under their seed and share.
 Block = dict[str, Any]
 
 _BYTES_PER_PIECE = 2 << 20
@@ -59,6 +60,7 @@ class BinnedRows:
     ) -> None:
         self.thresholds = thresholds
         self._restage, self._folder, self._unapplied, self._n_unstaged = restage, folder, [], 0
+        self._next_draws = []
         blocks = _in_short_tasks(restage(pieces), partial(_to_blocks, folder))
         self._n_tasks = blocks.getNumPartitions()
         # Each state of the blocks, the newest last, with the folder that was made for its scores.
@@ -109,6 +111,10 @@ class BinnedRows:
         """Add the predictions of a further tree to the scores."""
         self._unapplied.append((tree, weight))
 
+    def draw_ahead(self, seed: int, row_share: float) -> None:
+        """Draw a ``seeded_sample`` along with the next update of the scores, so that no level of its tree has to."""
+        self._next_draws = [(seed, row_share)]
+
     def squared_errors(self) -> list[float]:
         """Return the mean squared residual after each of the trees so far."""
         sums = self._sum(lambda block: np.array([_n_rows(block), *block["errors"]]))
@@ -154,11 +160,13 @@ class BinnedRows:
             is_staged, folder = self._n_unstaged >= _TREES_PER_STAGING, None
             if self._folder and not is_staged:
                 os.mkdir(folder := f"{self._folder}/{unique_name('scores')}")
-            blocks = _in_short_tasks(self._cached[-1][0], partial(map, partial(_add_trees, self._unapplied, folder)))
+            update = partial(_add_trees, self._unapplied, self._next_draws, folder)
+            blocks = _in_short_tasks(self._cached[-1][0], partial(map, update))
             if is_staged:
                 blocks, self._n_unstaged = self._restage(blocks), 0
             self._cached.append((blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER), folder))
             self._unapplied = []
+        self._next_draws = []
         return self._cached[-1][0]
 
     def _release(self, keep: int) -> None:
@@ -178,11 +186,17 @@ def noted_sample(draw: int, centre: float, factor: float, block: Block) -> tuple
 
 def seeded_sample(seed: int, row_share: float, block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Return the residuals and a share of the rows: the same for every level of a tree and every attempt of a task."""
+    packed = block["drawn_ahead"].get((seed, row_share))
+    packed = _seeded_rows(seed, row_share, block) if packed is None else _read(packed)
+    return _read(block["labels"]) - _read(block["scores"]), np.unpackbits(packed, count=_n_rows(block)).view(bool)
+
+
+def _seeded_rows(seed: int, row_share: float, block: Block) -> np.ndarray:
     highest, drawn = math.ceil(row_share * 2**32) - 1, []
     for piece, n_rows in block["pieces"]:
         bits = np.random.PCG64(np.random.SeedSequence(seed % 2**64, spawn_key=piece))
         drawn.append(bits.random_raw(n_rows // 2 + 1).view(np.uint32)[:n_rows] <= highest)
-    return _read(block["labels"]) - _read(block["scores"]), np.concatenate(drawn)
+    return np.packbits(np.concatenate(drawn))
 
 
 def _packed_sum(measure: Callable[[Block], Any], blocks: Iterable[Block]) -> Iterator[bytes]:
@@ -249,7 +263,7 @@ def _to_blocks(folder: str | None, pieces: Iterable[Block]) -> Iterator[Block]:
         bundles = [(first, *(_write(each, folder) for each in others)) for first, *others in bundle_features(bins)]
         block = {"pieces": [(part["id"], len(part["labels"])) for part in parts], "bundles": bundles, "errors": []}
         block |= {name: _write(values, folder) for name, values in arrays.items()}
-        yield block | {"padding": bytes(_PADDING_BYTES)}
+        yield block | {"drawn_ahead": {}, "padding": bytes(_PADDING_BYTES)}
 
 
 def _in_groups(parts: Iterable[Block], n_bytes: int) -> Iterator[list[Block]]:
@@ -287,7 +301,9 @@ def _read(stored: np.ndarray | tuple) -> np.ndarray:
     return np.frombuffer(pa.memory_map(path).read_buffer(), kind).reshape(shape)
 
 
-def _add_trees(trees: Sequence[tuple[np.ndarray, float]], folder: str | None, block: Block) -> Block:
+def _add_trees(
+    trees: Sequence[tuple[np.ndarray, float]], draws: Sequence[tuple[int, float]], folder: str | None, block: Block
+) -> Block:
     bins, labels, scores = (_read(block[name]) for name in ("bins", "labels", "scores"))
     errors = list(block["errors"])
     for tree, weight in trees:
@@ -297,4 +313,5 @@ def _add_trees(trees: Sequence[tuple[np.ndarray, float]], folder: str | None, bl
     if folder:
         # A state that is rebuilt after a loss may have been released already.
         os.makedirs(folder, exist_ok=True)
-    return block | {"scores": _write(scores, folder), "errors": errors}
+    drawn_ahead = {draw: _write(_seeded_rows(*draw, block), folder) for draw in draws}
+    return block | {"scores": _write(scores, folder), "errors": errors, "drawn_ahead": drawn_ahead}

@@ -64,6 +64,7 @@ def tree_grower(shape: TreeShape) -> Callable[[BinnedRows, int], np.ndarray]:
 
     def grow(rows: BinnedRows, seed: int) -> np.ndarray:
         subsets = later_subsets(len(rows.thresholds), shape.feature_share, shape.depth, seed)
+        rows.draw_ahead(seed, shape.row_share)
         return rows.grow(partial(seeded_sample, seed, shape.row_share), subsets, shape.depth, shape.min_leaf_rows)
 
     return grow
