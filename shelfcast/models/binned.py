@@ -27,7 +27,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 
 from shelfcast.models.bundles import Bundle, bundle_features
-from shelfcast.models.histograms import block_histograms, grow_tree, tree_scores
+from shelfcast.models.histograms import Targets, block_histograms, grow_tree, tree_scores
 from shelfcast.storage.files import unique_name
 from shelfcast.storage.staging import mounted_scratch, rolling_stage
 
@@ -136,7 +136,7 @@ class BinnedRows:
 
     def grow(
         self,
-        sample: Callable[[Block], tuple[np.ndarray, np.ndarray]],
+        sample: Callable[[Block], tuple[Targets, np.ndarray]],
         subsets: np.ndarray,
         depth: int,
         min_leaf_rows: int,
@@ -199,11 +199,15 @@ def noted_sample(draw: int, centre: float, factor: float, block: Block) -> tuple
     return targets, np.unpackbits(_read(block["draws"])[draw], count=len(targets)).view(bool)
 
 
-def seeded_sample(seed: int, row_share: float, block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Return the residuals and a share of the rows: the same for every level of a tree and every attempt of a task."""
+def seeded_sample(seed: int, row_share: float, block: Block) -> tuple[Targets, np.ndarray]:
+    """Return the residuals and a share of the rows: the same for every level of a tree and every attempt of a task.
+
+    Below the root a level sums few of the rows, so the residuals are a function that works out only theirs.
+    """
+    labels, scores = _read(block["labels"]), _read(block["scores"])
     packed = block["drawn_ahead"].get((seed, row_share))
     packed = _seeded_rows(seed, row_share, block) if packed is None else _read(packed)
-    return _read(block["labels"]) - _read(block["scores"]), np.unpackbits(packed, count=_n_rows(block)).view(bool)
+    return (lambda pick: pick(labels) - pick(scores)), np.unpackbits(packed, count=_n_rows(block)).view(bool)
 
 
 def _seeded_rows(seed: int, row_share: float, block: Block) -> np.ndarray:

@@ -17,8 +17,12 @@ from shelfcast.models.bundles import Bundle, bundle_features
 # A tree is an array of nodes, level by level. Bins up to ``cut`` go to the node ``left``, the others to the next one.
 NODE = np.dtype([("feature", "i4"), ("cut", "i4"), ("left", "i4"), ("cell", "f8", 3), ("value", "f8"), ("gain", "f8")])
 
-# Some rows of a block: how to pick them from a column, their targets and counts, and their leaves if there are several.
-Step = tuple[Callable[[np.ndarray], np.ndarray], np.ndarray, np.ndarray | int, np.ndarray | None]
+# Takes some rows from a column of a block.
+Pick = Callable[[np.ndarray], np.ndarray]
+# The targets of all rows, or a function that works them out for those of a pick.
+Targets = np.ndarray | Callable[[Pick], np.ndarray]
+# Some rows with their targets and counts, and their leaves if there are several.
+Step = tuple[Pick, np.ndarray, np.ndarray | int, np.ndarray | None]
 
 # Rows are taken in steps whose temporary arrays stay in the processor's cache.
 _ROWS_PER_STEP = 1 << 15
@@ -92,7 +96,7 @@ def block_histograms(
     leaves: np.ndarray,
     bins: np.ndarray,
     n_bins: int,
-    targets: np.ndarray,
+    targets: Targets,
     drawn: np.ndarray,
     with_squares: bool,
     bundles: Sequence[Bundle] | None = None,
@@ -101,14 +105,15 @@ def block_histograms(
 
     Give the block's ``bundles`` if it is summed more than once.
     """
+    targets_of = targets if callable(targets) else lambda pick: pick(targets)
     if len(tree) == 1 and 2 * (n_rows := np.count_nonzero(drawn)) > len(drawn):
-        steps = _all_rows(targets, drawn)
+        steps = _all_rows(targets_of, drawn)
     else:
         marks = np.full(len(tree), len(leaves))
         marks[leaves] = np.arange(len(leaves))
         reached = _leaf_marks(tree, bins, marks)
         rows = np.flatnonzero((reached < len(leaves)) & drawn)
-        n_rows, steps = len(rows), _picked_rows(targets, rows, reached if len(leaves) > 1 else None)
+        n_rows, steps = len(rows), _picked_rows(targets_of, rows, reached if len(leaves) > 1 else None)
 
     # A bundle pays only while its table is much smaller than the rows that it stands for.
     bundles = bundle_features(bins) if bundles is None else bundles
@@ -141,17 +146,17 @@ def block_histograms(
     return cells.reshape(len(bins), len(leaves), n_bins, 3).swapaxes(0, 1)
 
 
-def _all_rows(targets: np.ndarray, drawn: np.ndarray) -> Iterator[Step]:
+def _all_rows(targets_of: Callable, drawn: np.ndarray) -> Iterator[Step]:
     """Go through a whole block. Adding zeros for the few rows that are not drawn is faster than picking the others."""
     for start in range(0, len(drawn), _ROWS_PER_STEP):
         pick = itemgetter(slice(start, start + _ROWS_PER_STEP))
-        yield pick, pick(targets) * pick(drawn), pick(drawn), None
+        yield pick, targets_of(pick) * pick(drawn), pick(drawn), None
 
 
-def _picked_rows(targets: np.ndarray, rows: np.ndarray, reached: np.ndarray | None) -> Iterator[Step]:
+def _picked_rows(targets_of: Callable, rows: np.ndarray, reached: np.ndarray | None) -> Iterator[Step]:
     for start in range(0, len(rows), _ROWS_PER_STEP):
         pick = methodcaller("take", rows[start : start + _ROWS_PER_STEP], mode="wrap")
-        yield pick, pick(targets), 1, None if reached is None else pick(reached).astype(np.intp)
+        yield pick, targets_of(pick), 1, None if reached is None else pick(reached).astype(np.intp)
 
 
 def _level_histograms(

@@ -1,4 +1,4 @@
-"""Summing the root of a tree, which has most of the rows."""
+"""Summing the root of a tree, which has most of the rows, and the levels below it, which need few."""
 
 import numpy as np
 import pytest
@@ -21,3 +21,16 @@ def test_the_root_has_the_exact_sums_of_its_drawn_rows_and_picks_them_only_if_th
     for column, found in zip(bins, cells):
         expected = [np.bincount(column[drawn], targets[drawn] ** power) for power in range(3)]
         assert np.array_equal(found.T, expected)
+
+
+def test_below_the_root_only_the_summed_rows_need_a_target():
+    draw = np.random.default_rng(4)
+    bins, targets, asked = draw.integers(0, 32, (3, 70_001), np.uint8), draw.normal(size=70_001), []
+    drawn, stump = draw.random(70_001) < 0.9, np.full(3, -1, NODE)
+    stump["feature"][0], stump["cut"][0], stump["left"][0] = 2, 3, 1
+
+    def targets_of(pick):
+        return asked.append(len(pick(targets))) or pick(targets)
+
+    found, expected = (block_histograms(stump, [1], bins, 32, each, drawn, False) for each in (targets_of, targets))
+    assert np.array_equal(found, expected) and sum(asked) == ((bins[2] <= 3) & drawn).sum()
