@@ -6,6 +6,10 @@ array, newest first, and get the same features from it that window functions giv
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,11 +43,55 @@ def array_std(values: Column) -> Column:
     return F.aggregate(values, moments(F.lit(0), F.lit(0.0), F.lit(0.0)), update, finish)
 
 
-def features_from_recent(recent: Column, config: ForecastConfig) -> dict[str, Column]:
-    """Return the lag and rolling features of the day after ``recent[0]``; null where the array is too short."""
+def features_from_recent(recent: Column, config: ForecastConfig, rolling: Column | None = None) -> dict[str, Column]:
+    """Return the lag and rolling features of the day after ``recent[0]``; null where the array is too short.
+
+    Spark folds an array slowly, value by value. For many days in a row, give each its part of ``rolling_ahead``.
+    """
     features = {f"lag_{lag}": F.get(recent, lag - 1) for lag in config.lags}
-    for width in config.widths:
-        span, is_whole = F.slice(recent, width, width), F.size(recent) >= 2 * width - 1
-        features[f"rolling_mean_{width}"] = F.when(is_whole, array_mean(span))
-        features[f"rolling_std_{width}"] = F.when(is_whole, array_std(span))
+    for place, width in enumerate(config.widths):
+        if rolling is None:
+            span, is_whole = F.slice(recent, width, width), F.size(recent) >= 2 * width - 1
+            mean, std = F.when(is_whole, array_mean(span)), F.when(is_whole, array_std(span))
+        else:
+            mean, std = rolling[2 * place], rolling[2 * place + 1]
+        features |= {f"rolling_mean_{width}": mean, f"rolling_std_{width}": std}
     return features
+
+
+def rolling_ahead(recent: Column, widths: Sequence[int], days: int) -> Column:
+    """For each of the ``days`` after ``recent[0]``, an array with the mean and the deviation of every width.
+
+    A span ends its own width before its day, so that many days need no later sales. ``recent`` has to cover the
+    warm-up. The values equal those of ``array_mean`` and ``array_std`` to the last digit.
+    """
+    if not widths:
+        return F.array_repeat(F.array().cast("array<double>"), days)
+    if days > min(widths):
+        raise ValueError(f"a span of {min(widths)} days cannot be known {days} days ahead")
+
+    def statistics(arrays: pa.Array) -> pa.Array:
+        flat, shape = arrays.flatten(), (len(arrays), 2 * max(widths) - 1)
+        sales, is_null = (each.to_numpy(zero_copy_only=False).reshape(shape).T for each in (flat, flat.is_null()))
+        values, missing = [], []
+        for width in widths:
+            ages = np.arange(width - 1, 2 * width - 1)[:, None] - np.arange(days)
+            values += _mean_and_std(sales[each] for each in ages)
+            missing += [is_null[ages].any(axis=0)] * 2
+        nested = pa.array(np.array(values).T.ravel(), mask=np.array(missing).T.ravel())
+        for size in (len(values), days):
+            nested = pa.ListArray.from_arrays(np.arange(0, len(nested) + 1, size, np.int32), nested)
+        return nested
+
+    warm_up = F.slice(recent, 1, 2 * max(widths) - 1).cast("array<double>")
+    return F.arrow_udf(statistics, "array<array<double>>")(warm_up)
+
+
+def _mean_and_std(days: Iterable[np.ndarray]) -> list[np.ndarray]:
+    """Take the steps of ``array_mean`` and ``array_std`` for many spans at once."""
+    total = mean = squares = 0.0
+    for count, sales in enumerate(days, start=1):
+        distance = sales - mean
+        step = distance / count
+        total, mean, squares = total + sales, mean + step, squares + distance * (distance - step)
+    return [total / count, np.sqrt(squares / (count - 1))]

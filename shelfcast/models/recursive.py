@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.config import ForecastConfig
 from shelfcast.functions.dates import calendar_features, shift_date
 from shelfcast.functions.numbers import clip_prediction, inverse_target
-from shelfcast.functions.recent import features_from_recent
+from shelfcast.functions.recent import features_from_recent, rolling_ahead
 from shelfcast.models.learner import Model
 from shelfcast.operators.panel import date_slice, series_arrays
 from shelfcast.storage.staging import stage
@@ -30,13 +31,15 @@ def forecast_recursively(model: Model, panel: DataFrame, origin: date, steps: in
     before_origin = F.reverse(F.slice("daily_sales", 1, warm_up))
     state = series.where(F.size("daily_sales") > warm_up).select(*keys, before_origin.alias("recent"))
 
-    history_features = features_from_recent(recent, config)
+    history_features = features_from_recent(recent, config, F.col("rolling"))
     forecast_first = F.array_prepend(recent, inverse_target(clip_prediction(F.col("score")))).alias("recent")
-    for step in range(steps):
-        features = state.withColumns(history_features | calendar_features(shift_date(origin, step)))
-        state = model.predict(features).select(*keys, forecast_first)
-        if (steps - 1 - step) % _STEPS_PER_PLAN == 0:
-            state = stage(state)
+    for some in batched(range(steps), min([_STEPS_PER_PLAN, *config.widths])):
+        state = state.withColumn("ahead", rolling_ahead(recent, config.widths, len(some)))
+        for number, step in enumerate(some):
+            day = state.withColumn("rolling", F.col("ahead")[number])
+            features = day.withColumns(history_features | calendar_features(shift_date(origin, step)))
+            state = model.predict(features).select(*keys, "ahead", forecast_first)
+        state = stage(state.drop("ahead"))
 
     place = steps - 1 - F.col("step")
     return state.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps - 1)))).select(
