@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
 from operator import or_
 from typing import Any
@@ -52,6 +52,8 @@ FILE_DETAILS = ("source", "stamp", "checksum")
 _NUMBER_FIELDS = ("file_id", "stamp", "checksum")
 _TEXT_FIELDS = ("kind", "reason", "raw_record", "source", *HEADER_NAMES)
 _RECORDS_PER_BATCH = 50_000
+_FULL_BATCH_RECORDS = 10_000
+_FULL_BATCH_BYTES = 4 << 20
 _MAX_BLOCK_BYTES = 1 << 30
 
 # Arrow ends a record at a carriage return on its own, and can overlook the quotes and commas after a NUL. Both
@@ -86,9 +88,8 @@ def parse_exports(parts: DataFrame, encoding: str = ENCODING, text_codes: bool =
     """
 
     def split_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for place in range(len(batch)):
-                yield from _split_part(batch.slice(place, 1).to_pylist()[0], encoding)
+        each_part = (batch.slice(place, 1).to_pylist()[0] for batch in batches for place in range(len(batch)))
+        return _in_full_batches(rows for part in each_part for rows in _split_part(part, encoding))
 
     numbers = (f"{name} bigint" for name in _NUMBER_FIELDS)
     schema = ", ".join([*numbers, *(f"`{name}` string" for name in _TEXT_FIELDS)])
@@ -114,14 +115,31 @@ def _type_fields(by_header_name: DataFrame, text_codes: bool) -> DataFrame:
     return result.withColumnRenamed("material_id", "material_code") if text_codes else result
 
 
+def _in_full_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the rows of small files, in their order. Handing Spark a batch costs as much as hundreds of its rows."""
+    waiting, n_rows, n_bytes = [], 0, 0
+    for batch in batches:
+        waiting.append(batch)
+        n_rows, n_bytes = n_rows + len(batch), n_bytes + batch.get_total_buffer_size()
+        if n_rows >= _FULL_BATCH_RECORDS or n_bytes >= _FULL_BATCH_BYTES:
+            yield pa.concat_batches(waiting) if len(waiting) > 1 else batch
+            waiting, n_rows, n_bytes = [], 0, 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _split_part(part: dict[str, Any], encoding: str) -> Iterator[pa.RecordBatch]:
     """Yield the rows of one part of a file, every field still as text."""
     types = dict.fromkeys(_NUMBER_FIELDS, pa.int64()) | dict.fromkeys(_TEXT_FIELDS, pa.string())
 
     def rows(count: int, **fields: pa.Array | str | int | None) -> pa.RecordBatch:
-        values = (((fields | {"file_id": part["file_id"]}).get(name), kind) for name, kind in types.items())
-        arrays = [v if isinstance(v, pa.Array) else pa.repeat(pa.scalar(v, kind), count) for v, kind in values]
-        return pa.record_batch(arrays, names=list(types))
+        def column(value: pa.Array | str | int | None, kind: pa.DataType) -> pa.Array:
+            if value is None:
+                return pa.nulls(count, kind)
+            return value if isinstance(value, pa.Array) else pa.repeat(pa.scalar(value, kind), count)
+
+        fields["file_id"] = part["file_id"]
+        return pa.record_batch([column(fields.get(name), kind) for name, kind in types.items()], names=list(types))
 
     def file_row(reason: str | None) -> Iterator[pa.RecordBatch]:
         if part["opens_file"]:
