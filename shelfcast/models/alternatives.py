@@ -7,15 +7,21 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from shelfcast.config import MATERIAL
+from shelfcast.functions.names import column_named
 from shelfcast.models.learner import Model, TrainingSet
 from shelfcast.operators.features import assemble_features
 from shelfcast.storage.staging import stage
 
+# Wider sets tend to be indicators, whose vectors should stay sparse.
+_MOST_DENSE_FEATURES = 64
+
 
 @dataclass(frozen=True)
 class SeriesMeanModel(Model):
@@ -89,7 +95,7 @@ class Regressor:
     def fit(self, training: TrainingSet) -> RegressorModel:
         """Fit the estimator on the rows that are not held out."""
         training.require_rows()
-        fitted = Pipeline(stages=[self.estimator]).fit(assemble_features(training.fit_rows, training.features))
+        fitted = Pipeline(stages=[self.estimator]).fit(_training_vectors(training.fit_rows, training.features))
         return RegressorModel(fitted, training.features)
 
     def load(self, spark: SparkSession, path: str, features: Sequence[str]) -> RegressorModel:
@@ -100,3 +106,13 @@ class Regressor:
 def ridge_regression(penalty: float) -> Regressor:
     """Return a linear learner for wide, sparse inputs. It never builds a matrix of all pairs of inputs."""
     return Regressor(LinearRegression(regParam=penalty, standardization=False, solver="l-bfgs"))
+
+
+def _training_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Like ``assemble_features``, but cheaper for plain numbers, as an estimator packs its rows again in every pass."""
+    plain = {f.name for f in rows.schema if isinstance(f.dataType, (NumericType, BooleanType)) and not f.metadata}
+    if not 0 < len(features) <= _MOST_DENSE_FEATURES or not plain.issuperset(features):
+        return assemble_features(rows, features)
+    refusal = F.raise_error("features must not be null; drop or fill the missing ones first")
+    values = (F.coalesce(column_named(name).cast("double"), refusal) for name in features)
+    return rows.withColumn("features", array_to_vector(F.array(*values)))
