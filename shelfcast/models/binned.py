@@ -47,6 +47,7 @@ _MOST_RESULTS_AT_ONCE = 64
 # Every task carries the trees since the last staging, and a lost executor applies them again.
 _TREES_PER_STAGING = 25
 _DRAWS_PER_COLUMN = 31
+_MOST_THRESHOLDS_TO_COMPARE = 127
 # TCP holds back a short message to a Python worker for 40 ms, longer than a level's sums take. Padded blocks fill
 # whole packets, which go at once.
 _PADDING_BYTES = 200_000
@@ -264,7 +265,7 @@ def _to_pieces(
         if not all(np.isfinite(values).all() for values in (labels, *columns)):
             raise ValueError("features and labels must be finite numbers; drop or fill the missing ones first")
         draws = [columns[n // _DRAWS_PER_COLUMN] & (1 << n % _DRAWS_PER_COLUMN) for n in range(n_draws)]
-        bins = np.array(list(map(np.searchsorted, thresholds, columns[n_packed:])), narrow)
+        bins = np.array(list(map(_bins_of, thresholds, columns[n_packed:])), narrow)
         return {"bins": bins, "labels": labels.copy(), "draws": np.array(draws, bool).reshape(n_draws, len(batch))}
 
     for number, parts in enumerate(_in_groups(map(to_bins, filter(len, batches)), _BYTES_PER_PIECE)):
@@ -273,6 +274,13 @@ def _to_pieces(
         yield pa.record_batch({"piece": [pickle.dumps(piece)]})
 
 
+def _bins_of(thresholds: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Count the thresholds below each value. Comparing with all of a few is faster than a search per value."""
+    if len(thresholds) > _MOST_THRESHOLDS_TO_COMPARE:
+        return np.searchsorted(thresholds, values)
+    return (np.ascontiguousarray(values) > thresholds[:, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+
+
 def _to_blocks(folder: str | None, pieces: Iterable[Block]) -> Iterator[Block]:
     for parts in _in_groups(pieces, _BYTES_PER_BLOCK):
         parts.sort(key=itemgetter("id"))
