@@ -129,9 +129,11 @@ def block_histograms(
         pairs.real, pairs.imag = values, counts
         amounts = (pairs, values * values) if with_squares else (pairs,)
         for each, own_tables in zip(passes, tables):
-            places = pick(each.codes).astype(np.intp)
+            places = pick(each.codes)
             if own_leaves is not None:
-                places += own_leaves * each.combinations.shape[1]
+                # Narrow integers are multiplied many at a time.
+                places = own_leaves.astype(np.min_scalar_type(len(own_tables[0]))) * each.combinations.shape[1] + places
+            places = places.astype(np.intp)
             for table, amount in zip(own_tables, amounts):
                 np.add.at(table, places, amount)
 
@@ -155,8 +157,8 @@ def _all_rows(targets_of: Callable, drawn: np.ndarray) -> Iterator[Step]:
 
 def _picked_rows(targets_of: Callable, rows: np.ndarray, reached: np.ndarray | None) -> Iterator[Step]:
     for start in range(0, len(rows), _ROWS_PER_STEP):
-        pick = methodcaller("take", rows[start : start + _ROWS_PER_STEP], mode="wrap")
-        yield pick, targets_of(pick), 1, None if reached is None else pick(reached).astype(np.intp)
+        pick = methodcaller("take", rows[start : start + _ROWS_PER_STEP], mode="clip")
+        yield pick, targets_of(pick), 1, None if reached is None else pick(reached)
 
 
 def _level_histograms(
